@@ -2,9 +2,9 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,12 @@ from fondsmith.functions.values import non_blank, quoted
 from fondsmith.operators.frames import extend, project, summarise
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
-from fondsmith.sources.output import Output, OutputDir, open_run
+from fondsmith.sources.output import OutputDir, open_run
 
 _log = logging.getLogger(__name__)
 
-# The model holds one weight per word slot and record type, whatever the number of transfers.
-_WORD_SLOTS = 2**16
+# The model holds one weight per word and record type, whatever the number of transfers.
+_MAX_WORDS = 2**16
 _MAX_WEIGHTS = 2**24
 
 
@@ -46,11 +46,10 @@ def suggest_record_type(
                  WHEN {read_instant("created_time")} < {cutoff} THEN 'train'
                  ELSE 'test' END""",
     )
-    examples = Output.scratch(spark, "record_types").write("examples", labelled)
+    examples = output.work.write("examples", labelled)
     training = examples.where("data_split = 'train'")
-    record_types = training.select("record_type").distinct().count()
-    if record_types:
-        model = _pipeline(record_types).fit(_with_words(training))
+    if not training.isEmpty():
+        model = _train(_with_words(training))
         output.laid_out("{table}").save("model", model.save)
         scored = _suggest(model, examples)
     else:
@@ -74,27 +73,31 @@ def _texts(transfers: DataFrame, **columns: str) -> DataFrame:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """A word counts once per text, so that a long description does not drown the others."""
+    """A word counts once per text, so that a long description does not drown the others.
+
+    Every text also has the empty word, which gives blank ones something to be judged by.
+    """
     word = quoted(r"[\p{L}\p{M}\p{N}]+")
-    return extend(texts, words=f"array_distinct(regexp_extract_all(lower(text), {word}, 0))")
-
-
-def _pipeline(record_types: int) -> Pipeline:
-    """Record types are free text. Should they be very many, more words share a slot."""
-    slots = max(1, min(_WORD_SLOTS, _MAX_WEIGHTS // record_types))
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="record_type", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=slots),
-            NaiveBayes(),
-        ]
-    )
+    return extend(texts, words=f"array_union(array(''), regexp_extract_all(lower(text), {word}, 0))")
+
+
+def _train(training: DataFrame) -> PipelineModel:
+    """Complement naive Bayes (Rennie et al., 2003), which copes with types of unequal size."""
+    indexer = StringIndexer(inputCol="record_type", outputCol="label", stringOrderType="alphabetAsc")
+    labels = indexer.fit(training)
+    size = max(1, min(_MAX_WORDS, _MAX_WEIGHTS // len(labels.labels)))
+    frequencies = summarise(project(training, word="explode(words)"), "word", texts="count(*)")
+    commonest = frequencies.orderBy(F.desc("texts"), "word").limit(size)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
+    vocabulary = vectorizer.fit(project(commonest, words="array(word)"))
+    features = vocabulary.transform(labels.transform(training))
+    return PipelineModel([labels, vocabulary, NaiveBayes(modelType="complement").fit(features)])
 
 
 def _suggest(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    labels, hashing, classifier = model.stages
+    labels, vocabulary, classifier = model.stages
     naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels.labels)
-    scored = naming.transform(classifier.transform(hashing.transform(_with_words(texts))))
+    scored = naming.transform(classifier.transform(vocabulary.transform(_with_words(texts))))
     confidence = F.array_max(vector_to_array(scored["probability"])).alias("confidence")
     return scored.select(*texts.columns, "suggested", confidence)
 

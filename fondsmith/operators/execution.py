@@ -9,8 +9,7 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -42,10 +41,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and, in the same pass, count those that meet the condition."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
-    return saved, observation.get["matching"]
+    """One step of an iteration: its rows, checkpointed, and how many meet the condition."""
+    saved = checkpoint(rows)
+    return saved, saved.where(condition).count()
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:

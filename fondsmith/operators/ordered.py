@@ -49,36 +49,48 @@ def least_after(value: str) -> Scan:
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add a column for each scan. The `order` columns should tell a key's rows apart."""
+    """Add a column for each scan. The `order` expressions should tell a key's rows apart."""
     ranges = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
-    # Range borders come from a sample, so both readers of the slices need the same evaluation.
+    # Range borders come from a sample, so all readers of the slices need the same evaluation.
     sliced = checkpoint(project(ranges, "*", _slice="spark_partition_id()"))
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     group = ["_slice", *keys]
     inside = project(
-        sliced,
+        sliced.repartitionById(slices, "_slice"),
         "*",
         **{f"_inside_{name}": scan.over(scan.value, group, order) for name, scan in scans.items()},
     )
-    # Only the first and last key of a slice can cross a border: two rows per slice at most.
-    outside = F.broadcast(_from_other_slices(sliced, keys, scans))
-    same_group = " AND ".join(f"{column} <=> _of_{column}" for column in group)
-    return project(
-        inside.join(outside, F.expr(same_group), "left"),
-        *rows.columns,
-        **{
-            name: scan.combination.format(inside=f"_inside_{name}", outside=f"_outside_{name}")
-            for name, scan in scans.items()
-        },
-    )
-
-
-def _from_other_slices(sliced: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    """For each key that spans slices, what each of its slices gets from the others."""
+    if slices == 1:
+        completed = project(inside, "*", **{f"_outside_{name}": "NULL" for name in scans})
+    else:
+        same_group = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in group))
+        completed = inside.join(F.broadcast(_carried_over(sliced, keys, scans)), same_group, "left")
+    combined = {
+        name: scan.combination.format(inside=f"_inside_{name}", outside=f"_outside_{name}")
+        for name, scan in scans.items()
+    }
+    return project(completed, *rows.columns, **combined)
+
+
+def _carried_over(sliced: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """What a key gets in one slice from its rows in the others.
+
+    Only the first and the last key of a slice can cross a border. So this has at most two rows
+    per slice whatever the data, which is what allows the broadcasts.
+    """
+    key = f"struct({', '.join(keys)})"
     group = ["_slice", *keys]
+    borders = summarise(sliced, "_slice", _first=f"min({key})", _last=f"max({key})")
+    at_borders = sliced.join(F.broadcast(borders), "_slice").where(
+        f"{key} = _first OR {key} = _last"
+    )
     totals = summarise(
-        sliced, *group, **{name: f"{scan.function}({scan.value})" for name, scan in scans.items()}
+        at_borders,
+        *group,
+        **{name: f"{scan.function}({scan.value})" for name, scan in scans.items()},
     )
-    carried = {f"_outside_{name}": scan.over(name, keys, ["_slice"]) for name, scan in scans.items()}
-    return project(totals, **{f"_of_{column}": column for column in group}, **carried).where(
-        " OR ".join(f"{column} IS NOT NULL" for column in carried)
+    return project(
+        totals,
+        **{f"_of_{column}": column for column in group},
+        **{f"_outside_{name}": scan.over(name, keys, ["_slice"]) for name, scan in scans.items()},
     )

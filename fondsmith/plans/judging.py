@@ -5,6 +5,7 @@ stays. Only packages that came through intake have work to do before `digital_ob
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from fondsmith.functions.faults import ACCESSION_CHECKS, SOUND_RIGHTS, TRANSFER_CHECKS, fault_text
 from fondsmith.functions.identifiers import link_target
 from fondsmith.functions.times import instant_or_last
-from fondsmith.functions.values import count_of, non_blank, one_of, record
+from fondsmith.functions.values import count_of, non_blank, one_of, quoted, record
 from fondsmith.operators.frames import extend, lookup, project, summarise
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import DIGITIZATION, INTAKE_SOURCE, Archive
@@ -28,59 +29,67 @@ OUTCOME = f"if({SUCCEEDED}, 'SUCCESS', 'FAILURE')"
 
 class _Failure(NamedTuple):
     stage: str
+    table: str
     when: str
     cause: str
 
 
+# For each table that can be at fault, the column of a judged package that names the row.
+_FAULTY_KEYS = {
+    "packages": "identifier",
+    "transfers": "transfer_url",
+    "accessions": "accession_url",
+    "aips": "aip_uuid",
+    "archival_objects": "object_uri",
+}
+FAILURE_COLUMNS = ("failed_stage", "cause", "faulty_table", "faulty_key")
+
+
+def _needs_sound(kind: str, fields_of: str, rights_of: str) -> list[_Failure]:
+    """A missing record can be made only from one source's sound fields and one's sound rights."""
+    return [
+        _Failure(
+            kind,
+            f"{fields_of}s",
+            f"given_{kind} IS NULL AND {fields_of}_faults <> ''",
+            f"'{fields_of.title()} has faults: ' || {fields_of}_faults",
+        ),
+        _Failure(
+            kind,
+            f"{rights_of}s",
+            f"given_{kind} IS NULL AND NOT {rights_of}_rights_sound",
+            f"'{rights_of.title()} has unsound rights'",
+        ),
+    ]
+
+
+_read = partial(_Failure, "read")
+_digital_object = partial(_Failure, "digital_object")
+_link = partial(_Failure, "link")
+
+# In each list, the first failure that applies counts.
 _INTAKE_FAILURES = (
-    _Failure("read", "NOT registered", "'Package is not registered'"),
-    _Failure("read", "from_intake AND transfer_url IS NULL", "'Transfer not found'"),
-    _Failure("read", "from_intake AND accession_url IS NULL", "'Accession not found'"),
-    _Failure(
-        "accession",
-        "given_accession IS NULL AND accession_faults <> ''",
-        "'Accession has faults: ' || accession_faults",
-    ),
-    _Failure(
-        "accession",
-        "given_accession IS NULL AND NOT accession_rights_sound",
-        "'Accession has unsound rights'",
-    ),
-    _Failure(
-        "group",
-        "given_group IS NULL AND accession_faults <> ''",
-        "'Accession has faults: ' || accession_faults",
-    ),
-    _Failure(
-        "group",
-        "given_group IS NULL AND NOT transfer_rights_sound",
-        "'Transfer has unsound rights'",
-    ),
-    _Failure(
-        "component",
-        "given_component IS NULL AND transfer_faults <> ''",
-        "'Transfer has faults: ' || transfer_faults",
-    ),
-    _Failure(
-        "component",
-        "given_component IS NULL AND NOT transfer_rights_sound",
-        "'Transfer has unsound rights'",
-    ),
+    _read("packages", "from_intake IS NULL", "'Package is not registered'"),
+    _read("packages", "from_intake AND transfer_url IS NULL", "'Transfer not found'"),
+    _read("transfers", "from_intake AND accession_url IS NULL", "'Accession not found'"),
+    *_needs_sound("accession", fields_of="accession", rights_of="accession"),
+    *_needs_sound("group", fields_of="accession", rights_of="transfer"),
+    *_needs_sound("component", fields_of="transfer", rights_of="transfer"),
 )
-
 _ATTACHMENT_FAILURES = (
-    _Failure("digital_object", "origin IS NULL", "'Package has no origin'"),
-    _Failure("digital_object", "aip_error IS NOT NULL", "'Storage reports error ' || aip_error"),
-    _Failure("digital_object", "aip_uri IS NULL", "'Stored package not found'"),
-    _Failure(
-        "digital_object",
-        "NOT object_is_new AND object_is_whole IS NULL",
-        "'Archival object not found'",
+    _digital_object("packages", "origin IS NULL", "'Package has no origin'"),
+    _digital_object("packages", "aip_uuid IS NULL", "'Package names no stored package'"),
+    _digital_object("aips", "aip_error IS NOT NULL", "'Storage reports error ' || aip_error"),
+    _digital_object("aips", "aip_uri IS NULL", "'Stored package not found'"),
+    _digital_object(
+        "packages", "NOT from_intake AND object_uri IS NULL", "'Package names no archival object'"
     ),
-    _Failure("digital_object", "object_title IS NULL", "'Archival object has no display string'"),
-    _Failure("link", "NOT object_is_whole", "'Archival object lacks its instance or rights list'"),
-    _Failure(
-        "link",
+    _digital_object(
+        "archival_objects", "object_title IS NULL", "'Archival object is absent or has no title'"
+    ),
+    _link("archival_objects", "NOT object_is_whole", "'Archival object lacks instances or rights'"),
+    _link(
+        "packages",
         "NOT from_intake AND NOT object_has_rights AND NOT own_rights_sound",
         "'Package has unsound rights'",
     ),
@@ -105,7 +114,8 @@ def route_packages(
         One row per request. `turn` orders them and tells them apart. `transfer_url` and
         `accession_url` are null when not found. `given_accession`, `given_group` and
         `given_component` are the URIs that intake already holds, null when blank.
-        `failed_stage` and `cause` are null while all is well.
+        `failed_stage`, its `cause` and the row to blame (`faulty_table`, `faulty_key`) are
+        null while all is well.
     """
     packages = _package_facts(archive, settings)
     if requests is None:
@@ -121,11 +131,9 @@ def route_packages(
     routed = lookup(routed, _accession_facts(archive), "accession_url", spread_by="hash(turn)")
     found = extend(
         routed,
-        registered="from_intake IS NOT NULL",
         transfer_url="if(transfer_faults IS NULL, NULL, transfer_url)",
         accession_url="if(accession_faults IS NULL, NULL, accession_url)",
-        failed_stage="string(NULL)",
-        cause="string(NULL)",
+        **dict.fromkeys(FAILURE_COLUMNS, "string(NULL)"),
     )
     return _with_first_failure(found, _INTAKE_FAILURES).drop(
         "created",
@@ -226,12 +234,17 @@ def _object_facts(archive: Archive) -> DataFrame:
 
 def _with_first_failure(packages: DataFrame, failures: Sequence[_Failure]) -> DataFrame:
     """Record the first failure that applies, unless the package has failed already."""
-    branches = " ".join(
-        f"WHEN {when} THEN {record(stage=repr(stage), cause=cause)}"
-        for stage, when, cause in failures
-    )
+    branches = []
+    for stage, table, when, cause in failures:
+        details = record(
+            failed_stage=quoted(stage),
+            cause=cause,
+            faulty_table=quoted(table),
+            faulty_key=_FAULTY_KEYS[table],
+        )
+        branches.append(f"WHEN {when} THEN {details}")
+    failure = f"CASE WHEN failed_stage IS NOT NULL THEN NULL {' '.join(branches)} END"
     return extend(
-        project(packages, "*", failure=f"CASE {branches} END"),
-        failed_stage="coalesce(failed_stage, failure.stage)",
-        cause="coalesce(cause, failure.cause)",
+        project(packages, "*", failure=failure),
+        **{column: f"coalesce({column}, failure.{column})" for column in FAILURE_COLUMNS},
     ).drop("failure")

@@ -22,7 +22,6 @@ from fondsmith.plans.sequences import (
 )
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import Archive
-from fondsmith.sources.output import Output
 
 # The records that packages share, each with the intake row that it describes.
 SHARED_RECORDS = {
@@ -143,7 +142,6 @@ def after_earlier_requests(judged: DataFrame, earlier: DataFrame) -> DataFrame:
     The verdicts stand. The records, instances and rights that the earlier requests added count
     as given, so that none is added twice.
     """
-    judged = Output.scratch(judged.sparkSession, "ledger").write("judged", judged)
 
     def concerning(column: str) -> DataFrame:
         return earlier.join(judged.select(column).distinct(), column, "semi")

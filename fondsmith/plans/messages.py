@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fondsmith.functions.identifiers import staging_key
 from fondsmith.functions.values import listed, quoted, record, translated
 from fondsmith.operators.frames import lookup, project, summarise
-from fondsmith.plans.judging import OUTCOME, SUCCEEDED
+from fondsmith.plans.judging import FAILURE_COLUMNS, OUTCOME, SUCCEEDED
 from fondsmith.settings import Settings
 
 # The phase by which receivers tell the messages of one package apart.
@@ -20,14 +20,11 @@ _START_MESSAGE = "Transformation of package data started."
 _START_BODY = "Transformation for %s started."
 _SUCCESS_MESSAGE = "Data from package transformed and saved."
 
-_FAILURE_DETAILS = ("failed_stage", "cause", "transfer_url", "accession_url", "aip_uuid", "object_uri")
-
 
 def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) -> DataFrame:
     """A start and a final message per request. A success carries its row of `packages`."""
-    documents = project(
-        packages, "identifier", document="to_json(struct(*), map('ignoreNullFields', 'false'))"
-    )
+    rows = project(packages, "identifier", package="struct(*)")
+    document = "to_json(package, map('ignoreNullFields', 'false'))"
     start = record(
         outcome="'STARTED'",
         message=quoted(_START_MESSAGE),
@@ -36,10 +33,10 @@ def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) ->
     ending = record(
         outcome=OUTCOME,
         message=f"if({SUCCEEDED}, {quoted(_SUCCESS_MESSAGE)}, cause)",
-        body=f"if({SUCCEEDED}, document, to_json(struct({', '.join(_FAILURE_DETAILS)})))",
+        body=f"if({SUCCEEDED}, {document}, to_json(struct({', '.join(FAILURE_COLUMNS)})))",
     )
     messages = project(
-        lookup(ledger, documents, "identifier", spread_by="request_id"),
+        lookup(ledger, rows, "identifier", spread_by="request_id"),
         "request_id",
         f"inline({listed(start, ending)})",
         package_id="identifier",
@@ -49,8 +46,8 @@ def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) ->
 
 
 def failures(ledger: DataFrame) -> DataFrame:
-    """The failed requests, with their cause and the rows that staff should look at."""
-    return ledger.where(f"NOT {SUCCEEDED}").select("identifier", "request_id", *_FAILURE_DETAILS)
+    """The failed requests, with their cause and the row that staff should look at."""
+    return ledger.where(f"NOT {SUCCEEDED}").select("identifier", "request_id", *FAILURE_COLUMNS)
 
 
 def removals(packages: DataFrame, settings: Settings) -> DataFrame:

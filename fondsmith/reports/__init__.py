@@ -22,11 +22,13 @@ from fondsmith.reports.intake import (
     accession_membership_mismatches,
     accession_reconciliation,
     approx_package_size_quantiles,
+    blocking_records,
     intake_volume_rollup,
     package_work_plan,
 )
 from fondsmith.reports.integrity import (
     accession_number_audit,
+    component_drift,
     dangling_references,
     storage_reconciliation,
     surplus_digital_objects,
@@ -52,7 +54,9 @@ __all__ = [
     "agent_name_records",
     "approx_distinct_creators",
     "approx_package_size_quantiles",
+    "blocking_records",
     "component_ancestry",
+    "component_drift",
     "creation_dates",
     "creator_networks",
     "dangling_references",

@@ -9,7 +9,7 @@ from fondsmith.functions.times import read_date, read_instant, written_day
 from fondsmith.functions.values import non_blank
 from fondsmith.operators.execution import checkpoint
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
-from fondsmith.plans.judging import USABLE_AIP, route_packages
+from fondsmith.plans.judging import SUCCEEDED, USABLE_AIP, judge_packages, route_packages
 from fondsmith.plans.ledger import SHARED_RECORDS
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import Archive, InputDir
@@ -35,6 +35,26 @@ def package_work_plan(
     )
 
 
+def blocking_records(
+    spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the rows that would make packages fail, so that staff can fix the costliest first.
+
+    Each failing package is charged to the one row at which it stops, which may be a row that
+    is missing. Returns one row per such row and stage, with the number of packages it holds up
+    and the one that has waited longest.
+    """
+    judged = judge_packages(Archive(spark, input_dir), settings)
+    return summarise(
+        judged.where(f"NOT {SUCCEEDED}"),
+        "faulty_table",
+        "faulty_key",
+        "failed_stage",
+        packages="count(*)",
+        oldest_package="min(turn).identifier",
+    )
+
+
 def intake_volume_rollup(
     spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS
 ) -> DataFrame:

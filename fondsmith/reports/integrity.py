@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fondsmith.functions.description import TRANSFER_DATES, extents, payload_parts
+from fondsmith.functions.faults import TRANSFER_CHECKS, is_sound
 from fondsmith.functions.identifiers import (
     accession_number,
     accession_serial,
@@ -112,6 +114,34 @@ def dangling_references(
     return union(*map(dangling, _POINTERS_AT)).distinct()
 
 
+def component_drift(spark: SparkSession, input_dir: InputDir) -> DataFrame:
+    """Find file components that no longer say what their transfer says.
+
+    A component is made once and then only reused, so a later correction on either side never
+    reaches the other. Returns one row per sound transfer and field that would now map differently.
+    """
+    archive = Archive(spark, input_dir)
+    size, files = payload_parts("metadata.payload_oxum")
+    described = project(
+        archive.transfers.where(f"archivesspace_identifier <> '' AND {is_sound(TRANSFER_CHECKS)}"),
+        transfer_url="url",
+        uri="archivesspace_identifier",
+        intake=_compared_fields("metadata.title", TRANSFER_DATES, extents(size, files)),
+    ).distinct()
+    components = project(
+        archive.archival_objects, "uri", catalogue=_compared_fields("title", "dates", "extents")
+    )
+    pairs = (
+        record(field=quoted(name), in_intake=f"intake.{name}", in_catalogue=f"catalogue.{name}")
+        for name in described.schema["intake"].dataType.names
+    )
+    return (
+        lookup(described, components, "uri", "inner")
+        .selectExpr("transfer_url", "uri", f"inline({listed(*pairs)})")
+        .where("NOT in_intake <=> in_catalogue")
+    )
+
+
 def surplus_digital_objects(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """List the digital objects that reruns doubled or failed runs left unattached.
 
@@ -181,3 +211,19 @@ def accession_number_audit(spark: SparkSession, input_dir: InputDir) -> DataFram
         repeated="count_if(uses > 1)",
         next_number=accession_number("accession_year", "max(serial) + 1"),
     )
+
+
+def _compared_fields(title: str, dates: str, extent_list: str) -> str:
+    """What a transfer gives its component. Dates and extents that staff added are passed over."""
+    creation = f"get(filter({dates}, entry -> entry.label = 'creation'), 0)"
+
+    def extent(unit: str) -> str:
+        return f"get(filter({extent_list}, entry -> entry.extent_type = '{unit}'), 0).number"
+
+    return record(
+        title=title,
+        date_begin=f"{creation}.begin",
+        date_end=f"{creation}.end",
+        extent_bytes=extent("bytes"),
+        extent_files=extent("files"),
+    )

@@ -1,4 +1,4 @@
-"""The parameters of a run. No job reads the clock, so a run can be repeated exactly."""
+"""The parameters of a run. Its moment is one of them, so a run can be repeated exactly."""
 
 import json
 from collections.abc import Mapping
@@ -33,10 +33,13 @@ class Settings:
         started_status: The intake status of an accession that has its catalogue record.
         complete_status: The intake status of a transfer that is fully catalogued.
         index_delay_seconds: How long a changed agent may be missing from the search index.
-        response_seconds: How long a request may wait for a start, and a start for an ending.
+        response_seconds: How long a request may wait for a start, a start for an ending, and a
+            message for the queue, before that counts as late.
         train_before: Models learn from what happened before this, and are tested on the rest.
         max_inline_instances: The length up to which an archival object's instance list grows.
             Further instances go to the `overflow_instances` table, so no row outgrows a task.
+        repeat_memory_seconds: How long a stream remembers what it has seen, so as to drop repeats.
+            Unset means for good: exact, but its state grows with the number of messages.
         files_per_batch: The most input files that a stream takes into one batch.
         poll_seconds: How often a stream looks for new files. When unset, it works through the
             files that are there and stops.
@@ -56,6 +59,7 @@ class Settings:
     response_seconds: int = 3600
     train_before: datetime = datetime(2025, 1, 1, tzinfo=UTC)
     max_inline_instances: int = 100_000
+    repeat_memory_seconds: int | None = None
     files_per_batch: int = field(default=1000, compare=False)
     poll_seconds: int | None = field(default=None, compare=False)
 

@@ -31,14 +31,14 @@ class Output:
         self.folder = folder
         self._layout = layout
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Output":
-        """A new folder inside the cluster's shared one."""
-        return cls(spark, Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"))
-
     def laid_out(self, layout: str) -> "Output":
         return Output(self.spark, self.folder, layout)
 
+    @property
+    def work(self) -> "Output":
+        """Where the tables go that only this run, or this batch, needs."""
+        return self.laid_out(f"_work/{self._layout}")
+
     def path(self, table: str) -> str:
         return self.folder / self._layout.format(table=table)
 
@@ -112,7 +112,8 @@ def open_run(
     """
     archive = Archive(spark, input_dir)
     if output_dir is None:
-        return archive, Output.scratch(spark, job)
+        fresh = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        return archive, Output(spark, Folder(spark, fresh))
     output = Output(spark, Folder(spark, os.fspath(output_dir)))
     if output.folder.path in archive.folders:
         raise ValueError("A run cannot write to one of its own input folders")

@@ -1,5 +1,7 @@
 """Packages that arrive as JSON text."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from fondsmith.functions.values import is_blank, quoted
@@ -22,9 +24,9 @@ def parse_packages(messages: DataFrame) -> DataFrame:
     options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '{_MISFIT}')"
     # A generator is never inlined, so the body is parsed once, and against the whole schema,
     # whichever fields are used later.
-    parsed = extend(messages, package=f"explode(array(from_json(body, {schema}, {options})))")
+    package = f"from_json({_quoting_numbers('body')}, {schema}, {options})"
     judged = extend(
-        parsed,
+        extend(messages, package=f"explode(array({package}))"),
         status=f"""
             CASE WHEN NOT {_is_one_object("body")} THEN 'corrupt'
                  WHEN package.{_MISFIT} IS NOT NULL THEN 'misshapen'
@@ -35,6 +37,13 @@ def parse_packages(messages: DataFrame) -> DataFrame:
     return extend(typed, package="if(status = 'ok', package, NULL)")
 
 
+def _quoting_numbers(text: str) -> str:
+    """Quote the numbers that stand in text fields; the parser would turn a title 1.10 into 1.1."""
+    fields = "|".join(sorted(set(re.findall(r"(\w+) string", TABLES["packages"]))))
+    number_field = quoted(rf'("(?:{fields})"\s*:\s*)(-?[0-9][0-9.eE+-]*)')
+    return f"""regexp_replace({text}, {number_field}, '$1"$2"')"""
+
+
 def _is_one_object(text: str) -> str:
     """Whether the text is one JSON object and nothing else.
 

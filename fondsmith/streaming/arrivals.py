@@ -23,7 +23,7 @@ from fondsmith.sources.archive import Archive, InputDir
 from fondsmith.sources.output import Output, OutputDir, open_run
 from fondsmith.sources.schemas import KEYS, TABLES
 from fondsmith.streaming.queries import first_deliveries, run_stream
-from fondsmith.streaming.tables import Sequences, StreamTable, batch_output
+from fondsmith.streaming.tables import Sequences, StreamTable, batch_output, batches_written
 
 _JOB = "catalog_arrivals_stream"
 
@@ -66,7 +66,7 @@ def catalog_arrivals_stream(
         identifier="package_id",
         request_id="message_id",
     )
-    writer = first_deliveries(requests, ["request_id"]).writeStream
+    writer = first_deliveries(requests, ["request_id"], settings).writeStream
     run_stream(writer.foreachBatch(catalogue.run_batch), output, settings)
     return project(
         catalogue.ledger.read(),
@@ -103,11 +103,15 @@ class _GrowingCatalogue:
         self.ledger = StreamTable(output, "ledger", _LEDGER_HISTORY)
 
     def current(self) -> Archive:
+        """The archive after the last batch that got as far as its messages."""
+        finished = batches_written(self._output, "outbox")
         given = self._archive.whole_rows
-        return self._archive.replacing(
-            **{name: _overlay(given(name), new.read(), name) for name, new in self._updated.items()},
-            **{name: insert(given(name), new.read()) for name, new in self._appended.items()},
-        )
+        tables = {}
+        for name, changes in self._updated.items():
+            tables[name] = _overlay(given(name), changes.read(finished), name)
+        for name, additions in self._appended.items():
+            tables[name] = insert(given(name), additions.read(finished))
+        return self._archive.replacing(**tables)
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         settings = self._settings
@@ -115,14 +119,15 @@ class _GrowingCatalogue:
         requests = self._requests.receive(batch, batch_id)
         given, last = side_by_side(
             output.spark,
-            partial(self._rows_reached_by, requests),
+            partial(self._rows_reached_by, requests, output.work),
             partial(self._sequences.before, batch_id),
         )
 
         def build_ledger() -> DataFrame:
             judged = judge_packages(given, settings, requests)
             if batch_id:
-                judged = after_earlier_requests(judged, self.ledger.read(batch_id))
+                earlier = self.ledger.read(batch_id)
+                judged = after_earlier_requests(output.work.write("judged", judged), earlier)
             return complete_ledger(judged, last, settings)
 
         ledger = output.write("ledger", build_ledger)
@@ -138,18 +143,17 @@ class _GrowingCatalogue:
         for table in (self.ledger, *self._updated.values(), *self._appended.values()):
             table.merge_if_due(batch_id)
 
-    def _rows_reached_by(self, requests: DataFrame) -> Archive:
+    def _rows_reached_by(self, requests: DataFrame, work: Output) -> Archive:
         """The part of the input that these requests lead to.
 
         Each part is written, so Spark knows its size. While it is small, it filters the next
         table during the scan, and the archive is read once per batch but never shuffled.
         """
-        scratch = Output.scratch(self._archive.spark, "batch")
 
         def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
             keys = union(*(project(rows, **{KEYS[table]: name}) for rows, name in names))
             rows = lookup(self._archive.whole_rows(table), keys.distinct(), KEYS[table], "semi")
-            return scratch.write(table, rows)
+            return work.write(table, rows)
 
         linked = partial(link_target, intake_url=self._settings.intake_url)
         packages = rows_named("packages", (requests, "identifier"))
@@ -165,7 +169,7 @@ class _GrowingCatalogue:
             "overflow_instances": objects,
         }
         reads = (partial(rows_named, table, *names) for table, names in further.items())
-        reached = dict(zip(further, side_by_side(scratch.spark, *reads), strict=True))
+        reached = dict(zip(further, side_by_side(work.spark, *reads), strict=True))
         return self._archive.replacing(packages=packages, transfers=transfers, **reached)
 
     def _rows_concerned(self, given: Archive, ledger: DataFrame, batch_id: int) -> Archive:

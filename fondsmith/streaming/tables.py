@@ -29,6 +29,18 @@ def batch_output(output: Output, batch_id: int) -> Output:
     return output.laid_out(f"{{table}}/batch={batch_id}")
 
 
+def batches_written(output: Output, table: str) -> int:
+    """Batches are written in order, so the first missing one is found by bisection."""
+
+    def is_missing(batch_id: int) -> bool:
+        return not batch_output(output, batch_id).has(table)
+
+    limit = 1
+    while not is_missing(limit):
+        limit *= 2
+    return bisect_left(range(limit), True, key=is_missing)
+
+
 class StreamTable:
     """A table that a stream writes and reads back. With a `key`, a row replaces earlier ones."""
 
@@ -63,7 +75,7 @@ class StreamTable:
             only: Picks rows by something that never changes for a key. It is applied first, so
                 that only the versions of those rows are shuffled.
         """
-        before = self._batches_written() if before is None else before
+        before = batches_written(self._output, self._name) if before is None else before
         return self._latest(0, before, only).drop("batch")
 
     def merge_if_due(self, batch_id: int) -> None:
@@ -102,17 +114,6 @@ class StreamTable:
     def _merged_output(self, end: int) -> Output:
         return self._output.laid_out(f"_merged/{{table}}/before-{end}")
 
-    def _batches_written(self) -> int:
-        """Batches are written in order, so the first missing one is found by bisection."""
-
-        def is_missing(batch_id: int) -> bool:
-            return not batch_output(self._output, batch_id).has(self._name)
-
-        limit = 1
-        while not is_missing(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, key=is_missing)
-
 
 class Sequences:
     """Where the number sequences stand before each batch. The archive is searched only once."""

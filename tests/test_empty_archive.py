@@ -1,0 +1,15 @@
+"""Tables without rows give results without rows, not errors."""
+
+import pytest
+
+from fondsmith.cli import JOBS
+
+TOTALS = {
+    "intake_volume_rollup": [("total", None, None, 0, 0, 0, 0, None)],
+    "approx_distinct_creators": [("all", 0, 0)],
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_nothing_in_nothing_out(spark, empty_archive, name):
+    assert list(map(tuple, JOBS[name](spark, empty_archive).collect())) == TOTALS.get(name, [])

@@ -1,0 +1,22 @@
+"""Every job that has a SQL statement returns what that statement does."""
+
+import pytest
+
+from fondsmith.cli import JOBS
+from fondsmith.sql import statement_for
+from tests.archives import assert_as_stated
+
+STATED = [name for name, job in JOBS.items() if statement_for(job)]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_archive(spark, sample_archive, name):
+    job = JOBS[name]
+    assert assert_as_stated(job, job(spark, sample_archive), sample_archive) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_a_messy_archive_in_another_time_zone(spark, set_conf, messy_archive, name):
+    set_conf("spark.sql.session.timeZone", "America/St_Johns")
+    job = JOBS[name]
+    assert assert_as_stated(job, job(spark, messy_archive), messy_archive) > 0

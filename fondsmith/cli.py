@@ -36,7 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         parameters = inspect.signature(job).parameters
         command.add_argument(
             "--input",

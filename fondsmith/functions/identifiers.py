@@ -69,6 +69,7 @@ def public_id(uri: str) -> str:
     low = "(number.low * 65536 + word)"
     middle = f"(number.middle * 65536 + {low} DIV {limb})"
     high = f"(number.high * 65536 + {middle} DIV {limb})"
+    shifted = record(high=high, middle=f"{middle} % {limb}", low=f"{low} % {limb}")
     digits = [
         f"substring('{PUBLIC_ID_DIGITS}', int(number.{part} DIV {base**place}L % {base}) + 1, 1)"
         for part, places in (("high", 6), ("middle", 8), ("low", 8))
@@ -78,7 +79,7 @@ def public_id(uri: str) -> str:
         aggregate(
             {_uuid_words(uri)},
             {record(high="0L", middle="0L", low="0L")},
-            (number, word) -> {record(high=high, middle=f"{middle} % {limb}", low=f"{low} % {limb}")},
+            (number, word) -> {shifted},
             number -> concat({", ".join(digits)}))"""
 
 

@@ -17,6 +17,7 @@ from fondsmith.operators.frames import extend, project, union
 from fondsmith.sources.archive import InputDir
 from fondsmith.sources.output import OutputDir, open_run
 from fondsmith.sources.package_json import parse_packages
+from fondsmith.sources.schemas import KEYS
 
 
 def load_package_json(
@@ -55,21 +56,19 @@ def validate_sources(
     """
     archive, output = open_run("validate_sources", spark, input_dir, output_dir)
 
-    def check(source: str, key: str, checks: Checks, has_copies: bool = False) -> DataFrame:
-        rows = archive.whole_rows(f"{source}s")
-        judged = extend(
-            rows.dropDuplicates([key]) if has_copies else rows,
-            verdict=f"if({is_sound(checks)}, 'clean', 'quarantined')",
-        )
-        written = output.write(f"checked_{source}s", judged, partition_by=["verdict"])
+    def check(source: str, checks: Checks) -> DataFrame:
+        table = f"{source}s"
+        verdict = f"if({is_sound(checks)}, 'clean', 'quarantined')"
+        judged = extend(archive.distinct_rows(table), verdict=verdict)
+        written = output.write(f"checked_{table}", judged, partition_by=["verdict"])
         return written.where("verdict = 'quarantined'").selectExpr(
-            f"'{source}' AS source", f"{key} AS record_key", f"inline({fault_list(checks)})"
+            f"'{source}' AS source", f"{KEYS[table]} AS record_key", f"inline({fault_list(checks)})"
         )
 
     faults = side_by_side(
         spark,
-        lambda: check("accession", "url", ACCESSION_CHECKS | RIGHTS_CHECKS),
-        lambda: check("transfer", "url", TRANSFER_CHECKS | RIGHTS_CHECKS, has_copies=True),
-        lambda: check("package", "identifier", RIGHTS_CHECKS),
+        lambda: check("accession", ACCESSION_CHECKS | RIGHTS_CHECKS),
+        lambda: check("transfer", TRANSFER_CHECKS | RIGHTS_CHECKS),
+        lambda: check("package", RIGHTS_CHECKS),
     )
     return union(*faults)

@@ -118,6 +118,6 @@ def _repaired(archive: Archive, table: str, recovered: DataFrame) -> DataFrame:
         **{f"_{kind}": f"max(recovered_uri) FILTER (WHERE kind = '{kind}')" for kind in columns},
     )
     return extend(
-        lookup(archive.whole_rows(table), per_row, "url"),
+        archive.distinct_rows(table).join(per_row, "url", "left"),
         **{column: filled(column, f"_{kind}") for kind, column in columns.items()},
     ).drop(*(f"_{kind}" for kind in columns))

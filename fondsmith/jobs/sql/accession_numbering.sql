@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT source AS url, turn, place + (
-        SELECT coalesce(max(serial), 0) FROM accession_serials WHERE accession_year = '2025') AS number
+        SELECT coalesce(max(serial), 0) FROM accession_serials WHERE accession_year = '2025'
+    ) AS number
     FROM made_records WHERE kind = 'accession'
 )
 SELECT url, identifier AS first_package, '2025' AS id_0, printf('%03d', number) AS id_1,

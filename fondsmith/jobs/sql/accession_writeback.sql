@@ -3,7 +3,8 @@ SELECT url, r.uri IS NOT NULL AS record_created, g.uri IS NOT NULL AS group_crea
        if(record_created, 0, coalesce(open_ends, 0))::INT AS open_ends,
        coalesce(
            printf('2025:%03d', r.place + (
-               SELECT coalesce(max(serial), 0) FROM accession_serials WHERE accession_year = '2025')),
+               SELECT coalesce(max(serial), 0) FROM accession_serials WHERE accession_year = '2025'
+           )),
            accession_number) AS accession_number,
        coalesce(r.uri, archivesspace_identifier) AS archivesspace_identifier,
        coalesce(g.uri, archivesspace_group_identifier) AS archivesspace_group_identifier

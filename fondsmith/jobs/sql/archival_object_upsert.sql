@@ -7,5 +7,6 @@ WITH added AS (
 SELECT uri, coalesce(added, 0)::INT AS instances_added, last_package,
        if(len(rights_statements) = 0, giver.id, NULL) AS rights_from,
        (coalesce(len(instances), 0) + instances_added)::INT AS instance_count,
-       if(rights_from IS NULL, coalesce(len(rights_statements), 0), giver.rights)::INT AS rights_count
+       if(rights_from IS NULL, coalesce(len(rights_statements), 0), giver.rights)::INT
+           AS rights_count
 FROM archival_objects LEFT JOIN added USING (uri)

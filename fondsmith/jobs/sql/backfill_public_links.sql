@@ -1,8 +1,10 @@
 WITH relinked AS (
     SELECT d.uri, list_concat(
         list_filter(
-            file_versions, lambda v: coalesce(v.use_statement, '') NOT IN ('iiif-manifest', 'download')),
-        [{'file_uri': 'https://viewer.example/manifests/' || public_id, 'use_statement': 'iiif-manifest'},
+            file_versions,
+            lambda v: coalesce(v.use_statement, '') NOT IN ('iiif-manifest', 'download')),
+        [{'file_uri': 'https://viewer.example/manifests/' || public_id,
+          'use_statement': 'iiif-manifest'},
          {'file_uri': 'https://viewer.example/files/' || public_id, 'use_statement': 'download'}]
     ) AS versions
     FROM digital_objects d

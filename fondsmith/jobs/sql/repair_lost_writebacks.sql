@@ -4,8 +4,10 @@ WITH claims AS (
     SELECT if(level = 'file', 'component', 'group'), uri, create_time, unnest(external_ids)
     FROM archival_objects WHERE level IN ('recordgrp', 'file')
 ), blanks AS (
-    SELECT 'accession' AS kind, url FROM accessions WHERE coalesce(archivesspace_identifier, '') = ''
-    UNION SELECT 'group', url FROM accessions WHERE coalesce(archivesspace_group_identifier, '') = ''
+    SELECT 'accession' AS kind, url FROM accessions
+    WHERE coalesce(archivesspace_identifier, '') = ''
+    UNION SELECT 'group', url FROM accessions
+    WHERE coalesce(archivesspace_group_identifier, '') = ''
     UNION SELECT 'component', url FROM transfers WHERE coalesce(archivesspace_identifier, '') = ''
 )
 SELECT kind, url AS source_url, count(DISTINCT uri) AS candidates,

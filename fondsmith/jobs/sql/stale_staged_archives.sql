@@ -5,7 +5,8 @@ SELECT object_key, size_bytes, s.package_id,
             ELSE 'waiting' END AS state,
        if(state = 'leftover', sent_at, NULL) AS finished_at
 FROM (
-    SELECT *, if(object_key LIKE '%.tar.gz', regexp_extract(object_key, '([^/]*)\.tar\.gz$', 1), NULL)
+    SELECT *,
+        if(object_key LIKE '%.tar.gz', regexp_extract(object_key, '([^/]*)\.tar\.gz$', 1), NULL)
         AS package_id
     FROM staged_archives
 ) s

@@ -78,12 +78,13 @@ def _with_words(texts: DataFrame) -> DataFrame:
     Every text also has the empty word, which gives blank ones something to be judged by.
     """
     word = quoted(r"[\p{L}\p{M}\p{N}]+")
-    return extend(texts, words=f"array_union(array(''), regexp_extract_all(lower(text), {word}, 0))")
+    words = f"regexp_extract_all(lower(text), {word}, 0)"
+    return extend(texts, words=f"array_union(array(''), {words})")
 
 
 def _train(training: DataFrame) -> PipelineModel:
     """Complement naive Bayes (Rennie et al., 2003), which copes with types of unequal size."""
-    indexer = StringIndexer(inputCol="record_type", outputCol="label", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol="record_type", outputCol="label")
     labels = indexer.fit(training)
     size = max(1, min(_MAX_WORDS, _MAX_WEIGHTS // len(labels.labels)))
     frequencies = summarise(project(training, word="explode(words)"), "word", texts="count(*)")

@@ -79,7 +79,7 @@ def _fit(training: DataFrame) -> DataFrame:
 
 
 def _examples(archive: Archive, settings: Settings) -> DataFrame:
-    packages = project(archive.packages, "identifier", "origin", uuid="identifiers.archivematica_uuid")
+    packages = extend(archive.packages, uuid="identifiers.archivematica_uuid")
     sized = archive.aips.where(f"{USABLE_AIP} AND size_bytes > 0")
     stored = lookup(packages, sized, "uuid", "inner")
     return project(

@@ -1,6 +1,7 @@
 """Walks over parent pointers by doubling: a depth of d takes about log2(d) steps.
 
-The pointers need not form a proper forest. They may dangle or run in loops.
+A step handles only the nodes that have further to go, so a few deep chains cost little. The
+pointers need not form a proper forest: they may dangle or run in loops.
 """
 
 from functools import partial
@@ -29,29 +30,30 @@ def climb(nodes: DataFrame, **folds: str) -> DataFrame:
         null unless it is `rooted`.
     """
     climbing = "parent IS NOT NULL"
+    stretch = ", ".join(["parent", "ending", *folds])
     stretches, unfinished = checkpoint_counting(
         project(nodes, "node", "parent", *folds, ending="'rooted'"), climbing
     )
-    finished = []
+    finished, anchors = [], []
     before = None
     # The ways that end come in every length up to the longest, so once a step finishes
     # none of them, only loops are left.
     while unfinished not in (0, before):
-        above = project(
-            union(stretches, *finished),
-            parent="node",
-            above=f"struct(parent, ending, {', '.join(folds)})",
-        )
+        latest = project(stretches, parent="node", above=f"struct({stretch})")
         doubled = project(
-            lookup(stretches.where(climbing), above, "parent"),
+            lookup(stretches.where(climbing), union(latest, *anchors), "parent"),
             "node",
             parent="above.parent",
             **folds,
             ending="coalesce(above.ending, 'orphaned')",
+            anchor="if(above IS NOT NULL AND above.parent IS NULL, struct(parent, above), NULL)",
         )
         finished.append(stretches.where(f"NOT ({climbing})"))
         before = unfinished
-        stretches, unfinished = checkpoint_counting(doubled, climbing)
+        saved, unfinished = checkpoint_counting(doubled, climbing)
+        # Of the nodes finished earlier, only those just jumped to can be jumped to again.
+        anchors = [saved.where("anchor IS NOT NULL").select("anchor.*").distinct()]
+        stretches = saved.drop("anchor")
     ways = extend(union(stretches, *finished), ending=f"if({climbing}, 'looped', ending)")
     return project(
         ways, "node", "ending", **{name: f"if(ending = 'rooted', {name}, NULL)" for name in folds}
@@ -78,28 +80,40 @@ def subtree_totals(nodes: DataFrame, tags: DataFrame) -> DataFrame:
     own, (jumps, targets, _) = side_by_side(
         spark, partial(checkpoint, _own_loads(nodes, tags)), partial(_save_jumps, edges)
     )
-    loads = own
+    loads, resting = own, []
     settled = False
     while targets and not settled:
-        handed_up = extend(lookup(loads, jumps, "node", "inner"), node="target")
-        gathered = summarise(union(loads, handed_up.select(loads.columns)), "node", "tag", **_SUMS)
         before = targets
-        loads, (jumps, targets, lowered) = side_by_side(
-            spark, partial(checkpoint, gathered), partial(_save_jumps, _doubled(jumps))
+        aimed, (jumps, targets, lowered) = side_by_side(
+            spark,
+            partial(checkpoint, lookup(loads, jumps.select("node", "target"), "node")),
+            partial(_save_jumps, _doubled(jumps)),
         )
+        resting.append(aimed.where("target IS NULL").drop("target"))
+        moving = aimed.where("target IS NOT NULL")
+        loads = _gathered(extend(moving, node="explode(array(node, target))"))
         # Longer jumps land on fewer and fewer nodes, until only the members of loops are left.
         settled = targets == before and not lowered
 
     # Loads have gone around each loop more than once, so its total is taken afresh.
-    loop_members = project(jumps, target="node", loop="lowest").join(
-        jumps.select("target").distinct(), "target"
-    )
-    leading_to_loop = lookup(jumps, loop_members, "target", "inner").select("node", "loop")
-    loop_loads = summarise(lookup(own, leading_to_loop, "node", "inner"), "loop", "tag", **_SUMS)
-    in_loops = lookup(loop_members, summarise(loop_loads, "loop", **_TOTALS), "loop")
-    in_loops = project(in_loops, *_TOTALS, node="target")
-    outside_loops = nodes.select("node").join(project(loop_members, node="target"), "node", "anti")
-    return union(summarise(loads, "node", **_TOTALS).join(outside_loops, "node"), in_loops)
+    in_loops = _loop_totals(own, jumps)
+    elsewhere = nodes.select("node").join(project(jumps, node="target").distinct(), "node", "anti")
+    totals = summarise(_gathered(union(loads, *resting)), "node", **_TOTALS)
+    return union(totals.join(elsewhere, "node"), in_loops)
+
+
+def _gathered(loads: DataFrame) -> DataFrame:
+    return summarise(loads, "node", "tag", **_SUMS)
+
+
+def _loop_totals(own: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The totals of the members of loops, from jumps so long that they land nowhere else."""
+    landings = jumps.select("target").distinct()
+    members = project(jumps, target="node", loop="lowest").join(landings, "target")
+    leading_there = lookup(jumps, members, "target", "inner").select("node", "loop")
+    loads = extend(lookup(own, leading_there, "node", "inner"), node="loop")
+    per_loop = summarise(_gathered(loads).withColumnRenamed("node", "loop"), "loop", **_TOTALS)
+    return project(lookup(members, per_loop, "loop"), *_TOTALS, node="target")
 
 
 def _own_loads(nodes: DataFrame, tags: DataFrame) -> DataFrame:

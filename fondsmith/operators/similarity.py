@@ -50,7 +50,8 @@ def within_two_edits(probes: DataFrame, entries: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = lookup(candidates, project(probes, "kind", probe_id="id", probe="text"), "probe_id")
-    pairs = lookup(pairs, project(entries, entry_kind="kind", entry_id="id", entry="text"), "entry_id")
+    entry_texts = project(entries, entry_kind="kind", entry_id="id", entry="text")
+    pairs = lookup(pairs, entry_texts, "entry_id")
     measured = project(
         pairs.where("kind = entry_kind"),
         "kind",
@@ -110,5 +111,7 @@ def _segment_keys(texts: DataFrame, edits: int) -> DataFrame:
     middle = f"substring(text, {after_earlier} + shift + 1, {border('later')} - {after_earlier})"
     tail = f"substring(text, {border('later + 1')} + growth + 1)"
     return project(
-        choices, "id", key=f"xxhash64(kind, size - growth, earlier, later, {head}, {middle}, {tail})"
+        choices,
+        "id",
+        key=f"xxhash64(kind, size - growth, earlier, later, {head}, {middle}, {tail})",
     )

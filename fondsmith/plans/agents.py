@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fondsmith.functions.names import ACCESSION_MENTIONS, TRANSFER_MENTIONS, valid_creator
 from fondsmith.functions.times import timestamp_literal
-from fondsmith.functions.values import translated
+from fondsmith.functions.values import is_blank, translated
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
 from fondsmith.plans.sequences import AGENT_PREFIXES, last_numbers, next_numbers
 from fondsmith.settings import Settings
@@ -25,10 +25,11 @@ def accession_mentions(accessions: DataFrame) -> DataFrame:
     return _each_mention(project(accessions, "url", mentions=ACCESSION_MENTIONS), "accession")
 
 
-def transfer_mentions(transfers: DataFrame) -> DataFrame:
-    """As `accession_mentions`. Copies of a transfer count once."""
-    lists = project(transfers, "url", mentions=TRANSFER_MENTIONS).distinct()
-    return _each_mention(lists, "transfer")
+def transfer_mentions(transfers: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """As `accession_mentions`, for all transfers or `only` some urls. Copies count once."""
+    lists = project(transfers, "url", mentions=TRANSFER_MENTIONS)
+    distinct = lists.distinct() if only is None else lists.dropDuplicates(["url"]).join(only, "url")
+    return _each_mention(distinct, "transfer")
 
 
 def all_mentions(archive: Archive) -> DataFrame:
@@ -48,9 +49,10 @@ def mentions_in_new_records(archive: Archive, ledger: DataFrame) -> DataFrame:
     """The mentions of the accessions and transfers from which a run makes records."""
     accessions = project(ledger.where("creates_accession OR creates_group"), url="accession_url")
     transfers = project(ledger.where("creates_component"), url="transfer_url")
+    undescribed = archive.transfers.where(is_blank("archivesspace_identifier"))
     return union(
         accession_mentions(archive.accessions.join(accessions, "url", "semi")),
-        transfer_mentions(lookup(archive.transfers, transfers, "url", "semi")),
+        transfer_mentions(undescribed, only=transfers),
     )
 
 

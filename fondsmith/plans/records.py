@@ -6,7 +6,7 @@ Wide source rows are shuffled only here, and only those whose record is missing.
 from pyspark.sql import DataFrame
 
 from fondsmith.functions.values import is_blank
-from fondsmith.operators.frames import lookup, project
+from fondsmith.operators.frames import project
 from fondsmith.plans import mappings
 from fondsmith.plans.agents import created_agents
 from fondsmith.plans.judging import passed
@@ -34,7 +34,9 @@ def new_accessions(
 def new_groups(
     archive: Archive, ledger: DataFrame, agent_lists: DataFrame, settings: Settings
 ) -> DataFrame:
-    makers = project(ledger.where("creates_group"), "accession_url", "transfer_url", uri="group_uri")
+    makers = project(
+        ledger.where("creates_group"), "accession_url", "transfer_url", uri="group_uri"
+    )
     sources = group_sources(archive, makers)
     return mappings.map_groups(_with_agents(sources, agent_lists, "accession"), settings)
 
@@ -63,13 +65,11 @@ def new_digital_objects(ledger: DataFrame, settings: Settings) -> DataFrame:
 def group_sources(archive: Archive, makers: DataFrame) -> DataFrame:
     """Each maker's accession, with the rights of the maker's transfer in place of its own."""
     rights = project(archive.transfers, "rights_statements", transfer_url="url")
-    donors = (
-        lookup(rights, makers, "transfer_url", "inner")
-        .withColumnRenamed("accession_url", "url")
-        .dropDuplicates(["url"])
-    )
+    donors = rights.dropDuplicates(["transfer_url"]).join(makers, "transfer_url")
     ungrouped = archive.accessions.where(is_blank("archivesspace_group_identifier"))
-    return ungrouped.drop("rights_statements").join(donors, "url")
+    return ungrouped.drop("rights_statements").join(
+        donors.withColumnRenamed("accession_url", "url"), "url"
+    )
 
 
 def component_sources(archive: Archive, makers: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class Run:
         self.written: dict[str, DataFrame] = {}
 
     def resolve_agents(self, resolver: agents.Resolver | None = None) -> None:
-        """Find or number the agents of the records to be made; by default in the archive's table."""
+        """Find or number the agents of the records to be made, by default in the agent table."""
         resolver = resolver or partial(
             agents.resolve_names, catalogue=self.archive.catalog_agents, settings=self.settings
         )

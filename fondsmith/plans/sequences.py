@@ -62,7 +62,8 @@ def last_numbers(identifiers: DataFrame, settings: Settings) -> DataFrame:
         prefix=f"regexp_extract(identifier, {_NUMBERED}, 1)",
         number=f"try_cast(regexp_extract(identifier, {_NUMBERED}, 2) AS BIGINT)",
     )
-    return summarise(parts.where(one_of("prefix", sorted(known))), "prefix", last_number="max(number)")
+    numbers = parts.where(one_of("prefix", sorted(known)))
+    return summarise(numbers, "prefix", last_number="max(number)")
 
 
 def next_numbers(

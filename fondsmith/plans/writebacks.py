@@ -139,7 +139,8 @@ def archival_object_rows(records: DataFrame, settings: Settings) -> DataFrame:
 
 
 def accession_rows(records: DataFrame, settings: Settings) -> DataFrame:
-    return extend(records, identifier="concat(id_0, '-', id_1)", create_time=quoted(settings.moment))
+    identifier = "concat(id_0, '-', id_1)"
+    return extend(records, identifier=identifier, create_time=quoted(settings.moment))
 
 
 def digital_object_rows(records: DataFrame, settings: Settings) -> DataFrame:

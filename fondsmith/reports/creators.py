@@ -79,7 +79,8 @@ def creator_networks(spark: SparkSession, input_dir: InputDir) -> DataFrame:
         creators(archive.transfers, "metadata.record_creators").distinct(),
     )
     # Tying a record's creators to its smallest one connects them without listing their pairs.
-    listings = project(project(records, "creators", b="get(creators, 0)"), "b", a="explode(creators)")
+    with_smallest = project(records, "creators", b="get(creators, 0)")
+    listings = project(with_smallest, "b", a="explode(creators)")
     ties = checkpoint(summarise(listings, "a", "b", records="count(*)"))
     nodes = summarise(ties.withColumnRenamed("a", "node"), "node", records="sum(records)")
     components = connected_components(ties)

@@ -153,7 +153,7 @@ def accession_membership_mismatches(
         transfer_url=link_target("link", settings.intake_url),
     ).distinct()
     listed = lookup(listings, claims, "transfer_url", "inner")
-    claimed = extend(claims.where("claimed_accession IS NOT NULL"), accession_url="claimed_accession")
+    claimed = extend(claims, accession_url="claimed_accession").where("accession_url IS NOT NULL")
     not_claimed = listed.where("NOT accession_url <=> claimed_accession")
     not_listed = claimed.join(listings, ["accession_url", "transfer_url"], "anti")
     return union(

@@ -95,7 +95,9 @@ def published_despite_restriction(
         bans=bans(acts_of("rights_statements", "acts"), "act_type", "restriction"),
     ).where("bans > 0")
     packages = project(
-        archive.packages, record_key="identifier", bans=bans(_SOURCE_ACTS, "act", "grant_restriction")
+        archive.packages,
+        record_key="identifier",
+        bans=bans(_SOURCE_ACTS, "act", "grant_restriction"),
     ).where("bans > 0")
     published = archive.digital_objects.where("publish")
     holdings = project(archive.holdings, record_key="uri", uri="ref")

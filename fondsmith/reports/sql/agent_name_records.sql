@@ -12,7 +12,8 @@ WITH names AS (
 SELECT creator_type, name,
        if(creator_type = 'organization', 'agent_corporate_entity', 'agent_' || creator_type)
            AS agent_type,
-       CASE creator_type WHEN 'person' THEN parts[1] WHEN 'organization' THEN name END AS primary_name,
+       CASE creator_type WHEN 'person' THEN parts[1] WHEN 'organization' THEN name END
+           AS primary_name,
        if(creator_type = 'person', parts[2], NULL) AS rest_of_name,
        if(creator_type = 'family', name, NULL) AS family_name,
        if(creator_type = 'person', 'inverted', NULL) AS name_order,

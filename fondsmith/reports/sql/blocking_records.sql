@@ -4,7 +4,8 @@ WITH blamed AS (
         WHEN failed_stage = 'accession' OR failed_stage = 'group' AND NOT a.sound
             THEN ['accessions', accession_url]
         WHEN stages_passed < 4 THEN ['transfers', transfer_url]
-        WHEN origin IS NULL OR identifiers.archivematica_uuid IS NULL THEN ['packages', p.identifier]
+        WHEN origin IS NULL OR identifiers.archivematica_uuid IS NULL
+            THEN ['packages', p.identifier]
         WHEN resource_uri IS NULL OR error_code IS NOT NULL
             THEN ['aips', identifiers.archivematica_uuid]
         WHEN intake THEN ['archival_objects', old_component]

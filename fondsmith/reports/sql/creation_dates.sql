@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT 'accession' AS source, url AS record_key, try_cast(start_date[1:10] AS DATE) AS first_day,
+    SELECT 'accession' AS source, url AS record_key,
+           try_cast(start_date[1:10] AS DATE) AS first_day,
            if(ends > starts, try_cast(end_date[1:10] AS DATE), NULL) AS last_day
     FROM checked_accessions WHERE starts IS NOT NULL AND ends IS NOT NULL
     UNION ALL

@@ -1,5 +1,6 @@
 SELECT level, record_key,
-       (row_number() OVER (PARTITION BY level, record_key ORDER BY place) - 1)::INT AS note_position,
+       (row_number() OVER (PARTITION BY level, record_key ORDER BY place) - 1)::INT
+           AS note_position,
        note_type, content, 'note_multipart' AS note_model, 'note_text' AS subnote_model,
        false AS publish
 FROM (

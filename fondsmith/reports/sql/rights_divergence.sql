@@ -2,7 +2,8 @@ WITH profiles AS (
     SELECT source, record_key, list_sort(list_distinct(list(json_array(
         lower(s.rights_basis), s.start_date, try_cast(s.end_date AS DATE),
         list_sort(list_distinct([
-            json_array(a.act, a.grant_restriction, a.start_date, nullif(a.end_date, 'open'))::VARCHAR
+            json_array(
+                a.act, a.grant_restriction, a.start_date, nullif(a.end_date, 'open'))::VARCHAR
             FOR a IN s.rights_granted]))
     )::VARCHAR))) AS profile
     FROM source_statements GROUP BY ALL

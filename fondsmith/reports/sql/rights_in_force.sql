@@ -8,6 +8,7 @@ SELECT identifier, a.act AS act, count(*) AS acts,
 FROM source_acts
 ANTI JOIN unsound_rights USING (source, record_key)
 JOIN judged_packages
-  ON source = if(intake, 'transfer', 'package') AND record_key = if(intake, transfer_url, identifier)
+  ON source = if(intake, 'transfer', 'package')
+ AND record_key = if(intake, transfer_url, identifier)
 WHERE coalesce(a.start_date, '') <= '2025-07-01' AND coalesce(a.end_date, 'open') >= '2025-07-01'
 GROUP BY identifier, a.act

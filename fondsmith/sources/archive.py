@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fondsmith.sources.folders import Folder
-from fondsmith.sources.schemas import TABLES, parsed, widened
+from fondsmith.sources.schemas import KEYS, TABLES, parsed, widened
 
 InputDir = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -19,6 +19,7 @@ STORAGE_SOURCE = "archivematica"
 DIGITIZATION = "digitization"
 
 _OPTIONAL_TABLES = {"overflow_instances"}
+_TABLES_WITH_COPIES = {"transfers", "package_arrivals", "status_messages"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -79,6 +80,11 @@ class Archive:
             self._whole[name] = self._read_whole(name)
         return self._whole[name]
 
+    def distinct_rows(self, name: str) -> DataFrame:
+        """`whole_rows`, with the copies of a row dropped where the table may hold any."""
+        rows = self.whole_rows(name)
+        return rows.dropDuplicates([KEYS[name]]) if name in _TABLES_WITH_COPIES else rows
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, oldest first."""
         folder, _, entry = self._path(name).rpartition("/")

@@ -69,7 +69,8 @@ TABLES = {
         acquisition_type string, appraisal_note string, archivesspace_identifier string,
         archivesspace_group_identifier string, created string, last_modified string,
         process_status int, extent_size bigint, extent_files bigint, creators {CREATORS},
-        rights_statements {SOURCE_RIGHTS}, transfers array<struct<url string, identifier string>>""",
+        rights_statements {SOURCE_RIGHTS},
+        transfers array<struct<url string, identifier string>>""",
     "aips": """
         uuid string, resource_uri string, package_type string, size_bytes bigint, error_code int""",
     "archival_objects": f"""
@@ -92,7 +93,8 @@ TABLES = {
         uri string, identifier string, title string, create_time string,
         external_ids {EXTERNAL_IDS}""",
     "package_arrivals": """
-        message_id bigint, package_id string, body string, sent_at timestamp, queued_at timestamp""",
+        message_id bigint, package_id string, body string,
+        sent_at timestamp, queued_at timestamp""",
     "status_messages": """
         message_id bigint, package_id string, service string, outcome string, message string,
         sent_at timestamp, queued_at timestamp""",
@@ -100,7 +102,7 @@ TABLES = {
     "vocabularies": "vocabulary string, term string, label string",
 }
 
-# The column by which other rows point at those of a table.
+# The column by which the rows of a table are looked up.
 KEYS = {
     "packages": "identifier",
     "transfers": "url",
@@ -111,12 +113,15 @@ KEYS = {
     "digital_objects": "uri",
     "catalog_agents": "uri",
     "catalog_accessions": "uri",
+    "package_arrivals": "message_id",
+    "status_messages": "message_id",
 }
 
 _NOTES = """array<struct<
     jsonmodel_type string, type string, label string, publish boolean,
     content array<string>, items string,
-    subnotes array<struct<jsonmodel_type string, publish boolean, content string, items string>>>>"""
+    subnotes array<struct<
+        jsonmodel_type string, publish boolean, content string, items string>>>>"""
 
 _DESCRIPTION = f"""
     uri string, jsonmodel_type string, title string, publish boolean, repository {REF},

@@ -13,7 +13,8 @@ WITH reached AS (
            t.sound AND t.rights_sound AS component_possible
     FROM packages p
     LEFT JOIN readable_times created ON created.text = p.created_time
-    LEFT JOIN resolved_links l ON l.link = if(p.origin = 'aurora', p.identifiers.aurora_package, NULL)
+    LEFT JOIN resolved_links l
+           ON l.link = if(p.origin = 'aurora', p.identifiers.aurora_package, NULL)
     LEFT JOIN checked_transfers t ON t.url = l.url
     LEFT JOIN checked_accessions a ON a.url = t.accession_url
 )

@@ -1,7 +1,8 @@
 -- The records that a run over all packages makes, with their URIs.
 WITH made AS (
     SELECT 'accession' AS kind, 'accessions' AS path, accession_url AS source, min(turn) AS turn
-    FROM judged_packages WHERE intake AND old_accession IS NULL AND stages_passed > 1 GROUP BY source
+    FROM judged_packages
+    WHERE intake AND old_accession IS NULL AND stages_passed > 1 GROUP BY accession_url
     UNION ALL
     SELECT 'group', 'archival_objects', accession_url, min(turn) FROM judged_packages
     WHERE intake AND old_group IS NULL AND stages_passed > 2 GROUP BY accession_url

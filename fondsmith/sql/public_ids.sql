@@ -10,7 +10,8 @@ WITH digests AS (
     FROM digests
 ), places AS (
     SELECT place,
-           list_reduce(list_resize([1::UHUGEINT], place + 1, 57::UHUGEINT), lambda a, b: a * b) AS weight
+           list_reduce(list_resize([1::UHUGEINT], place + 1, 57::UHUGEINT), lambda a, b: a * b)
+               AS weight
     FROM range(22) AS digits(place)
 )
 SELECT uri, string_agg(

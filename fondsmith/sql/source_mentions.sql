@@ -6,7 +6,8 @@ WITH records AS (
     FROM distinct_transfers
 )
 SELECT *,
-       name IS NOT NULL AND coalesce(agent_type, '') IN ('person', 'organization', 'family') AS valid
+       name IS NOT NULL AND coalesce(agent_type, '') IN ('person', 'organization', 'family')
+           AS valid
 FROM (
     SELECT source, record_key, generate_subscripts(creators, 1) - 1 AS agent_position,
            unnest(creators).type AS agent_type, unnest(creators).name AS name, true AS is_creator

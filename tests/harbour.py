@@ -71,11 +71,18 @@ def harbour_tables() -> dict[str, list[dict]]:
             donor,
             donor,
             transfer(3, of_accession=1, metadata=metadata(payload_oxum="12", title=None)),
-            transfer(4, 2, archivesspace_identifier=object_uri(9), rights_statements=[DONOR_RIGHTS]),
+            transfer(
+                4,
+                of_accession=2,
+                archivesspace_identifier=object_uri(9),
+                rights_statements=[DONOR_RIGHTS],
+            ),
             transfer(5, of_accession=3),
         ],
         "accessions": [
-            accession(1, archivesspace_identifier="", rights_statements=[statement(end_date="open")]),
+            accession(
+                1, archivesspace_identifier="", rights_statements=[statement(end_date="open")]
+            ),
             accession(
                 2,
                 title=None,

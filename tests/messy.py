@@ -80,8 +80,10 @@ class _Mess:
         return self.mostly(self.pick(*_DAYS), *_BAD_DAYS, rate=0.02)
 
     def time(self):
-        day, clock = self.pick("2024-12-31", "2025-01-01"), self.pick("00:00:00", "01:00:00", "23:00:00")
-        fraction, offset = self.pick("", "", ".5", ".000001"), self.pick("Z", "+01:00", "-01:00", "+05:30")
+        day = self.pick("2024-12-31", "2025-01-01")
+        clock = self.pick("00:00:00", "01:00:00", "23:00:00")
+        fraction = self.pick("", "", ".5", ".000001")
+        offset = self.pick("Z", "+01:00", "-01:00", "+05:30")
         return self.mostly(f"{day}{self.pick('T', ' ')}{clock}{fraction}{offset}", *_BAD_TIMES)
 
     def moment(self):
@@ -90,7 +92,7 @@ class _Mess:
 
     def link(self, url):
         short = url.removeprefix("https://intake.example/api/")
-        spelling = self.pick(url, url[:-1], f"{url}/?next=/a/b/", f"http://old:80/v1/{short}", short)
+        spelling = self.pick(url, url[:-1], f"{url}/?to=/a/b/", f"http://old:80/v1/{short}", short)
         return self.mostly(spelling, "", "/", "pending", "?transfers/1", url.upper())
 
     def blank_or(self, uri):
@@ -105,10 +107,16 @@ class _Mess:
 
     def act(self, act_field, restriction_field):
         return {
-            act_field: self.mostly(self.pick("publish", "publish", "disseminate", "Publish"), rate=0.01),
-            restriction_field: self.mostly(self.pick("allow", "disallow", "disallow", ""), rate=0.01),
+            act_field: self.mostly(
+                self.pick("publish", "publish", "disseminate", "Publish"), rate=0.01
+            ),
+            restriction_field: self.mostly(
+                self.pick("allow", "disallow", "disallow", ""), rate=0.01
+            ),
             "start_date": self.pick(None, self.day()),
-            "end_date": self.mostly(self.pick(None, "open", self.day(), self.day()), "OPEN", rate=0.02),
+            "end_date": self.mostly(
+                self.pick(None, "open", self.day(), self.day()), "OPEN", rate=0.02
+            ),
         }
 
     def rights(self):
@@ -118,7 +126,9 @@ class _Mess:
         def statement():
             notes = ("basis_note", "copyright_status", "terms", "statute_citation")
             return {name: self.text(0.3) for name in notes} | {
-                "rights_basis": self.mostly(self.pick("Copyright", "copyright", "OTHER", ""), rate=0.01),
+                "rights_basis": self.mostly(
+                    self.pick("Copyright", "copyright", "OTHER", ""), rate=0.01
+                ),
                 "other_basis": self.pick(None, "", "Donor"),
                 "jurisdiction": self.pick(None, "", "us"),
                 "determination_date": self.pick(None, self.day()),
@@ -151,7 +161,8 @@ class _Mess:
     def transfer(self, number):
         def event():
             step = self.pick("Received", "Checked", "Appraised", None)
-            return {"type": self.pick("Accept", "Reject", None), "summary": step, "end_time": self.time()}
+            verdict = self.pick("Accept", "Reject", None)
+            return {"type": verdict, "summary": step, "end_time": self.time()}
 
         metadata = {
             "title": self.text(),
@@ -237,10 +248,16 @@ class _Mess:
             "level": self.pick("file", "recordgrp", "File", None),
             "create_time": self.time(),
             "publish": self.mostly(True, False, rate=0.2),
-            "parent": self.mostly({"ref": parent}, {}, {"ref": ""}, {"ref": object_uri(number)}, rate=0.15),
+            "parent": self.mostly(
+                {"ref": parent}, {}, {"ref": ""}, {"ref": object_uri(number)}, rate=0.15
+            ),
             "external_ids": self.external_ids(),
-            "dates": self.some(lambda: {"label": self.pick("creation", "other"), "begin": self.day()}),
-            "extents": self.some(lambda: {"extent_type": self.pick("bytes", "files"), "number": "10"}),
+            "dates": self.some(
+                lambda: {"label": self.pick("creation", "other"), "begin": self.day()}
+            ),
+            "extents": self.some(
+                lambda: {"extent_type": self.pick("bytes", "files"), "number": "10"}
+            ),
             "linked_agents": self.some(link),
             "rights_statements": self.pick([], [], self.some(statement, rate=0.1)),
             "instances": self.some(instance, most=4, rate=0.05),
@@ -253,7 +270,9 @@ class _Mess:
             "digital_object_id": f"p{self.one_in(40)}",
             "create_time": self.time(),
             "publish": self.pick(True, True, False, None),
-            "file_versions": self.some(lambda: {"file_uri": "old", "use_statement": self.pick(*uses)}),
+            "file_versions": self.some(
+                lambda: {"file_uri": "old", "use_statement": self.pick(*uses)}
+            ),
         }
 
     def agent(self, number):
@@ -278,7 +297,8 @@ class _Mess:
 
     def arrival(self, number):
         package_id = self.mostly(f"p{self.pick(self.one_in(40), self.one_in(_PACKAGES))}", "")
-        return {"message_id": number, "package_id": package_id, "sent_at": self.moment(), "queued_at": _NOW}
+        times = {"sent_at": self.moment(), "queued_at": _NOW}
+        return {"message_id": number, "package_id": package_id} | times
 
     def message(self, number):
         package_id, sent_at = self.pick("p12", "", *[f"p{self.one_in(120)}"] * 4), self.moment()

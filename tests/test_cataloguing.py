@@ -120,7 +120,11 @@ def test_each_failure_names_its_stage_cause_and_row(written):
     payload_faults = "Transfer has faults: title missing, payload_oxum malformed"
     assert failures == {
         "lost": ("read", "Transfer not found", "lost"),
-        "bad-accession": ("accession", "Accession has faults: end_date unreadable", accession_url(3)),
+        "bad-accession": (
+            "accession",
+            "Accession has faults: end_date unreadable",
+            accession_url(3),
+        ),
         "bad-rights": ("group", "Transfer has unsound rights", transfer_url(1)),
         "bad-payload": ("component", payload_faults, transfer_url(3)),
         "unstored": ("digital_object", "Storage reports error 0", "aip-unstored"),
@@ -191,7 +195,8 @@ def test_only_missing_agents_are_made_and_each_once(written):
         OAKS: "agent_family",
     }
     assert agents[ADA]["names"] == [
-        {"primary_name": "Lind", "rest_of_name": "Ada", "family_name": None, "name_order": "inverted"}
+        {"primary_name": "Lind", "rest_of_name": "Ada", "family_name": None}
+        | {"name_order": "inverted"}
         | {"rules": "dacs", "source": "local", "sort_name_auto_generate": True}
     ]
     titles = {row["uri"]: row["title"] for row in stored(written, "catalog_agents")}
@@ -282,7 +287,8 @@ def test_every_package_is_announced_twice_and_cleaned_up(written):
 
 
 def test_the_run_leaves_no_new_dangling_link(spark, given, written):
-    assert [row.record_key for row in dangling_references(spark, [written, given]).collect()] == ["lost"]
+    dangling = dangling_references(spark, [written, given]).collect()
+    assert [row.record_key for row in dangling] == ["lost"]
 
 
 def test_merging_the_same_ledger_again_changes_nothing(spark, written):
@@ -381,7 +387,8 @@ def test_instances_beyond_the_inline_limit_overflow_and_none_is_lost(spark, give
         place: digital_uri(number) for place, number in enumerate(range(23, 29), 2)
     }
     giver = by("identifier", stored(second, "packages"))["giver"]
-    assert giver["identifiers"]["archivesspace_digital_objects"] == [digital_uri(23), digital_uri(27)]
+    listed = giver["identifiers"]["archivesspace_digital_objects"]
+    assert listed == [digital_uri(23), digital_uri(27)]
 
 
 def test_undeclared_columns_and_fields_survive_and_settings_apply(spark, tmp_path):

@@ -12,7 +12,7 @@ def test_a_job_runs_with_settings_from_a_file(spark, tmp_path):
     write_archive(tmp_path / "in", **harbour_tables())
     settings = {"as_of": "2026-02-01T08:00:00+01:00", "staging_folders": {"AURORA": "inbox"}}
     (tmp_path / "settings.json").write_text(json.dumps(settings))
-    paths = {"input": "in", "output": "out", "settings": "settings.json", "result": "result.parquet"}
+    paths = dict(input="in", output="out", settings="settings.json", result="result.parquet")
     main(["staging_cleanup", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
     assert by("identifier", stored(tmp_path, "result"))["twin"]["object_key"] == "inbox/twin.tar.gz"
     assert stored(tmp_path / "out", "removals")

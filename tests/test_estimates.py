@@ -29,7 +29,9 @@ def test_creator_networks_are_the_connected_components(spark, archive):
     listing = defaultdict(set)
     for record, creator in query(
         archive,
-        "SELECT record_key, agent_type || ':' || name FROM source_mentions WHERE valid AND is_creator",
+        """
+        SELECT record_key, agent_type || ':' || name FROM source_mentions
+        WHERE valid AND is_creator""",
     ):
         listing[record].add(creator)
     networks = components_of(listing.values())
@@ -102,7 +104,9 @@ def test_size_quantiles_occur_near_their_rank(spark, archive):
             assert result[origin][f"p{percent}_bytes"] in near
 
 
-def test_record_types_beat_guessing_and_the_saved_model_agrees(spark, large_sample_archive, tmp_path):
+def test_record_types_beat_guessing_and_the_saved_model_agrees(
+    spark, large_sample_archive, tmp_path
+):
     rows = by("url", rows_of(models.suggest_record_type(spark, large_sample_archive, tmp_path)))
     held_out = [row for row in rows.values() if row["data_split"] == "test"]
     accuracy = statistics.mean(row["suggested"] == row["record_type"] for row in held_out)
@@ -112,12 +116,14 @@ def test_record_types_beat_guessing_and_the_saved_model_agrees(spark, large_samp
     assert all(0 <= row["confidence"] <= 1 for row in rows.values())
     transfers = Archive(spark, large_sample_archive).transfers
     again = suggest_with_saved_model(transfers, str(tmp_path / "model")).collect()
-    assert {row.url: row.suggested for row in again} == {u: row["suggested"] for u, row in rows.items()}
+    expected = {url: row["suggested"] for url, row in rows.items()}
+    assert {row.url: row.suggested for row in again} == expected
 
 
 def test_only_training_labels_are_ever_suggested(spark, tmp_path):
     def labelled(number, created_time, record_type):
-        return transfer(number, 1, created_time=created_time, metadata=metadata(record_type=record_type))
+        details = metadata(record_type=record_type)
+        return transfer(number, 1, created_time=created_time, metadata=details)
 
     transfers = [
         labelled(1, "2025-01-01T00:59:59+01:00", "maps"),
@@ -161,7 +167,9 @@ def test_storage_estimates_hold_on_later_packages_and_unseen_origins(
 ):
     rows = models.estimate_storage_time(spark, large_sample_archive, tmp_path).collect()
     error = statistics.median(
-        abs(row.predicted_seconds / row.actual_seconds - 1) for row in rows if row.data_split == "test"
+        abs(row.predicted_seconds / row.actual_seconds - 1)
+        for row in rows
+        if row.data_split == "test"
     )
     assert error < 0.25
     assert stored(tmp_path, "error")[0]["median_relative_error"] == pytest.approx(error, abs=0.001)

@@ -28,7 +28,8 @@ def test_quoted_text_survives_the_parser(spark):
 
 
 def test_only_exact_real_dates_are_read(spark):
-    unreadable = ["2023-02-29", "2024-2-29", "2024-02-29\n", "2024-02-29T00", "0000-01-01", "", None]
+    unreadable = ["2023-02-29", "2024-2-29", "2024-02-29\n", "2024-02-29T00", "0000-01-01"]
+    unreadable += ["", None]
     cases = {"2024-02-29": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10)}
     check(spark, times.read_date("x"), cases | dict.fromkeys(unreadable))
 
@@ -108,7 +109,8 @@ def test_only_well_formed_accession_identifiers_have_a_serial(spark):
 
 def test_staging_keys_take_the_folder_of_the_origin(spark):
     key = identifiers.staging_key("'p'", "x", {"AV_SCANS": "scans/av", "LOOSE": ""})
-    check(spark, key, {"av Scans": "scans/av/p.tar.gz", "av scans ": "p.tar.gz", "loose": "p.tar.gz"})
+    check(spark, key, {"av Scans": "scans/av/p.tar.gz", "av scans ": "p.tar.gz"})
+    check(spark, key, {"loose": "p.tar.gz"})
     check(spark, identifiers.staging_key("'p'", "x", {}), {"any": "p.tar.gz"})
 
 

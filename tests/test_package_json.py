@@ -43,7 +43,10 @@ MISSHAPEN = [
 ]
 UNIDENTIFIED = ["{}", '{"identifier": ""}', '{"identifier": null}', '{"Identifier": "a"}']
 OK = {
-    ' \n{"title":"\\u00e9\\/\\ud83d\\ude00","identifier":"a"}\t': {"title": "é/😀", "rights_count": 0},
+    ' \n{"title":"\\u00e9\\/\\ud83d\\ude00","identifier":"a"}\t': {
+        "title": "é/😀",
+        "rights_count": 0,
+    },
     '{"identifier": 12, "title": 1.10, "origin": true}': {
         "identifier": "12",
         "title": "1.10",
@@ -85,7 +88,9 @@ def fits(value, data_type) -> bool:
     if value is not None and isinstance(data_type, ArrayType):
         return isinstance(value, list) and all(fits(item, data_type.elementType) for item in value)
     if value is not None and isinstance(data_type, StructType):
-        return isinstance(value, dict) and all(fits(value.get(f.name), f.dataType) for f in data_type)
+        return isinstance(value, dict) and all(
+            fits(value.get(field.name), field.dataType) for field in data_type
+        )
     return True
 
 
@@ -113,4 +118,5 @@ def load_one(body) -> tuple:
 def test_the_sample_arrivals_load_as_they_do_one_by_one(spark, sample_archive):
     arrivals = stored(sample_archive, "package_arrivals")
     expected = {(row["message_id"], *load_one(row["body"])) for row in arrivals}
-    assert sorted(map(tuple, load_package_json(spark, sample_archive).collect())) == sorted(expected)
+    loaded = load_package_json(spark, sample_archive).collect()
+    assert sorted(map(tuple, loaded)) == sorted(expected)

@@ -7,11 +7,13 @@ in other files.
 import time
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fondsmith import Settings, streaming
+from fondsmith.plans.ledger import SHARED_RECORDS
 from fondsmith.sources.folders import Folder
 from fondsmith.sources.output import open_run
 from fondsmith.sql import complete
@@ -91,13 +93,15 @@ def test_batches_and_a_crash_do_not_change_the_table(feed, job, streamed, crash_
 
 
 def test_each_status_is_delivered_once_across_restarts(feed):
-    delivered = by("dedup_id", rows_of(feed.run(streaming.status_dedup_stream, ["status_messages"])))
+    result = feed.run(streaming.status_dedup_stream, ["status_messages"])
+    delivered = by("dedup_id", rows_of(result))
     phases = {"STARTED": "start", "SUCCESS": "success", "FAILURE": "failure"}
     copies = defaultdict(set)
     for sent in feed.tables["status_messages"]:
         if sent["outcome"] in phases:
             group = f"{sent['service']}-{sent['package_id']}"
-            copies[f"{group}-{phases[sent['outcome']]}"].add((group, sent["message_id"], sent["sent_at"]))
+            key = f"{group}-{phases[sent['outcome']]}"
+            copies[key].add((group, sent["message_id"], sent["sent_at"]))
     assert delivered.keys() == copies.keys()
     for key, row in delivered.items():
         assert (row["group_id"], row["message_id"], row["sent_at"]) in copies[key]
@@ -133,7 +137,8 @@ def test_an_alert_is_raised_after_the_deadline_and_withdrawn_by_a_late_ending(sp
 def test_a_name_keeps_its_agent_in_all_batches(feed):
     result = rows_of(feed.run(streaming.agent_catalog_stream, ["transfers"], "catalog_agents"))
     expected = feed.sql("""
-        SELECT agent_type, name, existing_uri, count(DISTINCT record_key) AS transfers, 1 AS uris_used
+        SELECT agent_type, name, existing_uri,
+               count(DISTINCT record_key) AS transfers, 1 AS uris_used
         FROM source_mentions LEFT JOIN findable_agents USING (agent_type, name)
         WHERE valid AND source = 'transfer' GROUP BY ALL""")
     new_uris = {uri for uri, row in by("uri", result).items() if uri != row["existing_uri"]}
@@ -155,7 +160,7 @@ def test_accession_numbers_continue_without_gap_or_repeat(feed):
     assert {url: row["replaced_number"] for url, row in result.items()} == {
         row["url"]: row["accession_number"] for row in expected
     }
-    register = sorted(feed.written("register"), key=lambda row: (row["batch"], row["sequence_number"]))
+    register = sorted(feed.written("register"), key=itemgetter("batch", "sequence_number"))
     numbers = [f"2025:{number}" for number in range(999, 999 + len(expected))]
     assert [row["accession_number"] for row in register] == numbers
     assert len({row["batch"] for row in register}) == 3
@@ -185,13 +190,15 @@ def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed):
         attached[row["component_uri"] or package["object_uri"]].append(row["digital_object_uri"])
         listed[row["package_id"]].append(row["digital_object_uri"])
         if package["intake"]:
-            accession, transfer = accessions[package["accession_url"]], transfers[package["transfer_url"]]
+            accession = accessions[package["accession_url"]]
+            transfer = transfers[package["transfer_url"]]
             assert row["accession_uri"] == accession["archivesspace_identifier"]
             assert row["group_uri"] == accession["archivesspace_group_identifier"]
             assert row["group_uri"] == transfer["archivesspace_parent_identifier"]
             assert row["component_uri"] == transfer["archivesspace_identifier"]
 
-    held_before = {row["uri"]: len(row["instances"] or []) for row in feed.tables["archival_objects"]}
+    given = feed.tables["archival_objects"]
+    held_before = {row["uri"]: len(row["instances"] or []) for row in given}
     for uri, row in objects.items():
         added = (row["instances"] or [])[held_before.get(uri, 0) :]
         assert sorted(held["digital_object"]["ref"] for held in added) == sorted(attached[uri])
@@ -201,11 +208,13 @@ def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed):
         assert (now[: len(before)], sorted(now[len(before) :])) == (before, sorted(uris))
 
     ledger = feed.written("ledger")
-    for kind, source in (("accession", "accession"), ("group", "accession"), ("component", "transfer")):
-        makers = by(f"{source}_url", [row for row in ledger if row[f"creates_{kind}"]])
+    for kind, source in SHARED_RECORDS.items():
+        makers = by(source, [row for row in ledger if row[f"creates_{kind}"]])
         assert len(by("uri", feed.written(f"new_{kind}s"))) == len(makers) > 0
     assert by("object_uri", [row for row in ledger if row["gave_rights"]])
-    places = Counter((row["object_uri"], row["instance_position"]) for row in ledger if not row["cause"])
+    places = Counter(
+        (row["object_uri"], row["instance_position"]) for row in ledger if not row["cause"]
+    )
     assert set(places.values()) == {1}
     numbers = sorted(int(row["id_1"]) for row in feed.written("new_accessions"))
     assert numbers == list(range(999, 999 + len(numbers)))

@@ -1,4 +1,4 @@
-"""What the agent, repair, validation and staging jobs write, and that a second run finds nothing."""
+"""What the agent, repair, validation and staging jobs write, and what a second run finds."""
 
 from fondsmith import Settings, jobs
 from fondsmith.sql import complete
@@ -43,7 +43,8 @@ def test_merged_agents_are_gone_and_only_their_refs_change(spark, messy_archive,
 
 def test_a_repair_fills_only_blanks_and_a_second_finds_nothing(spark, messy_archive, tmp_path):
     def intake_rows(folder):
-        return {row["url"]: row for row in stored(folder, "accessions") + stored(folder, "transfers")}
+        rows = stored(folder, "accessions") + stored(folder, "transfers")
+        return {row["url"]: row for row in rows}
 
     expected = intake_rows(messy_archive)
     for found in jobs.repair_lost_writebacks(spark, messy_archive, tmp_path).collect():
@@ -54,14 +55,18 @@ def test_a_repair_fills_only_blanks_and_a_second_finds_nothing(spark, messy_arch
     assert jobs.repair_lost_writebacks(spark, [tmp_path, messy_archive]).isEmpty()
 
 
-def test_links_follow_the_viewer_and_a_second_backfill_changes_nothing(spark, messy_archive, tmp_path):
+def test_links_follow_the_viewer_and_a_second_backfill_changes_nothing(
+    spark, messy_archive, tmp_path
+):
     moved = Settings(manifest_url="https://new.example/m//", download_url="https://new.example/d")
     first, second = tmp_path / "1", tmp_path / "2"
     versions = jobs.backfill_public_links(spark, messy_archive, first, moved).collect()
     jobs.backfill_public_links(spark, [first, messy_archive], second, moved)
     bases = {row.file_uri[:-22] for row in versions if row.file_uri and row.file_uri != "old"}
     assert bases == {"https://new.example/m/", "https://new.example/d/"}
-    before, once, twice = (by("uri", stored(f, "digital_objects")) for f in (messy_archive, first, second))
+    before, once, twice = (
+        by("uri", stored(folder, "digital_objects")) for folder in (messy_archive, first, second)
+    )
     assert {uri for uri in before if once[uri] != before[uri]} == {row.uri for row in versions}
     assert twice == once
 
@@ -69,7 +74,8 @@ def test_links_follow_the_viewer_and_a_second_backfill_changes_nothing(spark, me
 def test_each_distinct_record_is_written_unchanged_as_clean_or_quarantined(
     spark, messy_archive, tmp_path
 ):
-    faulty = {row.record_key for row in jobs.validate_sources(spark, messy_archive, tmp_path).collect()}
+    faults = jobs.validate_sources(spark, messy_archive, tmp_path).collect()
+    faulty = {row.record_key for row in faults}
     for table, key in (("accessions", "url"), ("transfers", "url"), ("packages", "identifier")):
         assert by(key, stored(tmp_path, f"checked_{table}")) == {
             row[key]: row | {"verdict": "quarantined" if row[key] in faulty else "clean"}

@@ -6,7 +6,7 @@ edges never grows, and a hub's neighbours meet only in a `min`, never in one lis
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.execution import checkpoint, checkpoint_counting
+from fondsmith.operators.execution import save_step
 from fondsmith.operators.frames import lookup, project, summarise
 
 
@@ -20,14 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         `node` and `component`, for all nodes but those smallest members themselves.
     """
     oriented = project(edges.where("a <> b"), high="greatest(a, b)", low="least(a, b)")
-    stars = checkpoint(oriented.distinct())
-    moved = True
-    while moved:
+    stars = save_step(oriented.distinct())
+    while True:
         stepped = _small_star(_large_star(stars))
-        stars, moved = checkpoint_counting(
-            summarise(stepped, "high", "low", moved="bool_or(moved)"), "moved"
-        )
-    return project(stars, node="high", component="low")
+        stars = save_step(summarise(stepped, "high", "low", moved="bool_or(moved)"))
+        if stars.where("moved").isEmpty():
+            return project(stars, node="high", component="low")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

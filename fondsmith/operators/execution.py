@@ -3,6 +3,7 @@
 import re
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -40,10 +41,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """One step of an iteration: its rows, checkpointed, and how many meet the condition."""
-    saved = checkpoint(rows)
-    return saved, saved.where(condition).count()
+def save_step(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for a step of an iteration: the rows as a table in the shared folder.
+
+    A checkpoint keeps its plan's size estimate, which every self-join squares, until planning
+    drowns in huge numbers. A table has its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.execution import checkpoint, checkpoint_counting, side_by_side
+from fondsmith.operators.execution import save_step, side_by_side
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
 
 _SUMS = {name: f"sum({name})" for name in ("members", "tagged", "tags")}
@@ -31,11 +31,9 @@ def climb(nodes: DataFrame, **folds: str) -> DataFrame:
     """
     climbing = "parent IS NOT NULL"
     stretch = ", ".join(["parent", "ending", *folds])
-    stretches, unfinished = checkpoint_counting(
-        project(nodes, "node", "parent", *folds, ending="'rooted'"), climbing
-    )
+    stretches = save_step(project(nodes, "node", "parent", *folds, ending="'rooted'"))
+    unfinished, before = stretches.where(climbing).count(), None
     finished, anchors = [], []
-    before = None
     # The ways that end come in every length up to the longest, so once a step finishes
     # none of them, only loops are left.
     while unfinished not in (0, before):
@@ -49,8 +47,8 @@ def climb(nodes: DataFrame, **folds: str) -> DataFrame:
             anchor="if(above IS NOT NULL AND above.parent IS NULL, struct(parent, above), NULL)",
         )
         finished.append(stretches.where(f"NOT ({climbing})"))
-        before = unfinished
-        saved, unfinished = checkpoint_counting(doubled, climbing)
+        saved = save_step(doubled)
+        unfinished, before = saved.where(climbing).count(), unfinished
         # Of the nodes finished earlier, only those just jumped to can be jumped to again.
         anchors = [saved.where("anchor IS NOT NULL").select("anchor.*").distinct()]
         stretches = saved.drop("anchor")
@@ -78,7 +76,7 @@ def subtree_totals(nodes: DataFrame, tags: DataFrame) -> DataFrame:
         nodes.where("parent IS NOT NULL"), "node", target="parent", lowest="node", lowered="false"
     )
     own, (jumps, targets, _) = side_by_side(
-        spark, partial(checkpoint, _own_loads(nodes, tags)), partial(_save_jumps, edges)
+        spark, partial(save_step, _own_loads(nodes, tags)), partial(_save_jumps, edges)
     )
     loads, resting = own, []
     settled = False
@@ -86,7 +84,7 @@ def subtree_totals(nodes: DataFrame, tags: DataFrame) -> DataFrame:
         before = targets
         aimed, (jumps, targets, lowered) = side_by_side(
             spark,
-            partial(checkpoint, lookup(loads, jumps.select("node", "target"), "node")),
+            partial(save_step, lookup(loads, jumps.select("node", "target"), "node")),
             partial(_save_jumps, _doubled(jumps)),
         )
         resting.append(aimed.where("target IS NULL").drop("target"))
@@ -148,6 +146,6 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 
 
 def _save_jumps(jumps: DataFrame) -> tuple[DataFrame, int, int]:
-    saved = checkpoint(jumps)
+    saved = save_step(jumps)
     targets, lowered = saved.selectExpr("count(DISTINCT target)", "count_if(lowered)").first()
     return saved, targets, lowered

@@ -75,10 +75,19 @@ def _identified(texts: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Positions count from 1; deleting position 0 deletes nothing."""
-    once = project(texts, "*", later="explode(sequence(0, size))")
+    """Positions count from 1, and deleting position 0 deletes nothing.
+
+    Within a run of equal characters every deletion gives the same key, so only the last is tried.
+    """
+
+    def ends_run(position: str) -> str:
+        differs = f"substring(text, {position}, 1) <> substring(text, {position} + 1, 1)"
+        return f"{position} = 0 OR {differs}"
+
+    once = project(texts, "*", later="explode(sequence(0, size))").where(ends_run("later"))
     once = project(once, "id", "kind", "later", text=_without("text", "later"))
     twice = project(once, "*", earlier="explode(sequence(0, greatest(later - 1, 0)))")
+    twice = twice.where(f"earlier = later - 1 OR {ends_run('earlier')}")
     return project(twice, "id", key=f"xxhash64(kind, {_without('text', 'earlier')})")
 
 

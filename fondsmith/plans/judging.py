@@ -26,6 +26,19 @@ USABLE_AIP = "(error_code IS NULL AND resource_uri IS NOT NULL)"
 SUCCEEDED = "(failed_stage IS NULL)"
 OUTCOME = f"if({SUCCEEDED}, 'SUCCESS', 'FAILURE')"
 
+# Spreads the many packages that have no transfer, or no archival object yet, in a `lookup`.
+BY_TURN = "hash(turn)"
+
+_TRANSFER_FINDINGS = {
+    "transfer_title": "metadata.title",
+    "transfer_faults": fault_text(TRANSFER_CHECKS),
+    "transfer_rights_sound": SOUND_RIGHTS,
+}
+_ACCESSION_FINDINGS = {
+    "accession_faults": fault_text(ACCESSION_CHECKS),
+    "accession_rights_sound": SOUND_RIGHTS,
+}
+
 
 class _Failure(NamedTuple):
     stage: str
@@ -101,46 +114,61 @@ def passed(stage: str) -> str:
     return f"(NOT {one_of('failed_stage', STAGES[: STAGES.index(stage) + 1])})"
 
 
-def route_packages(
-    archive: Archive, settings: Settings, requests: DataFrame | None = None
+def follow_links(
+    archive: Archive, settings: Settings, requests: DataFrame | None = None, checked: bool = False
 ) -> DataFrame:
-    """Follow each package to its transfer and accession, and judge it up to `component`.
+    """Follow each package to its transfer and accession.
 
     Args:
         requests: Distinct pairs of `identifier` and `request_id`, for running some packages
             only, or one more than once. By default every registered package is run once.
+        checked: Also bring along whether the two are sound, which means reading far more of them.
 
     Returns:
         One row per request. `turn` orders them and tells them apart. `transfer_url` and
         `accession_url` are null when not found. `given_accession`, `given_group` and
         `given_component` are the URIs that intake already holds, null when blank.
-        `failed_stage`, its `cause` and the row to blame (`faulty_table`, `faulty_key`) are
-        null while all is well.
     """
     packages = _package_facts(archive, settings)
     if requests is None:
         packages = project(packages, "*", request_id="0L")
     else:
         packages = lookup(requests, packages, "identifier", spread_by="request_id")
-    routed = lookup(
-        project(packages, "*", turn="struct(created, identifier, request_id)"),
-        _transfer_facts(archive, settings),
-        "transfer_url",
-        spread_by="hash(turn)",
-    )
-    routed = lookup(routed, _accession_facts(archive), "accession_url", spread_by="hash(turn)")
-    found = extend(
-        routed,
-        transfer_url="if(transfer_faults IS NULL, NULL, transfer_url)",
-        accession_url="if(accession_faults IS NULL, NULL, accession_url)",
-        **dict.fromkeys(FAILURE_COLUMNS, "string(NULL)"),
+    # Copies are dropped only after the wide rows have shrunk to these few facts.
+    transfers = project(
+        archive.transfers,
+        transfer_url="url",
+        accession_url=link_target("accession", settings.intake_url),
+        given_component=non_blank("archivesspace_identifier"),
+        **(_TRANSFER_FINDINGS if checked else {}),
+    ).distinct()
+    accessions = project(
+        archive.accessions,
+        "resource",
+        accession_url="url",
+        given_accession=non_blank("archivesspace_identifier"),
+        given_group=non_blank("archivesspace_group_identifier"),
+        **(_ACCESSION_FINDINGS if checked else {}),
     )
-    return _with_first_failure(found, _INTAKE_FAILURES).drop(
-        "created",
-        "accession_faults",
-        "accession_rights_sound",
-        "transfer_faults",
-        "transfer_rights_sound",
+    linked = project(packages, "* EXCEPT (created)", turn="struct(created, identifier, request_id)")
+    for table, url in ((transfers, "transfer_url"), (accessions, "accession_url")):
+        joined = lookup(linked, project(table, "*", found="true"), url, spread_by=BY_TURN)
+        linked = extend(joined, **{url: f"if(found, {url}, NULL)"}).drop("found")
+    return linked
+
+
+def route_packages(
+    archive: Archive, settings: Settings, requests: DataFrame | None = None
+) -> DataFrame:
+    """Judge each package up to `component`.
+
+    Adds to the columns of `follow_links` the `failed_stage`, its `cause` and the row to blame
+    (`faulty_table`, `faulty_key`), which are null while all is well.
+    """
+    linked = follow_links(archive, settings, requests, checked=True)
+    unjudged = project(linked, "*", **dict.fromkeys(FAILURE_COLUMNS, "string(NULL)"))
+    return _with_first_failure(unjudged, _INTAKE_FAILURES).drop(
+        "accession_faults", "accession_rights_sound", "transfer_faults", "transfer_rights_sound"
     )
 
 
@@ -159,9 +187,9 @@ def judge_packages(
         object_is_new="from_intake AND given_component IS NULL",
     )
     aips = project(archive.aips, aip_uuid="uuid", aip_uri="resource_uri", aip_error="error_code")
-    stored = lookup(routed, aips, "aip_uuid", spread_by="hash(turn)")
+    stored = lookup(routed, aips, "aip_uuid", spread_by=BY_TURN)
     placed = extend(
-        lookup(stored, _object_facts(archive), "object_uri", spread_by="hash(turn)"),
+        lookup(stored, _object_facts(archive), "object_uri", spread_by=BY_TURN),
         object_title="if(object_is_new, transfer_title, object_title)",
         object_has_rights="coalesce(object_has_rights, false)",
         instances_held="coalesce(instances_held, 0)",
@@ -190,31 +218,6 @@ def _package_facts(archive: Archive, settings: Settings) -> DataFrame:
     )
 
 
-def _transfer_facts(archive: Archive, settings: Settings) -> DataFrame:
-    """Copies are dropped only after the wide rows have shrunk to these few facts."""
-    return project(
-        archive.transfers,
-        transfer_url="url",
-        accession_url=link_target("accession", settings.intake_url),
-        given_component=non_blank("archivesspace_identifier"),
-        transfer_title="metadata.title",
-        transfer_faults=fault_text(TRANSFER_CHECKS),
-        transfer_rights_sound=SOUND_RIGHTS,
-    ).distinct()
-
-
-def _accession_facts(archive: Archive) -> DataFrame:
-    return project(
-        archive.accessions,
-        "resource",
-        accession_url="url",
-        given_accession=non_blank("archivesspace_identifier"),
-        given_group=non_blank("archivesspace_group_identifier"),
-        accession_faults=fault_text(ACCESSION_CHECKS),
-        accession_rights_sound=SOUND_RIGHTS,
-    )
-
-
 def _object_facts(archive: Archive) -> DataFrame:
     overflow = summarise(archive.overflow_instances, "uri", overflow="count(*)")
     facts = project(

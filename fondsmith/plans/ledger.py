@@ -13,7 +13,7 @@ from fondsmith.functions.values import listed, one_of, quoted, record, translate
 from fondsmith.operators.execution import checkpoint, side_by_side
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
 from fondsmith.operators.ordered import scan_in_order, total_before
-from fondsmith.plans.judging import SUCCEEDED, judge_packages, passed, route_packages
+from fondsmith.plans.judging import BY_TURN, SUCCEEDED, judge_packages, passed, route_packages
 from fondsmith.plans.sequences import (
     identifiers_in_use,
     last_numbers,
@@ -144,13 +144,13 @@ def after_earlier_requests(judged: DataFrame, earlier: DataFrame) -> DataFrame:
     """
 
     def concerning(column: str) -> DataFrame:
-        return earlier.join(judged.select(column).distinct(), column, "semi")
+        return lookup(earlier, judged.select(column).distinct(), column, "semi")
 
     updated = judged
     for kind, source in SHARED_RECORDS.items():
         made = project(concerning(source).where(f"creates_{kind}"), source, made=f"{kind}_uri")
         updated = extend(
-            lookup(updated, made, source, spread_by="hash(turn)"),
+            lookup(updated, made, source, spread_by=BY_TURN),
             **{f"given_{kind}": f"coalesce(given_{kind}, made)"},
         ).drop("made")
     attached = summarise(
@@ -162,7 +162,7 @@ def after_earlier_requests(judged: DataFrame, earlier: DataFrame) -> DataFrame:
     )
     updated = extend(updated, object_uri="if(from_intake, given_component, object_uri)")
     return extend(
-        lookup(updated, attached, "object_uri", spread_by="hash(turn)"),
+        lookup(updated, attached, "object_uri", spread_by=BY_TURN),
         instances_held="coalesce(held_since, instances_held)",
         overflowed="coalesce(overflowed_since, overflowed)",
         object_has_rights="object_has_rights OR coalesce(rights_since, false)",
@@ -178,7 +178,7 @@ def _with_shared_records(judged: DataFrame, allocations: DataFrame) -> DataFrame
             f"new_{kind}": f"max(struct(issued, turn)) FILTER (WHERE kind = '{kind}')"
             for kind in kinds
         }
-        return lookup(rows, summarise(issued, source, **by_kind), source, spread_by="hash(turn)")
+        return lookup(rows, summarise(issued, source, **by_kind), source, spread_by=BY_TURN)
 
     ledger = with_issued(judged, "accession_url", "accession", "accession_number", "group")
     ledger = with_issued(ledger, "transfer_url", "component")

@@ -9,7 +9,7 @@ from fondsmith.functions.times import read_date, read_instant, written_day
 from fondsmith.functions.values import non_blank
 from fondsmith.operators.execution import checkpoint
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
-from fondsmith.plans.judging import SUCCEEDED, USABLE_AIP, judge_packages, route_packages
+from fondsmith.plans.judging import SUCCEEDED, USABLE_AIP, follow_links, judge_packages
 from fondsmith.plans.ledger import SHARED_RECORDS
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import Archive, InputDir
@@ -22,7 +22,7 @@ def package_work_plan(
 ) -> DataFrame:
     """A dry run: route each package, follow its links, and show which records are missing."""
     return project(
-        route_packages(Archive(spark, input_dir), settings),
+        follow_links(Archive(spark, input_dir), settings),
         "identifier",
         "if(from_intake, 'intake', 'direct') AS route",
         "transfer_url",

@@ -171,7 +171,7 @@ def _profile(rights: str) -> str:
     """A digest of the set of statements, each with its set of acts."""
 
     def as_set(items: str, variable: str, entry: str) -> str:
-        return f"sort_array(array_distinct(transform({items}, {variable} -> {entry})))"
+        return f"sort_array(array_distinct(transform({items}, {variable} -> to_json({entry}))))"
 
     act = record(
         act="granted.act",

@@ -1,13 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder whose entries are addressed by relative names."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.path = os.fspath(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._path_class(self.path).getFileSystem(hadoop_conf)

@@ -114,7 +114,7 @@ def open_run(
     if output_dir is None:
         fresh = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
         return archive, Output(spark, Folder(spark, fresh))
-    output = Output(spark, Folder(spark, os.fspath(output_dir)))
+    output = Output(spark, Folder(spark, output_dir))
     if output.folder.path in archive.folders:
         raise ValueError("A run cannot write to one of its own input folders")
     run = {"job": job, "input": archive.folders, "selection": selection}

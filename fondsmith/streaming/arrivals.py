@@ -53,9 +53,9 @@ def catalog_arrivals_stream(
     """Catalogue packages as requests come in, against a catalogue that grows with each batch.
 
     Every distinct message is one run of its package. Each batch writes the tables of
-    `catalog_packages`, but only the rows that it adds or changes; `archive_after_arrivals` lays
-    them over the input. Packages are judged on the input as given, so neither the order of
-    messages nor batch borders nor restarts change an outcome.
+    `catalog_packages`, but only the rows that it adds or changes; `snapshot_arrivals` lays them
+    over the input. Packages are judged on the input as given, so neither the order of messages
+    nor batch borders nor restarts change an outcome.
 
     Returns each message's outcome and, on success, its URIs.
     """
@@ -77,12 +77,21 @@ def catalog_arrivals_stream(
     )
 
 
-def archive_after_arrivals(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir, settings: Settings = DEFAULTS
-) -> Archive:
-    """The archive as `catalog_arrivals_stream` has left it, given the same arguments."""
+def snapshot_arrivals(
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir,
+    snapshot_dir: OutputDir,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Write the whole tables as `catalog_arrivals_stream` has left them, for other jobs to read.
+
+    Takes the stream's own folders and settings. The stream may go on meanwhile.
+    """
     archive, output = open_run(_JOB, spark, input_dir, output_dir, settings)
-    return _GrowingCatalogue(archive, output, settings).current()
+    _, snapshot = open_run("snapshot_arrivals", spark, output_dir, snapshot_dir, settings)
+    finished = snapshot.note("batches", batches_written(output, "outbox"))
+    snapshot.write_all(_GrowingCatalogue(archive, output, settings).tables_before(finished))
 
 
 class _GrowingCatalogue:
@@ -102,16 +111,14 @@ class _GrowingCatalogue:
         self._appended = {name: StreamTable(output, name, TABLES[name]) for name in APPENDED_TABLES}
         self.ledger = StreamTable(output, "ledger", _LEDGER_HISTORY)
 
-    def current(self) -> Archive:
-        """The archive after the last batch that got as far as its messages."""
-        finished = batches_written(self._output, "outbox")
+    def tables_before(self, batch_id: int) -> dict[str, DataFrame]:
         given = self._archive.whole_rows
         tables = {}
         for name, changes in self._updated.items():
-            tables[name] = _overlay(given(name), changes.read(finished), name)
+            tables[name] = _overlay(given(name), changes.read(batch_id), name)
         for name, additions in self._appended.items():
-            tables[name] = insert(given(name), additions.read(finished))
-        return self._archive.replacing(**tables)
+            tables[name] = insert(given(name), additions.read(batch_id))
+        return tables
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         settings = self._settings

@@ -4,16 +4,18 @@ A batch writes only its own rows, once, to `<table>/batch=<id>`. A replayed batc
 earlier rows and finds its own already there, so nothing is doubled and no table is rewritten.
 """
 
+import os
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fondsmith.operators.frames import project, summarise, union
 from fondsmith.plans.sequences import last_numbers
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import no_rows
+from fondsmith.sources.folders import Folder
 from fondsmith.sources.output import Build, Output
 from fondsmith.sources.schemas import parsed
 
@@ -41,6 +43,14 @@ def batches_written(output: Output, table: str) -> int:
     return bisect_left(range(limit), True, key=is_missing)
 
 
+def current_rows(
+    spark: SparkSession, output_dir: str | os.PathLike, table: str, key: Sequence[str] = ()
+) -> DataFrame:
+    """Read a stream's table from outside, also while it runs: the latest row for each `key`."""
+    output = Output(spark, Folder(spark, output_dir))
+    return StreamTable(output, table, batch_output(output, 0).read(table).schema, key).read()
+
+
 class StreamTable:
     """A table that a stream writes and reads back. With a `key`, a row replaces earlier ones."""
 

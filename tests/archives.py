@@ -133,10 +133,11 @@ def add_file(folder: Path, table: str, rows: list[dict], schema: str | None = No
     directory = folder / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     position = len(list(directory.iterdir()))
-    path = directory / f"part-{position:03}.parquet"
+    unfinished = directory / "_unfinished"
     arrow_schema = to_arrow_schema(parsed(schema or TABLES[table]))
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema), path)
-    os.utime(path, (1_700_000_000 + position,) * 2)
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema), unfinished)
+    os.utime(unfinished, (1_700_000_000 + position,) * 2)
+    unfinished.rename(directory / f"part-{position:03}.parquet")
 
 
 def stored(folder: Path, table: str) -> list[dict]:
@@ -165,9 +166,9 @@ def run_sql(folder: Path, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_as_stated(job, result: DataFrame, folder: Path) -> int:
+def assert_as_stated(job, actual: pa.Table, folder: Path) -> int:
     """Check a job's result against its SQL statement, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(folder, statement_for(job))
+    expected = run_sql(folder, statement_for(job))
     assert actual.column_names == expected.column_names
     assert _multiset(actual) == _multiset(expected)
     return actual.num_rows

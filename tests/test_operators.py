@@ -136,6 +136,11 @@ def test_connected_components_of_a_path_a_hub_and_scattered_edges(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_a_long_path_needs_many_steps_but_planning_stays_cheap(spark):
+    components = connected_components(project(spark.range(20_000), a="id", b="id + 1"))
+    assert summarise(components, "component", nodes="count(*)").collect() == [(0, 20_000)]
+
+
 def test_every_pair_within_two_edits_is_found_among_short_and_long_texts(spark):
     draw = random.Random(6)
     alphabet = "abcé😀 "
@@ -147,6 +152,7 @@ def test_every_pair_within_two_edits_is_found_among_short_and_long_texts(spark):
         return text
 
     entries = {"".join(draw.choices(alphabet, k=n)) for n in [0, 1, 2, 3, 9, *range(53, 61), 130]}
+    entries |= {"aa", "aaaaaa", "aabbaa", "abababab", "a" * 56, "a" * 58}
     probes = {edited(entry, edits) for entry in sorted(entries) for edits in [0, 1, 3, *[2] * 12]}
     found = within_two_edits(
         spark.createDataFrame([("x", text) for text in probes], "kind string, text string"),

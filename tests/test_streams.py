@@ -6,6 +6,7 @@ in other files.
 
 import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
 
@@ -14,12 +15,13 @@ from pyspark.errors import StreamingQueryException
 
 from fondsmith import Settings, streaming
 from fondsmith.plans.ledger import SHARED_RECORDS
+from fondsmith.sources.archive import Archive
 from fondsmith.sources.folders import Folder
 from fondsmith.sources.output import open_run
 from fondsmith.sql import complete
 from fondsmith.streaming import tables as stream_tables
-from fondsmith.streaming.arrivals import archive_after_arrivals
-from fondsmith.streaming.tables import StreamTable
+from fondsmith.streaming.arrivals import snapshot_arrivals
+from fondsmith.streaming.tables import StreamTable, current_rows
 from tests.archives import add_file, assert_as_stated, by, rows_of, run_sql
 from tests.messy import messy_tables
 
@@ -89,7 +91,8 @@ def status(number: int, outcome: str, minutes: float, package_id: str = "p") ->
     ],
 )
 def test_batches_and_a_crash_do_not_change_the_table(feed, job, streamed, crash_after):
-    assert assert_as_stated(job, feed.run(job, streamed, crash_after), feed.input) > 0
+    result = feed.run(job, streamed, crash_after)
+    assert assert_as_stated(job, result.toArrow(), feed.input) > 0
 
 
 def test_each_status_is_delivered_once_across_restarts(feed):
@@ -134,6 +137,32 @@ def test_an_alert_is_raised_after_the_deadline_and_withdrawn_by_a_late_ending(sp
     assert alerts_after(status(5, "FAILURE", 60)) == []
 
 
+def test_a_polling_stream_can_be_read_while_it_takes_in_new_files(spark, tmp_path):
+    def wait_for(outcome):
+        for _ in range(600):
+            if running.done():
+                pytest.fail(f"The stream ended: {running.exception()}")
+            if (tmp_path / "out" / "package_status" / "batch=0").exists():
+                key = ["package_id", "service"]
+                rows = current_rows(spark, tmp_path / "out", "package_status", key).collect()
+                if [row.outcome for row in rows] == [outcome]:
+                    return
+            time.sleep(0.5)
+        pytest.fail(f"{outcome} never showed")
+
+    add_file(tmp_path / "in", "status_messages", [status(1, "STARTED", 0)])
+    arguments = (spark, tmp_path / "in", tmp_path / "out", Settings(poll_seconds=1))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(streaming.package_status_stream, *arguments)
+        try:
+            wait_for("STARTED")
+            add_file(tmp_path / "in", "status_messages", [status(2, "SUCCESS", 1)])
+            wait_for("SUCCESS")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_name_keeps_its_agent_in_all_batches(feed):
     result = rows_of(feed.run(streaming.agent_catalog_stream, ["transfers"], "catalog_agents"))
     expected = feed.sql("""
@@ -167,7 +196,7 @@ def test_accession_numbers_continue_without_gap_or_repeat(feed):
     assert {row["start_after"] for row in result.values()} == {998}
 
 
-def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed):
+def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed, tmp_path):
     job = streaming.catalog_arrivals_stream
     result = by("message_id", rows_of(feed.run(job, ["package_arrivals"], "new_components")))
     judged = by("identifier", feed.sql("SELECT * FROM catalogued_packages"))
@@ -176,7 +205,8 @@ def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed):
         for arrival in feed.tables["package_arrivals"]
     }
     successes = [row for row in result.values() if row["outcome"] == "SUCCESS"]
-    after = archive_after_arrivals(spark, feed.input, feed.output, FILE_BY_FILE)
+    snapshot_arrivals(spark, feed.input, feed.output, tmp_path / "snapshot", FILE_BY_FILE)
+    after = Archive(spark, tmp_path / "snapshot")
     accessions = by("url", rows_of(after.accessions))
     transfers = by("url", rows_of(after.transfers.distinct()))
     packages = by("identifier", rows_of(after.packages))

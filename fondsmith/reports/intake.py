@@ -164,7 +164,7 @@ def accession_membership_mismatches(
 def approx_package_size_quantiles(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Estimate typical and extreme stored package sizes per origin, for storage planning.
 
-    Each quantile is a size that occurs, off by no more than one rank in 10,000.
+    Each quantile is a size that occurs (up to 8 PiB), off by at most one rank in 10,000.
     """
     archive = Archive(spark, input_dir)
     packages = project(archive.packages, "origin", uuid="identifiers.archivematica_uuid")

@@ -20,6 +20,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry in one step. Nothing is ever replaced."""
         target = self._entry(new_name)
@@ -37,10 +42,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that does not exist yet."""
         stream = self._file_system.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -6,7 +6,7 @@ edges never grows, and a hub's neighbours meet only in a `min`, never in one lis
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.execution import save_step
+from fondsmith.operators.execution import discard_step, save_step
 from fondsmith.operators.frames import lookup, project, summarise
 
 
@@ -22,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = project(edges.where("a <> b"), high="greatest(a, b)", low="least(a, b)")
     stars = save_step(oriented.distinct())
     while True:
-        stepped = _small_star(_large_star(stars))
+        before, stepped = stars, _small_star(_large_star(stars))
         stars = save_step(summarise(stepped, "high", "low", moved="bool_or(moved)"))
+        discard_step(before)
         if stars.where("moved").isEmpty():
             return project(stars, node="high", component="low")
 

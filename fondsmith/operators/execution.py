@@ -1,27 +1,36 @@
 """Intermediate results that survive a lost executor, and Spark jobs that run side by side."""
 
+import io
+import os
 import re
-import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fondsmith.sources.folders import Folder, ScratchFolder
+
 Result = TypeVar("Result")
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
+_step_folders = weakref.WeakKeyDictionary()
+_supplied_contexts = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which every executor can reach.
 
-    A temporary folder stands in only where the setting is absent and Spark runs on one machine.
+    A cluster must have the setting. On one machine, `$FONDSMITH_SCRATCH` or else the warehouse
+    stands in for it.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -31,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
             return current
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fondsmith-"))
+        stand_in = os.environ.get("FONDSMITH_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(configured or stand_in)
         return context.getCheckpointDir()
 
 
@@ -45,12 +55,36 @@ def save_step(rows: DataFrame) -> DataFrame:
     """`checkpoint` for a step of an iteration: the rows as a table in the shared folder.
 
     A checkpoint keeps its plan's size estimate, which every self-join squares, until planning
-    drowns in huge numbers. A table has its real size.
+    drowns in huge numbers. A table has its real size. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    saved = spark.read.schema(rows.schema).parquet(folder.path)
+    _step_folders[saved] = folder
+    return saved
+
+
+def discard_step(saved: DataFrame) -> None:
+    """Remove a result of `save_step` early, once nothing depends on it any more."""
+    _step_folders.pop(saved).remove()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library without it being installed there."""
+    package = Path(__file__).parents[1]
+    # A package that is no folder came in an archive, which Spark has sent out already.
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, shared_folder(spark)), f"fondsmith-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder / name)
+    _supplied_contexts.add(spark.sparkContext)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.execution import save_step, side_by_side
+from fondsmith.operators.execution import discard_step, save_step, side_by_side
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
 
 _SUMS = {name: f"sum({name})" for name in ("members", "tagged", "tags")}
@@ -81,12 +81,13 @@ def subtree_totals(nodes: DataFrame, tags: DataFrame) -> DataFrame:
     loads, resting = own, []
     settled = False
     while targets and not settled:
-        before = targets
+        before, shorter_jumps = targets, jumps
         aimed, (jumps, targets, lowered) = side_by_side(
             spark,
             partial(save_step, lookup(loads, jumps.select("node", "target"), "node")),
             partial(_save_jumps, _doubled(jumps)),
         )
+        discard_step(shorter_jumps)
         resting.append(aimed.where("target IS NULL").drop("target"))
         moving = aimed.where("target IS NOT NULL")
         loads = _gathered(extend(moving, node="explode(array(node, target))"))

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +27,7 @@ class Folder:
         return self._file_system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename an entry in one step. Nothing is ever replaced."""
+        """Rename an entry. Nothing is ever replaced."""
         target = self._entry(new_name)
         if self._file_system.exists(target):
             raise FileExistsError(self / new_name)
@@ -34,6 +35,11 @@ class Folder:
         if not self._file_system.rename(self._entry(name), target):
             raise OSError(f"Could not move {self / name} to {self / new_name}")
 
+    def names_in(self, name: str) -> list[str]:
+        """What a subfolder holds; nothing if it is absent."""
+        entries = self._file_system.listStatus(self._entry(name)) if name in self else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))
         try:
@@ -54,3 +60,16 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(self / name)
+
+
+class ScratchFolder(Folder):
+    """A new folder with a name of its own. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/step-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path_class(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path_class(self.path))

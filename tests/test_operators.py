@@ -7,7 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from fondsmith.operators.components import connected_components
-from fondsmith.operators.execution import checkpoint, shared_folder, side_by_side
+from fondsmith.operators.execution import (
+    checkpoint,
+    discard_step,
+    save_step,
+    shared_folder,
+    side_by_side,
+)
 from fondsmith.operators.forest import climb, subtree_totals
 from fondsmith.operators.frames import lookup, project, summarise
 from fondsmith.operators.ordered import least_after, scan_in_order, total_after, total_before
@@ -173,6 +179,18 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert saved.count() == 5
 
 
+def test_an_iteration_leaves_only_its_last_step_behind(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/step-*"))
+    assert connected_components(project(spark.range(8), a="id", b="id + 1")).count() == 8
+    assert len(set(folder.glob("*/step-*")) - before) == 1
+
+
+def test_nothing_but_a_saved_step_can_be_discarded(spark):
+    with pytest.raises(KeyError):
+        discard_step(save_step(spark.range(3)).select("id"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

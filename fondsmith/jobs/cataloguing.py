@@ -179,7 +179,7 @@ def attach_digitized_packages(
     )
     run = Run(archive, output, settings, partial(catalogue_ledger, direct, settings))
     run.write("new_digital_objects", "failures")
-    run.write("digital_objects", "archival_objects", "overflow_instances", "packages")
+    run.write("digital_objects", "archival_objects", "packages")
     return run.ledger.selectExpr(
         "identifier",
         "failed_stage",
@@ -220,10 +220,7 @@ def catalog_json_export(
 
 
 def _count_effects(written: dict[str, DataFrame]) -> DataFrame:
-    held = union(
-        project(written["archival_objects"], uri="explode(instances.digital_object.ref)"),
-        project(written["overflow_instances"], uri="ref"),
-    )
+    held = project(written["archival_objects"], uri="explode(instances.digital_object.ref)")
     made = project(written["new_digital_objects"], "uri", identifier="digital_object_id")
     instances = summarise(lookup(held, made, "uri", "inner"), "identifier", instances="count(*)")
     reported = summarise(

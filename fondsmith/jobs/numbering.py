@@ -20,9 +20,9 @@ def accession_numbering(
     year in the catalogue, and replaces whatever number intake had.
     """
     archive = Archive(spark, input_dir)
-    last = last_numbers(identifiers_in_use(archive, ["accession"]), settings)
+    last = last_numbers(identifiers_in_use(archive, ["accession_number"]), settings)
     routed = route_packages(archive, settings).where("from_intake")
-    numbers = allocate(routed, last, settings, ["accession"]).where("kind = 'accession_number'")
+    numbers = allocate(routed, last, settings, ["accession_number"])
     return project(
         numbers.withColumnRenamed("source", "url").join(archive.accessions, "url"),
         "url",

@@ -121,7 +121,7 @@ def archival_object_upsert(
     archive, output = open_run("archival_object_upsert", spark, input_dir, output_dir, settings)
     run = Run(archive, output, settings, partial(catalogue_ledger, archive, settings))
     run.resolve_agents()
-    run.write("new_groups", "new_components", "overflow_instances")
+    run.write("new_groups", "new_components")
     run.write("archival_objects")
     effects = summarise(
         run.ledger.where(SUCCEEDED).withColumnRenamed("object_uri", "uri"),
@@ -130,21 +130,15 @@ def archival_object_upsert(
         last_package="max_by(identifier, instance_position)",
         rights_from="max(identifier) FILTER (WHERE gave_rights)",
     )
-    overflow = summarise(run.written["overflow_instances"], "uri", overflow="int(count(*))")
     lengths = project(
         run.written["archival_objects"],
         "uri",
-        listed=count_of("instances"),
+        instance_count=count_of("instances"),
         rights_count=count_of("rights_statements"),
     )
     given = lengths.join(archive.archival_objects.select("uri"), "uri")
-    return _with_effects(_with_effects(given, effects, "uri"), overflow, "uri").selectExpr(
-        "uri",
-        "instances_added",
-        "last_package",
-        "rights_from",
-        "listed + overflow AS instance_count",
-        "rights_count",
+    return _with_effects(given, effects, "uri").select(
+        "uri", "instances_added", "last_package", "rights_from", "instance_count", "rights_count"
     )
 
 

@@ -46,6 +46,23 @@ def least_after(value: str) -> Scan:
     return Scan("min", value, "DESC", "least({inside}, {outside})")
 
 
+def number_in_order(rows: DataFrame, series: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position, counted from 0, in its series. The rows are shuffled only once.
+
+    There must be few series, because one row per slice and one per series are broadcast.
+    """
+    ordering = list(map(F.expr, [series, *order]))
+    in_order = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    sliced = checkpoint(
+        project(in_order, "*", _slice="spark_partition_id()", _row="monotonically_increasing_id()")
+    )
+    runs = summarise(sliced, series, "_slice", _first="min(_row)", _rows="count(*)")
+    so_far = f"sum(_rows) OVER (PARTITION BY {series} ORDER BY _slice)"
+    shifts = project(runs, series, "_slice", _shift=f"{so_far} - _rows - _first")
+    shifted = sliced.join(F.broadcast(shifts), [series, "_slice"], "left")
+    return project(shifted, *rows.columns, **{name: "_row + _shift"})
+
+
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:

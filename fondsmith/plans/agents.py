@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from fondsmith.functions.names import ACCESSION_MENTIONS, TRANSFER_MENTIONS, valid_creator
 from fondsmith.functions.times import timestamp_literal
 from fondsmith.functions.values import is_blank, translated
+from fondsmith.operators.execution import checkpoint
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
 from fondsmith.plans.sequences import AGENT_PREFIXES, last_numbers, next_numbers
 from fondsmith.settings import Settings
@@ -81,18 +82,11 @@ def resolve_names(
         found_by="if(bool_or(is_indexed), 'index', 'recent')",
         existing_uri="coalesce(min(if(is_indexed, uri, NULL)), min(uri))",
     )
-    searched = extend(
-        names.join(hits, AGENT_KEY, "left"),
-        found_by="coalesce(found_by, 'created')",
-        prefix=translated("agent_type", AGENT_PREFIXES),
-    )
-    numbered = next_numbers(searched, last, order=["name"], needed="existing_uri IS NULL")
-    return project(
-        numbered,
-        *names.columns,
-        "found_by",
-        "existing_uri",
-        uri="coalesce(existing_uri, concat(prefix, number))",
+    searched = checkpoint(names.join(hits, AGENT_KEY, "left").fillna("created", "found_by"))
+    missing = extend(created_agents(searched), prefix=translated("agent_type", AGENT_PREFIXES))
+    return union(
+        extend(searched.where("existing_uri IS NOT NULL"), uri="existing_uri"),
+        project(next_numbers(missing, last, ["name"]), *searched.columns, uri="prefix || number"),
     )
 
 

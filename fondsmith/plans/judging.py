@@ -14,7 +14,7 @@ from fondsmith.functions.faults import ACCESSION_CHECKS, SOUND_RIGHTS, TRANSFER_
 from fondsmith.functions.identifiers import link_target
 from fondsmith.functions.times import instant_or_last
 from fondsmith.functions.values import count_of, non_blank, one_of, quoted, record
-from fondsmith.operators.frames import extend, lookup, project, summarise
+from fondsmith.operators.frames import extend, lookup, project
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import DIGITIZATION, INTAKE_SOURCE, Archive
 
@@ -179,7 +179,7 @@ def judge_packages(
 
     Adds to the columns of `route_packages` the address of the stored package (`aip_uri`) and
     what is known of the archival object: `object_uri` (null while it is yet to be made),
-    `object_title`, `object_has_rights`, `instances_held` and `overflowed`.
+    `object_title`, `object_has_rights` and `instances_held`.
     """
     routed = extend(
         route_packages(archive, settings, requests),
@@ -193,7 +193,6 @@ def judge_packages(
         object_title="if(object_is_new, transfer_title, object_title)",
         object_has_rights="coalesce(object_has_rights, false)",
         instances_held="coalesce(instances_held, 0)",
-        overflowed="coalesce(overflowed, false)",
     )
     return _with_first_failure(placed, _ATTACHMENT_FAILURES).drop(
         "aip_error", "object_is_new", "object_is_whole", "own_rights_sound", "transfer_title"
@@ -219,20 +218,14 @@ def _package_facts(archive: Archive, settings: Settings) -> DataFrame:
 
 
 def _object_facts(archive: Archive) -> DataFrame:
-    overflow = summarise(archive.overflow_instances, "uri", overflow="count(*)")
-    facts = project(
+    return project(
         archive.archival_objects,
-        "uri",
+        object_uri="uri",
         object_title="display_string",
         object_is_whole="instances IS NOT NULL AND rights_statements IS NOT NULL",
         object_has_rights=f"{count_of('rights_statements')} > 0",
         instances_held=count_of("instances"),
     )
-    return extend(
-        facts.join(overflow, "uri", "left").withColumnRenamed("uri", "object_uri"),
-        instances_held="instances_held + coalesce(overflow, 0)",
-        overflowed="overflow IS NOT NULL",
-    ).drop("overflow")
 
 
 def _with_first_failure(packages: DataFrame, failures: Sequence[_Failure]) -> DataFrame:

@@ -31,12 +31,18 @@ SHARED_RECORDS = {
 }
 ALL_RECORDS = (*SHARED_RECORDS, "digital_object")
 
+# What a run gives out: a URI for each record, and a number besides for each accession.
+_SHARED_IDENTIFIERS = (*SHARED_RECORDS, "accession_number")
+ALL_IDENTIFIERS = (*_SHARED_IDENTIFIERS, "digital_object")
+
+_COULD_GIVE_RIGHTS = "(offers_rights AND NOT object_has_rights)"
+
 
 def catalogue_ledger(
     archive: Archive, settings: Settings, requests: DataFrame | None = None
 ) -> DataFrame:
     """The ledger of a whole run over the archive as it stands."""
-    last = last_numbers(identifiers_in_use(archive, ALL_RECORDS), settings)
+    last = last_numbers(identifiers_in_use(archive, ALL_IDENTIFIERS), settings)
     return complete_ledger(judge_packages(archive, settings, requests), last, settings)
 
 
@@ -50,8 +56,8 @@ def description_ledger(
     Its URIs and numbers are the ones that a whole run would give.
     """
     judged = checkpoint(judge(archive, settings).where("from_intake"))
-    last = last_numbers(identifiers_in_use(archive, SHARED_RECORDS), settings)
-    allocations = checkpoint(allocate(judged, last, settings, SHARED_RECORDS))
+    last = last_numbers(identifiers_in_use(archive, _SHARED_IDENTIFIERS), settings)
+    allocations = checkpoint(allocate(judged, last, settings, _SHARED_IDENTIFIERS))
     return _with_shared_records(judged, allocations)
 
 
@@ -59,14 +65,13 @@ def complete_ledger(judged: DataFrame, last: DataFrame, settings: Settings) -> D
     """Give judged packages their URIs, continuing the sequences after `last`.
 
     Adds `<kind>_uri` for each stage passed, `creates_<kind>` for the shared records, the new
-    `accession_number`, and for successes `instance_position`, `instance_inline` (it fits into
-    the archival object's own list) and `gave_rights`.
+    `accession_number`, and for successes `instance_position` and `gave_rights`.
     """
     judged = checkpoint(judged)
-    allocations, placements = side_by_side(
+    allocations, queues = side_by_side(
         judged.sparkSession,
-        lambda: checkpoint(allocate(judged, last, settings, ALL_RECORDS)),
-        lambda: _place_instances(judged, settings),
+        lambda: checkpoint(allocate(judged, last, settings, ALL_IDENTIFIERS)),
+        lambda: _queues(judged),
     )
     digital_objects = project(
         allocations.where("kind = 'digital_object'"), "turn", digital_object_uri="issued"
@@ -74,13 +79,14 @@ def complete_ledger(judged: DataFrame, last: DataFrame, settings: Settings) -> D
     ledger = (
         _with_shared_records(judged, allocations)
         .join(digital_objects, "turn", "left")
-        .join(placements, "turn", "left")
+        .join(queues, "turn", "left")
     )
     return extend(
         ledger,
         object_uri="if(from_intake, component_uri, object_uri)",
-        gave_rights="coalesce(gave_rights, false)",
-    ).drop("turn", "instances_held", "overflowed", "object_has_rights", "offers_rights")
+        instance_position=f"if({SUCCEEDED}, instances_held + coalesce(ahead, 0), NULL)",
+        gave_rights=f"{SUCCEEDED} AND {_COULD_GIVE_RIGHTS} AND coalesce(givers_ahead, 0) = 0",
+    ).drop("turn", "instances_held", "offers_rights", "ahead", "givers_ahead")
 
 
 def claims(kind: str) -> str:
@@ -100,16 +106,12 @@ def allocate(
 ) -> DataFrame:
     """One row per new identifier: its `kind`, its `source`, the maker's `turn`, and `issued`.
 
-    A new accession takes two, its URI and its `accession_number`. All sequences are numbered
-    in one pass.
+    All sequences are numbered in one pass.
     """
+    records = {kind: kind.removesuffix("_number") for kind in kinds if kind in _SHARED_IDENTIFIERS}
     sources = {
-        kind: f"if({claims(kind)}, {SHARED_RECORDS[kind]}, NULL)"
-        for kind in kinds
-        if kind in SHARED_RECORDS
+        kind: f"if({claims(made)}, {SHARED_RECORDS[made]}, NULL)" for kind, made in records.items()
     }
-    if "accession" in sources:
-        sources["accession_number"] = sources["accession"]
     entries = listed(*(record(kind=quoted(kind), source=url) for kind, url in sources.items()))
     claimed = judged.selectExpr("turn", f"inline({entries})").where("source IS NOT NULL")
     wanted = summarise(claimed, "kind", "source", turn="min(turn)")
@@ -157,14 +159,12 @@ def after_earlier_requests(judged: DataFrame, earlier: DataFrame) -> DataFrame:
         union(concerning("object_uri"), concerning("transfer_url")).where(SUCCEEDED),
         "object_uri",
         held_since="max(instance_position) + 1",
-        overflowed_since="NOT bool_and(instance_inline)",
         rights_since="bool_or(gave_rights)",
     )
     updated = extend(updated, object_uri="if(from_intake, given_component, object_uri)")
     return extend(
         lookup(updated, attached, "object_uri", spread_by=BY_TURN),
         instances_held="coalesce(held_since, instances_held)",
-        overflowed="coalesce(overflowed_since, overflowed)",
         object_has_rights="object_has_rights OR coalesce(rights_since, false)",
     ).select(judged.columns)
 
@@ -190,29 +190,22 @@ def _with_shared_records(judged: DataFrame, allocations: DataFrame) -> DataFrame
     return project(ledger, *judged.columns, **columns)
 
 
-def _place_instances(judged: DataFrame, settings: Settings) -> DataFrame:
-    """Queue the successful packages of each archival object behind the instances that it has."""
+def _queues(judged: DataFrame) -> DataFrame:
+    """How many successes, and how many that could give rights, come before each on its object.
+
+    Most objects get one package, which has none before it and is left out.
+    """
     queue = project(
         judged.where(SUCCEEDED),
         "turn",
-        "object_uri",
-        "instances_held",
-        "overflowed",
-        object_to_be="if(object_uri IS NULL, transfer_url, NULL)",
-        could_give="offers_rights AND NOT object_has_rights",
+        target="coalesce(object_uri, 'for ' || transfer_url)",
+        could_give=_COULD_GIVE_RIGHTS,
     )
-    queued = scan_in_order(
-        queue,
-        ["object_uri", "object_to_be"],
+    crowded = summarise(queue, "target", packages="count(*)").where("packages > 1")
+    return scan_in_order(
+        lookup(queue, crowded, "target", "semi"),
+        ["target"],
         ["turn"],
         ahead=total_before(),
         givers_ahead=total_before("int(could_give)"),
-    )
-    position = "instances_held + ahead"
-    return project(
-        queued,
-        "turn",
-        instance_position=position,
-        instance_inline=f"NOT overflowed AND {position} < {settings.max_inline_instances}",
-        gave_rights="could_give AND givers_ahead = 0",
-    )
+    ).drop("target", "could_give")

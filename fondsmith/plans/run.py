@@ -21,7 +21,7 @@ from fondsmith.sources.output import Build, Output
 DESCRIPTIONS = ("new_agents", "new_accessions", "new_groups", "new_components")
 RECORDS = (*DESCRIPTIONS, "new_digital_objects")
 UPDATED_TABLES = ("packages", "transfers", "accessions", "archival_objects")
-APPENDED_TABLES = ("overflow_instances", "digital_objects", "catalog_agents", "catalog_accessions")
+APPENDED_TABLES = ("digital_objects", "catalog_agents", "catalog_accessions")
 NOTICES = ("outbox", "failures", "removals")
 
 
@@ -94,8 +94,6 @@ class Run:
                     new_rows = writebacks.archival_object_rows(written[made], settings)
                     rows = writebacks.insert(rows, new_rows)
                 return writebacks.merge_archival_objects(rows, ledger, self.archive.packages)
-            case "overflow_instances":
-                new_rows = writebacks.overflow_rows(ledger)
             case "digital_objects":
                 new_rows = writebacks.digital_object_rows(written["new_digital_objects"], settings)
             case "catalog_agents":

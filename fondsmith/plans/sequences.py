@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fondsmith.functions.identifiers import accession_serial, accession_year
 from fondsmith.functions.values import one_of, quoted
 from fondsmith.operators.frames import extend, project, summarise, union
-from fondsmith.operators.ordered import scan_in_order, total_before
+from fondsmith.operators.ordered import number_in_order
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import Archive
 
@@ -40,7 +40,8 @@ def identifiers_in_use(archive: Archive, kinds: Collection[str]) -> DataFrame:
     """
     number = f"concat({accession_year('identifier')}, ':', {accession_serial('identifier')})"
     places = {
-        "accession": [("catalog_accessions", "uri"), ("catalog_accessions", number)],
+        "accession": [("catalog_accessions", "uri")],
+        "accession_number": [("catalog_accessions", number)],
         "group": [("archival_objects", "uri")],
         "component": [("archival_objects", "uri")],
         "digital_object": [
@@ -66,15 +67,10 @@ def last_numbers(identifiers: DataFrame, settings: Settings) -> DataFrame:
     return summarise(numbers, "prefix", last_number="max(number)")
 
 
-def next_numbers(
-    rows: DataFrame, last: DataFrame, order: Sequence[str], needed: str = "true"
-) -> DataFrame:
-    """Add `number`: the next ones of each row's `prefix`, in the given order and without gaps.
-
-    Rows for which `needed` is false take no number.
-    """
-    counted = scan_in_order(rows, ["prefix"], order, number=total_before(f"int({needed})"))
+def next_numbers(rows: DataFrame, last: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `number`: the next ones of each row's `prefix`, in the given order and without gaps."""
+    counted = number_in_order(rows, "prefix", order, "number")
     return extend(
         counted.join(F.broadcast(last), "prefix", "left"),
-        number=f"if({needed}, coalesce(last_number, 0) + number + 1, NULL)",
+        number="coalesce(last_number, 0) + number + 1",
     ).drop("last_number")

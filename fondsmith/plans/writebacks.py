@@ -25,6 +25,13 @@ _INTAKE_IDENTIFIERS = {
     "archivesspace_archival_object": "component_uri",
 }
 
+# Digital objects are numbered in turn. So a list of any length is gathered as bare numbers, whose
+# order is the list's, and becomes URIs only in the row that holds it.
+_NEW_OBJECTS = {
+    "prefix": "max(trim(TRAILING '0123456789' FROM digital_object_uri))",
+    "numbers": "sort_array(collect_list(bigint(substring_index(digital_object_uri, '/', -1))))",
+}
+
 
 def merge_accessions(accessions: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
     """Give accessions their new record, number and group. A new record marks them as started."""
@@ -66,33 +73,25 @@ def merge_transfers(transfers: DataFrame, ledger: DataFrame, settings: Settings)
 
 
 def merge_packages(packages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give successful packages their catalogue identifiers and append their digital objects.
-
-    A package that is requested over and over must not outgrow a row. After its first object of
-    the run, it lists only those that its archival object lists too; the rest stand in
-    `overflow_instances` and `digital_objects`.
-    """
-    entry = "struct(instance_position, digital_object_uri)"
-    entries = f"concat(array(min({entry})), collect_list({entry}) FILTER (WHERE instance_inline))"
+    """Give successful packages their catalogue identifiers and append their digital objects."""
     updates = summarise(
         ledger.where(SUCCEEDED),
         "identifier",
         from_intake="bool_or(from_intake)",
         **{name: f"max({column})" for name, column in _INTAKE_IDENTIFIERS.items()},
-        digital_objects=f"sort_array({entries}).digital_object_uri",
+        **_NEW_OBJECTS,
     )
-    merged = _beside(packages, updates, "identifier")
+    merged = _beside(packages, _with_uris(updates), "identifier")
     return merged.withColumn("identifiers", _learned_identifiers()).drop("_update")
 
 
 def merge_archival_objects(objects: DataFrame, ledger: DataFrame, packages: DataFrame) -> DataFrame:
     """Append the instances of successful packages, and fill empty rights from the first giver."""
-    in_order = "sort_array(collect_list(struct(instance_position, digital_object_uri)))"
-    # The ledger admits no more than `max_inline_instances` to one list.
-    instances = summarise(
-        ledger.where("instance_inline").withColumnRenamed("object_uri", "uri"),
+    attached = ledger.where(SUCCEEDED).withColumnRenamed("object_uri", "uri")
+    instances = project(
+        _with_uris(summarise(attached, "uri", **_NEW_OBJECTS)),
         "uri",
-        instances=f"transform({in_order}, new -> {digital_instance('new.digital_object_uri')})",
+        instances=f"transform(digital_objects, new -> {digital_instance('new')})",
     )
     givers = ledger.where("gave_rights").select("identifier", "object_uri")
     rights = project(
@@ -117,16 +116,6 @@ def merge_archival_objects(objects: DataFrame, ledger: DataFrame, packages: Data
     ).drop("_update")
 
 
-def overflow_rows(ledger: DataFrame) -> DataFrame:
-    """The instances that did not fit into their archival object's own list."""
-    return project(
-        ledger.where("NOT instance_inline"),
-        uri="object_uri",
-        instance_position="instance_position",
-        ref="digital_object_uri",
-    )
-
-
 def archival_object_rows(records: DataFrame, settings: Settings) -> DataFrame:
     """New groups or components with what the catalogue adds when it stores them."""
     return extend(
@@ -157,6 +146,11 @@ def filled(column: str, value: str) -> str:
     return f"if({is_blank(column)}, coalesce({value}, {column}), {column})"
 
 
+def _with_uris(updates: DataFrame) -> DataFrame:
+    uris = "transform(numbers, number -> prefix || number)"
+    return extend(updates, digital_objects=uris).drop(*_NEW_OBJECTS)
+
+
 def _beside(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The table with each row's update, or null, in `_update`. Both have one row per key."""
     return table.join(project(updates, key, _update=f"struct(* EXCEPT ({key}))"), key, "left")

@@ -49,7 +49,6 @@ _POINTERS_AT = {
             "explode(identifiers.archivesspace_digital_objects)",
         ),
         ("archival_objects", "instances", "explode(instances.digital_object.ref)"),
-        ("overflow_instances", "ref", "ref"),
     ],
     "catalog_agents": [("archival_objects", "linked_agents", "explode(linked_agents.ref)")],
 }

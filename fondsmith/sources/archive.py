@@ -18,7 +18,6 @@ INTAKE_SOURCE = "aurora"
 STORAGE_SOURCE = "archivematica"
 DIGITIZATION = "digitization"
 
-_OPTIONAL_TABLES = {"overflow_instances"}
 _TABLES_WITH_COPIES = {"transfers", "package_arrivals", "status_messages"}
 
 
@@ -45,7 +44,6 @@ class Archive:
     accessions = _table("accessions")
     aips = _table("aips")
     archival_objects = _table("archival_objects")
-    overflow_instances = _table("overflow_instances")
     digital_objects = _table("digital_objects")
     catalog_agents = _table("catalog_agents")
     catalog_accessions = _table("catalog_accessions")
@@ -65,8 +63,7 @@ class Archive:
     def holdings(self) -> DataFrame:
         """Each archival object (`uri`) with each digital object that it holds (`ref`), once."""
         refs = "explode(array_distinct(instances.digital_object.ref)) AS ref"
-        listed = self.archival_objects.selectExpr("uri", refs).where("ref IS NOT NULL")
-        return listed.unionByName(self.overflow_instances.select("uri", "ref"))
+        return self.archival_objects.selectExpr("uri", refs).where("ref IS NOT NULL")
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table."""
@@ -104,15 +101,10 @@ class Archive:
         return self.replacing(**{name: no_rows(self.spark, parsed(TABLES[name])) for name in names})
 
     def _read(self, name: str) -> DataFrame:
-        path = self._path(name)
-        if path is None:
-            return no_rows(self.spark, parsed(TABLES[name]))
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     def _read_whole(self, name: str) -> DataFrame:
         path = self._path(name)
-        if path is None:
-            return self.table(name)
         try:
             stored = self.spark.read.parquet(path).schema
         except AnalysisException as error:
@@ -121,10 +113,9 @@ class Archive:
             return self.table(name)
         return self.spark.read.schema(widened(parsed(TABLES[name]), stored)).parquet(path)
 
-    def _path(self, name: str) -> str | None:
+    def _path(self, name: str) -> str:
         entry = f"{name}.parquet"
-        optional = name in _OPTIONAL_TABLES
-        for folder in self.folders if optional else self.folders[:-1]:
+        for folder in self.folders[:-1]:
             if entry in Folder(self.spark, folder):
                 return f"{folder}/{entry}"
-        return None if optional else f"{self.folders[-1]}/{entry}"
+        return f"{self.folders[-1]}/{entry}"

@@ -83,7 +83,6 @@ TABLES = {
             jsonmodel_type string, type string,
             subnotes array<struct<jsonmodel_type string, content string>>>>,
         rights_statements {_catalogue_rights(_STORED_RIGHTS_NOTES)}, instances {INSTANCES}""",
-    "overflow_instances": "uri string, instance_position bigint, ref string",
     "digital_objects": f"""
         uri string, digital_object_id string, title string, create_time string, publish boolean,
         file_versions {FILE_VERSIONS}""",
@@ -109,7 +108,6 @@ KEYS = {
     "accessions": "url",
     "aips": "uuid",
     "archival_objects": "uri",
-    "overflow_instances": "uri",
     "digital_objects": "uri",
     "catalog_agents": "uri",
     "catalog_accessions": "uri",

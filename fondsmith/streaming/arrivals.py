@@ -33,7 +33,7 @@ _LEDGER_HISTORY = """
     accession_url string, transfer_url string, object_uri string,
     accession_uri string, group_uri string, component_uri string, digital_object_uri string,
     creates_accession boolean, creates_group boolean, creates_component boolean,
-    instance_position bigint, instance_inline boolean, gave_rights boolean"""
+    instance_position bigint, gave_rights boolean"""
 
 # For each table that a run updates: which requests use or change a row, and the row's key.
 _ROWS_CONCERNED = {
@@ -173,7 +173,6 @@ class _GrowingCatalogue:
             "accessions": [(transfers, linked("accession"))],
             "aips": [(packages, "identifiers.archivematica_uuid")],
             "archival_objects": objects,
-            "overflow_instances": objects,
         }
         reads = (partial(rows_named, table, *names) for table, names in further.items())
         reached = dict(zip(further, side_by_side(work.spark, *reads), strict=True))

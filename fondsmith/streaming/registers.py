@@ -91,7 +91,7 @@ def accession_numbering_stream(
     archive, output = open_run("accession_numbering_stream", spark, input_dir, output_dir, settings)
     accessions = archive.stream("accessions", settings.files_per_batch).where(AWAITS_RECORD)
     waiting = project(accessions, "url", replaced_number="accession_number")
-    sequences = Sequences(output, identifiers_in_use(archive, ["accession"]), settings)
+    sequences = Sequences(output, identifiers_in_use(archive, ["accession_number"]), settings)
     received = StreamTable(output, "received", waiting.schema)
     register = StreamTable(output, "register", _REGISTER)
     prefix = quoted(record_prefixes(settings)["accession_number"])

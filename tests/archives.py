@@ -122,8 +122,8 @@ def archival_object(number, **changes) -> dict:
 
 
 def write_archive(folder: Path, **tables: list[dict]) -> Path:
-    """Write the given rows, and every other required table empty."""
-    for name in TABLES.keys() - {"overflow_instances"} | tables.keys():
+    """Write the given rows, and every other table empty."""
+    for name in TABLES:
         add_file(folder, name, tables.get(name, []))
     return folder
 

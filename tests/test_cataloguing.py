@@ -1,7 +1,6 @@
 """The whole job on a small archive: what it decides, and every table that it writes."""
 
 import json
-from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -17,11 +16,14 @@ from fondsmith.sources.schemas import TABLES
 from tests.archives import (
     accession_url,
     add_file,
+    aip,
+    archival_object,
     by,
     digital_uri,
     object_uri,
     record_uri,
     rows_of,
+    scan_package,
     stored,
     transfer_url,
     write_archive,
@@ -374,18 +376,28 @@ def test_a_later_run_of_chosen_packages_adds_only_digital_objects(spark, given,
     assert by("identifier", stored(tmp_path, "packages")) == expected
 
 
-def test_instances_beyond_the_inline_limit_overflow_and_none_is_lost(spark, given, tmp_path):
-    first, second, tight = tmp_path / "1", tmp_path / "2", replace(DEFAULTS, max_inline_instances=2)
-    jobs.attach_digitized_packages(spark, given, first, tight)
+def test_an_object_lists_all_its_instances_in_turn_however_many(spark, tmp_path):
+    names = [f"scan-{number:06}" for number in range(110_000)]
+    given = write_archive(
+        tmp_path / "in",
+        packages=[scan_package(name, 1, 10, "legacy digital") for name in reversed(names)],
+        aips=list(map(aip, names)),
+        archival_objects=[archival_object(10, instances=[{"instance_type": "text"}])],
+    )
+    [row] = jobs.archival_object_upsert(spark, given, tmp_path / "out").collect()
+    assert tuple(row) == (object_uri(10), len(names), names[-1], None, len(names) + 1, 0)
+    [shared] = stored(tmp_path / "out", "archival_objects")
+    assert refs(shared) == [None, *map(digital_uri, range(1, len(names) + 1))]
+
+
+def test_a_second_run_appends_to_the_lists_of_the_first(spark, given, tmp_path):
+    first, second = tmp_path / "1", tmp_path / "2"
+    jobs.attach_digitized_packages(spark, given, first)
     again = jobs.attach_digitized_packages(spark, [first, given], second).collect()
     assert sorted(row.instance_position for row in again if not row.failed_stage) == [4, 5, 6, 7]
     shared = by("uri", stored(second, "archival_objects"))[object_uri(10)]
-    assert refs(shared) == [None, digital_uri(21)]
+    assert refs(shared) == [None, digital_uri(21), *map(digital_uri, range(23, 29))]
     assert len(shared["rights_statements"]) == 1
-    overflow = by("instance_position", stored(second, "overflow_instances"))
-    assert {place: row["ref"] for place, row in overflow.items()} == {
-        place: digital_uri(number) for place, number in enumerate(range(23, 29), 2)
-    }
     giver = by("identifier", stored(second, "packages"))["giver"]
     listed = giver["identifiers"]["archivesspace_digital_objects"]
     assert listed == [digital_uri(23), digital_uri(27)]

@@ -16,7 +16,13 @@ from fondsmith.operators.execution import (
 )
 from fondsmith.operators.forest import climb, subtree_totals
 from fondsmith.operators.frames import lookup, project, summarise
-from fondsmith.operators.ordered import least_after, scan_in_order, total_after, total_before
+from fondsmith.operators.ordered import (
+    least_after,
+    number_in_order,
+    scan_in_order,
+    total_after,
+    total_before,
+)
 from fondsmith.operators.similarity import within_two_edits
 from tests.archives import by, rows_of
 from tests.brute_force import components_of, edit_distance
@@ -75,6 +81,13 @@ def test_a_single_key_is_scanned_by_many_tasks(spark, set_conf, as_on_a_cluster)
     assert max(share.rows for share in shares) < 2000
 
 
+def test_numbers_run_on_over_slice_borders(spark, set_conf, as_on_a_cluster):
+    set_conf("spark.sql.shuffle.partitions", "7")
+    rows = project(spark.range(900), "id", series="id % 3")
+    numbered = number_in_order(rows, "series", ["-id"], "place").collect()
+    assert {row.id: row.place for row in numbered} == {n: 299 - n // 3 for n in range(900)}
+
+
 def tangled_parents() -> dict[str, str | None]:
     """A long chain, a bush, a dangling branch, and loops of many lengths with and without tails."""
     draw = random.Random(3)

@@ -57,4 +57,3 @@ def test_each_table_comes_from_the_first_folder_that_has_it(spark, tmp_path):
     archive = Archive(spark, [tmp_path / "new", tmp_path / "old"])
     assert archive.aips.first().uuid == "aip-new"
     assert archive.packages.first().identifier == "old"
-    assert archive.overflow_instances.isEmpty()

@@ -36,8 +36,6 @@ class Settings:
         response_seconds: How long a request may wait for a start, a start for an ending, and a
             message for the queue, before that counts as late.
         train_before: Models learn from what happened before this, and are tested on the rest.
-        repeat_memory_seconds: How long a stream remembers what it has seen, so as to drop repeats.
-            Unset means for good: exact, but its state grows with the number of messages.
         files_per_batch: The most input files that a stream takes into one batch.
         poll_seconds: How often a stream looks for new files. When unset, it works through the
             files that are there and stops.
@@ -56,7 +54,6 @@ class Settings:
     index_delay_seconds: int = 360
     response_seconds: int = 3600
     train_before: datetime = datetime(2025, 1, 1, tzinfo=UTC)
-    repeat_memory_seconds: int | None = None
     files_per_batch: int = field(default=1000, compare=False)
     poll_seconds: int | None = field(default=None, compare=False)
 

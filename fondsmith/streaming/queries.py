@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fondsmith.operators.frames import extend
 from fondsmith.settings import Settings
 from fondsmith.sources.output import Output
 
@@ -36,8 +35,8 @@ def run_stream(writer: DataStreamWriter, output: Output, settings: Settings) ->
         query.stop()
 
 
-def first_deliveries(stream: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
-    """One row per key, for as long as `settings.repeat_memory_seconds` says.
+def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, however late a repeat comes.
 
     Unlike an aggregate, a stream's `dropDuplicates` shuffles every row before it drops any. Each
     task therefore thins out its own rows first, or a much repeated key would flood one task.
@@ -49,16 +48,7 @@ def first_deliveries(stream: DataFrame, keys: list[str], settings: Settings) ->
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if settings.repeat_memory_seconds is None:
-        return thinned.dropDuplicates(keys)
-    # The watermark follows the time of processing, by which no row is ever late.
-    return (
-        extend(thinned, _seen_at="current_timestamp()")
-        .withWatermark("_seen_at", f"{settings.repeat_memory_seconds} seconds")
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("_seen_at")
-    )
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
 @contextmanager

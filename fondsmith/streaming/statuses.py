@@ -1,7 +1,7 @@
 """Tables kept up to date from the stream of status messages.
 
-A copy may come any time after its original, so by default the keys seen are kept for good. Each
-batch touches only the state and the table rows of its own keys.
+A copy may come any time after its original, so the keys seen are kept for good. Each batch
+touches only the state and the table rows of its own keys.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,7 @@ def status_dedup_stream(
     key = ["service", "package_id", "outcome"]
     messages = archive.stream("status_messages", settings.files_per_batch)
     statuses = messages.where(one_of("outcome", PHASES)).select(*key, "message_id", "sent_at")
-    delivered = first_deliveries(statuses, key, settings).selectExpr(
+    delivered = first_deliveries(statuses, key).selectExpr(
         *key, f"{DEDUP_ID} AS dedup_id", f"{GROUP_ID} AS group_id", "message_id", "sent_at"
     )
     path = output.folder / "delivered"
@@ -55,7 +55,7 @@ def package_status_stream(
     key = ["package_id", "service"]
     messages = archive.stream("status_messages", settings.files_per_batch).drop("queued_at")
     statuses = summarise(
-        first_deliveries(messages, ["message_id"], settings),
+        first_deliveries(messages, ["message_id"]),
         *key,
         last="max(struct(sent_at, message_id, outcome, message))",
         first_seen="min(sent_at)",
@@ -103,7 +103,7 @@ def daily_outcomes_stream(
         event_day=utc_day("sent_at"),
     )
     days = summarise(
-        first_deliveries(facts, [*key, "message_id", "failed_package"], settings),
+        first_deliveries(facts, [*key, "message_id", "failed_package"]),
         *key,
         started="count_if(outcome = 'STARTED')",
         succeeded="count_if(outcome = 'SUCCESS')",

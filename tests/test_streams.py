@@ -110,18 +110,17 @@ def test_each_status_is_delivered_once_across_restarts(feed):
         assert (row["group_id"], row["message_id"], row["sent_at"]) in copies[key]
 
 
-def test_a_bounded_memory_drops_near_repeats_and_forgets_far_ones(spark, tmp_path):
-    folders, forgetful = (tmp_path / "in", tmp_path / "out"), Settings(repeat_memory_seconds=1)
+def test_a_repeat_is_dropped_even_years_later(spark, tmp_path):
+    year = 365 * 24 * 60
     arrivals = [
         [status(1, "STARTED", 0), status(1, "STARTED", 0)],
-        [status(2, "FAILURE", -100_000)],
-        [status(3, "STARTED", 1)],
+        [status(2, "FAILURE", 5 * year)],
+        [status(1, "STARTED", 0), status(3, "STARTED", 10 * year)],
     ]
     for messages in arrivals:
-        add_file(folders[0], "status_messages", messages)
-        delivered = streaming.status_dedup_stream(spark, *folders, forgetful).collect()
-        time.sleep(2)
-    assert sorted(row.message_id for row in delivered) == [1, 2, 3]
+        add_file(tmp_path / "in", "status_messages", messages)
+        delivered = streaming.status_dedup_stream(spark, tmp_path / "in", tmp_path / "out")
+    assert sorted(row.message_id for row in delivered.collect()) == [1, 2]
 
 
 def test_an_alert_is_raised_after_the_deadline_and_withdrawn_by_a_late_ending(spark, tmp_path):

@@ -1,26 +1,24 @@
-"""Suggest a transfer's record type from its title and description, by naive Bayes."""
+"""Suggest a transfer's record type from its title and description, by naive Bayes.
+
+The model is a sparse table with a row for each word and type that occur together. It is learned
+by aggregating and applied by joining, so it holds every word, however many there are.
+"""
 
 import logging
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fondsmith.functions.times import read_instant, timestamp_literal
 from fondsmith.functions.values import non_blank, quoted
-from fondsmith.operators.frames import extend, project, summarise
+from fondsmith.operators.frames import extend, lookup, project, summarise
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
 from fondsmith.sources.output import OutputDir, open_run
 
 _log = logging.getLogger(__name__)
 
-# The model holds one weight per word and record type, whatever the number of transfers.
-_MAX_WORDS = 2**16
-_MAX_WEIGHTS = 2**24
+# Weights are whole numbers of this unit, so that their sum does not depend on their order.
+_UNIT = 1e-9
 
 
 def suggest_record_type(
@@ -47,13 +45,8 @@ def suggest_record_type(
                  ELSE 'test' END""",
     )
     examples = output.work.write("examples", labelled)
-    training = examples.where("data_split = 'train'")
-    if not training.isEmpty():
-        model = _train(_with_words(training))
-        output.laid_out("{table}").save("model", model.save)
-        scored = _suggest(model, examples)
-    else:
-        scored = extend(examples, suggested="string(NULL)", confidence="double(NULL)")
+    model = output.write("model", _train(examples.where("data_split = 'train'")))
+    scored = examples.drop("text").join(_suggest(model, examples), "url", "left")
     suggestions = output.write(
         "suggestions", scored.select("url", "record_type", "data_split", "suggested", "confidence")
     )
@@ -64,7 +57,7 @@ def suggest_record_type(
 
 def suggest_with_saved_model(transfers: DataFrame, model_path: str) -> DataFrame:
     """`url`, `suggested` and `confidence` for each distinct transfer, without training."""
-    return _suggest(PipelineModel.load(model_path), _texts(transfers)).drop("text")
+    return _suggest(transfers.sparkSession.read.parquet(model_path), _texts(transfers))
 
 
 def _texts(transfers: DataFrame, **columns: str) -> DataFrame:
@@ -72,35 +65,55 @@ def _texts(transfers: DataFrame, **columns: str) -> DataFrame:
     return project(transfers, "url", text=text, **columns).distinct()
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
+def _each_word(texts: DataFrame, column: str) -> DataFrame:
     """A word counts once per text, so that a long description does not drown the others.
 
     Every text also has the empty word, which gives blank ones something to be judged by.
     """
     word = quoted(r"[\p{L}\p{M}\p{N}]+")
     words = f"regexp_extract_all(lower(text), {word}, 0)"
-    return extend(texts, words=f"array_union(array(''), {words})")
-
-
-def _train(training: DataFrame) -> PipelineModel:
-    """Complement naive Bayes (Rennie et al., 2003), which copes with types of unequal size."""
-    indexer = StringIndexer(inputCol="record_type", outputCol="label")
-    labels = indexer.fit(training)
-    size = max(1, min(_MAX_WORDS, _MAX_WEIGHTS // len(labels.labels)))
-    frequencies = summarise(project(training, word="explode(words)"), "word", texts="count(*)")
-    commonest = frequencies.orderBy(F.desc("texts"), "word").limit(size)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
-    vocabulary = vectorizer.fit(project(commonest, words="array(word)"))
-    features = vocabulary.transform(labels.transform(training))
-    return PipelineModel([labels, vocabulary, NaiveBayes(modelType="complement").fit(features)])
-
-
-def _suggest(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    labels, vocabulary, classifier = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels.labels)
-    scored = naming.transform(classifier.transform(vocabulary.transform(_with_words(texts))))
-    confidence = F.array_max(vector_to_array(scored["probability"])).alias("confidence")
-    return scored.select(*texts.columns, "suggested", confidence)
+    return project(texts, column, word=f"explode(array_union(array(''), {words}))")
+
+
+def _train(training: DataFrame) -> DataFrame:
+    """Complement naive Bayes (Rennie et al., 2003), which copes with types of unequal size.
+
+    A word speaks for a type as far as it is rare in all other types. Leaving out what is the same
+    for every type, that is `per_word` for any known word, plus `weight` where the two have met.
+    """
+    counts = summarise(_each_word(training, "record_type"), "word", "record_type", uses="count(*)")
+    words = summarise(counts, "word", word_uses="sum(uses)", first_type="min(record_type)")
+    types = summarise(counts, "record_type", type_uses="sum(uses)").withColumn(
+        "smoothed_uses", words.selectExpr("sum(word_uses + 1)").scalar()
+    )
+    return project(
+        lookup(lookup(counts, words, "word"), types, "record_type"),
+        "word",
+        "record_type",
+        weight=f"bigint(ln((word_uses + 1) / (word_uses - uses + 1)) / {_UNIT})",
+        per_word="ln(smoothed_uses - type_uses)",
+        counts_word="record_type = first_type",
+    )
+
+
+def _suggest(model: DataFrame, texts: DataFrame) -> DataFrame:
+    evidence = summarise(
+        lookup(_each_word(texts, "url"), model, "word", "inner"),
+        "url",
+        "record_type",
+        "per_word",
+        weight=f"sum(weight) * {_UNIT}",
+        words="count_if(counts_word)",
+    )
+    # The windows see one row per record type.
+    scores = extend(evidence, score="weight + per_word * sum(words) OVER (PARTITION BY url)")
+    odds = extend(scores, odds="exp(score - max(score) OVER (PARTITION BY url))")
+    return summarise(
+        odds,
+        "url",
+        suggested="min(struct(-score, record_type)).record_type",
+        confidence="1 / double(sum(CAST(odds AS DECIMAL(13, 12))))",
+    )
 
 
 def _accuracy(suggestions: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from fondsmith.sources.output import OutputDir, open_run
 
 _log = logging.getLogger(__name__)
 
-# An origin with fewer training rows than this takes the curve of all origins together.
-_ROWS_FOR_OWN_CURVE = 20
+# Every origin is fitted as if it also had so many rows that are typical of all origins together.
+_POOLED_ROWS = 3
+
+# What a least-squares line of log time (y) on log size (x) is made from.
+_MOMENTS = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
 
 
 def estimate_storage_time(
@@ -62,20 +65,29 @@ def _fit(training: DataFrame) -> DataFrame:
     """One `curve` per `origin`, and under a null origin that of all together.
 
     A curve is the least-squares line of log time on log size, given by its centre and slope.
-    The slope is kept between 0 and 2, so that odd rows cannot send a prediction to infinity.
+    The fewer rows an origin has, the nearer its curve lies to that of all. The slope is kept
+    between 0 and 2, so that odd rows cannot send a prediction to infinity.
     """
-    slope = "regr_slope(ln(actual_seconds), ln(size_bytes))"
-    curve = record(
-        size_bytes="exp(avg(ln(size_bytes)))",
-        seconds="exp(avg(ln(actual_seconds)))",
-        exponent=f"least(greatest({slope}, 0), 2)",
-        training_rows="count(*)",
+    logs = project(training, "origin", x="ln(size_bytes)", y="ln(actual_seconds)")
+    means = record(**{name: f"avg({term})" for name, term in _MOMENTS.items()})
+    pooled = summarise(logs, origin="NULL", examples="count(*)", own=means)
+    origins = summarise(logs.where("origin IS NOT NULL"), "origin", examples="count(*)", own=means)
+    shrunk = extend(
+        union(origins, pooled).withColumn("pooled", pooled.select("own").scalar()),
+        **{
+            name: f"""
+                (examples * own.{name} + {_POOLED_ROWS} * pooled.{name})
+                / (examples + {_POOLED_ROWS})"""
+            for name in _MOMENTS
+        },
     )
-    per_origin = summarise(training.where("origin IS NOT NULL"), "origin", curve=curve)
-    return union(
-        per_origin.where(f"curve.training_rows >= {_ROWS_FOR_OWN_CURVE}"),
-        summarise(training, origin="NULL", curve=curve),
+    curve = record(
+        size_bytes="exp(x)",
+        seconds="exp(y)",
+        exponent="least(greatest((xy - x * y) / (xx - x * x + 1e-6), 0), 2)",
+        training_rows="examples",
     )
+    return project(shrunk, "origin", curve=curve)
 
 
 def _examples(archive: Archive, settings: Settings) -> DataFrame:

@@ -115,7 +115,7 @@ def test_record_types_beat_guessing_and_the_saved_model_agrees(
     assert stored(tmp_path, "accuracy")[0]["accuracy"] == pytest.approx(accuracy)
     assert all(0 <= row["confidence"] <= 1 for row in rows.values())
     transfers = Archive(spark, large_sample_archive).transfers
-    again = suggest_with_saved_model(transfers, str(tmp_path / "model")).collect()
+    again = suggest_with_saved_model(transfers, str(tmp_path / "model.parquet")).collect()
     expected = {url: row["suggested"] for url, row in rows.items()}
     assert {row.url: row.suggested for row in again} == expected
 
@@ -137,6 +137,24 @@ def test_only_training_labels_are_ever_suggested(spark, tmp_path):
     assert [row[2:] for row in sorted(rows.collect())] == [(split, "maps", 1.0) for split in splits]
 
 
+def test_a_word_that_is_rarer_than_seventy_thousand_others_decides(spark, tmp_path):
+    def described(number, record_type, title, description=""):
+        details = metadata(
+            record_type=record_type, title=title, internal_sender_description=description
+        )
+        return transfer(number, 1, created_time="2024-01-01T00:00:00Z", metadata=details)
+
+    common = " ".join(f"w{number}" for number in range(70_000))
+    transfers = [
+        described(1, "letters", "zpost", common),
+        described(2, "maps", "zatlas", common),
+        described(3, None, "zpost"),
+        described(4, None, "zatlas"),
+    ]
+    rows = models.suggest_record_type(spark, write_archive(tmp_path, transfers=transfers))
+    assert [row.suggested for row in sorted(rows.collect())] == ["letters", "maps"] * 2
+
+
 def test_storage_times_are_measured_from_the_last_start_before_the_first_success(spark, archive):
     expected = query(
         archive,

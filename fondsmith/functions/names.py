@@ -48,9 +48,11 @@ def name_record(agent_type: str, name: str) -> str:
 def name_words(title: str) -> str:
     """A title's lower-cased words in sorted order: the same text for all variants of one name.
 
-    Accents are composed first (NFC), by the ICU library that comes with Spark.
+    Accents are composed first (NFC), by the ICU library that comes with Spark. That call is slow,
+    so ASCII titles are spared it.
     """
-    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {title}, false)"
+    compose = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {title}, false)"
+    composed = f"if(octet_length({title}) = length({title}), {title}, {compose})"
     word = quoted(r"[\p{L}\p{N}]+")
     return f"array_join(sort_array(regexp_extract_all(lower({composed}), {word}, 0)), ' ')"
 

@@ -1,24 +1,24 @@
 """An exact join of texts that are at most two edits apart.
 
-Both sides are given keys such that every close pair shares one, and only pairs that share a
-key are measured. A key covers almost the whole text, so a common word such as `family` or
-`Institute` does not draw unrelated texts together.
-
-* A short text's keys are all the ways to delete up to two characters (Bocek et al.,
-  "Fast Similarity Search in Large Dictionaries", 2007).
-* That is too many for a long text, which is cut into segments instead. Two edits spoil at most
-  two of them, so its keys are all the ways to leave out two segments.
+An entry is cut into segments. Two edits spoil at most two of them, so its keys are all the ways
+to leave out two segments, and a probe gets the keys of every entry that it could come from. Only
+pairs that share a key are measured. A key covers two thirds of the text, so a common word such
+as `family` seldom draws unrelated texts together.
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import DataFrame
 
+from fondsmith.functions.values import listed, record
 from fondsmith.operators.execution import checkpoint, side_by_side
-from fondsmith.operators.frames import lookup, project, union
+from fondsmith.operators.frames import lookup, project, summarise, union
 
 MAX_EDITS = 2
 
-_LONGEST_SHORT_TEXT = 56
-_SEGMENTS = 16
+_SEGMENTS = 6
+_TEXTS_PER_SALT = 200
+_SALTED_KEY = ["kind", "key", "probe_salt", "entry_salt"]
 
 
 def within_two_edits(probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -31,86 +31,71 @@ def within_two_edits(probes: DataFrame, entries: DataFrame) -> DataFrame:
     Returns:
         `kind`, `probe`, `entry` and `distance` in code points, once for each distinct pair.
     """
-    probes, entries = side_by_side(
-        probes.sparkSession, lambda: _identified(probes), lambda: _identified(entries)
-    )
-    probe_keys = union(
-        _deletion_keys(probes.where(f"size <= {_LONGEST_SHORT_TEXT + MAX_EDITS}")),
-        _segment_keys(probes.where(f"size > {_LONGEST_SHORT_TEXT - MAX_EDITS}"), MAX_EDITS),
-    )
-    entry_keys = union(
-        _deletion_keys(entries.where(f"size <= {_LONGEST_SHORT_TEXT}")),
-        _segment_keys(entries.where(f"size > {_LONGEST_SHORT_TEXT}"), 0),
-    )
-    # Spark sizes the keys by the few texts they come from; the hint keeps it from broadcasting.
-    candidates = (
-        project(probe_keys, "key", probe_id="id")
-        .join(project(entry_keys, "key", entry_id="id").hint("merge"), "key")
-        .select("probe_id", "entry_id")
-        .distinct()
-    )
-    pairs = lookup(candidates, project(probes, "kind", probe_id="id", probe="text"), "probe_id")
-    entry_texts = project(entries, entry_kind="kind", entry_id="id", entry="text")
-    pairs = lookup(pairs, entry_texts, "entry_id")
-    measured = project(
-        pairs.where("kind = entry_kind"),
-        "kind",
-        "probe",
-        "entry",
-        distance=f"levenshtein(probe, entry, {MAX_EDITS})",
-    )
-    return measured.where("distance >= 0")
+    pairs = candidate_pairs(probes, entries)
+    measured = project(pairs, "*", distance=f"levenshtein(probe, entry, {MAX_EDITS})")
+    return measured.where("distance >= 0").distinct()
 
 
-def _identified(texts: DataFrame) -> DataFrame:
-    """Distinct texts with a hash that travels in their place. A collision only adds a candidate.
+def candidate_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """`kind`, `probe` and `entry`, once for every key that the two share.
 
-    Each text is about to become a few hundred keys, so the partitions must not be merged as
-    their present size suggests.
+    A crowded key has few bytes but many pairs, which adaptive execution cannot see. So each side
+    is salted by its own size and repeated for the other's salts, and the partitions stay apart.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = probes.sparkSession
+    probes, entries = side_by_side(spark, lambda: _spread(probes), lambda: _spread(entries))
+    keyed = {"probe": _keys(probes, edited=True), "entry": _keys(entries, edited=False)}
+    both = union(*(project(rows, "key", side=f"'{side}'") for side, rows in keyed.items()))
+    salts = {
+        f"{side}_salts": f"ceil(count_if(side = '{side}') / {_TEXTS_PER_SALT})" for side in keyed
+    }
+    shared = checkpoint(summarise(both, "key", **salts).where("probe_salts * entry_salts > 0"))
+
+    def salted(side: str, other: str) -> DataFrame:
+        return project(
+            # Spark sizes the keys by the few texts they come from and might broadcast them.
+            lookup(keyed[side].hint("merge"), shared, "key", "inner"),
+            "key",
+            "kind",
+            f"text AS {side}",
+            f"pmod(xxhash64(text), {side}_salts) AS {side}_salt",
+            f"explode(sequence(0, {other}_salts - 1)) AS {other}_salt",
+        ).repartition(_partitions(shared), *_SALTED_KEY)
+
+    pairs = salted("probe", "entry").join(salted("entry", "probe").hint("merge"), _SALTED_KEY)
+    return pairs.select("kind", "probe", "entry")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Distinct texts, in partitions that suit the many keys which they are about to become."""
     distinct = texts.select("kind", "text").distinct()
-    identified = project(distinct, "*", id="xxhash64(kind, text)", size="length(text)")
-    return checkpoint(identified.repartition(partitions, "id"))
+    return checkpoint(distinct.repartition(_partitions(texts), "text"))
 
 
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Positions count from 1, and deleting position 0 deletes nothing.
+def _keys(texts: DataFrame, edited: bool) -> DataFrame:
+    """15 keys for a text as it is, or 115 for the texts that it could be an edited form of.
 
-    Within a run of equal characters every deletion gives the same key, so only the last is tried.
+    Edits in the `earlier` segment left out move what follows by `shift`, and those in both change
+    the length by `growth`. Two edits in one segment count as edits in it and its neighbour.
     """
 
-    def ends_run(position: str) -> str:
-        differs = f"substring(text, {position}, 1) <> substring(text, {position} + 1, 1)"
-        return f"{position} = 0 OR {differs}"
-
-    once = project(texts, "*", later="explode(sequence(0, size))").where(ends_run("later"))
-    once = project(once, "id", "kind", "later", text=_without("text", "later"))
-    twice = project(once, "*", earlier="explode(sequence(0, greatest(later - 1, 0)))")
-    twice = twice.where(f"earlier = later - 1 OR {ends_run('earlier')}")
-    return project(twice, "id", key=f"xxhash64(kind, {_without('text', 'earlier')})")
-
-
-def _without(text: str, position: str) -> str:
-    return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
-
-
-def _segment_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """Keys of the entries that each text could come from by this many edits in two segments.
-
-    Edits in the first segment left out move what follows by `shift`, and those in both
-    change the length by `growth`.
-    """
-    steps = range(-edits, edits + 1)
-    moves = ", ".join(
-        f"named_struct('shift', {shift}, 'growth', {growth})"
-        for shift in steps
-        for growth in steps
-        if abs(shift) + abs(growth - shift) <= edits
+    def moves(earlier: int, later: int) -> list[tuple[int, int]]:
+        if not edited:
+            return [(0, 0)]
+        if later == earlier + 1:
+            return [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
+        return [(first, first + second) for first, second in product((-1, 0, 1), repeat=2)]
+
+    choices = (
+        record(earlier=str(earlier), later=str(later), shift=str(shift), growth=str(growth))
+        for earlier, later in combinations(range(_SEGMENTS), 2)
+        for shift, growth in moves(earlier, later)
     )
-    choices = texts.selectExpr("*", f"inline(array({moves}))")
-    choices = project(choices, "*", later=f"explode(sequence(1, {_SEGMENTS - 1}))")
-    choices = project(choices, "*", earlier="explode(sequence(0, later - 1))")
+    chosen = project(project(texts, "*", size="length(text)"), "*", f"inline({listed(*choices)})")
 
     def border(segment: str) -> str:
         return f"int(bigint({segment}) * (size - growth) DIV {_SEGMENTS})"
@@ -120,7 +105,8 @@ def _segment_keys(texts: DataFrame, edits: int) -> DataFrame:
     middle = f"substring(text, {after_earlier} + shift + 1, {border('later')} - {after_earlier})"
     tail = f"substring(text, {border('later + 1')} + growth + 1)"
     return project(
-        choices,
-        "id",
+        chosen.where("size >= growth"),
+        "kind",
+        "text",
         key=f"xxhash64(kind, size - growth, earlier, later, {head}, {middle}, {tail})",
     )

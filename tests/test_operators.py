@@ -23,7 +23,7 @@ from fondsmith.operators.ordered import (
     total_after,
     total_before,
 )
-from fondsmith.operators.similarity import within_two_edits
+from fondsmith.operators.similarity import candidate_pairs, within_two_edits
 from tests.archives import by, rows_of
 from tests.brute_force import components_of, edit_distance
 
@@ -170,7 +170,7 @@ def test_every_pair_within_two_edits_is_found_among_short_and_long_texts(spark):
             text = text[:at] + draw.choice(["", *alphabet[:2]]) + text[at + draw.randint(0, 1) :]
         return text
 
-    entries = {"".join(draw.choices(alphabet, k=n)) for n in [0, 1, 2, 3, 9, *range(53, 61), 130]}
+    entries = {"".join(draw.choices(alphabet, k=n)) for n in [*range(14), *range(53, 61), 130]}
     entries |= {"aa", "aaaaaa", "aabbaa", "abababab", "a" * 56, "a" * 58}
     probes = {edited(entry, edits) for entry in sorted(entries) for edits in [0, 1, 3, *[2] * 12]}
     found = within_two_edits(
@@ -184,6 +184,17 @@ def test_every_pair_within_two_edits_is_found_among_short_and_long_texts(spark):
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in measured if pair[3] <= 2)
 
 
+def test_short_names_with_one_surname_are_paired_by_many_tasks(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    names = spark.createDataFrame(
+        [("x", f"林{chr(0x4E00 + n)}{chr(0x6000 + n)}") for n in range(1500)], ["kind", "text"]
+    )
+    pairs = project(candidate_pairs(names, names), task="spark_partition_id()")
+    shares = [row.pairs for row in summarise(pairs, "task", pairs="count(*)").collect()]
+    assert sum(shares) >= 1500**2
+    assert max(shares) < sum(shares) / 5
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))

@@ -1,30 +1,40 @@
 """Packages that arrive as JSON text."""
 
+import json
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from fondsmith.functions.values import is_blank, quoted
+from fondsmith.operators.execution import ship_library
 from fondsmith.operators.frames import extend
-from fondsmith.sources.schemas import TABLES
+from fondsmith.sources.schemas import TABLES, parsed
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _MISFIT = "_fondsmith_misfit"
 _SEAL = "_fondsmith_seal"
 
+# In a package that is written as JSON again: a text that may have been a number, list or object.
+_MAYBE_RESPELLED = r"""[:,\[]"(?:[{\[]|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"|\\"-?Infinity)"""
+_SEPARATORS = re.compile(r"[ \t\r\n,:]*")
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
+
 
 def parse_packages(messages: DataFrame) -> DataFrame:
     """Read each row's `body` against the package schema. No body, however bad, stops the job.
 
     Adds `status` and, where that is `ok`, the typed `package`. Otherwise the status is `corrupt`
     (not exactly one JSON object), `misshapen` (a struct or list holds another kind of value) or
-    `unidentified` (no identifier).
+    `unidentified` (no identifier). Any other value in a text field is kept as it was written.
     """
     schema = quoted(f"{TABLES['packages']}, {_MISFIT} string")
     options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '{_MISFIT}')"
     # A generator is never inlined, so the body is parsed once, and against the whole schema,
     # whichever fields are used later.
-    package = f"from_json({_quoting_numbers('body')}, {schema}, {options})"
+    package = f"from_json(body, {schema}, {options})"
     judged = extend(
         extend(messages, package=f"explode(array({package}))"),
         status=f"""
@@ -33,15 +43,46 @@ def parse_packages(messages: DataFrame) -> DataFrame:
                  WHEN {is_blank("package.identifier")} THEN 'unidentified'
                  ELSE 'ok' END""",
     )
-    typed = judged.withColumn("package", judged["package"].dropFields(_MISFIT))
+    # Spark's parser respells such values: 1.10 becomes 1.1. The few bodies in which that may
+    # have happened are read again, with those values turned into strings first.
+    doubtful = f"status = 'ok' AND to_json(package) RLIKE {quoted(_MAYBE_RESPELLED)}"
+    exact = extend(
+        _with_plain_body(judged, f"if({doubtful}, body, NULL)"),
+        package=f"coalesce(from_json(_plain_body, {schema}, {options}), package)",
+    ).drop("_plain_body")
+    typed = exact.withColumn("package", exact["package"].dropFields(_MISFIT))
     return extend(typed, package="if(status = 'ok', package, NULL)")
 
 
-def _quoting_numbers(text: str) -> str:
-    """Quote the numbers that stand in text fields; the parser would turn a title 1.10 into 1.1."""
-    fields = "|".join(sorted(set(re.findall(r"(\w+) string", TABLES["packages"]))))
-    number_field = quoted(rf'("(?:{fields})"\s*:\s*)(-?[0-9][0-9.eE+-]*)')
-    return f"""regexp_replace({text}, {number_field}, '$1"$2"')"""
+def _with_plain_body(rows: DataFrame, body: str) -> DataFrame:
+    """Add `_plain_body`: the well-shaped `body` with nothing but strings in its text fields."""
+    ship_library(rows.sparkSession)
+    shape = parsed(TABLES["packages"])
+
+    @F.arrow_udf("string")
+    def plain(bodies: pa.Array) -> pa.Array:
+        texts = [text and json.dumps(_read(text, 0, shape)[0]) for text in bodies.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return rows.withColumn("_plain_body", plain(F.expr(body)))
+
+
+def _read(text: str, at: int, shape: DataType) -> tuple[object, int]:
+    """The next value of valid JSON that fits `shape`, and where the value ends."""
+    at = _SEPARATORS.match(text, at).end()
+    if isinstance(shape, StringType) or text.startswith("null", at):
+        value, end = _DECODER.raw_decode(text, at)
+        return (value if isinstance(value, str | None) else text[at:end]), end
+    is_list = isinstance(shape, ArrayType)
+    found, at = {}, at + 1
+    while text[(at := _SEPARATORS.match(text, at).end())] not in "]}":
+        if is_list:
+            key, inner = len(found), shape.elementType
+        else:
+            key, at = _DECODER.raw_decode(text, at)
+            inner = shape[key].dataType if key in shape.names else StringType()
+        found[key], at = _read(text, at, inner)
+    return (list(found.values()) if is_list else found), at + 1
 
 
 def _is_one_object(text: str) -> str:

@@ -53,7 +53,18 @@ OK = {
         "origin": "true",
     },
     '{"identifier": "a", "title": "\\"title\\": 1.50"}': {"title": '"title": 1.50'},
-    '{"identifier": "a", "title": {"en": ["x", 1]}}': {"title": '{"en":["x",1]}'},
+    '{"identifier": "a", "title": {"en": ["x", 1]}}': {"title": '{"en": ["x", 1]}'},
+    '{"identifier": "a", "title": {"title":5}}': {"title": '{"title":5}'},
+    '{"identifier": "a", "title": [1.10], "rights_statements": [{"terms": 1}, null]}': {
+        "title": "[1.10]",
+        "rights_count": 2,
+    },
+    '{"identifier": "a", "\\u0074itle": 1.10}': {"title": "1.10"},
+    '{"\\u0069dentifier": 1e3}': {"identifier": "1e3"},
+    '{"identifier": "a", "origin": -0, "title": "[1.10]"}': {"origin": "-0", "title": "[1.10]"},
+    '{"identifier": "a", "identifiers": {"archivematica_uuid": 1E999}}': {
+        "archivematica_uuid": "1E999"
+    },
     '{"identifier": "a", "identifiers": null, "extra": {"identifiers": 1}}': {"origin": None},
     '{"identifier": "a", "identifiers": {"archivematica_uuid": "u"}}': {"archivematica_uuid": "u"},
     '{"identifier": "a", "rights_statements": [null, {"rights_granted": [{}, null]}, {}]}': {

@@ -3,26 +3,32 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from fondsmith import jobs, models, reports, streaming
+from fondsmith.jobs.scheduled import catalog_pending_packages
 from fondsmith.session import build_session
-from fondsmith.settings import Settings
+from fondsmith.settings import DEFAULTS, Settings
 
 JOBS = {
     name: getattr(package, name)
     for package in (jobs, streaming, reports, models)
     for name in package.__all__
 }
+COMMANDS = JOBS | {"catalog_pending_packages": catalog_pending_packages}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    job, result_path = JOBS[arguments.pop("job")], arguments.pop("result")
+    job, result_path = COMMANDS[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig()
     logging.getLogger("fondsmith").setLevel(logging.INFO)
     given = {name: value for name, value in arguments.items() if value is not None}
+    if "as_of" in given:
+        given["settings"] = replace(given.get("settings", DEFAULTS), as_of=given.pop("as_of"))
     result = job(build_session(), **given)
     if result_path:
         result.write.parquet(result_path)
@@ -34,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     """One command per job, with the options that the job's function takes."""
     parser = argparse.ArgumentParser(prog="fondsmith", description="Catalogue digital packages.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--settings", type=_read_settings, metavar="FILE", help="JSON file of settings"
             )
+            _add_date_option(command, parameters)
         if "package_ids" in parameters:
             command.add_argument(
                 "--package",
@@ -73,6 +80,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_date_option(command: argparse.ArgumentParser, parameters: Container[str]) -> None:
+    """No run gets its date by default: that would number accessions in the wrong year."""
+    day = {"type": date.fromisoformat, "required": True, "metavar": "DATE"}
+    if "run_date" in parameters:
+        command.add_argument("--run-date", help="the day of the run", **day)
+    elif "run_dates" in parameters:
+        command.add_argument("--run-dates", nargs="+", help="the days of the runs", **day)
+    else:
+        explained = "the moment of the run, such as 2026-01-05T08:00+01:00; UTC without an offset"
+        command.add_argument("--as-of", type=_moment, required=True, metavar="TIME", help=explained)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_json(Path(path).read_text(encoding="utf-8"))

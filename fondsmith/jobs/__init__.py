@@ -17,7 +17,9 @@ from fondsmith.jobs.drafts import (
 )
 from fondsmith.jobs.loading import load_package_json, validate_sources
 from fondsmith.jobs.numbering import accession_numbering, allocate_component_uris
+from fondsmith.jobs.pruning import prune_surplus_digital_objects
 from fondsmith.jobs.repairs import backfill_public_links, repair_lost_writebacks
+from fondsmith.jobs.scheduled import catalog_scheduled_runs
 from fondsmith.jobs.staging import staging_cleanup, stale_staged_archives
 from fondsmith.jobs.writebacks import (
     accession_writeback,
@@ -37,6 +39,7 @@ __all__ = [
     "backfill_public_links",
     "catalog_json_export",
     "catalog_packages",
+    "catalog_scheduled_runs",
     "describe_transfers",
     "digital_object_records",
     "file_components",
@@ -44,6 +47,7 @@ __all__ = [
     "linked_agent_lists",
     "load_package_json",
     "merge_duplicate_agents",
+    "prune_surplus_digital_objects",
     "registry_writeback",
     "repair_lost_writebacks",
     "resolve_agents",

@@ -11,7 +11,6 @@ from fondsmith.operators.execution import checkpoint
 from fondsmith.operators.frames import lookup, project, summarise, union
 from fondsmith.plans import agents
 from fondsmith.plans.agents import AGENT_KEY, VALID_MENTION
-from fondsmith.plans.writebacks import insert
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import Archive, InputDir
 from fondsmith.sources.output import OutputDir, open_run
@@ -25,19 +24,18 @@ def resolve_agents(
 ) -> DataFrame:
     """Find or create an agent for every name mentioned, allowing for the search index's delay.
 
-    Writes the agent table with the created agents, over which a second run creates none, and
-    the mentions that are not valid. Returns each name's agent and how it was found.
+    Writes the created agents as additions to the agent table, with which a second run creates
+    none, and all mentions, the invalid ones in a folder of their own (`verdict=quarantined`).
+    Returns each name's agent and how it was found.
     """
     archive, output = open_run("resolve_agents", spark, input_dir, output_dir, settings)
-    mentions = agents.all_mentions(archive)
-    names = summarise(mentions.where(VALID_MENTION), *AGENT_KEY, mentions="count(*)")
-    tables = {
-        "agents": partial(agents.resolve_names, names, archive.catalog_agents, settings),
-        "invalid_mentions": mentions.where(f"NOT {VALID_MENTION}"),
-    }
-    resolved = output.write_all(tables)["agents"]
-    created = agents.agent_rows(resolved, settings)
-    output.write("catalog_agents", insert(archive.whole_rows("catalog_agents"), created))
+    verdict = f"if({VALID_MENTION}, 'clean', 'quarantined')"
+    judged = project(agents.all_mentions(archive), "*", verdict=verdict)
+    mentions = output.write("mentions", judged, partition_by=["verdict"])
+    names = summarise(mentions.where("verdict = 'clean'"), *AGENT_KEY, mentions="count(*)")
+    resolve = partial(agents.archive_resolver(archive, settings), names)
+    resolved = output.write("agents", resolve)
+    output.write("catalog_agents_added", agents.agent_rows(resolved, settings))
     return resolved
 
 
@@ -61,7 +59,7 @@ def linked_agent_lists(
         ),
     )
     names = mentions.select(AGENT_KEY).distinct()
-    resolve = partial(agents.resolve_names, names, archive.catalog_agents, settings)
+    resolve = partial(agents.archive_resolver(archive, settings), names)
     links = agents.link_mentions(mentions, output.write("agents", resolve))
     output.write("linked_agents", agents.agent_lists(links))
     return links

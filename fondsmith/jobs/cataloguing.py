@@ -10,10 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fondsmith.functions.values import count_of
 from fondsmith.operators.execution import side_by_side
 from fondsmith.operators.frames import lookup, project, summarise, union
-from fondsmith.plans.judging import FROM_INTAKE, IS_PUBLIC, OUTCOME, SUCCEEDED, passed
-from fondsmith.plans.ledger import SHARED_RECORDS, catalogue_ledger, description_ledger
+from fondsmith.plans.judging import (
+    FROM_INTAKE,
+    IS_PUBLIC,
+    OUTCOME,
+    SUCCEEDED,
+    judge_packages,
+    passed,
+)
+from fondsmith.plans.ledger import (
+    SHARED_RECORDS,
+    catalogue_ledger,
+    complete_ledger,
+    description_ledger,
+)
 from fondsmith.plans.messages import last_statuses
 from fondsmith.plans.run import DESCRIPTIONS, RECORDS, Run
+from fondsmith.plans.sequences import identifiers_in_use, last_numbers
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import Archive, InputDir
 from fondsmith.sources.output import Output, OutputDir, open_run
@@ -174,12 +187,14 @@ def attach_digitized_packages(
     the updated packages and the failures. Returns what became of each package.
     """
     archive, output = open_run("attach_digitized_packages", spark, input_dir, output_dir, settings)
-    direct = archive.without("transfers", "accessions", "catalog_accessions").replacing(
+    direct = archive.without("transfers", "accessions").replacing(
         packages=archive.packages.where(f"NOT {FROM_INTAKE}")
     )
-    run = Run(archive, output, settings, partial(catalogue_ledger, direct, settings))
+    last = last_numbers(identifiers_in_use(archive, ["digital_object"]), settings)
+    ledger = partial(complete_ledger, judge_packages(direct, settings), last, settings)
+    run = Run(archive, output, settings, ledger)
     run.write("new_digital_objects", "failures")
-    run.write("digital_objects", "archival_objects", "packages")
+    run.write("digital_objects_added", "archival_objects", "packages")
     return run.ledger.selectExpr(
         "identifier",
         "failed_stage",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.functions.faults import AWAITS_RECORD
 from fondsmith.functions.names import ACCESSION_MENTIONS, TRANSFER_MENTIONS
+from fondsmith.operators.execution import checkpoint
 from fondsmith.operators.frames import extend, project
 from fondsmith.plans import mappings
 from fondsmith.plans.judging import judge_packages, route_packages
@@ -75,7 +76,7 @@ def group_components(
     archive, output = open_run("group_components", spark, input_dir, output_dir, settings)
     routed = route_packages(archive, settings)
     donors = makers(routed, "group", "identifier AS donor_package", "transfer_url")
-    sources = extend(group_sources(archive, donors), **_UNASSIGNED)
+    sources = extend(group_sources(archive, checkpoint(donors)), **_UNASSIGNED)
     drafts = mappings.map_groups(sources, settings, keep=["donor_package"])
     return project(
         output.write("group_components", drafts),
@@ -114,7 +115,7 @@ def file_components(
         "given_group AS group_uri",
     )
     sources = extend(
-        component_sources(archive, first_packages),
+        component_sources(archive, checkpoint(first_packages)),
         **_UNASSIGNED,
         transfer_url="url",
         agent_count=f"array_size({TRANSFER_MENTIONS})",

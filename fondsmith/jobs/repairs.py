@@ -117,7 +117,9 @@ def _repaired(archive: Archive, table: str, recovered: DataFrame) -> DataFrame:
         "url",
         **{f"_{kind}": f"max(recovered_uri) FILTER (WHERE kind = '{kind}')" for kind in columns},
     )
-    return extend(
-        archive.distinct_rows(table).join(per_row, "url", "left"),
+    concerned, rest = archive.parted(table, per_row)
+    repaired = extend(
+        concerned.join(per_row, "url", "left"),
         **{column: filled(column, f"_{kind}") for kind, column in columns.items()},
-    ).drop(*(f"_{kind}" for kind in columns))
+    )
+    return union(rest, repaired.drop(*(f"_{kind}" for kind in columns)))

@@ -1,10 +1,13 @@
-"""Shorthands for naming SQL expressions, and a join for keys that may be hot."""
+"""Shorthands for naming SQL expressions, and joins for hot keys and for wide rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of `split_off` has so many words of 64 bits. As a hash table that is about 50 MB.
+_BITMAP_WORDS = 2**20
+
 
 def _named(columns: dict[str, str]) -> list[str]:
     return [f"{expression} AS `{name}`" for name, expression in columns.items()]
@@ -58,3 +61,17 @@ def lookup(
         conditions.append(f"{probe} <=> {alias} AND {key} IS NOT NULL")
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*aliases.values())
+
+
+def split_off(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without a shuffle, into those whose `key` may be in `keys` and the rest.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. The first part so holds
+    some other rows too: about one in 67 for each million keys.
+    """
+    word, bit = f"pmod(xxhash64({key}), {_BITMAP_WORDS})", f"pmod(hash({key}), 64)"
+    slots = project(keys, _word=word, _bit=f"shiftleft(1L, {bit})")
+    bitmap = summarise(slots, "_word", _bits="bit_or(_bit)")
+    marked = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    is_set = F.expr(f"getbit(coalesce(_bits, 0L), {bit}) = 1")
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from fondsmith.functions.names import ACCESSION_MENTIONS, TRANSFER_MENTIONS, valid_creator
 from fondsmith.functions.times import timestamp_literal
-from fondsmith.functions.values import is_blank, translated
+from fondsmith.functions.values import translated
 from fondsmith.operators.execution import checkpoint
-from fondsmith.operators.frames import extend, lookup, project, summarise, union
-from fondsmith.plans.sequences import AGENT_PREFIXES, last_numbers, next_numbers
+from fondsmith.operators.frames import extend, lookup, project, split_off, summarise, union
+from fondsmith.plans.sequences import AGENT_PREFIXES, identifiers_in_use, last_numbers, next_numbers
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import Archive
 
@@ -50,15 +50,16 @@ def mentions_in_new_records(archive: Archive, ledger: DataFrame) -> DataFrame:
     """The mentions of the accessions and transfers from which a run makes records."""
     accessions = project(ledger.where("creates_accession OR creates_group"), url="accession_url")
     transfers = project(ledger.where("creates_component"), url="transfer_url")
-    undescribed = archive.transfers.where(is_blank("archivesspace_identifier"))
+    recorded, _ = split_off(archive.accessions, "url", accessions)
+    described, _ = split_off(archive.transfers, "url", transfers)
     return union(
-        accession_mentions(archive.accessions.join(accessions, "url", "semi")),
-        transfer_mentions(undescribed, only=transfers),
+        accession_mentions(recorded.join(accessions, "url", "semi")),
+        transfer_mentions(described, only=transfers),
     )
 
 
 def resolve_names(
-    names: DataFrame, catalogue: DataFrame, settings: Settings, last: DataFrame | None = None
+    names: DataFrame, catalogue: DataFrame, settings: Settings, last: DataFrame
 ) -> DataFrame:
     """Find or number an agent for each distinct `agent_type` and `name`.
 
@@ -66,14 +67,12 @@ def resolve_names(
     index to show it. Among several, the smallest URI wins.
 
     Args:
-        last: Where the sequences stand, if `catalogue` is only a part of the agent table.
+        last: Where the sequences stand.
 
     Returns:
         The columns of `names`, `found_by` (`index`, `recent` or `created`), `existing_uri`
         and `uri`.
     """
-    if last is None:
-        last = last_numbers(project(catalogue, identifier="uri"), settings)
     recently = settings.as_of - timedelta(seconds=settings.index_delay_seconds)
     visible = catalogue.where(f"is_indexed OR modified >= {timestamp_literal(recently)}")
     hits = summarise(
@@ -90,6 +89,12 @@ def resolve_names(
     )
 
 
+def archive_resolver(archive: Archive, settings: Settings) -> Resolver:
+    """A resolver for any number of names, against the archive's agent table."""
+    last = last_numbers(identifiers_in_use(archive, ["agent"]), settings)
+    return lambda names: resolve_names(names, archive.catalog_agents, settings, last)
+
+
 def batch_resolver(catalogue: DataFrame, last: DataFrame, settings: Settings) -> Resolver:
     """A resolver for few names: they filter the agent table's scan, which is never shuffled."""
 

@@ -50,8 +50,8 @@ class _Failure(NamedTuple):
 # For each table that can be at fault, the column of a judged package that names the row.
 _FAULTY_KEYS = {
     "packages": "identifier",
-    "transfers": "transfer_url",
-    "accessions": "accession_url",
+    "transfers": "linked_transfer_url",
+    "accessions": "linked_accession_url",
     "aips": "aip_uuid",
     "archival_objects": "object_uri",
 }
@@ -83,8 +83,12 @@ _link = partial(_Failure, "link")
 # In each list, the first failure that applies counts.
 _INTAKE_FAILURES = (
     _read("packages", "from_intake IS NULL", "'Package is not registered'"),
-    _read("packages", "from_intake AND transfer_url IS NULL", "'Transfer not found'"),
-    _read("transfers", "from_intake AND accession_url IS NULL", "'Accession not found'"),
+    _read("packages", "from_intake AND linked_transfer_url IS NULL", "'Package names no transfer'"),
+    _read("transfers", "from_intake AND transfer_url IS NULL", "'Transfer not found'"),
+    _read(
+        "transfers", "from_intake AND linked_accession_url IS NULL", "'Transfer names no accession'"
+    ),
+    _read("accessions", "from_intake AND accession_url IS NULL", "'Accession not found'"),
     *_needs_sound("accession", fields_of="accession", rights_of="accession"),
     *_needs_sound("group", fields_of="accession", rights_of="transfer"),
     *_needs_sound("component", fields_of="transfer", rights_of="transfer"),
@@ -126,8 +130,9 @@ def follow_links(
 
     Returns:
         One row per request. `turn` orders them and tells them apart. `transfer_url` and
-        `accession_url` are null when not found. `given_accession`, `given_group` and
-        `given_component` are the URIs that intake already holds, null when blank.
+        `accession_url` are null when not found; with `linked_` before them, they are what was
+        looked for. `given_accession`, `given_group` and `given_component` are the URIs that
+        intake already holds, null when blank.
     """
     packages = _package_facts(archive, settings)
     if requests is None:
@@ -153,7 +158,8 @@ def follow_links(
     linked = project(packages, "* EXCEPT (created)", turn="struct(created, identifier, request_id)")
     for table, url in ((transfers, "transfer_url"), (accessions, "accession_url")):
         joined = lookup(linked, project(table, "*", found="true"), url, spread_by=BY_TURN)
-        linked = extend(joined, **{url: f"if(found, {url}, NULL)"}).drop("found")
+        urls = {f"linked_{url}": url, url: f"if(found, {url}, NULL)"}
+        linked = extend(joined, **urls).drop("found")
     return linked
 
 
@@ -168,7 +174,11 @@ def route_packages(
     linked = follow_links(archive, settings, requests, checked=True)
     unjudged = project(linked, "*", **dict.fromkeys(FAILURE_COLUMNS, "string(NULL)"))
     return _with_first_failure(unjudged, _INTAKE_FAILURES).drop(
-        "accession_faults", "accession_rights_sound", "transfer_faults", "transfer_rights_sound"
+        *_ACCESSION_FINDINGS,
+        "transfer_faults",
+        "transfer_rights_sound",
+        "linked_transfer_url",
+        "linked_accession_url",
     )
 
 

@@ -138,32 +138,50 @@ def issued_identifiers(ledger: DataFrame) -> DataFrame:
     return project(ledger, identifier=f"explode({issued})")
 
 
-def after_earlier_requests(judged: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Bring judged packages up to date with the ledger of requests that were run before them.
+def records_made(ledger: DataFrame) -> DataFrame:
+    """The `kind` and `uri` of each shared record that a ledger made, and its intake `source`."""
+    made = (
+        record(source=source, kind=quoted(kind), uri=f"if(creates_{kind}, {kind}_uri, NULL)")
+        for kind, source in SHARED_RECORDS.items()
+    )
+    return ledger.selectExpr(f"inline({listed(*made)})").where("uri IS NOT NULL")
 
-    The verdicts stand. The records, instances and rights that the earlier requests added count
-    as given, so that none is added twice.
-    """
 
-    def concerning(column: str) -> DataFrame:
-        return lookup(earlier, judged.select(column).distinct(), column, "semi")
+def objects_attached(ledger: DataFrame) -> DataFrame:
+    """Per `object_uri` that a ledger attached to, the instances and rights that it has since."""
+    return summarise(
+        ledger.where(SUCCEEDED),
+        "object_uri",
+        instances="max(instance_position) + 1",
+        has_rights="bool_or(object_has_rights OR gave_rights)",
+    )
 
+
+def after_earlier_requests(judged: DataFrame, made: DataFrame, attached: DataFrame) -> DataFrame:
+    """Bring judged packages up to date with `records_made` and `objects_attached` before them.
+
+    The verdicts stand. The records, instances and rights that the earlier requests added count
+    as given, so that none is added twice. The two tables are filtered as they are scanned.
+    """
+    sources = project(judged, source="explode(array(accession_url, transfer_url))").distinct()
+    made = checkpoint(lookup(made, sources, "source", "semi"))
     updated = judged
     for kind, source in SHARED_RECORDS.items():
-        made = project(concerning(source).where(f"creates_{kind}"), source, made=f"{kind}_uri")
+        of_kind = project(made.where(f"kind = '{kind}'"), **{source: "source"}, made="uri")
         updated = extend(
-            lookup(updated, made, source, spread_by=BY_TURN),
+            lookup(updated, of_kind, source, spread_by=BY_TURN),
             **{f"given_{kind}": f"coalesce(given_{kind}, made)"},
         ).drop("made")
-    attached = summarise(
-        union(concerning("object_uri"), concerning("transfer_url")).where(SUCCEEDED),
+    objects = union(judged.select("object_uri"), project(made, object_uri="uri")).distinct()
+    since = summarise(
+        lookup(attached, objects, "object_uri", "semi"),
         "object_uri",
-        held_since="max(instance_position) + 1",
-        rights_since="bool_or(gave_rights)",
+        held_since="max(instances)",
+        rights_since="bool_or(has_rights)",
     )
     updated = extend(updated, object_uri="if(from_intake, given_component, object_uri)")
     return extend(
-        lookup(updated, attached, "object_uri", spread_by=BY_TURN),
+        lookup(updated, since, "object_uri", spread_by=BY_TURN),
         instances_held="coalesce(held_since, instances_held)",
         object_has_rights="object_has_rights OR coalesce(rights_since, false)",
     ).select(judged.columns)

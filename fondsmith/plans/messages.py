@@ -11,8 +11,6 @@ from fondsmith.settings import Settings
 # The phase by which receivers tell the messages of one package apart.
 PHASES = {"STARTED": "start", "SUCCESS": "success", "FAILURE": "failure"}
 
-GROUP_ID = "concat(service, '-', package_id)"
-DEDUP_ID = f"concat({GROUP_ID}, '-', {translated('outcome', PHASES)})"
 IS_ENDING = "outcome IN ('SUCCESS', 'FAILURE')"
 
 # The fixed texts that receivers of status messages expect.
@@ -21,14 +19,23 @@ _START_BODY = "Transformation for %s started."
 _SUCCESS_MESSAGE = "Data from package transformed and saved."
 
 
+def message_keys(subject: str = "package_id") -> dict[str, str]:
+    """By `dedup_id` receivers drop repeats, and by `group_id` they keep a subject's order."""
+    group = f"concat(service, '-', {subject})"
+    return {"dedup_id": f"concat({group}, '-', {translated('outcome', PHASES)})", "group_id": group}
+
+
 def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) -> DataFrame:
-    """A start and a final message per request. A success carries its row of `packages`."""
+    """A start and a final message per request. A success carries its row of `packages`.
+
+    A request that names no package is reported under the id of its message.
+    """
     rows = project(packages, "identifier", package="struct(*)")
     document = "to_json(package, map('ignoreNullFields', 'false'))"
     start = record(
         outcome="'STARTED'",
         message=quoted(_START_MESSAGE),
-        body=f"format_string({quoted(_START_BODY)}, identifier)",
+        body=f"format_string({quoted(_START_BODY)}, {_subject('identifier')})",
     )
     ending = record(
         outcome=OUTCOME,
@@ -42,7 +49,7 @@ def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) ->
         package_id="identifier",
         service=quoted(settings.service),
     )
-    return project(messages, "*", group_id=GROUP_ID, dedup_id=DEDUP_ID)
+    return project(messages, "*", **message_keys(_subject("package_id")))
 
 
 def failures(ledger: DataFrame) -> DataFrame:
@@ -67,3 +74,7 @@ def last_statuses(messages: DataFrame, service: str, **aggregates: str) -> DataF
         last="max(struct(sent_at, message_id, outcome))",
         **aggregates,
     )
+
+
+def _subject(package: str) -> str:
+    return f"coalesce({package}, 'message-' || request_id)"

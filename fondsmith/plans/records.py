@@ -1,12 +1,11 @@
 """The records that a run adds to the catalogue: its ledger joined back to the source rows.
 
-Wide source rows are shuffled only here, and only those whose record is missing.
+Wide source rows are shuffled only here, and only those from which a record is made.
 """
 
 from pyspark.sql import DataFrame
 
-from fondsmith.functions.values import is_blank
-from fondsmith.operators.frames import project
+from fondsmith.operators.frames import project, split_off
 from fondsmith.plans import mappings
 from fondsmith.plans.agents import created_agents
 from fondsmith.plans.judging import passed
@@ -27,7 +26,7 @@ def new_accessions(
         uri="accession_uri",
         new_number="accession_number",
     )
-    sources = archive.accessions.where(is_blank("archivesspace_identifier")).join(makers, "url")
+    sources = split_off(archive.accessions, "url", makers)[0].join(makers, "url")
     return mappings.map_accessions(_with_agents(sources, agent_lists, "accession"), settings)
 
 
@@ -65,8 +64,9 @@ def new_digital_objects(ledger: DataFrame, settings: Settings) -> DataFrame:
 def group_sources(archive: Archive, makers: DataFrame) -> DataFrame:
     """Each maker's accession, with the rights of the maker's transfer in place of its own."""
     rights = project(archive.transfers, "rights_statements", transfer_url="url")
-    donors = rights.dropDuplicates(["transfer_url"]).join(makers, "transfer_url")
-    ungrouped = archive.accessions.where(is_blank("archivesspace_group_identifier"))
+    wanted, _ = split_off(rights, "transfer_url", makers)
+    donors = wanted.dropDuplicates(["transfer_url"]).join(makers, "transfer_url")
+    ungrouped, _ = split_off(archive.accessions, "url", project(makers, url="accession_url"))
     return ungrouped.drop("rights_statements").join(
         donors.withColumnRenamed("accession_url", "url"), "url"
     )
@@ -74,12 +74,9 @@ def group_sources(archive: Archive, makers: DataFrame) -> DataFrame:
 
 def component_sources(archive: Archive, makers: DataFrame) -> DataFrame:
     """Each maker's transfer, once."""
-    return (
-        archive.transfers.where(is_blank("archivesspace_identifier"))
-        .select("url", "metadata", "rights_statements")
-        .dropDuplicates(["url"])
-        .join(makers.withColumnRenamed("transfer_url", "url"), "url")
-    )
+    makers = makers.withColumnRenamed("transfer_url", "url")
+    described = archive.transfers.select("url", "metadata", "rights_statements")
+    return split_off(described, "url", makers)[0].dropDuplicates(["url"]).join(makers, "url")
 
 
 def _with_agents(sources: DataFrame, agent_lists: DataFrame, source: str) -> DataFrame:

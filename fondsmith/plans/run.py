@@ -2,7 +2,7 @@
 
 1. `ledger`, `mentions` and `agents` fix every outcome, URI and number.
 2. The `new_*` tables hold the records made, as complete catalogue documents.
-3. The archive's own tables take the new records and the write-backs.
+3. The archive's own tables take the write-backs, and the `*_added` tables its new rows.
 4. `outbox`, `failures` and `removals` tell others, so they come last.
 
 Each table follows from the input and the tables before it, and a finished one is never written
@@ -13,17 +13,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fondsmith.operators.frames import project, union
 from fondsmith.plans import agents, messages, records, writebacks
+from fondsmith.plans.judging import SUCCEEDED
 from fondsmith.settings import Settings
-from fondsmith.sources.archive import Archive
+from fondsmith.sources.archive import APPENDED_TABLES, Archive
 from fondsmith.sources.output import Build, Output
+from fondsmith.sources.schemas import KEYS, TABLES, parsed
 
 DESCRIPTIONS = ("new_agents", "new_accessions", "new_groups", "new_components")
 RECORDS = (*DESCRIPTIONS, "new_digital_objects")
-UPDATED_TABLES = ("packages", "transfers", "accessions", "archival_objects")
-APPENDED_TABLES = ("digital_objects", "catalog_agents", "catalog_accessions")
+ADDITIONS = tuple(f"{table}_added" for table in APPENDED_TABLES)
 NOTICES = ("outbox", "failures", "removals")
 
+# For each table that a run updates: which requests use or change a row, and the row's key.
+UPDATED_TABLES = {
+    "packages": (SUCCEEDED, "identifier"),
+    "transfers": (f"creates_group OR creates_component OR {SUCCEEDED}", "transfer_url"),
+    "accessions": ("creates_accession OR creates_group", "accession_url"),
+    "archival_objects": (SUCCEEDED, "object_uri"),
+}
+
+
+def keys_concerned(table: str, ledger: DataFrame) -> DataFrame:
+    """The keys, with repeats, of the rows of a table that a run uses or changes."""
+    condition, key = UPDATED_TABLES[table]
+    return project(ledger.where(condition), **{KEYS[table]: key})
+
 
 class Run:
     """Writes a ledger, and then those of the tables that follow from it that are asked for."""
@@ -39,15 +55,14 @@ class Run:
 
     def resolve_agents(self, resolver: agents.Resolver | None = None) -> None:
         """Find or number the agents of the records to be made, by default in the agent table."""
-        resolver = resolver or partial(
-            agents.resolve_names, catalogue=self.archive.catalog_agents, settings=self.settings
-        )
+        resolver = resolver or agents.archive_resolver(self.archive, self.settings)
         mentions = self.output.write(
             "mentions", lambda: agents.mentions_in_new_records(self.archive, self.ledger)
         )
         names = mentions.select(agents.AGENT_KEY).distinct()
         resolved = self.output.write("agents", lambda: resolver(names))
-        self.written |= {"mentions": mentions, "agents": resolved}
+        lists = agents.agent_lists(agents.link_mentions(mentions, resolved))
+        self.written |= {"agents": resolved, "lists": self.output.work.write("agent_lists", lists)}
 
     def write(self, *tables: str) -> None:
         """Write tables of one step side by side. Those that they follow from must be written."""
@@ -55,7 +70,7 @@ class Run:
 
     def finish(self) -> None:
         """Write everything that comes after the new records."""
-        self.write(*UPDATED_TABLES, *APPENDED_TABLES)
+        self.write(*UPDATED_TABLES, *ADDITIONS)
         self.write(*NOTICES)
 
     def derive(self, table: str) -> DataFrame:
@@ -65,11 +80,11 @@ class Run:
             case "new_agents":
                 return records.new_agents(self.written["agents"])
             case "new_accessions":
-                return records.new_accessions(archive, ledger, self._agent_lists(), settings)
+                return records.new_accessions(archive, ledger, self.written["lists"], settings)
             case "new_groups":
-                return records.new_groups(archive, ledger, self._agent_lists(), settings)
+                return records.new_groups(archive, ledger, self.written["lists"], settings)
             case "new_components":
-                return records.new_components(archive, ledger, self._agent_lists(), settings)
+                return records.new_components(archive, ledger, self.written["lists"], settings)
             case "new_digital_objects":
                 return records.new_digital_objects(ledger, settings)
             case "outbox":
@@ -78,7 +93,12 @@ class Run:
                 return messages.failures(ledger)
             case "removals":
                 return messages.removals(ledger, settings)
-        return self._merged(table, archive.whole_rows(table))
+        return self._updated(table) if table in UPDATED_TABLES else self._added(table)
+
+    def _updated(self, table: str) -> DataFrame:
+        """The whole table afterwards. Rows that the run leaves alone go from scan to file."""
+        concerned, rest = self.archive.parted(table, keys_concerned(table, self.ledger))
+        return union(self._merged(table, concerned), rest)
 
     def _merged(self, table: str, rows: DataFrame) -> DataFrame:
         ledger, settings, written = self.ledger, self.settings, self.written
@@ -89,21 +109,26 @@ class Run:
                 return writebacks.merge_transfers(rows, ledger, settings)
             case "accessions":
                 return writebacks.merge_accessions(rows, ledger, settings)
-            case "archival_objects":
-                for made in sorted(written.keys() & {"new_groups", "new_components"}):
-                    new_rows = writebacks.archival_object_rows(written[made], settings)
-                    rows = writebacks.insert(rows, new_rows)
-                return writebacks.merge_archival_objects(rows, ledger, self.archive.packages)
-            case "digital_objects":
-                new_rows = writebacks.digital_object_rows(written["new_digital_objects"], settings)
-            case "catalog_agents":
-                new_rows = agents.agent_rows(written["agents"], settings)
-            case "catalog_accessions":
-                new_rows = writebacks.accession_rows(written["new_accessions"], settings)
+        for made in sorted(written.keys() & {"new_groups", "new_components"}):
+            rows = writebacks.insert(rows, writebacks.archival_object_rows(written[made], settings))
+        return writebacks.merge_archival_objects(rows, ledger, self.archive.packages)
+
+    def _added(self, table: str) -> DataFrame:
+        settings, written = self.settings, self.written
+        match table:
+            case "digital_objects_added":
+                rows = writebacks.digital_object_rows(written["new_digital_objects"], settings)
+            case "catalog_agents_added":
+                rows = agents.agent_rows(written["agents"], settings)
+            case "catalog_accessions_added":
+                rows = writebacks.accession_rows(written["new_accessions"], settings)
             case _:
                 raise ValueError(f"A run does not write {table}")
-        return writebacks.insert(rows, new_rows)
+        return rows.to(parsed(TABLES[table.removesuffix("_added")]))
+
+
+class BatchRun(Run):
+    """A run whose archive holds only the rows that it concerns, each once."""
 
-    def _agent_lists(self) -> DataFrame:
-        links = agents.link_mentions(self.written["mentions"], self.written["agents"])
-        return agents.agent_lists(links)
+    def _updated(self, table: str) -> DataFrame:
+        return self._merged(table, self.archive.whole_rows(table))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.functions.identifiers import accession_serial, accession_year
-from fondsmith.functions.values import one_of, quoted
+from fondsmith.functions.values import matches, one_of, quoted
 from fondsmith.operators.frames import extend, project, summarise, union
 from fondsmith.operators.ordered import number_in_order
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import Archive
+from fondsmith.sources.schemas import TABLES
 
 AGENT_PREFIXES = {
     "person": "/agents/people/",
@@ -32,38 +33,53 @@ def record_prefixes(settings: Settings) -> dict[str, str]:
     }
 
 
-def identifiers_in_use(archive: Archive, kinds: Collection[str]) -> DataFrame:
-    """One column, `identifier`, of everything that the archive has issued for these kinds.
+def identifiers_in_use(
+    archive: Archive, kinds: Collection[str], tables: Collection[str] = tuple(TABLES)
+) -> DataFrame:
+    """One column, `identifier`, of all identifiers of these kinds that these tables hold.
 
-    A digital object's URI also counts while a package or an instance still lists it: a new
-    object under that URI would look as if it had been attached already.
+    A URI also counts while any row refers to it: a new record under that URI would look as if
+    it were the one meant. For archival objects, whose numbers normally run on from the
+    catalogue's last without a gap, that is the kind `object_reference`.
     """
     number = f"concat({accession_year('identifier')}, ':', {accession_serial('identifier')})"
     places = {
-        "accession": [("catalog_accessions", "uri")],
+        "accession": [
+            ("catalog_accessions", "uri"),
+            ("accessions", "archivesspace_identifier"),
+            ("packages", "identifiers.archivesspace_accession"),
+        ],
         "accession_number": [("catalog_accessions", number)],
         "group": [("archival_objects", "uri")],
         "component": [("archival_objects", "uri")],
+        "object_reference": [
+            ("archival_objects", "parent.ref"),
+            ("accessions", "archivesspace_group_identifier"),
+            ("transfers", "archivesspace_identifier"),
+            ("transfers", "archivesspace_parent_identifier"),
+            ("packages", "identifiers.archivesspace_group"),
+            ("packages", "identifiers.archivesspace_archival_object"),
+        ],
         "digital_object": [
             ("digital_objects", "uri"),
             ("packages", "explode(identifiers.archivesspace_digital_objects)"),
             ("archival_objects", "explode(instances.digital_object.ref)"),
         ],
-        "agent": [("catalog_agents", "uri")],
+        "agent": [("catalog_agents", "uri"), ("archival_objects", "explode(linked_agents.ref)")],
     }
-    wanted = sorted({place for kind in kinds for place in places[kind]})
+    wanted = sorted({place for kind in kinds for place in places[kind] if place[0] in tables})
     return union(*(project(archive.table(table), identifier=value) for table, value in wanted))
 
 
 def last_numbers(identifiers: DataFrame, settings: Settings) -> DataFrame:
-    """The `last_number` of each known `prefix`: seven rows at most, whatever the input."""
+    """The `last_number` of each `prefix`: six for URIs, and at most 10,000 for years."""
     known = {*record_prefixes(settings).values(), *AGENT_PREFIXES.values()}
     parts = project(
         identifiers,
         prefix=f"regexp_extract(identifier, {_NUMBERED}, 1)",
         number=f"try_cast(regexp_extract(identifier, {_NUMBERED}, 2) AS BIGINT)",
     )
-    numbers = parts.where(one_of("prefix", sorted(known)))
+    numbers = parts.where(f"{one_of('prefix', sorted(known))} OR {matches('prefix', '[0-9]{4}:')}")
     return summarise(numbers, "prefix", last_number="max(number)")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fondsmith.functions.description import digital_instance
 from fondsmith.functions.rights import catalogue_rights
 from fondsmith.functions.values import count_of, is_blank, or_empty, quoted
-from fondsmith.operators.frames import extend, project, summarise, union
+from fondsmith.operators.frames import extend, project, split_off, summarise, union
 from fondsmith.plans.judging import SUCCEEDED
 from fondsmith.settings import Settings
 
@@ -44,7 +44,7 @@ def merge_accessions(accessions: DataFrame, ledger: DataFrame, settings: Setting
         group="max(group_uri) FILTER (WHERE creates_group)",
     )
     return extend(
-        _closing_open_ends(_beside(accessions, updates, "url")),
+        _closing_open_ends(_beside(accessions, updates, "url"), _GETS_RECORD),
         archivesspace_identifier=filled("archivesspace_identifier", "_update.uri"),
         archivesspace_group_identifier=filled("archivesspace_group_identifier", "_update.group"),
         accession_number=f"if({_GETS_RECORD}, _update.number, accession_number)",
@@ -55,7 +55,8 @@ def merge_accessions(accessions: DataFrame, ledger: DataFrame, settings: Setting
 def merge_transfers(transfers: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
     """Give transfers their new component, and mark those of successful packages as complete.
 
-    Copies of a transfer become one row.
+    Open end dates are closed where the transfer's rights have gone into a new record: into its
+    component, or into the group if the package that made that has succeeded.
     """
     described = ledger.where(f"from_intake AND (creates_component OR {SUCCEEDED})")
     updates = summarise(
@@ -63,9 +64,11 @@ def merge_transfers(transfers: DataFrame, ledger: DataFrame, settings: Settings)
         "url",
         uri="max(component_uri) FILTER (WHERE creates_component)",
         parent=f"max(group_uri) FILTER (WHERE {SUCCEEDED})",
+        made_group=f"bool_or(creates_group AND {SUCCEEDED})",
     )
+    closes = f"{_GETS_RECORD} OR _update.made_group"
     return extend(
-        _closing_open_ends(_beside(transfers.dropDuplicates(["url"]), updates, "url")),
+        _closing_open_ends(_beside(transfers, updates, "url"), closes),
         archivesspace_identifier=filled("archivesspace_identifier", "_update.uri"),
         archivesspace_parent_identifier="coalesce(_update.parent, archivesspace_parent_identifier)",
         process_status=f"if(_update.parent IS NULL, process_status, {settings.complete_status})",
@@ -94,8 +97,9 @@ def merge_archival_objects(objects: DataFrame, ledger: DataFrame, packages: Data
         instances=f"transform(digital_objects, new -> {digital_instance('new')})",
     )
     givers = ledger.where("gave_rights").select("identifier", "object_uri")
+    giving, _ = split_off(packages, "identifier", givers)
     rights = project(
-        givers.join(packages, "identifier"),
+        givers.join(giving, "identifier"),
         uri="object_uri",
         rights_statements=catalogue_rights("rights_statements"),
     )
@@ -171,8 +175,8 @@ def _learned_identifiers() -> Column:
     return F.when(F.isnull("_update"), given).otherwise(learned)
 
 
-def _closing_open_ends(rows: DataFrame) -> DataFrame:
-    """Where a row gets its record, its `open` end dates become null, as they are in that record."""
+def _closing_open_ends(rows: DataFrame, where: str) -> DataFrame:
+    """Turn the `open` end dates of some rows into nulls, as they are in catalogue records."""
 
     def act(granted: Column) -> Column:
         end = granted["end_date"]
@@ -184,5 +188,5 @@ def _closing_open_ends(rows: DataFrame) -> DataFrame:
         return closed.withField("rights_granted", F.transform(given["rights_granted"], act))
 
     rights = F.col("rights_statements")
-    closed_rights = F.when(F.expr(_GETS_RECORD), F.transform(rights, statement)).otherwise(rights)
+    closed_rights = F.when(F.expr(where), F.transform(rights, statement)).otherwise(rights)
     return rows.withColumn("rights_statements", closed_rights)

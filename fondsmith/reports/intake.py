@@ -41,8 +41,8 @@ def blocking_records(
     """List the rows that would make packages fail, so that staff can fix the costliest first.
 
     Each failing package is charged to the one row at which it stops, which may be a row that
-    is missing. Returns one row per such row and stage, with the number of packages it holds up
-    and the one that has waited longest.
+    is missing. Returns one row per such row, stage and cause, with the number of packages that it
+    holds up and the one that has waited longest.
     """
     judged = judge_packages(Archive(spark, input_dir), settings)
     return summarise(
@@ -50,6 +50,7 @@ def blocking_records(
         "faulty_table",
         "faulty_key",
         "failed_stage",
+        "cause",
         packages="count(*)",
         oldest_package="min(turn).identifier",
     )

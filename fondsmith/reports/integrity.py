@@ -113,11 +113,17 @@ def dangling_references(
     return union(*map(dangling, _POINTERS_AT)).distinct()
 
 
-def component_drift(spark: SparkSession, input_dir: InputDir) -> DataFrame:
+def component_drift(
+    spark: SparkSession, input_dir: InputDir, described_in: str = "component_descriptions"
+) -> DataFrame:
     """Find file components that no longer say what their transfer says.
 
     A component is made once and then only reused, so a later correction on either side never
     reaches the other. Returns one row per sound transfer and field that would now map differently.
+
+    Args:
+        described_in: The table that says how components are described now: the catalogue's
+            export of them, or `archival_objects`.
     """
     archive = Archive(spark, input_dir)
     size, files = payload_parts("metadata.payload_oxum")
@@ -128,7 +134,7 @@ def component_drift(spark: SparkSession, input_dir: InputDir) -> DataFrame:
         intake=_compared_fields("metadata.title", TRANSFER_DATES, extents(size, files)),
     ).distinct()
     components = project(
-        archive.archival_objects, "uri", catalogue=_compared_fields("title", "dates", "extents")
+        archive.table(described_in), "uri", catalogue=_compared_fields("title", "dates", "extents")
     )
     pairs = (
         record(field=quoted(name), in_intake=f"intake.{name}", in_catalogue=f"catalogue.{name}")

@@ -13,7 +13,7 @@ SELECT * FROM (
                [d."end" FOR d IN dates IF d.label = 'creation'][1],
                [e.number FOR e IN extents IF e.extent_type = 'bytes'][1],
                [e.number FOR e IN extents IF e.extent_type = 'files'][1]]) AS in_catalogue
-    FROM checked_transfers JOIN archival_objects o ON uri = archivesspace_identifier
+    FROM checked_transfers JOIN component_descriptions o ON uri = archivesspace_identifier
     WHERE sound AND uri <> ''
 )
 WHERE in_intake IS DISTINCT FROM in_catalogue

@@ -38,7 +38,7 @@ class Settings:
         train_before: Models learn from what happened before this, and are tested on the rest.
         files_per_batch: The most input files that a stream takes into one batch.
         poll_seconds: How often a stream looks for new files. When unset, it works through the
-            files that are there and stops.
+            files that are there and stops. A stream that polls runs each batch as of the present.
     """
 
     as_of: datetime = datetime(2025, 7, 1, tzinfo=UTC)

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fondsmith.operators.frames import lookup, split_off, summarise, union
 from fondsmith.sources.folders import Folder
 from fondsmith.sources.schemas import KEYS, TABLES, parsed, widened
 
@@ -18,9 +20,20 @@ INTAKE_SOURCE = "aurora"
 STORAGE_SOURCE = "archivematica"
 DIGITIZATION = "digitization"
 
+# Tables that runs only add to. They write the new rows alone, as the table `<name>_added`.
+APPENDED_TABLES = ("digital_objects", "catalog_agents", "catalog_accessions")
+
+# The last file that a run puts into a table.
+COMMITTED = "_COMMITTED"
+
 _TABLES_WITH_COPIES = {"transfers", "package_arrivals", "status_messages"}
 
 
+def staging_note(entry: str) -> str:
+    """The file in which a run notes that it has begun to publish a table."""
+    return f"_notes/staged/{entry}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).limit(0).drop("id").to(schema)
@@ -33,8 +46,9 @@ def _table(name: str) -> property:
 class Archive:
     """The tables of one archive, each a file or folder `<name>.parquet`, with declared schemas.
 
-    With several input folders, a table is read from the first one that has it. A run writes
-    only the tables that it changes, so `[its output, its input]` is the archive after the run.
+    With several input folders, a table is read from the first one that has it, together with
+    the rows that folders before that one add. A run writes only what it changes or adds, so
+    `[its output, its input]` is the archive after the run.
 
     `transfers` and the two message tables may hold whole rows more than once.
     """
@@ -79,12 +93,33 @@ class Archive:
 
     def distinct_rows(self, name: str) -> DataFrame:
         """`whole_rows`, with the copies of a row dropped where the table may hold any."""
-        rows = self.whole_rows(name)
-        return rows.dropDuplicates([KEYS[name]]) if name in _TABLES_WITH_COPIES else rows
+        if name not in _TABLES_WITH_COPIES:
+            return self.whole_rows(name)
+        return union(*self.parted(name, self.table(name).limit(0)))
+
+    def parted(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`distinct_rows` as those that may have one of the keys, and the rest.
+
+        Copies are found by their keys alone and count as the former, so the rest is never shuffled.
+        """
+        key = KEYS[name]
+        if name not in _TABLES_WITH_COPIES:
+            return split_off(self.whole_rows(name), key, keys)
+        repeated = summarise(self.table(name), key, copies="count(*)").where("copies > 1")
+        wanted = union(keys.select(key), repeated.select(key))
+        concerned, rest = split_off(self.whole_rows(name), key, wanted)
+        return concerned.dropDuplicates([key]), rest
+
+    def rows_named(self, name: str, keys: DataFrame) -> DataFrame:
+        """The `whole_rows` with these distinct keys. Of other files, only the key is read."""
+        key, file = KEYS[name], F.col("_metadata.file_path")
+        found = lookup(self.table(name).select(key, file), keys, key, "semi")
+        files = [row.file_path for row in found.select("file_path").distinct().collect()]
+        return lookup(self.whole_rows(name).where(file.isin(files)), keys, key, "semi")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, oldest first."""
-        folder, _, entry = self._path(name).rpartition("/")
+        folder, _, entry = self._paths(name)[-1].rpartition("/")
         reader = self.spark.readStream.schema(TABLES[name])
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{entry}}}")
@@ -101,21 +136,29 @@ class Archive:
         return self.replacing(**{name: no_rows(self.spark, parsed(TABLES[name])) for name in names})
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(*self._paths(name))
 
     def _read_whole(self, name: str) -> DataFrame:
-        path = self._path(name)
+        paths = self._paths(name)
         try:
-            stored = self.spark.read.parquet(path).schema
+            stored = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return self.table(name)
-        return self.spark.read.schema(widened(parsed(TABLES[name]), stored)).parquet(path)
-
-    def _path(self, name: str) -> str:
-        entry = f"{name}.parquet"
-        for folder in self.folders[:-1]:
-            if entry in Folder(self.spark, folder):
-                return f"{folder}/{entry}"
-        return f"{self.folders[-1]}/{entry}"
+        return self.spark.read.schema(widened(parsed(TABLES[name]), stored)).parquet(*paths)
+
+    def _paths(self, name: str) -> list[str]:
+        """Where the table's additions lie, and last the table itself."""
+        whole, added = f"{name}.parquet", f"{name}_added.parquet"
+        paths = []
+        for path in self.folders:
+            folder = Folder(self.spark, path)
+            for entry in [added, whole] if name in APPENDED_TABLES else [whole]:
+                if staging_note(entry) in folder and f"{entry}/{COMMITTED}" not in folder:
+                    raise FileNotFoundError(f"{folder / entry} is not whole; resume its run first")
+                if entry in folder:
+                    paths.append(folder / entry)
+            if folder / whole in paths:
+                return paths
+        return [*paths, f"{self.folders[-1]}/{whole}"]

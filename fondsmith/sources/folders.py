@@ -35,10 +35,14 @@ class Folder:
         if not self._file_system.rename(self._entry(name), target):
             raise OSError(f"Could not move {self / name} to {self / new_name}")
 
-    def names_in(self, name: str) -> list[str]:
-        """What a subfolder holds; nothing if it is absent."""
-        entries = self._file_system.listStatus(self._entry(name)) if name in self else []
-        return [entry.getPath().getName() for entry in entries]
+    def files_in(self, name: str) -> list[str]:
+        """The relative names of all files below a subfolder; none if it is absent."""
+        files = []
+        for entry in self._file_system.listStatus(self._entry(name)) if name in self else []:
+            child = entry.getPath().getName()
+            below = self.files_in(f"{name}/{child}") if entry.isDirectory() else None
+            files += [child] if below is None else [f"{child}/{file}" for file in below]
+        return files
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))

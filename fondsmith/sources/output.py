@@ -1,8 +1,9 @@
 """The folder that a run writes to.
 
-Each table is written once: under a hidden name first, then renamed into place. A table that is
-there is therefore whole, a restarted run skips it, and nothing is overwritten or deleted.
-Like Spark's own streaming checkpoints, this needs a file system that renames in one step.
+Each table is written once. It is filled under a hidden name, which is noted, then moved into
+place, and last of all marked as committed. Only a marked table counts, so a file system that
+moves a folder file by file shows no half table either. A restarted run skips marked tables and
+completes the move of noted ones. Nothing is overwritten or deleted.
 """
 
 import json
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.operators.execution import shared_folder, side_by_side
 from fondsmith.settings import DEFAULTS, Settings
-from fondsmith.sources.archive import Archive, InputDir
+from fondsmith.sources.archive import COMMITTED, Archive, InputDir, staging_note
 from fondsmith.sources.folders import Folder
 
 Build = Callable[[], DataFrame]
@@ -43,21 +44,35 @@ class Output:
         return self.folder / self._layout.format(table=table)
 
     def has(self, table: str) -> bool:
-        """Whether the table was written to its end."""
-        return f"{self._layout.format(table=table)}/_SUCCESS" in self.folder
+        """Whether the table is committed."""
+        return f"{self._layout.format(table=table)}/{COMMITTED}" in self.folder
+
+    def recover(self, table: str) -> bool:
+        """Commit the table if it was filled but not marked, and tell whether it is there now."""
+        if self.has(table):
+            return True
+        name = self._layout.format(table=table)
+        if staging_note(name) not in self.folder:
+            return False
+        pending = self.folder.read_text(staging_note(name))
+        if name not in self.folder:
+            self.folder.move(pending, name)
+        else:
+            self._move_rest(pending, name)
+        self.folder.write_text(f"{name}/{COMMITTED}", "")
+        return True
 
     def save(self, table: str, save_to: Callable[[str], None]) -> None:
         """Have `save_to` fill a hidden folder, and publish that, unless the table is there."""
-        if self.has(table):
+        if self.recover(table):
             return
         name = self._layout.format(table=table)
         if name in self.folder:
             raise FileExistsError(f"{self.folder / name} is in the way and is not a whole table")
         pending = _pending_name()
         save_to(self.folder / pending)
-        if f"{pending}/_SUCCESS" not in self.folder:
-            self.folder.write_text(f"{pending}/_SUCCESS", "")
-        self.folder.move(pending, name)
+        self._write_whole(staging_note(name), pending)
+        self.recover(table)
 
     def write(
         self, table: str, rows: DataFrame | Build, partition_by: Sequence[str] | None = None
@@ -68,7 +83,7 @@ class Output:
         called when an earlier attempt finished the table.
         """
         if not isinstance(rows, DataFrame):
-            if self.has(table):
+            if self.recover(table):
                 return self.read(table)
             rows = rows()
         self.save(table, lambda path: rows.write.parquet(path, partitionBy=partition_by))
@@ -88,14 +103,23 @@ class Output:
         """Keep a small JSON value under a name. The first one kept stays, and is returned."""
         if _note_name(name) in self.folder:
             return self.read_note(name)
-        pending = _pending_name()
-        self.folder.write_text(pending, json.dumps(value, indent=2))
-        self.folder.move(pending, _note_name(name))
+        self._write_whole(_note_name(name), json.dumps(value, indent=2))
         return value
 
     def read_note(self, name: str) -> Any:
         return json.loads(self.folder.read_text(_note_name(name)))
 
+    def _write_whole(self, name: str, text: str) -> None:
+        pending = _pending_name()
+        self.folder.write_text(pending, text)
+        self.folder.move(pending, name)
+
+    def _move_rest(self, source: str, target: str) -> None:
+        """Move what a move that broke off has left behind."""
+        for file in self.folder.files_in(source):
+            if f"{target}/{file}" not in self.folder:
+                self.folder.move(f"{source}/{file}", f"{target}/{file}")
+
 
 def open_run(
     job: str,
@@ -104,11 +128,13 @@ def open_run(
     output_dir: OutputDir,
     settings: Settings = DEFAULTS,
     selection: str | None = None,
+    dated: bool = True,
 ) -> tuple[Archive, Output]:
     """The input and output of a run. Without `output_dir`, it writes to a new shared folder.
 
     An output folder stands for one run: giving it again resumes that run. It is refused if it
-    was begun by another job, or with other inputs, settings or `selection` of packages.
+    was begun by another job, or with other inputs, settings or `selection` of packages. A
+    run that is not `dated`, because each of its batches has its own time, may go on at any time.
     """
     archive = Archive(spark, input_dir)
     if output_dir is None:
@@ -118,7 +144,7 @@ def open_run(
     if output.folder.path in archive.folders:
         raise ValueError("A run cannot write to one of its own input folders")
     run = {"job": job, "input": archive.folders, "selection": selection}
-    run |= settings.affecting_results()
+    run |= settings.affecting_results() | ({} if dated else {"as_of": None})
     begun = output.note("run", run)
     if changed := [key for key in run if begun.get(key) != run[key]]:
         raise ValueError(f"{output.folder.path} holds a run with another {', '.join(changed)}")

@@ -97,6 +97,9 @@ TABLES = {
     "status_messages": """
         message_id bigint, package_id string, service string, outcome string, message string,
         sent_at timestamp, queued_at timestamp""",
+    "component_descriptions": f"""
+        uri string, title string, dates {DATES},
+        extents array<struct<number string, extent_type string, portion string>>""",
     "staged_archives": "object_key string, size_bytes bigint, last_modified timestamp",
     "vocabularies": "vocabulary string, term string, label string",
 }

@@ -1,8 +1,11 @@
+-- The rows at which packages stop, with how many stop there.
 WITH blamed AS (
     SELECT p.identifier, turn, failed_stage, CASE
-        WHEN failed_stage = 'read' AND transfer_url IS NULL THEN ['packages', p.identifier]
+        WHEN failed_stage = 'read' AND l.url IS NULL THEN ['packages', p.identifier]
+        WHEN failed_stage = 'read' AND onward.url IS NULL THEN ['transfers', l.url]
+        WHEN failed_stage = 'read' THEN ['accessions', onward.url]
         WHEN failed_stage = 'accession' OR failed_stage = 'group' AND NOT a.sound
-            THEN ['accessions', accession_url]
+            THEN ['accessions', p.accession_url]
         WHEN stages_passed < 4 THEN ['transfers', transfer_url]
         WHEN origin IS NULL OR identifiers.archivematica_uuid IS NULL
             THEN ['packages', p.identifier]
@@ -15,7 +18,10 @@ WITH blamed AS (
         ELSE ['packages', p.identifier]
     END AS culprit
     FROM catalogued_packages p
-    LEFT JOIN checked_accessions a ON a.url = accession_url
+    LEFT JOIN resolved_links l ON l.link = p.identifiers.aurora_package
+    LEFT JOIN (SELECT url, accession FROM distinct_transfers) t ON t.url = transfer_url
+    LEFT JOIN resolved_links onward ON onward.link = t.accession
+    LEFT JOIN checked_accessions a ON a.url = p.accession_url
     LEFT JOIN aips ON uuid = identifiers.archivematica_uuid
     LEFT JOIN archival_objects o ON o.uri = object_uri
     WHERE NOT succeeded

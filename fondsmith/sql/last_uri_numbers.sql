@@ -15,6 +15,9 @@ LEFT JOIN (
         UNION ALL SELECT uri FROM digital_objects
         UNION ALL SELECT unnest(identifiers.archivesspace_digital_objects) FROM packages
         UNION ALL SELECT ref FROM held_objects
+        UNION ALL SELECT archivesspace_identifier FROM accessions
+        UNION ALL SELECT identifiers.archivesspace_accession FROM packages
+        UNION ALL SELECT unnest([link.ref FOR link IN linked_agents]) FROM archival_objects
     )
 ) USING (prefix)
 GROUP BY prefix

@@ -3,45 +3,39 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.functions.identifiers import link_target
 from fondsmith.operators.execution import side_by_side
 from fondsmith.operators.frames import lookup, project, union
+from fondsmith.plans import ledger as ledgers
 from fondsmith.plans.agents import batch_resolver, created_agents
 from fondsmith.plans.judging import OUTCOME, SUCCEEDED, judge_packages
-from fondsmith.plans.ledger import (
-    ALL_RECORDS,
-    after_earlier_requests,
-    complete_ledger,
-    issued_identifiers,
-)
-from fondsmith.plans.run import APPENDED_TABLES, RECORDS, UPDATED_TABLES, Run
+from fondsmith.plans.ledger import ALL_IDENTIFIERS, ALL_RECORDS
+from fondsmith.plans.run import RECORDS, UPDATED_TABLES, BatchRun, keys_concerned
 from fondsmith.plans.sequences import identifiers_in_use
 from fondsmith.plans.writebacks import insert
 from fondsmith.settings import DEFAULTS, Settings
-from fondsmith.sources.archive import Archive, InputDir
+from fondsmith.sources.archive import APPENDED_TABLES, Archive, InputDir
 from fondsmith.sources.output import Output, OutputDir, open_run
 from fondsmith.sources.schemas import KEYS, TABLES
-from fondsmith.streaming.queries import first_deliveries, run_stream
+from fondsmith.streaming.queries import (
+    Clock,
+    batch_settings,
+    first_deliveries,
+    start_stream,
+    wait_for,
+)
 from fondsmith.streaming.tables import Sequences, StreamTable, batch_output, batches_written
 
-_JOB = "catalog_arrivals_stream"
-
-# The part of the ledger that later batches and the result need.
-_LEDGER_HISTORY = """
-    request_id bigint, identifier string, failed_stage string,
-    accession_url string, transfer_url string, object_uri string,
-    accession_uri string, group_uri string, component_uri string, digital_object_uri string,
-    creates_accession boolean, creates_group boolean, creates_component boolean,
-    instance_position bigint, gave_rights boolean"""
+# The part of the ledger that the outcomes need.
+_LEDGER = """
+    request_id bigint, identifier string, from_intake boolean, failed_stage string,
+    accession_url string, accession_number string, creates_accession boolean,
+    accession_uri string, group_uri string, component_uri string, digital_object_uri string"""
 
-# For each table that a run updates: which requests use or change a row, and the row's key.
-_ROWS_CONCERNED = {
-    "packages": (SUCCEEDED, "identifier"),
-    "transfers": (f"creates_group OR creates_component OR {SUCCEEDED}", "transfer_url"),
-    "accessions": ("creates_accession OR creates_group", "accession_url"),
-    "archival_objects": (SUCCEEDED, "object_uri"),
-}
+_IDENTIFIERS = (*ALL_IDENTIFIERS, "object_reference", "agent")
+_REGISTRY_AND_INTAKE = ("packages", "transfers", "accessions")
 
 
 def catalog_arrivals_stream(
@@ -52,144 +46,186 @@ def catalog_arrivals_stream(
 ) -> DataFrame:
     """Catalogue packages as requests come in, against a catalogue that grows with each batch.
 
-    Every distinct message is one run of its package. Each batch writes the tables of
-    `catalog_packages`, but only the rows that it adds or changes; `snapshot_arrivals` lays them
-    over the input. Packages are judged on the input as given, so neither the order of messages
-    nor batch borders nor restarts change an outcome.
-
-    Returns each message's outcome and, on success, its URIs.
+    Runs a `CataloguingService` until its input ends, or for good if it polls. Returns each
+    message's outcome and, on success, its URIs.
     """
-    archive, output = open_run(_JOB, spark, input_dir, output_dir, settings)
-    catalogue = _GrowingCatalogue(archive, output, settings)
-    requests = project(
-        archive.stream("package_arrivals", settings.files_per_batch),
-        identifier="package_id",
-        request_id="message_id",
-    )
-    writer = first_deliveries(requests, ["request_id"]).writeStream
-    run_stream(writer.foreachBatch(catalogue.run_batch), output, settings)
-    return project(
-        catalogue.ledger.read(),
-        message_id="request_id",
-        package_id="identifier",
-        outcome=OUTCOME,
-        **{f"{kind}_uri": f"if({SUCCEEDED}, {kind}_uri, NULL)" for kind in ALL_RECORDS},
-    )
-
-
-def snapshot_arrivals(
-    spark: SparkSession,
-    input_dir: InputDir,
-    output_dir: OutputDir,
-    snapshot_dir: OutputDir,
-    settings: Settings = DEFAULTS,
-) -> None:
-    """Write the whole tables as `catalog_arrivals_stream` has left them, for other jobs to read.
+    service = CataloguingService(spark, input_dir, output_dir, settings)
+    wait_for(service.start())
+    uris = (f"{kind}_uri" for kind in ALL_RECORDS)
+    return service.outcomes().select("message_id", "package_id", "outcome", *uris)
 
-    Takes the stream's own folders and settings. The stream may go on meanwhile.
-    """
-    archive, output = open_run(_JOB, spark, input_dir, output_dir, settings)
-    _, snapshot = open_run("snapshot_arrivals", spark, output_dir, snapshot_dir, settings)
-    finished = snapshot.note("batches", batches_written(output, "outbox"))
-    snapshot.write_all(_GrowingCatalogue(archive, output, settings).tables_before(finished))
 
+class CataloguingService:
+    """Runs a package for every distinct message in `package_arrivals`.
+
+    Each batch lists the input anew, so it sees what has been registered since the start, and has
+    its own time, which decides the year of accession numbers and which agents count as recent.
+    It writes the tables of `catalog_packages`, but only the rows that it adds or changes.
+    Packages are judged on the input's own values, so neither the order of messages nor batch
+    borders nor restarts change an outcome.
 
-class _GrowingCatalogue:
-    """The input archive, and what the batches so far have added to it and changed in it."""
+    Args:
+        clock: Tells the time of a batch; see `batch_settings`.
+        reserved: One column, `identifier`, of URIs that are taken though no input holds them yet.
+    """
 
-    def __init__(self, archive: Archive, output: Output, settings: Settings):
-        self._archive = archive
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: InputDir,
+        output_dir: OutputDir = None,
+        settings: Settings = DEFAULTS,
+        clock: Clock | None = None,
+        reserved: DataFrame | None = None,
+    ):
+        archive, output = open_run(
+            "catalog_arrivals_stream", spark, input_dir, output_dir, settings, dated=False
+        )
+        self._input_now = partial(Archive, spark, input_dir)
         self._output = output
         self._settings = settings
+        self._clock = clock
+        in_use = identifiers_in_use(archive, _IDENTIFIERS)
+        taken = in_use if reserved is None else union(in_use, reserved)
+        self._sequences = Sequences(output, taken, settings)
         self._requests = StreamTable(output, "requests", "identifier string, request_id bigint")
-        in_use = identifiers_in_use(archive, [*ALL_RECORDS, "agent"])
-        self._sequences = Sequences(output, in_use, settings)
-        self._updated = {
-            name: StreamTable(output, name, archive.whole_rows(name).schema, [KEYS[name]])
-            for name in UPDATED_TABLES
+        self._ledger = StreamTable(output, "ledger", _LEDGER)
+        self._made = StreamTable(output, "records_made", "source string, kind string, uri string")
+        self._attached = StreamTable(
+            output, "objects_attached", "object_uri string, instances bigint, has_rights boolean"
+        )
+        self._additions = {
+            name: StreamTable(output, f"{name}_added", TABLES[name]) for name in APPENDED_TABLES
         }
-        self._appended = {name: StreamTable(output, name, TABLES[name]) for name in APPENDED_TABLES}
-        self.ledger = StreamTable(output, "ledger", _LEDGER_HISTORY)
-
-    def tables_before(self, batch_id: int) -> dict[str, DataFrame]:
-        given = self._archive.whole_rows
-        tables = {}
-        for name, changes in self._updated.items():
-            tables[name] = _overlay(given(name), changes.read(batch_id), name)
-        for name, additions in self._appended.items():
-            tables[name] = insert(given(name), additions.read(batch_id))
-        return tables
-
-    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        settings = self._settings
-        output = batch_output(self._output, batch_id)
+
+    def start(self) -> StreamingQuery:
+        """Begin, or go on from the saved progress, and return at once."""
+        requests = project(
+            self._input_now().stream("package_arrivals", self._settings.files_per_batch),
+            identifier="package_id",
+            request_id="message_id",
+        )
+        writer = first_deliveries(requests, ["request_id"]).writeStream
+        return start_stream(writer.foreachBatch(self._run_batch), self._output, self._settings)
+
+    def outcomes(self) -> DataFrame:
+        """What became of each message so far.
+
+        The URIs are null unless it succeeded. `accession_number` and `accession_year` are those
+        that the service gave to the accession which the message reached, whatever followed.
+        """
+        ledger = self._ledger.read()
+        numbers = ledger.where("creates_accession").select("accession_url", "accession_number")
+        return project(
+            lookup(ledger.drop("accession_number"), numbers, "accession_url", "left", "request_id"),
+            message_id="request_id",
+            package_id="identifier",
+            registered="from_intake IS NOT NULL",
+            outcome=OUTCOME,
+            **{f"{kind}_uri": f"if({SUCCEEDED}, {kind}_uri, NULL)" for kind in ALL_RECORDS},
+            accession_year="int(substring_index(accession_number, ':', 1))",
+            accession_number="accession_number",
+        )
+
+    def snapshot(self, snapshot_dir: OutputDir) -> None:
+        """Write the whole tables as the finished batches have left them. The service may go on."""
+        spark, own_folder = self._output.spark, self._output.folder.path
+        _, snapshot = open_run("snapshot", spark, own_folder, snapshot_dir)
+        finished = snapshot.note("batches", batches_written(self._output, "outbox"))
+        archive, tables = self._input_now(), {}
+        for name in UPDATED_TABLES:
+            changed = self._changes(archive, name).read(finished)
+            concerned, rest = archive.parted(name, changed)
+            tables[name] = union(rest, _overlay(concerned, changed, name))
+        for name, additions in self._additions.items():
+            tables[name] = insert(archive.whole_rows(name), additions.read(finished))
+        snapshot.write_all(tables)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        settings = batch_settings(self._output, batch_id, self._settings, self._clock)
+        archive, output = self._input_now(), batch_output(self._output, batch_id)
         requests = self._requests.receive(batch, batch_id)
         given, last = side_by_side(
             output.spark,
-            partial(self._rows_reached_by, requests, output.work),
-            partial(self._sequences.before, batch_id),
+            partial(_rows_reached_by, requests, archive, output.work, settings),
+            partial(self._last_numbers, archive, output.work, batch_id),
         )
 
         def build_ledger() -> DataFrame:
             judged = judge_packages(given, settings, requests)
             if batch_id:
-                earlier = self.ledger.read(batch_id)
-                judged = after_earlier_requests(output.work.write("judged", judged), earlier)
-            return complete_ledger(judged, last, settings)
-
-        ledger = output.write("ledger", build_ledger)
-        run = Run(self._rows_concerned(given, ledger, batch_id), output, settings, ledger)
-        added_agents = self._appended["catalog_agents"].read(batch_id)
-        catalogue = union(self._archive.catalog_agents, added_agents)
+                earlier = self._made.read(batch_id), self._attached.read(batch_id)
+                judged = output.work.write("judged", judged)
+                judged = ledgers.after_earlier_requests(judged, *earlier)
+            return ledgers.complete_ledger(judged, last, settings)
+
+        ledger = self._ledger.write(batch_id, build_ledger)
+        run = BatchRun(self._rows_concerned(given, ledger, batch_id), output, settings, ledger)
+        catalogue = union(archive.catalog_agents, self._additions["catalog_agents"].read(batch_id))
         run.resolve_agents(batch_resolver(catalogue, last, settings))
         run.write(*RECORDS)
-        run.finish()
 
         new_agents = project(created_agents(run.written["agents"]), identifier="uri")
-        self._sequences.advance(batch_id, union(issued_identifiers(ledger), new_agents))
-        for table in (self.ledger, *self._updated.values(), *self._appended.values()):
+        issued = union(ledgers.issued_identifiers(ledger), new_agents)
+        side_by_side(
+            output.spark,
+            run.finish,
+            partial(self._sequences.advance, batch_id, issued),
+            partial(self._made.write, batch_id, ledgers.records_made(ledger)),
+            partial(self._attached.write, batch_id, ledgers.objects_attached(ledger)),
+        )
+        changes = (self._changes(given, name) for name in UPDATED_TABLES)
+        for table in (*changes, *self._additions.values()):
             table.merge_if_due(batch_id)
 
-    def _rows_reached_by(self, requests: DataFrame, work: Output) -> Archive:
-        """The part of the input that these requests lead to.
-
-        Each part is written, so Spark knows its size. While it is small, it filters the next
-        table during the scan, and the archive is read once per batch but never shuffled.
-        """
+    def _last_numbers(self, archive: Archive, work: Output, batch_id: int) -> DataFrame:
+        """Where the sequences stand, given the URIs that newly registered rows may refer to."""
+        held = identifiers_in_use(archive, _IDENTIFIERS, _REGISTRY_AND_INTAKE)
+        return work.write("sequences", self._sequences.past(self._sequences.before(batch_id), held))
 
-        def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
-            keys = union(*(project(rows, **{KEYS[table]: name}) for rows, name in names))
-            rows = lookup(self._archive.whole_rows(table), keys.distinct(), KEYS[table], "semi")
-            return work.write(table, rows)
-
-        linked = partial(link_target, intake_url=self._settings.intake_url)
-        packages = rows_named("packages", (requests, "identifier"))
-        transfers = rows_named("transfers", (packages, linked("identifiers.aurora_package")))
-        objects = [
-            (packages, "identifiers.archivesspace_archival_object"),
-            (transfers, "archivesspace_identifier"),
-        ]
-        further = {
-            "accessions": [(transfers, linked("accession"))],
-            "aips": [(packages, "identifiers.archivematica_uuid")],
-            "archival_objects": objects,
-        }
-        reads = (partial(rows_named, table, *names) for table, names in further.items())
-        reached = dict(zip(further, side_by_side(work.spark, *reads), strict=True))
-        return self._archive.replacing(packages=packages, transfers=transfers, **reached)
+    def _changes(self, archive: Archive, table: str) -> StreamTable:
+        return StreamTable(self._output, table, archive.whole_rows(table).schema, [KEYS[table]])
 
     def _rows_concerned(self, given: Archive, ledger: DataFrame, batch_id: int) -> Archive:
         """The rows that a batch changes, as earlier batches left them, and no others."""
 
-        def latest(table: str, condition: str, key: str) -> DataFrame:
-            keys = project(ledger.where(condition), **{KEYS[table]: key}).distinct()
+        def latest(table: str) -> DataFrame:
+            keys = keys_concerned(table, ledger).distinct()
             concerned = partial(lookup, table=keys, on=KEYS[table], how="semi")
-            changed = self._updated[table].read(batch_id, only=concerned)
+            changed = self._changes(given, table).read(batch_id, only=concerned)
             return _overlay(concerned(given.whole_rows(table)), changed, table)
 
-        return given.without(*APPENDED_TABLES).replacing(
-            **{table: latest(table, *rows) for table, rows in _ROWS_CONCERNED.items()}
-        )
+        return given.replacing(**{table: latest(table) for table in UPDATED_TABLES})
+
+
+def _rows_reached_by(
+    requests: DataFrame, archive: Archive, work: Output, settings: Settings
+) -> Archive:
+    """The part of the input that these requests lead to, each row once.
+
+    Each part is written, so a replay sees the same rows and Spark knows their size. While that is
+    small, it filters the next table during the scan, and the archive is never shuffled.
+    """
+
+    def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
+        key = KEYS[table]
+        keys = union(*(project(rows, **{key: name}) for rows, name in names)).distinct()
+        return work.write(table, lambda: archive.rows_named(table, keys).dropDuplicates([key]))
+
+    linked = partial(link_target, intake_url=settings.intake_url)
+    packages = rows_named("packages", (requests, "identifier"))
+    transfers = rows_named("transfers", (packages, linked("identifiers.aurora_package")))
+    further = {
+        "accessions": [(transfers, linked("accession"))],
+        "aips": [(packages, "identifiers.archivematica_uuid")],
+        "archival_objects": [
+            (packages, "identifiers.archivesspace_archival_object"),
+            (transfers, "archivesspace_identifier"),
+        ],
+    }
+    reads = (partial(rows_named, table, *names) for table, names in further.items())
+    reached = dict(zip(further, side_by_side(work.spark, *reads), strict=True))
+    return archive.replacing(packages=packages, transfers=transfers, **reached)
 
 
 def _overlay(given: DataFrame, changed: DataFrame, table: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Starting a streaming query, and dropping repeats from one."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fondsmith.settings import Settings
 from fondsmith.sources.output import Output
 
+Clock = Callable[[], datetime]
+
 # State that is kept for good belongs on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,20 +25,40 @@ _STATE_DEFAULTS = {
 _conf_lock = threading.Lock()
 
 
-def run_stream(writer: DataStreamWriter, output: Output, settings: Settings) -> None:
-    """Run a query from its saved progress until its input ends, or for good when it polls."""
+def start_stream(writer: DataStreamWriter, output: Output, settings: Settings) -> StreamingQuery:
+    """Start a query from its saved progress. It ends with its input, unless it polls."""
     if settings.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     with _state_on_disk(output.spark):
-        query = writer.option("checkpointLocation", output.folder / "_progress").start()
+        return writer.option("checkpointLocation", output.folder / "_progress").start()
+
+
+def run_stream(writer: DataStreamWriter, output: Output, settings: Settings) -> None:
+    """Start a query and wait for its end."""
+    wait_for(start_stream(writer, output, settings))
+
+
+def wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def batch_settings(
+    output: Output, batch_id: int, settings: Settings, clock: Clock | None = None
+) -> Settings:
+    """The settings with the time of a batch. That is noted, so a replay has the same one.
+
+    Without a `clock`, it is the present in a stream that polls, and `as_of` in one that does not.
+    """
+    default = settings.as_of if settings.poll_seconds is None else datetime.now(UTC)
+    noted = output.note(f"times/{batch_id}", (clock() if clock else default).isoformat())
+    return replace(settings, as_of=datetime.fromisoformat(noted))
+
+
 def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, however late a repeat comes.
 

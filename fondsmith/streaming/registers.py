@@ -15,7 +15,7 @@ from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
 from fondsmith.sources.output import OutputDir, open_run
 from fondsmith.sources.schemas import TABLES
-from fondsmith.streaming.queries import run_stream
+from fondsmith.streaming.queries import batch_settings, run_stream
 from fondsmith.streaming.tables import Sequences, StreamTable, batch_output
 
 _MENTIONS = "source string, record_key string, agent_position int, agent_type string, name string"
@@ -34,7 +34,9 @@ def agent_catalog_stream(
     Each batch adds to `catalog_agents`, `agent_links` and `invalid_mentions`. Returns each name's
     agent, counted from the links.
     """
-    archive, output = open_run("agent_catalog_stream", spark, input_dir, output_dir, settings)
+    archive, output = open_run(
+        "agent_catalog_stream", spark, input_dir, output_dir, settings, dated=False
+    )
     sequences = Sequences(output, identifiers_in_use(archive, ["agent"]), settings)
     mention_key = ["record_key", "agent_position"]
     received = StreamTable(output, "mentions", _MENTIONS)
@@ -43,13 +45,14 @@ def agent_catalog_stream(
     created = StreamTable(output, "catalog_agents", TABLES["catalog_agents"])
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
+        timed = batch_settings(output, batch_id, settings)
         mentions = received.receive(agents.transfer_mentions(batch), batch_id)
         valid = mentions.where(VALID_MENTION)
         catalogue = union(archive.catalog_agents, created.read(batch_id))
-        resolver = agents.batch_resolver(catalogue, sequences.before(batch_id), settings)
+        resolver = agents.batch_resolver(catalogue, sequences.before(batch_id), timed)
         names = valid.select(AGENT_KEY).distinct()
         resolved = batch_output(output, batch_id).write("agents", lambda: resolver(names))
-        new_rows = agents.agent_rows(resolved, settings)
+        new_rows = agents.agent_rows(resolved, timed)
         new_links = agents.link_mentions(valid, resolved).drop("existing_ref")
         side_by_side(
             spark,

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.functions.times import MICROS_PER_SECOND, utc_day
 from fondsmith.functions.values import listed, one_of, record
-from fondsmith.operators.frames import project, summarise
-from fondsmith.plans.messages import DEDUP_ID, GROUP_ID, PHASES
+from fondsmith.operators.frames import extend, project, summarise
+from fondsmith.plans.messages import PHASES, message_keys
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
 from fondsmith.sources.output import Output, OutputDir, open_run
@@ -33,9 +33,9 @@ def status_dedup_stream(
     key = ["service", "package_id", "outcome"]
     messages = archive.stream("status_messages", settings.files_per_batch)
     statuses = messages.where(one_of("outcome", PHASES)).select(*key, "message_id", "sent_at")
-    delivered = first_deliveries(statuses, key).selectExpr(
-        *key, f"{DEDUP_ID} AS dedup_id", f"{GROUP_ID} AS group_id", "message_id", "sent_at"
-    )
+    keys = message_keys()
+    delivered = extend(first_deliveries(statuses, key), **keys)
+    delivered = delivered.select(*key, *keys, "message_id", "sent_at")
     path = output.folder / "delivered"
     run_stream(delivered.writeStream.format("parquet").option("path", path), output, settings)
     return spark.read.schema(delivered.schema).parquet(path)

@@ -73,7 +73,7 @@ class StreamTable:
 
         What is returned is planned like any batch job, adaptively and with known sizes.
         """
-        if batch_output(self._output, batch_id).has(self._name):
+        if batch_output(self._output, batch_id).recover(self._name):
             # The stream's stateful steps save their state only when their rows are consumed.
             rows.write.format("noop").mode("append").save()
         return self.write(batch_id, rows)
@@ -126,7 +126,7 @@ class StreamTable:
 
 
 class Sequences:
-    """Where the number sequences stand before each batch. The archive is searched only once."""
+    """Where the number sequences stand before each batch. The catalogue is searched only once."""
 
     def __init__(self, output: Output, in_use: DataFrame, settings: Settings):
         self._output = output
@@ -138,11 +138,14 @@ class Sequences:
             return self._folder(batch_id).read("sequences")
         return self._folder(0).write("sequences", last_numbers(self._in_use, self._settings))
 
+    def past(self, last: DataFrame, identifiers: DataFrame) -> DataFrame:
+        """The sequences `last`, moved past more identifiers, given in the column `identifier`."""
+        earlier = project(last, identifier="concat(prefix, last_number)")
+        return last_numbers(union(earlier, identifiers), self._settings)
+
     def advance(self, batch_id: int, issued: DataFrame) -> None:
-        """Move past the identifiers that the batch issued, given in the column `identifier`."""
-        earlier = project(self.before(batch_id), identifier="concat(prefix, last_number)")
-        reached = last_numbers(union(earlier, issued), self._settings)
-        self._folder(batch_id + 1).write("sequences", reached)
+        """Move past the identifiers that the batch issued."""
+        self._folder(batch_id + 1).write("sequences", self.past(self.before(batch_id), issued))
 
     def _folder(self, batch_id: int) -> Output:
         return self._output.laid_out(f"{{table}}/before_batch={batch_id}")

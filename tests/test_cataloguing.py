@@ -7,24 +7,28 @@ import pytest
 
 from fondsmith import Settings, jobs
 from fondsmith.plans import writebacks
-from fondsmith.plans.run import APPENDED_TABLES, NOTICES, RECORDS, UPDATED_TABLES
+from fondsmith.plans.run import ADDITIONS, NOTICES, RECORDS, UPDATED_TABLES
 from fondsmith.reports import dangling_references
 from fondsmith.settings import DEFAULTS
 from fondsmith.sources.archive import Archive
 from fondsmith.sources.folders import Folder
-from fondsmith.sources.schemas import TABLES
+from fondsmith.sources.schemas import KEYS, TABLES
 from tests.archives import (
+    accession,
     accession_url,
     add_file,
     aip,
     archival_object,
     by,
     digital_uri,
+    intake_package,
     object_uri,
     record_uri,
     rows_of,
     scan_package,
+    statement,
     stored,
+    transfer,
     transfer_url,
     write_archive,
 )
@@ -121,7 +125,7 @@ def test_each_failure_names_its_stage_cause_and_row(written):
     }
     payload_faults = "Transfer has faults: title missing, payload_oxum malformed"
     assert failures == {
-        "lost": ("read", "Transfer not found", "lost"),
+        "lost": ("read", "Transfer not found", transfer_url(404)),
         "bad-accession": (
             "accession",
             "Accession has faults: end_date unreadable",
@@ -190,7 +194,7 @@ def test_packages_that_share_a_repeated_transfer_share_one_component(written):
     ]
 
 
-def test_only_missing_agents_are_made_and_each_once(written):
+def test_only_missing_agents_are_made_and_each_once(spark, given, written):
     agents = by("uri", stored(written, "new_agents"))
     assert {uri: agent["agent_type"] for uri, agent in agents.items()} == {
         ADA: "agent_person",
@@ -201,7 +205,9 @@ def test_only_missing_agents_are_made_and_each_once(written):
         | {"name_order": "inverted"}
         | {"rules": "dacs", "source": "local", "sort_name_auto_generate": True}
     ]
-    titles = {row["uri"]: row["title"] for row in stored(written, "catalog_agents")}
+    assert len(stored(written, "catalog_agents_added")) == 2
+    after = Archive(spark, [written, given])
+    titles = {row.uri: row.title for row in after.catalog_agents.collect()}
     assert titles == {ADA: "Ada Lind", OAKS: "Oak family", BOARD: "Harbour Board"}
 
 
@@ -352,7 +358,7 @@ def test_a_run_that_crashes_in_every_step_ends_like_one_that_did_not(
             jobs.catalog_packages(spark, given, tmp_path)
         assert not (tmp_path / "outbox.parquet").exists()
     jobs.resume_interrupted_run(spark, given, tmp_path)
-    for table in (*RECORDS, *UPDATED_TABLES, *APPENDED_TABLES, *NOTICES):
+    for table in (*RECORDS, *UPDATED_TABLES, *ADDITIONS, *NOTICES):
         assert in_any_order(stored(tmp_path, table)) == in_any_order(stored(written, table))
 
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
@@ -419,12 +425,59 @@ def test_undeclared_columns_and_fields_survive_and_settings_apply(spark, tmp_pat
 
     jobs.catalog_packages(spark, tmp_path / "in", tmp_path / "out", settings)
 
-    accession = by("url", stored(tmp_path / "out", "accessions"))[accession_url(1)]
+    numbered = by("url", stored(tmp_path / "out", "accessions"))[accession_url(1)]
     package = by("identifier", stored(tmp_path / "out", "packages"))["donor"]
     shared = by("uri", stored(tmp_path / "out", "archival_objects"))[object_uri(10)]
-    assert accession["remark"] == package["remark"] == shared["remark"] == "kept"
-    assert accession["rights_statements"][0]["witness"] == "kept"
+    assert numbered["remark"] == package["remark"] == shared["remark"] == "kept"
+    assert numbered["rights_statements"][0]["witness"] == "kept"
     assert package["identifiers"]["barcode"] == "kept"
     assert [held["shelf"] for held in shared["instances"]] == ["kept", None, None, None]
-    assert accession["archivesspace_identifier"] == "/repositories/7/accessions/1"
-    assert (accession["accession_number"], accession["process_status"]) == ("2024:1501", 31)
+    assert numbered["archivesspace_identifier"] == "/repositories/7/accessions/1"
+    assert (numbered["accession_number"], numbered["process_status"]) == ("2024:1501", 31)
+
+
+def test_columns_and_fields_that_only_a_later_file_has_survive(spark, tmp_path):
+    for name, rows in harbour_tables().items():
+        add_file(tmp_path / "in", name, rows[:1])
+        more = {"remark": "kept", "rights_statements": [statement(witness="kept")]}
+        schema = f"{TABLES[name]}, remark string".replace("statute_c", "witness string, statute_c")
+        add_file(tmp_path / "in", name, [row | more for row in rows[1:]], schema)
+
+    jobs.catalog_packages(spark, tmp_path / "in", tmp_path / "out")
+
+    for table in UPDATED_TABLES:
+        after = by(KEYS[table], stored(tmp_path / "out", table))
+        first, *later = (after[row[KEYS[table]]] for row in harbour_tables()[table])
+        assert first["remark"] is None
+        kept = {(row["remark"], row["rights_statements"][0]["witness"]) for row in later}
+        assert kept == {("kept", "kept")}
+
+
+def test_no_new_uri_is_one_that_a_row_refers_to(spark, tmp_path):
+    tables = harbour_tables()
+    tables["accessions"][1]["archivesspace_identifier"] = record_uri(8)
+    tables["archival_objects"][0]["linked_agents"] = [{"ref": ADA}]
+    tables["packages"][4]["identifiers"]["archivesspace_digital_objects"] = [digital_uri(21)]
+    given = write_archive(tmp_path / "in", **tables)
+
+    jobs.describe_transfers(spark, given, tmp_path)
+    attached = by("identifier", rows_of(jobs.attach_digitized_packages(spark, given)))
+
+    assert [row["uri"] for row in stored(tmp_path, "new_accessions")] == [record_uri(9)]
+    assert {row["uri"] for row in stored(tmp_path, "new_agents")} == {"/agents/people/2", OAKS}
+    assert attached["plain-scan"]["digital_object_uri"] == digital_uri(22)
+
+
+def test_a_described_transfer_loses_its_open_ends_by_making_the_group(spark, tmp_path):
+    described = {"rights_statements": [statement(end_date="open")]}
+    described["archivesspace_identifier"] = object_uri(9)
+    given = write_archive(
+        tmp_path,
+        packages=[intake_package(f"p{number}", number, number) for number in (1, 2, 3)],
+        transfers=[transfer(number, 1 + number // 3, **described) for number in (1, 2, 3)],
+        accessions=[accession(1), accession(2)],
+        aips=[aip("p1"), aip("p2")],
+        archival_objects=[archival_object(9)],
+    )
+    rows = sorted(jobs.transfer_writeback(spark, given).collect())
+    assert [(row.completed, row.open_ends) for row in rows] == [(True, 0), (True, 1), (False, 1)]

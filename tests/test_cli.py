@@ -10,14 +10,36 @@ from tests.harbour import harbour_tables
 
 def test_a_job_runs_with_settings_from_a_file(spark, tmp_path):
     write_archive(tmp_path / "in", **harbour_tables())
-    settings = {"as_of": "2026-02-01T08:00:00+01:00", "staging_folders": {"AURORA": "inbox"}}
+    settings = {"staging_folders": {"AURORA": "inbox"}}
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     paths = dict(input="in", output="out", settings="settings.json", result="result.parquet")
-    main(["staging_cleanup", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
+    options = (f"--{option}={tmp_path / name}" for option, name in paths.items())
+    main(["staging_cleanup", "--as-of=2026-02-01T08:00:00+01:00", *options])
     assert by("identifier", stored(tmp_path, "result"))["twin"]["object_key"] == "inbox/twin.tar.gz"
     assert stored(tmp_path / "out", "removals")
 
 
+def test_accessions_are_numbered_in_the_year_given(spark, tmp_path):
+    write_archive(tmp_path, **harbour_tables())
+    result = f"--result={tmp_path / 'result.parquet'}"
+    main(["accession_numbering", f"--input={tmp_path}", "--as-of=2031-01-01", result])
+    assert [row["accession_number"] for row in stored(tmp_path, "result")] == ["2031:001"]
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        ("catalog_packages", "--as-of"),
+        ("catalog_pending_packages", "--run-date"),
+        ("catalog_scheduled_runs", "--run-dates"),
+    ],
+)
+def test_no_run_starts_without_its_date(capsys, job, option):
+    with pytest.raises(SystemExit):
+        main([job, "--input=in", "--output=out"])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -4,6 +4,7 @@ import pytest
 
 from fondsmith import Settings
 from fondsmith.sources.archive import Archive
+from fondsmith.sources.folders import Folder
 from fondsmith.sources.output import open_run
 from tests.archives import add_file, aip
 
@@ -32,6 +33,28 @@ def test_a_write_that_breaks_off_leaves_no_table(spark, output, tmp_path):
     assert output.write("numbers", spark.range(9)).count() == 9
 
 
+def test_a_table_counts_only_with_its_marker_and_a_half_move_is_completed(
+    spark, output, tmp_path, monkeypatch
+):
+    move = Folder.move
+
+    def move_two_files_and_break_off(folder, pending, name):
+        if name != "aips.parquet":
+            return move(folder, pending, name)
+        for file in sorted(folder.files_in(pending))[:2]:
+            move(folder, f"{pending}/{file}", f"{name}/{file}")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move", move_two_files_and_break_off)
+        output.write("aips", spark.range(9, numPartitions=3).selectExpr("string(id) AS uuid"))
+    assert (tmp_path / "out" / "aips.parquet" / "_SUCCESS").exists()
+    assert not output.has("aips")
+    with pytest.raises(FileNotFoundError, match="not whole"):
+        Archive(spark, tmp_path / "out").table("aips")
+    assert output.write("aips", lambda: pytest.fail("built again")).count() == 9
+
+
 def test_a_folder_of_unknown_origin_is_not_read_and_not_touched(spark, output, tmp_path):
     add_file(tmp_path / "out", "aips", [aip("p")])
     with pytest.raises(FileExistsError):
@@ -57,3 +80,11 @@ def test_each_table_comes_from_the_first_folder_that_has_it(spark, tmp_path):
     archive = Archive(spark, [tmp_path / "new", tmp_path / "old"])
     assert archive.aips.first().uuid == "aip-new"
     assert archive.packages.first().identifier == "old"
+
+
+def test_additions_count_only_if_they_are_newer_than_the_whole_table(spark, tmp_path):
+    tables = ["_added", "", "_added", ""]
+    for age, suffix in enumerate(tables):
+        add_file(tmp_path / str(age), f"digital_objects{suffix}", [{"uri": str(age)}], "uri string")
+    archive = Archive(spark, [tmp_path / str(age) for age in range(len(tables))])
+    assert sorted(row.uri for row in archive.digital_objects.collect()) == ["0", "1"]

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from fondsmith import reports
+from fondsmith.jobs.cataloguing import make_records
 from fondsmith.plans.judging import judge_packages
 from fondsmith.plans.ledger import catalogue_ledger
 from fondsmith.plans.messages import last_statuses
+from fondsmith.plans.run import UPDATED_TABLES
 from fondsmith.settings import DEFAULTS
 from fondsmith.sources.archive import Archive
+from fondsmith.sources.output import open_run
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython"
 
@@ -48,6 +51,35 @@ def test_no_step_of_the_ledger_runs_in_a_single_task(spark, sample_archive, plan
         assert not re.search(UNSCALABLE, plan)
 
 
+def wide_rows_shuffled(plan) -> int:
+    """How many rows with rights went through the shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return wide_rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return wide_rows_shuffled(plan.plan())
+    children = plan.children()
+    below = sum(wide_rows_shuffled(children.apply(n)) for n in range(children.size()))
+    if plan.nodeName() == "Exchange" and "rights_" in plan.schema().json():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_a_run_of_one_package_shuffles_no_untouched_wide_row(
+    spark, sample_archive, as_on_a_cluster
+):
+    archive, output = open_run("test", spark, sample_archive, None)
+    new = "failed_stage IS NULL AND from_intake AND coalesce(given_group, given_component) IS NULL"
+    chosen = judge_packages(archive, DEFAULTS).where(new).first().identifier
+    request = spark.createDataFrame([(chosen, 0)], ["identifier", "request_id"])
+    run = make_records(archive, output, DEFAULTS, request)
+    copies = archive.transfers.count() - archive.distinct_rows("transfers").count()
+    for table in (*UPDATED_TABLES, "new_groups", "new_components"):
+        rows = run.derive(table)
+        rows.toArrow()
+        shuffled = wide_rows_shuffled(rows._jdf.queryExecution().executedPlan())
+        assert 0 < shuffled <= 3 + copies * (table == "transfers"), table
+
+
 def test_message_filters_reach_the_scan(spark, sample_archive, plan_of):
     plan = plan_of(last_statuses(Archive(spark, sample_archive).status_messages, "storage"))
     assert "EqualTo(service,storage)" in plan

@@ -15,14 +15,27 @@ from pyspark.errors import StreamingQueryException
 
 from fondsmith import Settings, streaming
 from fondsmith.plans.ledger import SHARED_RECORDS
-from fondsmith.sources.archive import Archive
+from fondsmith.sources.archive import COMMITTED, Archive
 from fondsmith.sources.folders import Folder
 from fondsmith.sources.output import open_run
 from fondsmith.sql import complete
 from fondsmith.streaming import tables as stream_tables
-from fondsmith.streaming.arrivals import snapshot_arrivals
+from fondsmith.streaming.arrivals import CataloguingService
 from fondsmith.streaming.tables import StreamTable, current_rows
-from tests.archives import add_file, assert_as_stated, by, rows_of, run_sql
+from tests.archives import (
+    accession,
+    add_file,
+    aip,
+    assert_as_stated,
+    by,
+    digital_uri,
+    intake_package,
+    rows_of,
+    run_sql,
+    stored,
+    transfer,
+    write_archive,
+)
 from tests.messy import messy_tables
 
 FILE_BY_FILE = Settings(files_per_batch=1)
@@ -141,7 +154,7 @@ def test_a_polling_stream_can_be_read_while_it_takes_in_new_files(spark, tmp_pat
         for _ in range(600):
             if running.done():
                 pytest.fail(f"The stream ended: {running.exception()}")
-            if (tmp_path / "out" / "package_status" / "batch=0").exists():
+            if (tmp_path / "out" / "package_status" / "batch=0" / COMMITTED).exists():
                 key = ["package_id", "service"]
                 rows = current_rows(spark, tmp_path / "out", "package_status", key).collect()
                 if [row.outcome for row in rows] == [outcome]:
@@ -204,10 +217,10 @@ def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed, tmp_pat
         for arrival in feed.tables["package_arrivals"]
     }
     successes = [row for row in result.values() if row["outcome"] == "SUCCESS"]
-    snapshot_arrivals(spark, feed.input, feed.output, tmp_path / "snapshot", FILE_BY_FILE)
+    CataloguingService(spark, feed.input, feed.output).snapshot(tmp_path / "snapshot")
     after = Archive(spark, tmp_path / "snapshot")
     accessions = by("url", rows_of(after.accessions))
-    transfers = by("url", rows_of(after.transfers.distinct()))
+    transfers = by("url", rows_of(after.transfers))
     packages = by("identifier", rows_of(after.packages))
     objects = by("uri", rows_of(after.archival_objects))
     digital_objects = by("uri", rows_of(after.digital_objects))
@@ -249,7 +262,57 @@ def test_arrivals_grow_one_catalogue_and_make_nothing_twice(spark, feed, tmp_pat
     assert numbers == list(range(999, 999 + len(numbers)))
     new_agents = by("uri", feed.written("new_agents")).values()
     assert len({(row["agent_type"], row["title"]) for row in new_agents}) == len(new_agents)
-    assert len(feed.written("outbox")) == 2 * len(result)
+    outbox = feed.written("outbox")
+    assert len(outbox) == 2 * len(result)
+    assert all(row["dedup_id"] and row["group_id"] for row in outbox)
+    nameless = by("dedup_id", [row for row in outbox if row["package_id"] is None]).values()
+    assert nameless and not any("for null" in row["body"] for row in nameless)
+
+
+def test_a_running_service_sees_new_packages_and_follows_its_clock(spark, tmp_path):
+    def register(number: int, **changes) -> None:
+        name = f"p{number}"
+        add_file(folder, "packages", [intake_package(name, number, number)])
+        add_file(folder, "transfers", [transfer(number, number)])
+        add_file(folder, "accessions", [accession(number, **changes)])
+        add_file(folder, "aips", [aip(name)])
+
+    def request(*names: str) -> None:
+        arrivals = [{"message_id": next(message_ids), "package_id": name} for name in names]
+        add_file(folder, "package_arrivals", arrivals)
+        query.processAllAvailable()
+
+    now, message_ids = datetime(2030, 12, 31, 23, 59, tzinfo=UTC), iter(range(99))
+    unindexed = {"agent_type": "person", "modified": now, "is_indexed": False}
+    agents = [
+        unindexed | {"uri": f"/agents/people/{number}", "title": title}
+        for number, title in enumerate(["Ada Lind", "Bo Ek"])
+    ]
+    folder = write_archive(tmp_path / "in", catalog_agents=agents)
+    register(1)
+    service = CataloguingService(spark, folder, None, Settings(poll_seconds=0), lambda: now)
+    query = service.start()
+    try:
+        request("p1", "p2", "p1")
+        now += timedelta(seconds=361)
+        register(2, creators=[{"name": "Bo Ek", "type": "person"}])
+        request("p2", "p1")
+    finally:
+        query.stop()
+
+    outcomes = sorted(service.outcomes().collect())
+    assert [(row.registered, row.outcome, row.accession_number) for row in outcomes] == [
+        (True, "SUCCESS", "2030:001"),
+        (False, "FAILURE", None),
+        (True, "SUCCESS", "2030:001"),
+        (True, "SUCCESS", "2031:001"),
+        (True, "SUCCESS", "2030:001"),
+    ]
+    service.snapshot(tmp_path)
+    listed = by("identifier", stored(tmp_path, "packages"))["p1"]["identifiers"]
+    assert listed["archivesspace_digital_objects"] == list(map(digital_uri, [1, 2, 3]))
+    titles = Counter(row["title"] for row in stored(tmp_path, "catalog_agents"))
+    assert titles == {"Ada Lind": 1, "Bo Ek": 2, "Harbour Board": 1}
 
 
 def test_a_long_stream_reads_its_tables_from_few_folders(spark, tmp_path, monkeypatch):

@@ -26,7 +26,7 @@ from fondsmith.llm.workers import prepare_workers
 from fondsmith.operators.components import connected_components
 from fondsmith.operators.execution import save_step
 from fondsmith.operators.frames import extend, lookup, project, summarise, union
-from fondsmith.operators.ordered import scan_in_order, total_before
+from fondsmith.operators.ordered import number_in_order
 
 _KEY_BITS = 64
 _WINDOWS_PER_STRETCH = 8
@@ -132,7 +132,7 @@ def _neighbour_links(
         return _sort_keys(passes, vectors)
 
     keyed = points.select("point", "family", F.posexplode(sort_keys("vector")).alias("pass", "key"))
-    ranked = scan_in_order(keyed, ["pass", "family"], ["key", "point"], rank=total_before())
+    ranked = number_in_order(keyed, "pass", ["family", "key", "point"], "rank")
     placed = lookup(ranked.drop("key"), points.select("point", "id", "vector"), "point", "inner")
     size = window * _WINDOWS_PER_STRETCH
     stretches = f"sequence(greatest(rank - {window}, 0) DIV {size}, rank DIV {size})"

@@ -1,41 +1,22 @@
 """Running Python on the executors, in batches of bounded size."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import fondsmith
 from fondsmith.llm.batches import BATCH_BYTES, slices
-from fondsmith.operators.execution import shared_folder
-from fondsmith.sources.folders import Folder
+from fondsmith.operators.execution import ship_library
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_supplied_contexts = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and size Arrow batches for texts unless the user has."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    package = Path(fondsmith.__file__).parent
-    # A package that is no folder came in an archive, which Spark has sent out already.
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, shared_folder(spark)), f"fondsmith-{uuid.uuid4().hex}.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder / name)
-    _supplied_contexts.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def text_function(

@@ -2,10 +2,11 @@
 
 A text compresses better with a Zstandard dictionary that was built from texts like it. The bytes
 that dictionaries of good texts save over dictionaries of bad ones, per byte of text, are mapped
-to a probability by a logistic curve.
+to a probability by isotonic regression. A text is compressed in short chunks, all of it, because
+a long one would soon serve as its own dictionary.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 
 from fondsmith.llm.batches import flat_bytes
 from fondsmith.llm.frames import text_of
-from fondsmith.llm.training import binary_label, fit_sigmoid, labelled_sample, sigmoid
+from fondsmith.llm.training import binary_label, calibrate, labelled_sample
 from fondsmith.llm.workers import prepare_workers, text_function
+from fondsmith.operators.execution import save_step
+from fondsmith.operators.frames import summarise
 
 _LEVEL = 3
 _FOLDS = 3
+_CHUNK_BYTES = 1024
 _TEXT_PER_DICTIONARY_BYTE = 100
 # A short text says little, so each is judged as if so many bytes of typical text were added.
-_PRIOR_BYTES = 100
+_PRIOR_BYTES = 30
 
 
 @dataclass(frozen=True)
@@ -32,20 +36,20 @@ class QualityModel:
     """What `fit_quality` learns.
 
     Attributes:
-        dictionaries: For each fold of the training texts, the bad and the good dictionary.
+        dictionaries: Per fold, the bad and the good dictionary that were built without it.
         typical_saving: The median saving per byte among the training texts.
-        slope, intercept: The logistic curve.
+        savings, chances: The corners of the curve from saving to probability.
     """
 
     dictionaries: Mapping[int, tuple[bytes, bytes]] = field(repr=False)
     typical_saving: float
-    slope: float
-    intercept: float
+    savings: tuple[float, ...]
+    chances: tuple[float, ...]
 
     def scores(self, texts: pa.Array) -> pa.Array:
         saved = _bytes_saved(self.dictionaries, texts).sum(axis=1) / max(len(self.dictionaries), 1)
         saving = _per_byte(saved, np.diff(flat_bytes(texts)[1]), self.typical_saving)
-        return pa.array(sigmoid(self.slope * saving + self.intercept))
+        return pa.array(np.interp(saving, self.savings, self.chances))
 
 
 def fit_quality(
@@ -59,11 +63,11 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from documents that `labels` marks as good (1) or bad (0).
 
-    The texts are dealt into folds, and each fold gives a pair of dictionaries. The curve is
-    fitted on what each text saves with the pairs of the other folds, which have never seen it.
+    The texts are dealt into folds, and a pair of dictionaries is built without each fold. The
+    curve is fitted on what each text saves with the pair that has never seen it.
 
     Null ids and labels are ignored, and a repeated row counts once. With too few texts of either
-    label, all texts get about the share of good ones as their score; with none at all, 0.5.
+    label, all texts get the share of good ones as their score; with none at all, 0.5.
 
     Args:
         max_training_rows: The bound of the sample that is learned from.
@@ -75,24 +79,20 @@ def fit_quality(
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     dictionaries = _build_dictionaries(sample, dictionary_bytes)
 
-    def saved_per_pair(texts: pa.Array) -> pa.Array:
-        return pa.array(_bytes_saved(dictionaries, texts).tolist(), pa.list_(pa.float64()))
-
-    measured = sample.select(
-        text_function(spark, saved_per_pair, "array<double>")("text").alias("saved"),
-        F.octet_length("text").alias("size"),
-        "fold",
-        "label",
-        "weight",
-    ).toArrow()
-    size, fold, good, weight = (np.array(column.to_pylist()) for column in measured.columns[1:])
-    unseen = fold[:, None] != np.array(list(dictionaries))
-    saved = np.reshape(measured["saved"].to_pylist(), unseen.shape)
-    saved = (saved * unseen).sum(axis=1) / np.maximum(unseen.sum(axis=1), 1)
-    rates = saved / np.maximum(size, 1)
-    typical = np.quantile(rates, 0.5, weights=weight, method="inverted_cdf") if len(size) else 0
-    curve = fit_sigmoid(_per_byte(saved, size, typical), good, weight)
-    return QualityModel(dictionaries, float(typical), *curve)
+    def saved_per_fold(texts: pa.Array) -> pa.Array:
+        rows = (zip(dictionaries, row, strict=True) for row in _bytes_saved(dictionaries, texts))
+        return pa.array(map(list, rows), pa.map_(pa.int64(), pa.float64()))
+
+    per_fold = text_function(spark, saved_per_fold, "map<long, double>")("text")
+    saved = F.coalesce(F.try_element_at(per_fold, "fold"), F.lit(0.0))
+    measured = save_step(
+        sample.select("label", "weight", saved.alias("saved"), F.octet_length("text").alias("size"))
+    )
+    median = "coalesce(percentile(saved / greatest(size, 1), 0.5, ceil(weight)), 0)"
+    typical = summarise(measured, median=median).first().median
+    saving = _per_byte(F.col("saved"), F.col("size"), typical)
+    curve = calibrate(measured.withColumn("features", saving), -1, 1)
+    return QualityModel(dictionaries, typical, tuple(curve.boundaries), tuple(curve.predictions))
 
 
 def score_quality(
@@ -111,7 +111,8 @@ def _build_dictionaries(sample: DataFrame, size: int) -> dict[int, tuple[bytes,
     prepare_workers(sample.sparkSession)
     budget = size * _TEXT_PER_DICTIONARY_BYTE
     drawn = F.sum(F.octet_length("text")).over(Window.partitionBy("fold", "label").orderBy("draw"))
-    usable = sample.where(F.octet_length("text").between(1, budget))
+    other_folds = F.explode(F.expr(f"array_remove(sequence(0L, {_FOLDS - 1}L), fold)"))
+    usable = sample.where(F.octet_length("text").between(1, budget)).withColumn("fold", other_folds)
     sources = usable.withColumn("drawn", drawn).where(F.col("drawn") <= budget)
 
     def build(rows: pa.Table) -> pa.Table:
@@ -129,12 +130,20 @@ def _build_dictionaries(sample: DataFrame, size: int) -> dict[int, tuple[bytes,
     }
 
 
+def _chunks(text: bytes) -> Iterator[bytes]:
+    return (text[start : start + _CHUNK_BYTES] for start in range(0, len(text), _CHUNK_BYTES))
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
+    """A line counts once, or a footer that all kinds of text share could pass for a sign of one."""
+    lines = b"\n".join(dict.fromkeys(line for text in texts for line in text.splitlines()))
     try:
-        return zstandard.train_dictionary(size, texts, k=256, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(
+            size, list(_chunks(lines)), k=256, d=8, split_point=1.0, level=_LEVEL
+        ).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of texts, which can then serve as a dictionary themselves.
-        return b"\n".join(texts)[:size]
+        return lines[:size]
 
 
 def _bytes_saved(dictionaries: Mapping[int, tuple[bytes, bytes]], texts: pa.Array) -> np.ndarray:
@@ -148,8 +157,9 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    sizes = (sum(len(compressor.compress(chunk)) for chunk in _chunks(text)) for text in texts)
+    return np.fromiter(sizes, float)
 
 
-def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+def _per_byte[Numbers](saved: Numbers, sizes: Numbers, typical: float) -> Numbers:
     return (saved + typical * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)

@@ -5,23 +5,23 @@ corpus. A training text is measured with a lexicon that was learned without it;
 own words would give it away, and the trees would trust the lexicon too much.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondsmith.llm.frames import spare_name, text_of
 from fondsmith.llm.toxicity_features import GRADES, dense_features, lexicon_terms
-from fondsmith.llm.training import binary_label, labelled_sample
+from fondsmith.llm.training import binary_label, calibrate, labelled_sample
 from fondsmith.llm.workers import text_function
 from fondsmith.operators.execution import save_step
-from fondsmith.operators.frames import project, summarise
+from fondsmith.operators.frames import summarise
 
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
@@ -78,12 +78,7 @@ def fit_toxicity(
     growing = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=64, stepSize=0.3, seed=0)
     forest = growing.fit(measured.where(F.col("fold") >= _CALIBRATION_FOLDS))
     voted = _vote(measured.where(F.col("fold") < _CALIBRATION_FOLDS), forest, "features")
-    # Two sure votes pin down the ends of the curve, however few texts there are.
-    ends = project(docs.sparkSession.range(2), features="double(id)", label="id", weight="1D")
-    calibration = IsotonicRegression(weightCol="weight").fit(
-        voted.select(ends.columns).unionByName(ends)
-    )
-    return ToxicityModel(lexicons[_FOLDS], prior, forest, calibration)
+    return ToxicityModel(lexicons[_FOLDS], prior, forest, calibrate(voted, 0, 1))
 
 
 def score_toxicity(
@@ -145,7 +140,7 @@ def _lexicons(sample: DataFrame, size: int) -> list[dict[str, float]]:
 def _measure(sample: DataFrame, lexicons: list[dict[str, float]]) -> DataFrame:
     """The `features` of the sample, a few numbers per text, in an order that is always the same."""
 
-    def measure(batches):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds = batch["fold"].to_numpy()
             for fold in set(folds):

@@ -1,12 +1,12 @@
 """What the classifiers share: folds, a bounded sample of labelled texts, and calibration."""
 
-import numpy as np
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondsmith.llm.frames import text_of
 from fondsmith.operators.execution import save_step
-from fondsmith.operators.frames import lookup, summarise
+from fondsmith.operators.frames import lookup, project, summarise
 
 MAX_LABELS = 256
 
@@ -71,23 +71,16 @@ def binary_label(label_col: str) -> Column:
     return F.when(value.isin(0.0, 1.0), value.cast("int"))
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+def calibrate(sample: DataFrame, lowest: float, highest: float) -> IsotonicRegressionModel:
+    """The rising curve that best turns the number in `features` into the chance of `label` 1.
 
-
-def fit_sigmoid(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the logistic curve that turns values into the chance of label 1.
-
-    A slight penalty keeps both finite when the values part the labels completely.
+    A sure example at either end of the number's range pins the curve down, however few rows
+    there are.
     """
-    scale = values.std() if len(values) and values.std() > 1e-12 else 1.0
-    inputs = np.column_stack([values / scale, np.ones(len(values))])
-    penalty = np.diag([0.01, 0.1])
-    curve = np.zeros(2)
-    for _ in range(100):
-        chance = sigmoid(inputs @ curve)
-        gradient = inputs.T @ (weights * (chance - labels)) + penalty @ curve
-        curvature = (inputs.T * weights * chance * (1 - chance)) @ inputs + penalty
-        step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(1.0, np.abs(step).max())
-    return float(curve[0] / scale), float(curve[1])
+    ends = project(
+        sample.sparkSession.range(2, numPartitions=1),
+        features=f"if(id = 0, {lowest}D, {highest}D)",
+        label="id",
+        weight="1D",
+    )
+    return IsotonicRegression(weightCol="weight").fit(sample.select(ends.columns).unionByName(ends))

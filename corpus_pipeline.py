@@ -5,13 +5,16 @@ All but the last return the rows that stay, with their columns as they came, wha
 called. No stage shortens a text, and no rows give no rows.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith import llm
+from fondsmith import build_session, llm
 from fondsmith.llm import queries
 from fondsmith.llm.frames import spare_name
-from fondsmith.operators.execution import save_step
+from fondsmith.sources.output import OutputDir, open_run
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: OutputDir = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    Given the same `output_dir` again, a run goes on after the last stage that it finished.
+    """
+    _, output = open_run("corpus_pipeline", spark, sf_dir, output_dir)
     docs = queries.corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = output.write(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with `documents` and `labels`")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)

@@ -9,7 +9,7 @@ from fondsmith.llm.embedding_dedup import cluster_embeddings
 from fondsmith.llm.exact_dedup import drop_copies, mark_copies
 from fondsmith.llm.html_text import extract_text
 from fondsmith.llm.language import fit_languages, identify_languages
-from fondsmith.llm.near_dedup import cluster_near_copies, drop_near_copies
+from fondsmith.llm.near_dedup import Similarity, cluster_near_copies, drop_near_copies
 from fondsmith.llm.packing import pack_documents
 from fondsmith.llm.quality import fit_quality, score_quality
 from fondsmith.llm.token_files import TokenShard, read_token_files, write_token_files
@@ -17,6 +17,7 @@ from fondsmith.llm.toxicity import fit_toxicity, score_toxicity
 from fondsmith.llm.vocabulary import Vocabulary
 
 __all__ = [
+    "Similarity",
     "TokenShard",
     "Vocabulary",
     "cluster_embeddings",

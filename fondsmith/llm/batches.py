@@ -37,6 +37,12 @@ def int_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as one list each."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def runs_within(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Groups of neighbouring runs; a group exceeds `size` by less than its last run."""
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))

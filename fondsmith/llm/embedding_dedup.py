@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.llm.batches import row_lists
 from fondsmith.llm.tiles import TILE_KEYS, Group, comparisons, into_tiles, map_groups
 from fondsmith.llm.workers import prepare_workers
 from fondsmith.operators.components import connected_components
@@ -152,7 +153,7 @@ def _sort_keys(passes: tuple[int, ...], vectors: pa.Array) -> pa.Array:
         for place, number in enumerate(passes):
             signs = np.packbits(units @ _directions(number, length) > 0, axis=1)
             keys[lengths == length, place] = signs.view(">i8").ravel()
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(passes), np.int32), keys.ravel())
+    return row_lists(keys)
 
 
 @lru_cache(maxsize=_PASSES_PER_JOB)

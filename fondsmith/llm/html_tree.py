@@ -153,7 +153,8 @@ class _TreeBuilder:
             self._close([tag], _TABLE_SCOPE)
         elif tag not in ("p", "body", "html"):
             crosses_blocks = tag in _BLOCKS or tag in _NEVER_SHOWN or self._hides(tag)
-            self._close(HEADINGS if tag in HEADINGS else [tag], _SCOPE if crosses_blocks else _BLOCKS)
+            shields = _SCOPE if crosses_blocks else _BLOCKS
+            self._close(HEADINGS if tag in HEADINGS else [tag], shields)
 
     def _hides(self, tag: str) -> bool:
         """Whether hiding begins at this open element, which must then not outlive its end tag."""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.llm.batches import Words, binaries, flat_bytes
+from fondsmith.llm.batches import Words, binaries, flat_bytes, row_lists
 from fondsmith.llm.frames import text_of
 from fondsmith.llm.training import labelled_sample
 from fondsmith.llm.workers import prepare_workers, text_function
@@ -159,7 +159,7 @@ def _reliability(model: LanguageModel, sample: DataFrame) -> np.ndarray:
     """How often each bit is right for each language, as shares of that language's right bits."""
 
     def bits_of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.sign(model.margins(texts)).tolist(), pa.list_(pa.float64()))
+        return row_lists(np.sign(model.margins(texts)))
 
     bits = text_function(sample.sparkSession, bits_of, "array<double>")("text")
     outputs = sample.select("label", F.posexplode(bits).alias("bit", "sign"))

@@ -209,7 +209,8 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     sides = summarise(sided, *_BUCKET, "side", members="count(*)")
     largest = summarise(sides, *_BUCKET, sides="count(*)", main="max(struct(members, side)).side")
     mixed = lookup(sided, largest.where("sides > 1"), _BUCKET, "inner")
-    second = _join_up(project(mixed, *sided.columns, settled="side = main"), sets, texts, similarity)
+    mixed = project(mixed, *sided.columns, settled="side = main")
+    second = _join_up(mixed, sets, texts, similarity)
 
     merged = lookup(first, project(second, component="id", joined="component"), "component")
     return project(merged, "id", component="coalesce(joined, component)").unionByName(second)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fondsmith.llm.batches import Words, binaries, bounds_of, flat_bytes
+from fondsmith.llm.batches import Words, binaries, bounds_of, flat_bytes, row_lists
 
 # The log odds from which a term of the lexicon counts as mild, strong and severe.
 GRADES = {"mild": 1.5, "strong": 3.0, "severe": 4.5}
@@ -82,8 +82,7 @@ def dense_features(lexicon: Mapping[str, float], texts: pa.Array) -> pa.Array:
     for grade, least in GRADES.items():
         density = rate(weights >= least)
         features |= {f"{grade}_density": density, f"{grade}_hits": np.rint(density * counts)}
-    values = np.column_stack([features[name] for name in FEATURES]).ravel()
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(FEATURES), np.int32), values)
+    return row_lists(np.column_stack([features[name] for name in FEATURES]))
 
 
 def _numbers(values: pa.Array) -> np.ndarray:

@@ -60,8 +60,8 @@ def test_forgetting_words_changes_nothing(multilingual, by_ranks, monkeypatch):
 
 def test_odd_rows_get_the_offsets_of_the_library_and_come_back(spark, vocabulary, plain_tokenizer):
     docs = with_clashes(documents(spark, odd_rows()))
-    with_tokens = encode_texts(docs, vocabulary)
-    rows = assert_untouched(decode_ids(with_tokens, vocabulary, "tokens.ids"), with_tokens, "decoded")
+    tokens = encode_texts(docs, vocabulary)
+    rows = assert_untouched(decode_ids(tokens, vocabulary, "tokens.ids"), tokens, "decoded")
     assert len(rows) == len(odd_rows())
     for row in rows:
         text = row.text or ""
@@ -75,7 +75,8 @@ def test_a_character_cut_between_lists_keeps_its_bytes(spark, vocabulary, ids_of
     first, *rest = ids_of("😀")[:-1]
     lists = [[first], rest, None, [None, -1, 99_999], [50_256]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
-    head, tail, nothing, unknown, special = (r.decoded for r in decode_ids(rows, vocabulary).collect())
+    decoded = decode_ids(rows, vocabulary).collect()
+    head, tail, nothing, unknown, special = (row.decoded for row in decoded)
     assert (head.bytes + tail.bytes).decode() == "😀"
     assert (head.text, nothing.text, unknown.text) == ("�", "", "�" * 3)
     assert special.text == "<|endoftext|>"

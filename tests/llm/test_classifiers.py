@@ -54,7 +54,8 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, trained):
     rows = assert_untouched(trained[1](docs), docs, "score")
     assert len(rows) == len(odd_rows())
     assert all(0 <= row.score <= 1 for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    scores = {(row.text or "", row.score) for row in rows}
+    assert len(scores) == len(dict(scores))
     assert trained[1](documents(spark, [])).collect() == []
 
 

@@ -68,4 +68,5 @@ def test_the_query_is_as_stated(spark, sample_archive):
     with duckdb.connect() as connection:
         connection.read_parquet(str(sample_archive / "documents.parquet")).create_view("documents")
         expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
-    assert sorted(map(tuple, queries.exact_copies(spark, sample_archive).collect())) == sorted(expected)
+    found = queries.exact_copies(spark, sample_archive).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

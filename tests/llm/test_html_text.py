@@ -99,8 +99,8 @@ def test_odd_rows_and_no_rows(spark):
 
 def test_the_query_keeps_all_visible_words_in_order(spark, sample_archive):
     texts = {row.page_id: row.text for row in queries.page_texts(spark, sample_archive).collect()}
-    pages = stored(sample_archive, "pages")
+    pages, words = stored(sample_archive, "pages"), re.compile(r"\w+").findall
     assert len(texts) == len(pages)
     for page in pages:
         shown = re.sub(r"(?s)<(script|style|title)>.*?</\1>|<!--.*?-->|<[^>]*>", " ", page["html"])
-        assert re.findall(r"\w+", texts[page["page_id"]]) == re.findall(r"\w+", html.unescape(shown))
+        assert words(texts[page["page_id"]]) == words(html.unescape(shown))

@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(linkable, 2)
-        if 5 * min(len(x), len(y)) >= 4 * max(len(x), len(y)) and 9 * len(x & y) >= 4 * (len(x) + len(y))
+        if 5 * min(len(x), len(y)) >= 4 * max(len(x), len(y))
+        and 9 * len(x & y) >= 4 * (len(x) + len(y))
     ]
     smallest = components_of(links)
     return Counter((n, len(own), smallest.get(n, n), smallest.get(n, n) == n) for n, own in sets)
@@ -85,7 +86,8 @@ def test_estimates_and_equal_registers_follow_the_similarity(size):
         hashes = generator.integers(0, 2**64, size, np.uint64)
         left, right = np.sort(hashes[: size * 8 // 10]), np.sort(hashes[size * 2 // 10 :])
         first, second = sketch(left, 240), sketch(right, 240)
-        estimates.append(estimate_jaccard(first, len(left), second[None], np.array([len(right)]))[0])
+        estimate, _ = estimate_jaccard(first, len(left), second[None], np.array([len(right)]))
+        estimates.append(estimate)
         agreements.append(np.mean(first == second))
     assert np.mean(estimates) == pytest.approx(0.6, abs=0.01)
     assert np.mean(agreements) == pytest.approx(0.6, abs=0.01)

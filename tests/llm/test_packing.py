@@ -41,7 +41,9 @@ def test_every_id_of_every_row_lies_in_one_piece(spark, vocabulary, ids_of, max_
         assert used == sequence.n_tokens <= 100
         assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (100 - used))
     assert packed == Counter(
-        (doc_id, len(ids_of(text)), *token) for doc_id, text in rows for token in enumerate(ids_of(text))
+        (doc_id, len(ids_of(text)), *token)
+        for doc_id, text in rows
+        for token in enumerate(ids_of(text))
     )
     assert sum(100 - sequence.n_tokens > max_padding for sequence in sequences) <= 1
     if max_padding == 100:

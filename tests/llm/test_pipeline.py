@@ -69,10 +69,16 @@ def test_no_rows_give_no_rows(spark, corpus, name):
     assert STAGES[name](spark, documents(spark, [], ", lang string"), corpus[1]).collect() == []
 
 
-def test_the_sample_corpus_keeps_its_good_texts_and_loses_junk_and_copies(spark, sample_archive):
-    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, sample_archive).collect()}
+def test_a_run_keeps_good_texts_loses_junk_and_copies_and_can_be_resumed(
+    spark, sample_archive, tmp_path, monkeypatch
+):
+    corpus_pipeline.run(spark, sample_archive, tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name in STAGES])
+    pieces = corpus_pipeline.run(spark, sample_archive, tmp_path).collect()
+    packed = {piece.doc_id for piece in pieces}
     texts = {doc["doc_id"]: doc["text"] for doc in stored(sample_archive, "documents")}
     assert len({"".join(texts[doc_id].split()) for doc_id in packed}) == len(packed)
-    kept = Counter((row["quality"], row["doc_id"] in packed) for row in stored(sample_archive, "labels"))
+    labels = stored(sample_archive, "labels")
+    kept = Counter((row["quality"], row["doc_id"] in packed) for row in labels)
     assert kept[1, True] > 5 * kept[1, False]
     assert kept[0, False] > 5 * kept[0, True]

@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fondsmith.llm import TokenShard, Vocabulary, queries, read_token_files, write_token_files
+from fondsmith.llm import TokenShard, Vocabulary, read_token_files, write_token_files
+from fondsmith.llm.__main__ import main
 from fondsmith.llm.token_files import pack_bits, unpack_bits
 from tests.archives import stored
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
@@ -35,7 +36,8 @@ def test_odd_rows_come_back_in_order_from_many_shards(
 
     read = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
     assert spark.read.parquet(f"{path}/manifest").count() > 4
-    assert [row.doc_id for row in read] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in read] == [*named, None, None]
     assert [row.start for row in read] == [0, *np.cumsum([row.n_tokens for row in read])[:-1]]
     assert Counter((row.doc_id, bytes(row.ids)) for row in read) == Counter(
         (doc_id, np.array(ids_of(text), "<u4").tobytes()) for doc_id, text in rows
@@ -68,10 +70,12 @@ def test_no_rows_give_a_dataset_without_shards(spark, vocabulary, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
-def test_the_query_reports_what_the_files_hold(spark, sample_archive, ids_of):
+def test_the_command_reports_what_the_files_hold(spark, sample_archive, ids_of, tmp_path):
+    folders = [f"--output={tmp_path / 'tokens'}", f"--result={tmp_path / 'report.parquet'}"]
+    main(["stored_tokens", f"--input={sample_archive}", *folders])
     expected, start = [], 0
     for doc in sorted(stored(sample_archive, "documents"), key=lambda doc: doc["doc_id"]):
         ids = np.array(ids_of(doc["text"]), "<u4")
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(map(tuple, queries.stored_tokens(spark, sample_archive).collect())) == expected
+    assert sorted(tuple(row.values()) for row in stored(tmp_path, "report")) == expected

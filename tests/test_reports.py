@@ -126,8 +126,8 @@ def test_the_keeper_is_the_oldest_object_that_something_holds(check):
         for number, time in times.items()
     ]
     holders = [
-        archival_object(number, instances=[{"digital_object": {"ref": digital_uri(n)}} for n in held])
-        for number, held in enumerate([(2, 2, 9, 10), (2,)])
+        archival_object(key, instances=[{"digital_object": {"ref": digital_uri(n)}} for n in held])
+        for key, held in enumerate([(2, 2, 9, 10), (2,)])
     ]
     expected = [
         (digital_uri(1), "p", "unattached", 0, digital_uri(10)),
@@ -178,7 +178,7 @@ def test_transfers_are_held_against_the_accession_dates_as_written(check):
 
 
 def test_membership_is_compared_whatever_the_spelling_of_links(check):
-    links = ["http://old/transfers/1?x=/", transfer_url(2), transfer_url(2), "transfers/3", "9", None]
+    links = ["http://old/transfers/1?x=/", *[transfer_url(2)] * 2, "transfers/3", "9", None]
     accessions = [accession(1, transfers=[{"url": link} for link in links]), accession(2)]
     expected = [
         (accession_url(1), transfer_url(2), "not_claimed", accession_url(2)),
@@ -350,9 +350,10 @@ def test_steps_follow_their_instants_and_the_median_is_exact(check):
 
 def test_a_creator_with_one_in_five_hundred_mentions_is_frequent(check):
     names = ["Ada"] * 996 + ["Bo"] * 2 + ["bo", None]
-    creators = [{"name": name, "type": "person"} for name in names] + [{"name": "Bo", "type": "cat"}]
+    creators = [{"name": name, "type": "person"} for name in names]
+    transfers = [described(1, record_creators=[*creators, {"name": "Bo", "type": "cat"}])] * 2
     expected = [("person", "Ada", 996, 1000), ("person", "Bo", 2, 1000)]
-    check(reports.frequent_creators, expected, transfers=[described(1, record_creators=creators)] * 2)
+    check(reports.frequent_creators, expected, transfers=transfers)
 
 
 def test_a_missing_row_is_charged_with_all_packages_that_need_it(check):
@@ -374,7 +375,7 @@ def test_blocking_records_blames_the_rows_that_the_statement_does(spark, messy_a
     assert sorted(blamed, key=repr) == sorted(expected, key=repr)
 
 
-def test_fresh_components_have_not_drifted_and_each_edit_shows_once(spark, sample_archive, tmp_path):
+def test_fresh_components_show_no_drift_and_each_edit_shows_once(spark, sample_archive, tmp_path):
     jobs.catalog_packages(spark, sample_archive, tmp_path / "run")
     fresh = stored(tmp_path / "run", "new_components")
     uris = {component["uri"] for component in fresh}

@@ -1,13 +1,12 @@
 """Agents and accession numbers handed out as their sources stream in, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fondsmith.functions.faults import AWAITS_RECORD
 from fondsmith.functions.identifiers import accession_number
 from fondsmith.functions.values import quoted
 from fondsmith.operators.execution import side_by_side
-from fondsmith.operators.frames import extend, project, summarise, union
+from fondsmith.operators.frames import extend, lookup, project, summarise, union
 from fondsmith.plans import agents
 from fondsmith.plans.agents import AGENT_KEY, VALID_MENTION
 from fondsmith.plans.sequences import identifiers_in_use, next_numbers, record_prefixes
@@ -86,27 +85,31 @@ def accession_numbering_stream(
     output_dir: OutputDir = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Hand out the year's accession numbers as accessions stream in, with no gap or repeat.
+    """Hand out accession numbers as accessions stream in, with no gap or repeat.
 
-    Each batch appends to the table `register`; an accession that comes again keeps its number.
-    Returns the register, with the catalogue's last number as `start_after`.
+    Each batch appends numbers of its own year to the table `register`; an accession that comes
+    again keeps its number. Returns the register, with the catalogue's last number of that year
+    as `start_after`.
     """
-    archive, output = open_run("accession_numbering_stream", spark, input_dir, output_dir, settings)
+    archive, output = open_run(
+        "accession_numbering_stream", spark, input_dir, output_dir, settings, dated=False
+    )
     accessions = archive.stream("accessions", settings.files_per_batch).where(AWAITS_RECORD)
     waiting = project(accessions, "url", replaced_number="accession_number")
     sequences = Sequences(output, identifiers_in_use(archive, ["accession_number"]), settings)
     received = StreamTable(output, "received", waiting.schema)
     register = StreamTable(output, "register", _REGISTER)
-    prefix = quoted(record_prefixes(settings)["accession_number"])
 
     def assign(arrived: DataFrame, batch_id: int) -> DataFrame:
+        timed = batch_settings(output, batch_id, settings)
+        prefix = quoted(record_prefixes(timed)["accession_number"])
         numbered_before = register.read(batch_id).join(arrived, "url", "semi")
         unnumbered = extend(arrived.join(numbered_before, "url", "anti"), prefix=prefix)
         return project(
             next_numbers(unnumbered, sequences.before(batch_id), order=["url"]),
             "url",
             sequence_number="number",
-            accession_number=accession_number(str(settings.year), "number"),
+            accession_number=accession_number(str(timed.year), "number"),
             replaced_number="replaced_number",
         )
 
@@ -116,5 +119,6 @@ def accession_numbering_stream(
         sequences.advance(batch_id, project(assigned, identifier="accession_number"))
 
     run_stream(waiting.writeStream.foreachBatch(number), output, settings)
-    start = sequences.before(0).where(f"prefix = {prefix}").select("last_number").scalar()
-    return register.read().withColumn("start_after", F.coalesce(start, F.lit(0)))
+    entries = extend(register.read(), prefix="substring_index(accession_number, ':', 1) || ':'")
+    started = lookup(entries, sequences.before(0), "prefix")
+    return extend(started, start_after="coalesce(last_number, 0)").drop("prefix", "last_number")

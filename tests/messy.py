@@ -25,7 +25,8 @@ _PACKAGES, _TRANSFERS, _ACCESSIONS, _OBJECTS, _DIGITAL_OBJECTS = 400, 160, 50, 9
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    return _Mess(seed).tables()
+    tables = _Mess(seed).tables()
+    return tables | {"component_descriptions": tables["archival_objects"]}
 
 
 class _Mess:

@@ -9,13 +9,12 @@ if a band of their registers is equal, and every pair in a bucket is accounted f
    members are compared with every member of another component.
 
 A comparison begins with the collision-corrected estimate. Only documents that pass it have
-their texts fetched, and only the whole sets of shingles can make a link.
+their texts fetched, and only the whole sets of shingles, as 64-bit hashes, can make a link.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from fondsmith.operators.frames import extend, lookup, project, summarise
 _SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "registers": pa.binary()})
 _BUCKET = ["band", "bucket"]
 _ANY_BAND = -1
-# A block holds up to about 500 short documents, or fewer long ones with a million shingles.
+# A block holds up to about 500 short documents, or fewer long ones.
 _BLOCK_WEIGHT = 1_000_000
 _MEMBER_WEIGHT = "size + 2000"
 # An estimate may lie so many standard errors below the threshold and still be verified.
@@ -76,6 +75,11 @@ class Similarity:
                 rows.append((0, None, None))
         return pa.array(rows, _SKETCH)
 
+    def sets(self, texts: pa.Array) -> pa.Array:
+        """Per text the bytes of its `shingle_set`."""
+        sets = (shingle_set(text, self.words) for text in texts.cast(pa.large_binary()).to_pylist())
+        return pa.array([shingles.tobytes() for shingles in sets], pa.binary())
+
     def candidates(self, tile: Group, side: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each row of a tile with those of another `side` whose sketches allow a link."""
         sizes, band = tile["size"], tile["band"][0]
@@ -107,13 +111,13 @@ class Similarity:
         """Verified links of a tile, but none between rows that are already joined."""
         needed = Fraction(str(self.threshold))
         side = tile["side"].copy()
-        set_of = cache(lambda row: shingle_set(tile["text"][row], self.words))
+        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"]]
         for row, others in self.candidates(tile, side):
             for other in others:
                 if side[other] == side[row]:
                     continue
-                shared = len(np.intersect1d(set_of(row), set_of(other), assume_unique=True))
-                either = len(set_of(row)) + len(set_of(other)) - shared
+                shared = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
+                either = len(sets[row]) + len(sets[other]) - shared
                 if shared * needed.denominator >= either * needed.numerator:
                     side[side == side[other]] = side[row]
                     yield tile["side"][row], tile["side"][other]
@@ -245,7 +249,8 @@ def _join_up(
         return zip(*(column[suspect].tolist() for column in tile.values()), strict=True)
 
     suspects = save_step(map_groups(tiles, keys, suspects_of, tiles.schema))
-    fetched = project(by_ids(texts, "id", suspects, "left_semi"), "id", text="binary(text)")
-    with_texts = lookup(suspects, fetched.distinct(), "id", "inner")
-    links = map_groups(with_texts, keys, similarity.links, "a long, b long")
+    set_of = text_function(texts.sparkSession, similarity.sets, "binary")
+    fetched = by_ids(texts, "id", suspects, "left_semi").withColumn("shingles", set_of("text"))
+    with_sets = lookup(suspects, fetched.drop("text").distinct(), "id", "inner")
+    links = map_groups(with_sets, keys, similarity.links, "a long, b long")
     return connected_components(links).withColumnRenamed("node", "id")

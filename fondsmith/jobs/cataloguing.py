@@ -56,8 +56,8 @@ def catalog_packages(
             [(identifier, 0) for identifier in chosen], "identifier string, request_id bigint"
         )
     archive, output = open_run("catalog_packages", spark, input_dir, output_dir, settings, digest)
-    run = make_records(archive, output, settings, requests)
-    run.finish()
+    run = begin_run(archive, output, settings, requests)
+    run.complete()
     return run.ledger.selectExpr(
         "identifier",
         f"{OUTCOME} AS outcome",
@@ -69,14 +69,11 @@ def catalog_packages(
     )
 
 
-def make_records(
+def begin_run(
     archive: Archive, output: Output, settings: Settings, requests: DataFrame | None = None
 ) -> Run:
-    """Take a run as far as its new catalogue records."""
-    run = Run(archive, output, settings, partial(catalogue_ledger, archive, settings, requests))
-    run.resolve_agents()
-    run.write(*RECORDS)
-    return run
+    """A run with its ledger, which is worked out unless an earlier attempt has written it."""
+    return Run(archive, output, settings, partial(catalogue_ledger, archive, settings, requests))
 
 
 def resume_interrupted_run(
@@ -94,10 +91,10 @@ def resume_interrupted_run(
     Returns, per package, its new instances, the digital objects that it lists and its messages.
     """
     archive, output = open_run("catalog_packages", spark, input_dir, output_dir, settings)
-    make_records(archive, output, settings)
-    make_records(archive, output, settings).finish()
-    repeated = make_records(archive, output, settings)
-    repeated.finish()
+    begin_run(archive, output, settings).make_records()
+    begin_run(archive, output, settings).complete()
+    repeated = begin_run(archive, output, settings)
+    repeated.complete()
     return _count_effects(repeated.written)
 
 
@@ -125,8 +122,8 @@ def retry_failed_packages(
         last_outcome="last.outcome",
     )
     retried = output.write("retried", unfinished.join(archive.packages, "identifier", "semi"))
-    run = make_records(archive, output, settings, project(retried, "identifier", request_id="0L"))
-    run.finish()
+    run = begin_run(archive, output, settings, project(retried, "identifier", request_id="0L"))
+    run.complete()
     reused = " + ".join(f"int(given_{kind} IS NOT NULL)" for kind in SHARED_RECORDS)
     return project(
         run.ledger.join(retried, "identifier"),

@@ -11,7 +11,7 @@ from fondsmith.functions.values import count_of
 from fondsmith.operators.frames import project, summarise, union
 from fondsmith.plans.judging import OUTCOME, judge_packages
 from fondsmith.plans.ledger import ALL_IDENTIFIERS, complete_ledger
-from fondsmith.plans.run import RECORDS, Run
+from fondsmith.plans.run import Run
 from fondsmith.plans.sequences import identifiers_in_use, last_numbers
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
@@ -51,9 +51,7 @@ def catalog_pending_packages(
         return complete_ledger(judged, last_numbers(in_use, settings), settings)
 
     run = Run(archive, output, settings, ledger)
-    run.resolve_agents()
-    run.write(*RECORDS)
-    run.finish()
+    run.complete()
     return project(
         run.ledger,
         "identifier",

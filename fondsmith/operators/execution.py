@@ -48,7 +48,10 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keep them in the shared folder and forget how they were made."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Any action writes the checkpoint. An eager one would compute all rows twice.
+    saved = rows.checkpoint(eager=False)
+    saved.isEmpty()
+    return saved
 
 
 def save_step(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables of a cataloguing run, in the order in which they are written.
+"""The tables of a cataloguing run, in the order in which they are published.
 
 1. `ledger`, `mentions` and `agents` fix every outcome, URI and number.
 2. The `new_*` tables hold the records made, as complete catalogue documents.
@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fondsmith.operators.execution import side_by_side
 from fondsmith.operators.frames import project, union
 from fondsmith.plans import agents, messages, records, writebacks
 from fondsmith.plans.judging import SUCCEEDED
@@ -25,6 +26,7 @@ DESCRIPTIONS = ("new_agents", "new_accessions", "new_groups", "new_components")
 RECORDS = (*DESCRIPTIONS, "new_digital_objects")
 ADDITIONS = tuple(f"{table}_added" for table in APPENDED_TABLES)
 NOTICES = ("outbox", "failures", "removals")
+_FROM_LEDGER_ALONE = ("packages", "transfers", "accessions", "failures", "removals")
 
 # For each table that a run updates: which requests use or change a row, and the row's key.
 UPDATED_TABLES = {
@@ -68,6 +70,16 @@ class Run:
         """Write tables of one step side by side. Those that they follow from must be written."""
         self.written |= self.output.write_all({name: partial(self.derive, name) for name in tables})
 
+    def make_records(self, resolver: agents.Resolver | None = None) -> None:
+        self.resolve_agents(resolver)
+        self.write(*RECORDS)
+
+    def complete(self, resolver: agents.Resolver | None = None) -> None:
+        """Write all tables. Those that need no record are filled early, but published in turn."""
+        staging = (partial(self._stage, table) for table in _FROM_LEDGER_ALONE)
+        side_by_side(self.output.spark, partial(self.make_records, resolver), *staging)
+        self.finish()
+
     def finish(self) -> None:
         """Write everything that comes after the new records."""
         self.write(*UPDATED_TABLES, *ADDITIONS)
@@ -95,6 +107,9 @@ class Run:
                 return messages.removals(ledger, settings)
         return self._updated(table) if table in UPDATED_TABLES else self._added(table)
 
+    def _stage(self, table: str) -> None:
+        self.output.stage(table, lambda path: self.derive(table).write.parquet(path))
+
     def _updated(self, table: str) -> DataFrame:
         """The whole table afterwards. Rows that the run leaves alone go from scan to file."""
         concerned, rest = self.archive.parted(table, keys_concerned(table, self.ledger))

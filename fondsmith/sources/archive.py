@@ -70,6 +70,7 @@ class Archive:
         folders = [input_dir] if isinstance(input_dir, str | os.PathLike) else input_dir
         self.spark = spark
         self.folders = [os.fspath(folder).rstrip("/") for folder in folders]
+        self._folders = [Folder(spark, path) for path in self.folders]
         self._declared: dict[str, DataFrame] = {}
         self._whole: dict[str, DataFrame] = {}
 
@@ -152,8 +153,7 @@ class Archive:
         """Where the table's additions lie, and last the table itself."""
         whole, added = f"{name}.parquet", f"{name}_added.parquet"
         paths = []
-        for path in self.folders:
-            folder = Folder(self.spark, path)
+        for folder in self._folders:
             for entry in [added, whole] if name in APPENDED_TABLES else [whole]:
                 if staging_note(entry) in folder and f"{entry}/{COMMITTED}" not in folder:
                     raise FileNotFoundError(f"{folder / entry} is not whole; resume its run first")

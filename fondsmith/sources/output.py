@@ -47,8 +47,8 @@ class Output:
         """Whether the table is committed."""
         return f"{self._layout.format(table=table)}/{COMMITTED}" in self.folder
 
-    def recover(self, table: str) -> bool:
-        """Commit the table if it was filled but not marked, and tell whether it is there now."""
+    def commit(self, table: str) -> bool:
+        """Publish the table if it is staged, and tell whether it is there now."""
         if self.has(table):
             return True
         name = self._layout.format(table=table)
@@ -62,17 +62,21 @@ class Output:
         self.folder.write_text(f"{name}/{COMMITTED}", "")
         return True
 
-    def save(self, table: str, save_to: Callable[[str], None]) -> None:
-        """Have `save_to` fill a hidden folder, and publish that, unless the table is there."""
-        if self.recover(table):
-            return
+    def stage(self, table: str, save_to: Callable[[str], None]) -> None:
+        """Have `save_to` fill a hidden folder with the table, unless that has been done."""
         name = self._layout.format(table=table)
+        if staging_note(name) in self.folder:
+            return
         if name in self.folder:
             raise FileExistsError(f"{self.folder / name} is in the way and is not a whole table")
         pending = _pending_name()
         save_to(self.folder / pending)
         self._write_whole(staging_note(name), pending)
-        self.recover(table)
+
+    def save(self, table: str, save_to: Callable[[str], None]) -> None:
+        """Stage the table and commit it."""
+        self.stage(table, save_to)
+        self.commit(table)
 
     def write(
         self, table: str, rows: DataFrame | Build, partition_by: Sequence[str] | None = None
@@ -83,7 +87,7 @@ class Output:
         called when an earlier attempt finished the table.
         """
         if not isinstance(rows, DataFrame):
-            if self.recover(table):
+            if self.commit(table):
                 return self.read(table)
             rows = rows()
         self.save(table, lambda path: rows.write.parquet(path, partitionBy=partition_by))

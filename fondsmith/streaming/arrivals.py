@@ -12,7 +12,7 @@ from fondsmith.plans import ledger as ledgers
 from fondsmith.plans.agents import batch_resolver, created_agents
 from fondsmith.plans.judging import OUTCOME, SUCCEEDED, judge_packages
 from fondsmith.plans.ledger import ALL_IDENTIFIERS, ALL_RECORDS
-from fondsmith.plans.run import RECORDS, UPDATED_TABLES, BatchRun, keys_concerned
+from fondsmith.plans.run import UPDATED_TABLES, BatchRun, keys_concerned
 from fondsmith.plans.sequences import identifiers_in_use
 from fondsmith.plans.writebacks import insert
 from fondsmith.settings import DEFAULTS, Settings
@@ -162,18 +162,15 @@ class CataloguingService:
         ledger = self._ledger.write(batch_id, build_ledger)
         run = BatchRun(self._rows_concerned(given, ledger, batch_id), output, settings, ledger)
         catalogue = union(archive.catalog_agents, self._additions["catalog_agents"].read(batch_id))
-        run.resolve_agents(batch_resolver(catalogue, last, settings))
-        run.write(*RECORDS)
-
-        new_agents = project(created_agents(run.written["agents"]), identifier="uri")
-        issued = union(ledgers.issued_identifiers(ledger), new_agents)
         side_by_side(
             output.spark,
-            run.finish,
-            partial(self._sequences.advance, batch_id, issued),
+            partial(run.complete, batch_resolver(catalogue, last, settings)),
             partial(self._made.write, batch_id, ledgers.records_made(ledger)),
             partial(self._attached.write, batch_id, ledgers.objects_attached(ledger)),
         )
+
+        new_agents = project(created_agents(run.written["agents"]), identifier="uri")
+        self._sequences.advance(batch_id, union(ledgers.issued_identifiers(ledger), new_agents))
         changes = (self._changes(given, name) for name in UPDATED_TABLES)
         for table in (*changes, *self._additions.values()):
             table.merge_if_due(batch_id)

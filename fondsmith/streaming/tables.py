@@ -73,7 +73,7 @@ class StreamTable:
 
         What is returned is planned like any batch job, adaptively and with known sizes.
         """
-        if batch_output(self._output, batch_id).recover(self._name):
+        if batch_output(self._output, batch_id).commit(self._name):
             # The stream's stateful steps save their state only when their rows are consumed.
             rows.write.format("noop").mode("append").save()
         return self.write(batch_id, rows)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fondsmith import reports
-from fondsmith.jobs.cataloguing import make_records
+from fondsmith.jobs.cataloguing import begin_run
 from fondsmith.plans.judging import judge_packages
 from fondsmith.plans.ledger import catalogue_ledger
 from fondsmith.plans.messages import last_statuses
@@ -44,7 +44,9 @@ def test_the_dry_run_pays_for_no_soundness_check(spark, sample_archive, plan_of)
 def test_no_step_of_the_ledger_runs_in_a_single_task(spark, sample_archive, plan_of, monkeypatch):
     frame_class, steps = type(spark.range(0)), []
     save = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: steps.append(rows) or save(rows))
+    monkeypatch.setattr(
+        frame_class, "checkpoint", lambda rows, eager: steps.append(rows) or save(rows, eager)
+    )
     ledger = catalogue_ledger(Archive(spark, sample_archive), DEFAULTS)
     assert steps
     for plan in map(plan_of, [*steps, ledger]):
@@ -71,7 +73,8 @@ def test_a_run_of_one_package_shuffles_no_untouched_wide_row(
     new = "failed_stage IS NULL AND from_intake AND coalesce(given_group, given_component) IS NULL"
     chosen = judge_packages(archive, DEFAULTS).where(new).first().identifier
     request = spark.createDataFrame([(chosen, 0)], ["identifier", "request_id"])
-    run = make_records(archive, output, DEFAULTS, request)
+    run = begin_run(archive, output, DEFAULTS, request)
+    run.make_records()
     copies = archive.transfers.count() - archive.distinct_rows("transfers").count()
     for table in (*UPDATED_TABLES, "new_groups", "new_components"):
         rows = run.derive(table)

@@ -13,7 +13,8 @@ def test_resolved_agents_are_found_by_the_next_run(spark, messy_archive, tmp_pat
         row["existing_uri"]: row["name"] for row in second
     }
     invalid = run_sql(messy_archive, complete("SELECT * FROM source_mentions WHERE NOT valid"))
-    assert len(stored(tmp_path, "invalid_mentions")) == invalid.num_rows > 0
+    verdicts = [row["verdict"] for row in stored(tmp_path, "mentions")]
+    assert verdicts.count("quarantined") == invalid.num_rows > 0
 
 
 def test_each_record_gets_its_links_as_one_ordered_list(spark, messy_archive, tmp_path):

@@ -36,7 +36,7 @@ _SEQUENCES = pa.schema(
     }
 )
 _ID_BYTES = ID_TYPE.itemsize
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 16
 _ROOM = attrgetter("room")
 
 
@@ -63,7 +63,7 @@ def pack_documents(
         open_windows: How many sequences a task keeps open. More of them mean fewer cuts.
         max_padding: A sequence that would be emitted with more room than this is filled with
             the head of another document. With `length`, no document that fits is ever cut.
-            Only the last sequence of each 64 partitions can have more room.
+            Only the last sequence of each 16 partitions can have more room.
 
     Returns:
         Per sequence a unique `sequence_id`, its `n_tokens`, its `ids` as little-endian unsigned

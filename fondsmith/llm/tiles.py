@@ -39,7 +39,7 @@ def into_tiles(members: DataFrame, keys: Sequence[str], weight: str, per_block:
         lookup(members, sizes.where("open_blocks > 0"), keys, "inner"),
         block="pmod(xxhash64(id), if(settled, settled_blocks, open_blocks))",
     )
-    partners = "if(block < open_blocks, greatest(open_blocks, settled_blocks), open_blocks)"
+    partners = "if(settled, open_blocks, greatest(open_blocks, settled_blocks))"
     return project(
         extend(placed, partner=f"explode(sequence(0, {partners} - 1))"),
         *members.columns,

@@ -28,7 +28,7 @@ def by_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
     The rows stay where they are if the ids are few enough to broadcast, and are shuffled
     otherwise. The ids are counted first, so they should be cheap to read.
     """
-    ids = ids.select(F.col("id").alias(id_col))
+    ids = ids.select(F.col("id").alias(id_col)).distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         return rows.join(F.broadcast(ids), rows[id_col] == ids[id_col], how)
-    return lookup(rows, ids.distinct(), id_col, how)
+    return lookup(rows, ids, id_col, how)

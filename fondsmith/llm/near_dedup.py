@@ -33,9 +33,9 @@ from fondsmith.operators.frames import extend, lookup, project, summarise
 _SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "registers": pa.binary()})
 _BUCKET = ["band", "bucket"]
 _ANY_BAND = -1
-# A block holds up to about 500 short documents, or fewer long ones.
-_BLOCK_WEIGHT = 1_000_000
-_MEMBER_WEIGHT = "size + 2000"
+# A block holds up to about 2,000 short documents, or fewer long ones with 16 MB of shingles.
+_BLOCK_WEIGHT = 2_000_000
+_MEMBER_WEIGHT = "size + 1000"
 # An estimate may lie so many standard errors below the threshold and still be verified.
 _TOLERANCE = 4.5
 

@@ -52,7 +52,7 @@ def rows_with_near_copies() -> list[tuple]:
 @pytest.mark.parametrize("small_tiles", [False, True])
 def test_components_are_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, small_tiles):
     if small_tiles:
-        monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", 30_000)
+        monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", 15_000)
         monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     rows = rows_with_near_copies()
     docs = with_clashes(documents(spark, rows))

@@ -14,6 +14,8 @@ from fondsmith.llm.vocabulary import Vocabulary
 from fondsmith.llm.workers import prepare_workers, text_function
 
 _TOKENS = "ids array<int>, starts array<int>, ends array<int>"
+# Further Python steps tend to follow in the same task, each with a process that needs memory too.
+_REMEMBERED_WORDS = 200_000
 
 
 def encode_texts(
@@ -54,6 +56,7 @@ def decode_ids(
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     codec = vocabulary.codec
+    codec.forget_beyond(_REMEMBERED_WORDS)
     ids, bounds = codec.encode(texts)
     data, text_bounds = flat_bytes(texts)
     # Every byte but those of the form 10xxxxxx begins a character.

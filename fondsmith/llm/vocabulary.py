@@ -133,11 +133,15 @@ class Codec:
         data, token_bounds = flat_bytes(tokens)
         return binaries(data, token_bounds[bounds])
 
+    def forget_beyond(self, words: int) -> None:
+        """Begin afresh if more than so many words are remembered."""
+        if len(self._remembered) > words:
+            self._remembered.clear()
+
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
+        self.forget_beyond(_REMEMBERED_WORDS)
         remembered = self._remembered
-        if len(remembered) > _REMEMBERED_WORDS:
-            remembered.clear()
         new = [word for word in words if word not in remembered]
         remembered.update(zip(new, self._tokenize(new), strict=True))
         return pa.array([remembered[word] for word in words], pa.large_binary())

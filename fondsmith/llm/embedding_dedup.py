@@ -5,15 +5,19 @@ share a long beginning of their keys, so in the order of the keys each vector is
 window of its neighbours only. The verified links of all passes are united into components. See
 Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (STOC 2002).
 
+The passes sort signatures of 32 bytes, whatever the length of the vectors. A vector is fetched
+only where its signature is close to that of a neighbour with which it is not joined yet.
+
 A window cannot see all links of a large component, so those are counted exactly afterwards.
 Members within half the linking angle of the component's centre all link with each other and need
 no comparison; the others are compared with every member, tile by tile.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import accumulate, batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.llm.batches import row_lists
+from fondsmith.llm.frames import by_ids
 from fondsmith.llm.tiles import TILE_KEYS, Group, comparisons, into_tiles, map_groups
 from fondsmith.llm.workers import prepare_workers
 from fondsmith.operators.components import connected_components
@@ -30,10 +35,19 @@ from fondsmith.operators.frames import extend, lookup, project, summarise, union
 from fondsmith.operators.ordered import number_in_order
 
 _KEY_BITS = 64
+_SIGNATURE_WORDS = 4
 _WINDOWS_PER_STRETCH = 8
+_OPENING_PASSES = 2
 _PASSES_PER_JOB = 16
 _VECTORS_PER_BLOCK = 1000
 _COMPONENT = ["component", "family"]
+_ORDER = ["pass", "family", "key", "handle"]
+
+
+class _Search(NamedTuple):
+    threshold: float
+    window: int
+    differing_bits: int
 
 
 def cluster_embeddings(
@@ -72,14 +86,9 @@ def cluster_embeddings(
     )
     families = summarise(points, "family", members="count(*)")
     largest = summarise(families, largest="coalesce(max(members), 1)").first().largest
-    passes = range(passes_needed(largest, threshold, window, recall))
-    links = (
-        save_step(_neighbour_links(points, numbers, threshold, window))
-        for numbers in batched(passes, _PASSES_PER_JOB)
-    )
-    joined = project(
-        connected_components(union(*links)), "component", id="explode(array(node, component))"
-    )
+    search = _Search(threshold, window, differing_bits_allowed(threshold, (1 - recall) / 1000))
+    components = _components(points, passes_needed(largest, threshold, window, recall), search)
+    joined = project(components, "component", id="explode(array(node, component))")
     counted = _count_links(lookup(points, joined.distinct(), "id", "inner"), threshold)
     results = project(
         lookup(points, counted, "point"),
@@ -106,6 +115,16 @@ def passes_needed(vectors: int, threshold: float, window: int, recall: float) ->
     return math.ceil(math.log(1 - recall) / math.log(max(missed_once, 1e-12)))
 
 
+def differing_bits_allowed(threshold: float, missed: float) -> int:
+    """In how many bits signatures may differ, to lose at most the share `missed` of links.
+
+    Each bit differs independently, with the angle between the two vectors over pi as its chance.
+    """
+    bits, chance = _SIGNATURE_WORDS * _KEY_BITS, math.acos(threshold) / math.pi
+    shares = (math.comb(bits, n) * chance ** (bits - n) * (1 - chance) ** n for n in range(bits))
+    return sum(tail > missed for tail in accumulate(shares))
+
+
 def _with_points(
     vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None
 ) -> DataFrame:
@@ -123,40 +142,91 @@ def _with_points(
     return extend(rows, point=f"if({usable}, {digest}, NULL)")
 
 
-def _neighbour_links(
-    points: DataFrame, passes: tuple[int, ...], threshold: float, window: int
-) -> DataFrame:
-    """Rank narrow keys, and cut each order into stretches that overlap by one window."""
+def _components(points: DataFrame, passes: int, search: _Search) -> DataFrame:
+    """Unite the links of all passes. The opening ones join most of any large group."""
+    points = project(points, "id", "family", "vector", handle="xxhash64(point)")
+    seeds = range(_SIGNATURE_WORDS, _SIGNATURE_WORDS + passes)
+    opening = extend(_hashed(points, seeds[:_OPENING_PASSES]), side="id")
+    known = connected_components(_neighbour_links(opening, points, search))
+    links = [project(known, a="node", b="component")]
+    for later in batched(seeds[_OPENING_PASSES:], _PASSES_PER_JOB):
+        sided = lookup(_hashed(points, later), known.withColumnRenamed("node", "id"), "id")
+        sided = extend(sided, side="coalesce(component, id)")
+        links.append(save_step(_neighbour_links(sided, points, search)))
+    return connected_components(union(*links))
+
+
+def _hashed(points: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Each point with its `signature` and, per seed, one of its `keys` in place of its vector."""
+
+    @F.arrow_udf("struct<signature: array<long>, keys: array<long>>")
+    def hashes(vectors: pa.Array) -> pa.Array:
+        words = _sign_words([*range(_SIGNATURE_WORDS), *seeds], vectors)
+        parts = map(row_lists, np.hsplit(words, [_SIGNATURE_WORDS]))
+        return pa.StructArray.from_arrays(list(parts), ["signature", "keys"])
+
+    hashed = points.withColumn("hashes", hashes("vector"))
+    return hashed.select("id", "family", "handle", "hashes.*")
 
-    @F.arrow_udf("array<long>")
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        return _sort_keys(passes, vectors)
 
-    keyed = points.select("point", "family", F.posexplode(sort_keys("vector")).alias("pass", "key"))
-    ranked = number_in_order(keyed, "pass", ["family", "key", "point"], "rank")
-    placed = lookup(ranked.drop("key"), points.select("point", "id", "vector"), "point", "inner")
-    size = window * _WINDOWS_PER_STRETCH
-    stretches = f"sequence(greatest(rank - {window}, 0) DIV {size}, rank DIV {size})"
+def _neighbour_links(hashed: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
+    """Screen each order by signatures, and verify the rest in stretches that overlap by a window.
+
+    Screening only brings the remaining rows closer, so it parts no neighbours.
+    """
+    keyed = hashed.select("*", F.posexplode("keys").alias("pass", "key"))
+    keyed = keyed.select(*_ORDER, "side", "signature")
+    in_order = keyed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    suspects = save_step(in_order.mapInArrow(partial(_screen, search), keyed.select(_ORDER).schema))
+    vectors = by_ids(points.drop("family"), "handle", project(suspects, id="handle"), "left_semi")
+    ranked = number_in_order(suspects, _ORDER[0], _ORDER[1:], "rank")
+    placed = lookup(ranked.drop("key"), vectors, "handle", "inner").drop("handle")
+    size = search.window * _WINDOWS_PER_STRETCH
+    stretches = f"sequence(greatest(rank - {search.window}, 0) DIV {size}, rank DIV {size})"
     return map_groups(
-        extend(placed.drop("point"), stretch=f"explode({stretches})"),
+        extend(placed, stretch=f"explode({stretches})"),
         ["pass", "family", "stretch"],
-        partial(_link_stretch, threshold, window),
+        partial(_link_stretch, search.threshold, search.window),
         "a long, b long",
     )
 
 
-def _sort_keys(passes: tuple[int, ...], vectors: pa.Array) -> pa.Array:
+def _screen(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a sorted slice that may link with a neighbour of another `side`.
+
+    A window of rows at either end always passes, because some of its neighbours lie elsewhere.
+    """
+    held, suspect, seen = [], np.zeros(0, bool), 0
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        suspect = np.append(suspect, seen + np.arange(len(batch)) < search.window)
+        seen += len(batch)
+        signatures = rows["signature"].flatten().to_numpy().view(np.uint64)
+        words, side = signatures.reshape(len(rows), -1).T.copy(), rows["side"].to_numpy()
+        for gap in range(1, min(search.window + 1, len(rows))):
+            differing = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(0, np.uint16)
+            close = (differing <= search.differing_bits) & (side[gap:] != side[:-gap])
+            suspect[gap:] |= close
+            suspect[:-gap] |= close
+        done = max(len(rows) - search.window, 0)
+        yield rows.select(_ORDER)[:done].filter(pa.array(suspect[:done]))
+        held, suspect = [rows[done:]], suspect[done:]
+    yield from (rows.select(_ORDER) for rows in held)
+
+
+def _sign_words(seeds: Sequence[int], vectors: pa.Array) -> np.ndarray:
+    """Per vector and seed, the signs of `_KEY_BITS` random projections as one integer."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    keys = np.zeros((len(vectors), len(passes)), np.int64)
+    words = np.zeros((len(vectors), len(seeds)), np.int64)
     for length in np.unique(lengths):
         units = _units(vectors.filter(lengths == length).to_numpy(zero_copy_only=False))
-        for place, number in enumerate(passes):
-            signs = np.packbits(units @ _directions(number, length) > 0, axis=1)
-            keys[lengths == length, place] = signs.view(">i8").ravel()
-    return row_lists(keys)
+        for place, seed in enumerate(seeds):
+            signs = np.packbits(units @ _directions(seed, length) > 0, axis=1)
+            words[lengths == length, place] = signs.view(">i8").ravel()
+    return words
 
 
-@lru_cache(maxsize=_PASSES_PER_JOB)
+@lru_cache(maxsize=_SIGNATURE_WORDS + _PASSES_PER_JOB)
 def _directions(seed: int, length: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((length, _KEY_BITS))
 

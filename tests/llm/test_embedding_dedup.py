@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fondsmith.llm import cluster_embeddings, embedding_dedup, queries
-from fondsmith.llm.embedding_dedup import passes_needed
+from fondsmith.llm.embedding_dedup import differing_bits_allowed, passes_needed
 from tests.archives import stored
 from tests.brute_force import components_of
 from tests.llm.corpora import with_clashes
@@ -74,6 +75,33 @@ def test_more_vectors_take_more_passes():
     assert passes_needed(10**6, 1.0, 128, 0.999) == 1
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 8, 300])
+def test_screening_keeps_close_neighbours_and_both_ends_of_a_slice(batch_rows):
+    signatures = np.random.default_rng(8).integers(-(2**63), 2**63, (300, 4))
+    sides = np.arange(300)
+    signatures[58] = signatures[50] ^ np.array([0b111, 0, 0, 1 - 2**63])
+    signatures[109] = signatures[100]
+    signatures[151], sides[151] = signatures[150], sides[150]
+    signatures[201] = signatures[200] ^ np.array([0b111, 0, 0b1, 0b11])
+    columns = dict.fromkeys(["pass", "family", "key", "handle"], np.arange(300))
+    rows = pa.table(columns | {"side": sides, "signature": signatures.tolist()})
+    search = embedding_dedup._Search(threshold=0.93, window=8, differing_bits=5)
+    screened = embedding_dedup._screen(search, iter(rows.to_batches(batch_rows)))
+    kept = pa.Table.from_batches(screened)["handle"].to_pylist()
+    assert kept == [*range(8), 50, 58, *range(292, 300)]
+
+
+def test_signatures_lose_no_more_links_than_allowed_and_part_unrelated_vectors():
+    generator = np.random.default_rng(9)
+    vectors = list(generator.normal(size=(3000, 256)))
+    partners = [turned(generator, vector, 0.93) for vector in vectors]
+    own, near = (embedding_dedup._sign_words(range(4), pa.array(v)) for v in (vectors, partners))
+    linked, unrelated = np.bitwise_count((own ^ [near, own[::-1]]).view(np.uint64)).sum(axis=2)
+    assert 0.02 < np.mean(linked > differing_bits_allowed(0.93, 0.05)) < 0.06
+    assert linked.max() <= differing_bits_allowed(0.93, 1e-6) < unrelated.min()
+    assert differing_bits_allowed(1.0, 1e-6) == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert cluster_embeddings(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -10,8 +10,9 @@ from tests.messy import messy_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -28,8 +28,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", output_col: str = "pa
 
     Blocks stand on their own lines, with an empty line around paragraphs. List items get markers
     and hanging indents, table cells are aligned in columns, and preformatted text keeps its
-    spacing. Scripts, comments and what attributes or inline styles hide are left out; style
-    sheets are not applied. Menus and footers are visible, so they stay.
+    spacing. Scripts, comments and what attributes, inline styles or an earlier `<style>` hide are
+    left out; linked sheets are not fetched. Menus and footers are visible, so they stay.
 
     A null or empty page has an empty text, and a page without a title a null one. Long, broken
     and deeply nested pages are read whole. Every row is kept, repeated or not, with its other

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from html import unescape
 
+from fondsmith.llm.html_styles import StyleSheets
+
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -105,6 +107,7 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.root = Element("")
+        self._sheets = StyleSheets()
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -114,7 +117,9 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
-        if text and parent.displayed and parent.visible and not _folds_away(parent, ""):
+        if parent.tag == "style" and "template" not in self._depths:
+            self._sheets.add(text, parent.attributes.get("media", ""))
+        elif text and parent.displayed and parent.visible and not _folds_away(parent, ""):
             parent.children.append(text)
 
     def start(self, tag: str, attributes: str = "") -> bool:
@@ -128,7 +133,7 @@ class _TreeBuilder:
         if tag in CELLS and self.innermost(["tr"]) < self.innermost(["table"]):
             self.start("tr")
         parent = self._open[-1]
-        element = _styled(tag, attributes, parent)
+        element = _styled(tag, attributes, parent, self._sheets)
         if len(self._open) > _MAX_DEPTH and tag != "br":
             # As in browsers, what is nested too deeply goes to the deepest ancestor allowed.
             element = replace(element, children=parent.children)
@@ -180,14 +185,16 @@ class _TreeBuilder:
             element.children.append(Element("div"))
 
 
-def _styled(tag: str, written: str, parent: Element) -> Element:
-    """An element as its tag, its attributes, its inline style and its parent make it."""
+def _styled(tag: str, written: str, parent: Element, sheets: StyleSheets) -> Element:
+    """An element as its tag, its attributes, its styles and its parent make it."""
     found = reversed(_ATTRIBUTE.findall(written))
     attributes = {name.lower(): unescape("".join(values)) for name, *values in found}
     rules = attributes.get("style", "").lower().replace("!important", "").split(";")
     style = {name.strip(): value.strip() for name, _, value in (r.partition(":") for r in rules)}
     unopened = tag == "dialog" and "open" not in attributes
-    hidden = "hidden" in attributes or unopened
+    # A sheet that hides the whole page does so only until a script has run.
+    ruled_out = tag not in ("html", "body") and sheets.hide(tag, attributes)
+    hidden = "hidden" in attributes or unopened or ruled_out
     display = style.get("display") or ("none" if hidden else "")
     spacing = style.get("white-space") or ("pre" if tag in _PREFORMATTED else "")
     return Element(

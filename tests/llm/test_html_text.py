@@ -48,6 +48,22 @@ HIDDEN = [
     "<details><p>x</p>x</details>",
     "<svg><title>x</title><desc>x</desc><defs/></svg>",
 ]
+# Whether a sheet leaves <p id=one class="a b md:c"> on the page.
+SHEETS = {
+    "P { color: red; DISPLAY : none }": False,
+    "@import 'x}'; h1, .a.b, h2 {display:none}": False,
+    "#one{display:none} p.a.b{display:block}": False,
+    ".a{display:none!important;display:block} #one{display:block}": False,
+    ".a{display:none} .other{display:block} /* .a{display:block} */": False,
+    ".A{display:none} .a.other{display:none} div.a{display:none} .a{x-display:none}": True,
+    ".a{display:none} .b{display:flex}": True,
+    ".a.b{display:block} .a{display:none}": True,
+    "nav .a, .a:hover, p[lang], :is(b, p, i), :not(:is(b), p, i) {display:none}": True,
+    "@media print { .a{display:none} }": True,
+    "#one{display:none} main > .a:hover{display:block}": True,
+    r".a{display:none} @media (min-width: 40em) { .md\:c{display:block} }": True,
+    "html, body {display:none}": True,
+}
 FRAGMENTS = """
     <p> </p> <b> </b> <li> </li> <ul> </ul> <ol> <table> </table> <tr> </tr> <td> </td> <tbody>
     <caption> <form> <pre> </pre> <h1> </div> <div> <dd> <br> <select> <option> </body> w w w
@@ -69,6 +85,23 @@ def test_parts_of_hidden_elements_can_show():
     assert render("<details><summary>a</summary>x</details><details open>b")[1] == "a\nb"
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_a_sheet_takes_out_only_what_it_hides_for_certain(sheet):
+    page = f"<style>{sheet}</style><html><body><p id=one class='a b md:c'>x</p>seen"
+    assert render(page)[1] == ("x\n\nseen" if SHEETS[sheet] else "seen")
+
+
+def test_sheets_yield_to_inline_styles_and_count_only_where_they_apply():
+    assert render("<style>p{display:none}</style><p style=display:block>a<p>x")[1] == "a"
+    assert render("<style media=print>p{display:none}</style><p>a")[1] == "a"
+    assert render("<template><style>p{display:none}</style></template><p>a")[1] == "a"
+
+
+@pytest.mark.parametrize("broken", ["{", "}", "/*", "(", "[", "'", "; ", "\\", "a,", ".a "])
+def test_endless_broken_sheets_are_read_quickly(broken):
+    assert render(f"<style>{broken * 100_000}{{display:none}}</style><p>seen")[1] == "seen"
+
+
 def test_the_title_is_that_of_the_page():
     assert render("<svg><title>icon</title></svg><title> A &amp;\nB </title>") == ("A & B", "")
 

@@ -1,12 +1,14 @@
 """Near-duplicate documents, found through banded HyperMinHash sketches.
 
 Documents with the same set of shingles are first folded into one. The others meet in a bucket
-if a band of their registers is equal, and every pair in a bucket is accounted for, in two passes:
+if a band of their registers is equal, and three passes account for every pair in a bucket:
 
 1. Each member is compared with the bucket's smallest set. That joins most groups of near
    copies, however large, with one comparison per member.
-2. Where a bucket still holds several components, the largest counts as settled, and all other
-   members are compared with every member of another component.
+2. Where a bucket still holds several components, the largest counts as settled. The bucket is
+   dealt into small parts, and the other members are compared within their part. That joins
+   loosely linked groups too, and the work still grows only with their size.
+3. If a bucket had several parts, those who are left over are compared with all its members.
 
 A comparison begins with the collision-corrected estimate. Only documents that pass it have
 their texts fetched, and only the whole sets of shingles, as 64-bit hashes, can make a link.
@@ -36,6 +38,7 @@ _ANY_BAND = -1
 # A block holds up to about 2,000 short documents, or fewer long ones with 16 MB of shingles.
 _BLOCK_WEIGHT = 2_000_000
 _MEMBER_WEIGHT = "size + 1000"
+_PARTS_PER_BLOCK = 8
 # An estimate may lie so many standard errors below the threshold and still be verified.
 _TOLERANCE = 4.5
 
@@ -197,27 +200,50 @@ def drop_near_copies(
 def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `id` that is not the smallest of its own."""
     members = _shared_buckets(sets, similarity)
-    pairs = members.where("id <> smallest.id").select("id", "size", "smallest")
+    known = _join_up(save_step(_stars(members)), sets, texts, similarity)
+
+    mixed = save_step(_mixed_buckets(members, known))
+    in_parts = extend(mixed, bucket="xxhash64(bucket, pmod(xxhash64(band, id), parts))")
+    known = _merged(known, _join_up(in_parts, sets, texts, similarity))
+
+    crowded = save_step(_mixed_buckets(mixed.where("parts > 1"), known))
+    if crowded.isEmpty():
+        return known
+    return _merged(known, _join_up(crowded, sets, texts, similarity))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """One bucket per smallest set, in which it meets each member of its buckets once."""
     stars = project(
-        pairs,
+        members.where("id <> smallest.id"),
         "inline(array(struct(id, size, true AS settled),"
         " struct(smallest.id, smallest.size, false AS settled)))",
         band=str(_ANY_BAND),
         bucket="smallest.id",
     )
-    first = _join_up(extend(stars.distinct(), side="id"), sets, texts, similarity)
+    return extend(stars.distinct(), side="id")
 
+
+def _mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and how many `parts` each bucket fills."""
     sided = project(
-        lookup(members, first, "id"), *_BUCKET, "id", "size", side="coalesce(component, id)"
+        lookup(members, known, "id"), *_BUCKET, "id", "size", side="coalesce(component, id)"
+    )
+    buckets = summarise(
+        summarise(sided, *_BUCKET, "side", weight=f"sum({_MEMBER_WEIGHT})"),
+        *_BUCKET,
+        sides="count(*)",
+        main="max(struct(weight, side)).side",
+        parts=f"ceil(sum(weight) * {_PARTS_PER_BLOCK} / {_BLOCK_WEIGHT})",
     )
-    sides = summarise(sided, *_BUCKET, "side", members="count(*)")
-    largest = summarise(sides, *_BUCKET, sides="count(*)", main="max(struct(members, side)).side")
-    mixed = lookup(sided, largest.where("sides > 1"), _BUCKET, "inner")
-    mixed = project(mixed, *sided.columns, settled="side = main")
-    second = _join_up(mixed, sets, texts, similarity)
+    mixed = lookup(sided, buckets.where("sides > 1"), _BUCKET, "inner")
+    return project(mixed, *sided.columns, "parts", settled="side = main")
+
 
-    merged = lookup(first, project(second, component="id", joined="component"), "component")
-    return project(merged, "id", component="coalesce(joined, component)").unionByName(second)
+def _merged(known: DataFrame, joined: DataFrame) -> DataFrame:
+    """The `known` components after some of them have been `joined`."""
+    renamed = lookup(known, project(joined, component="id", joined="component"), "component")
+    return project(renamed, "id", component="coalesce(joined, component)").unionByName(joined)
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -239,7 +265,7 @@ def _join_up(
 ) -> DataFrame:
     """Compare the members of each bucket, and return the `component` that each side joins."""
     keys = [*_BUCKET, *TILE_KEYS]
-    members = save_step(members)
+    members = members.select(*_BUCKET, "id", "size", "side", "settled")
     registers = by_ids(sets.select("id", "size", "registers"), "id", members, "left_semi")
     tiles = into_tiles(members, _BUCKET, _MEMBER_WEIGHT, _BLOCK_WEIGHT)
     tiles = lookup(tiles, registers, ["id", "size"], "inner")

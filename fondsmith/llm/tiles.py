@@ -21,6 +21,8 @@ Group = dict[str, np.ndarray]
 
 TILE_KEYS = ["low_block", "high_block"]
 
+_FINEST_SPLIT = 16
+
 
 def into_tiles(members: DataFrame, keys: Sequence[str], weight: str, per_block: int) -> DataFrame:
     """Repeat each member for the tiles that it takes part in, adding `block` and `TILE_KEYS`.
@@ -28,12 +30,15 @@ def into_tiles(members: DataFrame, keys: Sequence[str], weight: str, per_block:
     Args:
         members: The `keys` of the group, an `id`, and whether the member is `settled`.
         weight: What a member adds to its block, which holds about `per_block` of each kind.
+            Few open members are cheap to repeat, so the settled ones then get smaller blocks.
     """
+    open_weight = f"sum(if(settled, 0, {weight}))"
+    per_settled_block = f"least(greatest({open_weight}, {per_block / _FINEST_SPLIT}D), {per_block})"
     sizes = summarise(
         members,
         *keys,
-        open_blocks=f"ceil(sum(if(settled, 0, {weight})) / {per_block})",
-        settled_blocks=f"ceil(sum(if(settled, {weight}, 0)) / {per_block})",
+        open_blocks=f"ceil({open_weight} / {per_block})",
+        settled_blocks=f"ceil(sum(if(settled, {weight}, 0)) / {per_settled_block})",
     )
     placed = extend(
         lookup(members, sizes.where("open_blocks > 0"), keys, "inner"),

@@ -307,10 +307,11 @@ def _with_settled(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _count_in_tile(threshold: float, tile: Group) -> Iterator[tuple[str, int, int]]:
-    units, copies = _units(tile["vector"]), tile["copies"]
+    units, copies, is_open = _units(tile["vector"]), tile["copies"], ~tile["settled"]
+    close = dict(zip(np.flatnonzero(is_open), units[is_open] @ units.T >= threshold, strict=True))
     links = np.zeros(len(units), np.int64)
     for row, others in comparisons(tile):
-        linked = others[(units @ units[row])[others] >= threshold]
+        linked = others[close[row][others]]
         links[row] += copies[linked].sum()
         links[linked] += copies[row]
     columns = (tile["point"], tile["component"], links)

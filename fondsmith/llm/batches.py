@@ -69,7 +69,8 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        lists = pc.utf8_split_whitespace(texts)
+        # After a final blank the splitter looks past the text, and may leave the blank on a word.
+        lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
         coded = lists.flatten().dictionary_encode()
         word, text = coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
         filled = pc.binary_length(coded.dictionary).to_numpy()[word] > 0

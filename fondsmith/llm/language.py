@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.llm.batches import Words, binaries, flat_bytes, row_lists
+from fondsmith.llm.batches import Words, binaries, flat_bytes, row_lists, runs_within
 from fondsmith.llm.frames import text_of
 from fondsmith.llm.training import labelled_sample
 from fondsmith.llm.workers import prepare_workers, text_function
@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 _RESULT = "lang string, score double, ambiguous boolean, rejected boolean"
 _BUCKET_BITS = 16
 _LONGEST_GRAM = 5
+# N-grams take some 200 times the memory of their words, so only so many bytes are spelled at once.
+_WORD_BYTES_AT_ONCE = 32 << 10
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = 2.0
 _LOSS_STEEPNESS = 4.0
@@ -52,15 +54,12 @@ class LanguageModel:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Per text and bit, the mean weight of the text's n-grams: about 1 or -1 if it is clear."""
         words = _words(texts)
-        buckets, owner = _grams(words.distinct)
-
-        def per_text(per_word: np.ndarray) -> np.ndarray:
-            return np.bincount(words.text, per_word[words.word], len(texts))
-
-        total = partial(np.bincount, owner, minlength=len(words.distinct))
-        sums = [per_text(total(weights[buckets])) for weights in self.weights]
-        grams = np.maximum(per_text(total()), 1)
-        return (np.reshape(sums, (len(self.weights), len(texts))) / grams).T
+        per_word = np.zeros((1 + len(self.weights), len(words.distinct)))
+        for part, buckets, owner in _grams_in_parts(words.distinct):
+            total = partial(np.bincount, owner)
+            per_word[:, part] = [total(), *(total(weights[buckets]) for weights in self.weights)]
+        grams, *sums = (np.bincount(words.text, row[words.word], len(texts)) for row in per_word)
+        return (np.reshape(sums, (len(self.weights), len(texts))) / np.maximum(grams, 1)).T
 
     def distances(self, margins: np.ndarray) -> np.ndarray:
         """Per text and language, the weighted exponential loss against the language's codeword."""
@@ -175,10 +174,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in pc.unique(batch["label"]).to_pylist():
             words = _words(batch["text"].filter(pc.equal(batch["label"], label)))
-            buckets, owner = _grams(words.distinct)
             uses = np.bincount(words.word, minlength=len(words.distinct))
-            found = np.bincount(buckets, uses[owner], 1 << _BUCKET_BITS)
-            counts[label] = counts.get(label, 0) + found
+            for part, buckets, owner in _grams_in_parts(words.distinct):
+                found = np.bincount(buckets, uses[part][owner], 1 << _BUCKET_BITS)
+                counts[label] = counts.get(label, 0) + found
     for label, grams in counts.items():
         used = np.flatnonzero(grams)
         yield pa.record_batch({"label": [label] * len(used), "bucket": used, "grams": grams[used]})
@@ -190,6 +189,12 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(binaries(_LETTER_BYTES[data], bounds).view(pa.large_string())).once_per_text()
 
 
+def _grams_in_parts(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Stretches that cover all the words, each with its `_grams`."""
+    for part in runs_within(flat_bytes(words)[1], _WORD_BYTES_AT_ONCE):
+        yield part, *_grams(words[part])
+
+
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each n-gram of the words, with a blank at either end, and its word."""
     blank, nothing = (pa.scalar(text, words.type) for text in (" ", ""))

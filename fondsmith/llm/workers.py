@@ -29,5 +29,7 @@ def text_function(
         for texts in batches:
             for part in slices(texts):
                 yield compute(texts[part])
+        # The worker lives on for other stages, and Arrow's pool would sit on what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result_type)

@@ -60,6 +60,24 @@ def test_components_are_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch,
     assert Counter(map(tuple, found)) == brute_force(rows, 2)
 
 
+def test_a_loosely_linked_group_is_joined_before_the_last_pass(spark, monkeypatch):
+    """Each text picks one of two wordings twelve times, and links only with a few others."""
+    draw, unsettled, join_up = random.Random(10), [], near_dedup._join_up
+
+    def counting(members, *arguments):
+        unsettled.append(members.where("NOT settled").select("id").distinct().count())
+        return join_up(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_join_up", counting)
+    monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", 400_000)
+    passage, wordings = prose(draw, 70), [(prose(draw, 7), prose(draw, 7)) for _ in range(12)]
+    rows = [(n, " ".join([passage, *map(draw.choice, wordings)])) for n in range(300)]
+    found = cluster_near_copies(documents(spark, rows), similarity=Similarity(words=2)).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, 2)
+    _, after_stars, *after_parts = unsettled
+    assert after_stars > 0 and not after_parts
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = rows_with_near_copies()
     docs = with_clashes(documents(spark, rows))

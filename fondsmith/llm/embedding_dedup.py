@@ -8,6 +8,9 @@ Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (STOC 2002
 The passes sort signatures of 32 bytes, whatever the length of the vectors. A vector is fetched
 only where its signature is close to that of a neighbour with which it is not joined yet.
 
+A component larger than the window fills the windows of the vectors around it. So every vector that
+lies near enough to link with one of its members is compared with all of them, tile by tile.
+
 A window cannot see all links of a large component, so those are counted exactly afterwards.
 Members within half the linking angle of the component's centre all link with each other and need
 no comparison; the others are compared with every member, tile by tile.
@@ -40,6 +43,8 @@ _WINDOWS_PER_STRETCH = 8
 _OPENING_PASSES = 2
 _PASSES_PER_JOB = 16
 _VECTORS_PER_BLOCK = 1000
+_VECTORS_PER_SEARCH_BLOCK = 4000
+_ROWS_PER_PRODUCT = 250
 _COMPONENT = ["component", "family"]
 _ORDER = ["pass", "family", "key", "handle"]
 
@@ -143,9 +148,19 @@ def _with_points(
 
 
 def _components(points: DataFrame, passes: int, search: _Search) -> DataFrame:
-    """Unite the links of all passes. The opening ones join most of any large group."""
+    """Unite the links that the windows find with those that they have no room for."""
     points = project(points, "id", "family", "vector", handle="xxhash64(point)")
     seeds = range(_SIGNATURE_WORDS, _SIGNATURE_WORDS + passes)
+    known = _window_components(points, seeds, search)
+    sided = _with_sides(points, known, search.window)
+    further = save_step(_edge_links(sided, search.threshold))
+    if further.isEmpty():
+        return known
+    return connected_components(union(project(known, a="node", b="component"), further))
+
+
+def _window_components(points: DataFrame, seeds: Sequence[int], search: _Search) -> DataFrame:
+    """Unite the links of all passes. The opening ones join most of any large group."""
     opening = extend(_hashed(points, seeds[:_OPENING_PASSES]), side="id")
     known = connected_components(_neighbour_links(opening, points, search))
     links = [project(known, a="node", b="component")]
@@ -264,6 +279,122 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _with_sides(points: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """Add each point's component as its `side`, which is `large` if it exceeds the window."""
+    sided = lookup(points, known.withColumnRenamed("node", "id"), "id")
+    sided = project(sided, *points.columns, side="coalesce(component, id)")
+    sizes = summarise(sided, "family", "side", members="count(*)")
+    sized = lookup(sided, save_step(sizes.where(f"members > {window}")), ["family", "side"])
+    return project(sized, *sided.columns, large="members IS NOT NULL")
+
+
+def _edge_links(sided: DataFrame, threshold: float) -> DataFrame:
+    """Join each large component to every side that any of its members links with."""
+    reached = save_step(_within_reach(sided, threshold))
+    sizes = summarise(
+        reached,
+        *_COMPONENT,
+        inside="count_if(side = component)",
+        outside="count_if(side <> component)",
+    )
+    # Only pairs of a member and an outsider matter, so the more numerous kind can be settled.
+    rows = project(
+        lookup(reached, sizes.where("outside > 0"), _COMPONENT, "inner"),
+        *reached.columns,
+        settled="(side = component) = (inside >= outside)",
+    )
+    return _tile_links(rows, _COMPONENT, sided, threshold)
+
+
+def _within_reach(sided: DataFrame, threshold: float) -> DataFrame:
+    """Per large `component`, its members and all points that could link with one of them.
+
+    One member serves as a pivot. A point that links with any member lies no farther from the pivot
+    than the farthest member does, plus the linking angle.
+    """
+    members = sided.where("large")
+    pivots = save_step(summarise(members, "family", "side", pivot="min_by(vector, handle)"))
+    cosine = F.arrow_udf(_cosines, "double")("vector", "pivot")
+    measured = lookup(members, pivots, ["family", "side"], "inner").withColumn("cosine", cosine)
+    radii = save_step(summarise(measured, "family", "side", radius="acos(min(cosine))"))
+    cones = project(
+        lookup(pivots, radii, ["family", "side"], "inner"),
+        "family",
+        "side",
+        id="side",
+        vector="pivot",
+        large="true",
+        settled="false",
+        reach=f"cos(least(radius + {math.acos(threshold)}D, pi())) - 1e-6",
+    )
+    others = project(
+        sided, "family", "side", "vector", "large", id="handle", settled="true", reach="1D"
+    )
+    return map_groups(
+        into_tiles(union(cones, others), ["family"], "1", _VECTORS_PER_SEARCH_BLOCK),
+        ["family", *TILE_KEYS],
+        _reach_in_tile,
+        "component long, family string, handle long, side long",
+    )
+
+
+def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
+    """The cosine of each vector with the one of the same length beside it."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    left, right = (column.to_numpy(zero_copy_only=False) for column in (vectors, others))
+    cosines = np.zeros(len(vectors))
+    for length in np.unique(lengths):
+        rows = lengths == length
+        cosines[rows] = np.vecdot(_units(left[rows]), _units(right[rows]))
+    return pa.array(cosines.clip(-1, 1))
+
+
+def _reach_in_tile(tile: Group) -> Iterator[tuple[int, str, int, int]]:
+    side = tile["side"]
+    for pivots, rows in _close_pairs(tile, tile["reach"]):
+        # Two large components that link reach each other, and need to be compared only once.
+        wanted = tile["settled"][rows] & (~tile["large"][rows] | (side[rows] >= side[pivots]))
+        columns = (side[pivots], tile["family"][rows], tile["id"][rows], side[rows])
+        yield from zip(*(column[wanted].tolist() for column in columns), strict=True)
+
+
+def _tile_links(
+    rows: DataFrame, keys: Sequence[str], points: DataFrame, threshold: float
+) -> DataFrame:
+    """Links between the sides of rows that share their `keys` and are not both `settled`."""
+    tiles = into_tiles(extend(rows, id="handle"), keys, "1", _VECTORS_PER_SEARCH_BLOCK)
+    return map_groups(
+        lookup(tiles, points.select("family", "handle", "vector"), ["family", "handle"], "inner"),
+        [*keys, *TILE_KEYS],
+        partial(_link_tile, threshold),
+        "a long, b long",
+    )
+
+
+def _link_tile(threshold: float, tile: Group) -> Iterator[tuple[int, int]]:
+    """Unite the sides of the rows that link. At most one link per side comes out."""
+    sides, nodes = np.unique(tile["side"], return_inverse=True)
+    places = np.arange(len(sides))
+    for rows, others in _close_pairs(tile, np.full(len(nodes), threshold)):
+        places = _roots(len(sides), places[nodes[rows]], places[nodes[others]])[places]
+    roots = sides[places]
+    return zip(sides[sides != roots].tolist(), roots[sides != roots].tolist(), strict=True)
+
+
+def _close_pairs(tile: Group, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tile's open rows and their partners, where the cosine reaches the open row's `least`."""
+    units, block, settled = _units(tile["vector"]), tile["block"], tile["settled"]
+    low, high = (tile[key][0] for key in TILE_KEYS)
+    for own in np.unique(block[~settled]):
+        open_rows = np.flatnonzero((block == own) & ~settled)
+        others = np.flatnonzero(block == high if own == low else (block == low) & settled)
+        partners = units[others].T
+        for start in range(0, len(open_rows), _ROWS_PER_PRODUCT):
+            rows = open_rows[start : start + _ROWS_PER_PRODUCT]
+            close = np.flatnonzero(units[rows] @ partners >= least[rows, None])
+            yield rows[close // len(others)], others[close % len(others)]
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """Per `point` its `component`, and as `links` the rows of other points that it links with."""
     members = save_step(_with_settled(members, threshold))

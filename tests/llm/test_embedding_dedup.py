@@ -59,6 +59,30 @@ def test_links_and_components_are_those_of_all_pairs(spark, as_on_a_cluster, mon
     assert Counter(map(tuple, found)) == brute_force(rows, 0.93)
 
 
+@pytest.mark.parametrize("bystanders", [0, 500])
+def test_single_links_at_the_edge_of_a_large_group_are_found(
+    spark, as_on_a_cluster, monkeypatch, bystanders
+):
+    """Each outer vector links with one member, and is just too far from the rest of the group."""
+    monkeypatch.setattr(embedding_dedup, "_VECTORS_PER_SEARCH_BLOCK", 30)
+    generator = np.random.default_rng(13)
+    centre = np.eye(64)[0]
+    vectors = [turned(generator, centre, 0.99) for _ in range(400)]
+    angle = math.acos(0.99) + math.acos(0.9301)
+    for member in vectors[:40]:
+        aside = member - 0.99 * centre
+        vectors.append(math.cos(angle) * centre + math.sin(angle) * aside / np.linalg.norm(aside))
+    vectors += [turned(generator, vectors[-1], 0.995) for _ in range(30)]
+    vectors += [turned(generator, centre, 0.88) for _ in range(bystanders)]
+    vectors[0], vectors[401] = 1e200 * vectors[0], 1e-200 * vectors[401]
+    vectors += [turned(generator, np.ones(5), 0.999) for _ in range(20)]
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    rows.append((2000, centre.tolist(), 2))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = cluster_embeddings(frame, label_col="kind", threshold=0.93, window=8).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, 0.93)
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     generator = np.random.default_rng(7)
     vectors = list(generator.normal(size=(2000, 64)))

@@ -9,7 +9,9 @@ The passes sort signatures of 32 bytes, whatever the length of the vectors. A ve
 only where its signature is close to that of a neighbour with which it is not joined yet.
 
 A component larger than the window fills the windows of the vectors around it. So every vector that
-lies near enough to link with one of its members is compared with all of them, tile by tile.
+lies near enough to link with one of its members is compared with all of them, tile by tile. The
+other vectors are compared in full wherever more keys begin alike than a window spans, as they do
+if the vectors share a direction. The recall thus holds however the vectors are spread.
 
 A window cannot see all links of a large component, so those are counted exactly afterwards.
 Members within half the linking angle of the component's centre all link with each other and need
@@ -46,6 +48,7 @@ _VECTORS_PER_BLOCK = 1000
 _VECTORS_PER_SEARCH_BLOCK = 4000
 _ROWS_PER_PRODUCT = 250
 _COMPONENT = ["component", "family"]
+_RANGE = ["family", "prefix"]
 _ORDER = ["pass", "family", "key", "handle"]
 
 
@@ -74,8 +77,8 @@ def cluster_embeddings(
 
     Args:
         window: With how many of the vectors after it each one is compared in a pass.
-        recall: The share of pairs right at the threshold to find, which sets the passes. It
-            assumes that unrelated vectors spread in all directions; see `passes_needed`.
+        recall: The least chance to find a pair right at the threshold, which sets the passes.
+            Vectors that crowd together cost more time, up to a comparison of all their pairs.
 
     Returns:
         Per row its integer id, `n_links` to other rows, `component_id` (the smallest id that it
@@ -92,7 +95,8 @@ def cluster_embeddings(
     families = summarise(points, "family", members="count(*)")
     largest = summarise(families, largest="coalesce(max(members), 1)").first().largest
     search = _Search(threshold, window, differing_bits_allowed(threshold, (1 - recall) / 1000))
-    components = _components(points, passes_needed(largest, threshold, window, recall), search)
+    passes = passes_needed(largest, threshold, window, recall)
+    components = _components(points, passes, _prefix_bits(largest, window), search)
     joined = project(components, "component", id="explode(array(node, component))")
     counted = _count_links(lookup(points, joined.distinct(), "id", "inner"), threshold)
     results = project(
@@ -113,13 +117,17 @@ def cluster_embeddings(
 def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
     """How many passes find the share `recall` of pairs at the threshold, among so many vectors.
 
-    A pair lies within a window if it shares as many leading bits as half a window's vectors do.
+    A pair is compared if its keys share their prefix in any pass, in a window or else in a tile.
     """
-    bits = math.log2(max(2 * vectors / window, 2))
-    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** bits
+    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(max(missed_once, 1e-12)))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """How many leading bits of a key leave at most half a window of evenly spread vectors."""
+    return math.ceil(math.log2(max(2 * vectors / window, 2)))
+
+
 def differing_bits_allowed(threshold: float, missed: float) -> int:
     """In how many bits signatures may differ, to lose at most the share `missed` of links.
 
@@ -147,13 +155,15 @@ def _with_points(
     return extend(rows, point=f"if({usable}, {digest}, NULL)")
 
 
-def _components(points: DataFrame, passes: int, search: _Search) -> DataFrame:
+def _components(points: DataFrame, passes: int, prefix_bits: int, search: _Search) -> DataFrame:
     """Unite the links that the windows find with those that they have no room for."""
     points = project(points, "id", "family", "vector", handle="xxhash64(point)")
     seeds = range(_SIGNATURE_WORDS, _SIGNATURE_WORDS + passes)
     known = _window_components(points, seeds, search)
-    sided = _with_sides(points, known, search.window)
-    further = save_step(_edge_links(sided, search.threshold))
+    sided = save_step(_with_sides(points, known, search.window))
+    crowded = _crowded_ranges(sided, seeds, prefix_bits, search.window)
+    in_ranges = _tile_links(extend(crowded, settled="false"), _RANGE, points, search.threshold)
+    further = save_step(union(_edge_links(sided, search.threshold), in_ranges))
     if further.isEmpty():
         return known
     return connected_components(union(project(known, a="node", b="component"), further))
@@ -181,7 +191,7 @@ def _hashed(points: DataFrame, seeds: Sequence[int]) -> DataFrame:
         return pa.StructArray.from_arrays(list(parts), ["signature", "keys"])
 
     hashed = points.withColumn("hashes", hashes("vector"))
-    return hashed.select("id", "family", "handle", "hashes.*")
+    return hashed.select(*points.drop("vector").columns, "hashes.*")
 
 
 def _neighbour_links(hashed: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
@@ -288,6 +298,33 @@ def _with_sides(points: DataFrame, known: DataFrame, window: int) -> DataFrame:
     return project(sized, *sided.columns, large="members IS NOT NULL")
 
 
+def _crowded_ranges(sided: DataFrame, seeds: Sequence[int], bits: int, window: int) -> DataFrame:
+    """The points under each `prefix` of a pass that more keys share than a window spans.
+
+    Members of large components add to the crowd, but are left to `_edge_links`.
+    """
+    parts = []
+    for some in batched(seeds, _PASSES_PER_JOB):
+        keyed = _hashed(sided, some).select("*", F.posexplode("keys").alias("pass", "key"))
+        prefix = f"xxhash64(pass + {some[0]}, shiftright(key, {_KEY_BITS - bits}))"
+        parts.append(project(keyed, "family", "handle", "side", "large", prefix=prefix))
+    rows = union(*parts)
+    crowds = summarise(rows, *_RANGE, members="count(*)").where(f"members > {window + 1}")
+    crowded = lookup(rows.where("NOT large"), save_step(crowds), _RANGE, "left_semi")
+    return _merged_if_cheaper(save_step(crowded.drop("large")))
+
+
+def _merged_if_cheaper(crowded: DataFrame) -> DataFrame:
+    """Make one range of those of a family, if they overlap so much that it takes fewer rows."""
+    in_tiles = f"members * ceil(members / {_VECTORS_PER_SEARCH_BLOCK})"
+    ranges = summarise(crowded, *_RANGE, members="count(*)")
+    apart = summarise(ranges, "family", apart=f"sum({in_tiles})")
+    together = summarise(crowded, "family", members="count(DISTINCT handle)")
+    choices = project(lookup(together, apart, "family"), "family", merged=f"{in_tiles} <= apart")
+    chosen = extend(lookup(crowded, choices, "family"), prefix="if(merged, 0L, prefix)")
+    return save_step(chosen.drop("merged").distinct())
+
+
 def _edge_links(sided: DataFrame, threshold: float) -> DataFrame:
     """Join each large component to every side that any of its members links with."""
     reached = save_step(_within_reach(sided, threshold))

@@ -94,6 +94,21 @@ def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     assert len(pairs) >= 0.95 * 2000
 
 
+@pytest.mark.parametrize("directions, block", [(1, 1000), (40, 80)])
+def test_vectors_that_share_a_direction_keep_the_recall(spark, monkeypatch, directions, block):
+    """One crowd is cheaper to compare as a whole, and many small ones range by range."""
+    monkeypatch.setattr(embedding_dedup, "_VECTORS_PER_SEARCH_BLOCK", block)
+    generator = np.random.default_rng(14)
+    centres = generator.normal(size=(directions, 64))
+    vectors = [turned(generator, centres[n % directions], 0.9) for n in range(2000)]
+    vectors += [turned(generator, vector, 0.9301) for vector in vectors]
+    frame = spark.createDataFrame([(n, v.tolist(), None) for n, v in enumerate(vectors)], SCHEMA)
+    found = cluster_embeddings(frame, threshold=0.93, window=4, recall=0.99).where("NOT kept")
+    pairs = found.collect()
+    assert all(row.vec_id == row.component_id + 2000 and row.n_links == 1 for row in pairs)
+    assert len(pairs) >= 0.99 * 2000
+
+
 def test_more_vectors_take_more_passes():
     assert passes_needed(10, 0.93, 128, 0.999) < passes_needed(10**6, 0.93, 128, 0.999) < 50
     assert passes_needed(10**6, 1.0, 128, 0.999) == 1

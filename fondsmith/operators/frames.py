@@ -63,6 +63,14 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def narrow_side(rows: DataFrame) -> DataFrame:
+    """Mark rows, one per key, that wide rows are joined to. The wide ones then need no sorting.
+
+    Nor are they broadcast, which the size of their compressed files would suggest far too long.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def split_off(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part the rows, without a shuffle, into those whose `key` may be in `keys` and the rest.
 

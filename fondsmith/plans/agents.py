@@ -9,7 +9,15 @@ from fondsmith.functions.names import ACCESSION_MENTIONS, TRANSFER_MENTIONS, val
 from fondsmith.functions.times import timestamp_literal
 from fondsmith.functions.values import translated
 from fondsmith.operators.execution import checkpoint
-from fondsmith.operators.frames import extend, lookup, project, split_off, summarise, union
+from fondsmith.operators.frames import (
+    extend,
+    lookup,
+    narrow_side,
+    project,
+    split_off,
+    summarise,
+    union,
+)
 from fondsmith.plans.sequences import AGENT_PREFIXES, identifiers_in_use, last_numbers, next_numbers
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import Archive
@@ -53,8 +61,8 @@ def mentions_in_new_records(archive: Archive, ledger: DataFrame) -> DataFrame:
     recorded, _ = split_off(archive.accessions, "url", accessions)
     described, _ = split_off(archive.transfers, "url", transfers)
     return union(
-        accession_mentions(recorded.join(accessions, "url", "semi")),
-        transfer_mentions(described, only=transfers),
+        accession_mentions(recorded.join(narrow_side(accessions.distinct()), "url")),
+        transfer_mentions(described, only=narrow_side(transfers)),
     )
 
 

@@ -55,10 +55,10 @@ def description_ledger(
 
     Its URIs and numbers are the ones that a whole run would give.
     """
-    judged = checkpoint(judge(archive, settings).where("from_intake"))
+    judged = _with_row_ids(judge(archive, settings).where("from_intake"))
     last = last_numbers(identifiers_in_use(archive, _SHARED_IDENTIFIERS), settings)
-    allocations = checkpoint(allocate(judged, last, settings, _SHARED_IDENTIFIERS))
-    return _with_shared_records(judged, allocations)
+    allocations = _allocations(judged, last, settings, _SHARED_IDENTIFIERS)
+    return _with_shared_records(judged, allocations).drop("row_id")
 
 
 def complete_ledger(judged: DataFrame, last: DataFrame, settings: Settings) -> DataFrame:
@@ -67,26 +67,26 @@ def complete_ledger(judged: DataFrame, last: DataFrame, settings: Settings) -> D
     Adds `<kind>_uri` for each stage passed, `creates_<kind>` for the shared records, the new
     `accession_number`, and for successes `instance_position` and `gave_rights`.
     """
-    judged = checkpoint(judged)
+    judged = _with_row_ids(judged)
     allocations, queues = side_by_side(
         judged.sparkSession,
-        lambda: checkpoint(allocate(judged, last, settings, ALL_IDENTIFIERS)),
+        lambda: _allocations(judged, last, settings, ALL_IDENTIFIERS),
         lambda: _queues(judged),
     )
     digital_objects = project(
-        allocations.where("kind = 'digital_object'"), "turn", digital_object_uri="issued"
+        allocations.where("kind = 'digital_object'"), "row_id", digital_object_uri="issued"
     )
     ledger = (
         _with_shared_records(judged, allocations)
-        .join(digital_objects, "turn", "left")
-        .join(queues, "turn", "left")
+        .join(digital_objects, "row_id", "left")
+        .join(queues, "row_id", "left")
     )
     return extend(
         ledger,
         object_uri="if(from_intake, component_uri, object_uri)",
         instance_position=f"if({SUCCEEDED}, instances_held + coalesce(ahead, 0), NULL)",
         gave_rights=f"{SUCCEEDED} AND {_COULD_GIVE_RIGHTS} AND coalesce(givers_ahead, 0) = 0",
-    ).drop("turn", "instances_held", "offers_rights", "ahead", "givers_ahead")
+    ).drop("turn", "row_id", "instances_held", "offers_rights", "ahead", "givers_ahead")
 
 
 def claims(kind: str) -> str:
@@ -187,24 +187,43 @@ def after_earlier_requests(judged: DataFrame, made: DataFrame, attached: DataFra
     ).select(judged.columns)
 
 
+def _with_row_ids(judged: DataFrame) -> DataFrame:
+    """Give each judged package a `row_id` for good, which is far shorter than its `turn`.
+
+    What it is issued is worked out beside that id, so its whole row is shuffled only once.
+    """
+    return checkpoint(extend(judged, row_id="monotonically_increasing_id()"))
+
+
+def _allocations(
+    judged: DataFrame, last: DataFrame, settings: Settings, kinds: Collection[str]
+) -> DataFrame:
+    """`allocate`, with the maker's `row_id` in place of its turn."""
+    issued = allocate(extend(judged, turn="struct(turn.*, row_id)"), last, settings, kinds)
+    return checkpoint(issued.select("kind", "source", "turn.row_id", "issued"))
+
+
 def _with_shared_records(judged: DataFrame, allocations: DataFrame) -> DataFrame:
     """Tell every package what was issued for its accession and for its transfer, and to whom."""
 
     def with_issued(rows: DataFrame, source: str, *kinds: str) -> DataFrame:
         issued = allocations.where(one_of("kind", kinds)).withColumnRenamed("source", source)
         by_kind = {
-            f"new_{kind}": f"max(struct(issued, turn)) FILTER (WHERE kind = '{kind}')"
+            f"new_{kind}": f"max(struct(issued, row_id)) FILTER (WHERE kind = '{kind}')"
             for kind in kinds
         }
-        return lookup(rows, summarise(issued, source, **by_kind), source, spread_by=BY_TURN)
+        per_source = summarise(issued, source, **by_kind)
+        return lookup(rows, per_source, source, spread_by="row_id").drop(source)
 
-    ledger = with_issued(judged, "accession_url", "accession", "accession_number", "group")
-    ledger = with_issued(ledger, "transfer_url", "component")
+    links = judged.select("row_id", "accession_url", "transfer_url").dropna(subset="transfer_url")
+    links = with_issued(links, "transfer_url", "component")
+    links = with_issued(links, "accession_url", "accession", "accession_number", "group")
+    ledger = judged.join(links, "row_id", "left")
     columns = {"accession_number": "new_accession_number.issued"}
     for kind in SHARED_RECORDS:
         uri = f"coalesce(given_{kind}, new_{kind}.issued)"
         columns[f"{kind}_uri"] = f"if({passed(kind)}, {uri}, NULL)"
-        columns[f"creates_{kind}"] = f"new_{kind}.turn <=> turn"
+        columns[f"creates_{kind}"] = f"new_{kind}.row_id <=> row_id"
     return project(ledger, *judged.columns, **columns)
 
 
@@ -216,6 +235,7 @@ def _queues(judged: DataFrame) -> DataFrame:
     queue = project(
         judged.where(SUCCEEDED),
         "turn",
+        "row_id",
         target="coalesce(object_uri, 'for ' || transfer_url)",
         could_give=_COULD_GIVE_RIGHTS,
     )
@@ -226,4 +246,4 @@ def _queues(judged: DataFrame) -> DataFrame:
         ["turn"],
         ahead=total_before(),
         givers_ahead=total_before("int(could_give)"),
-    ).drop("target", "could_give")
+    ).drop("turn", "target", "could_give")

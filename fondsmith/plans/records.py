@@ -5,7 +5,7 @@ Wide source rows are shuffled only here, and only those from which a record is m
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.frames import project, split_off
+from fondsmith.operators.frames import narrow_side, project, split_off
 from fondsmith.plans import mappings
 from fondsmith.plans.agents import created_agents
 from fondsmith.plans.judging import passed
@@ -26,7 +26,7 @@ def new_accessions(
         uri="accession_uri",
         new_number="accession_number",
     )
-    sources = split_off(archive.accessions, "url", makers)[0].join(makers, "url")
+    sources = split_off(archive.accessions, "url", makers)[0].join(narrow_side(makers), "url")
     return mappings.map_accessions(_with_agents(sources, agent_lists, "accession"), settings)
 
 
@@ -65,7 +65,7 @@ def group_sources(archive: Archive, makers: DataFrame) -> DataFrame:
     """Each maker's accession, with the rights of the maker's transfer in place of its own."""
     rights = project(archive.transfers, "rights_statements", transfer_url="url")
     wanted, _ = split_off(rights, "transfer_url", makers)
-    donors = wanted.dropDuplicates(["transfer_url"]).join(makers, "transfer_url")
+    donors = wanted.dropDuplicates(["transfer_url"]).join(narrow_side(makers), "transfer_url")
     ungrouped, _ = split_off(archive.accessions, "url", project(makers, url="accession_url"))
     return ungrouped.drop("rights_statements").join(
         donors.withColumnRenamed("accession_url", "url"), "url"
@@ -76,9 +76,10 @@ def component_sources(archive: Archive, makers: DataFrame) -> DataFrame:
     """Each maker's transfer, once."""
     makers = makers.withColumnRenamed("transfer_url", "url")
     described = archive.transfers.select("url", "metadata", "rights_statements")
-    return split_off(described, "url", makers)[0].dropDuplicates(["url"]).join(makers, "url")
+    wanted, _ = split_off(described, "url", makers)
+    return wanted.dropDuplicates(["url"]).join(narrow_side(makers), "url")
 
 
 def _with_agents(sources: DataFrame, agent_lists: DataFrame, source: str) -> DataFrame:
     lists = project(agent_lists.where(f"source = '{source}'"), "linked_agents", url="record_key")
-    return sources.join(lists, "url")
+    return sources.join(narrow_side(lists), "url")

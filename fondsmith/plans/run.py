@@ -19,7 +19,7 @@ from fondsmith.plans import agents, messages, records, writebacks
 from fondsmith.plans.judging import SUCCEEDED
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import APPENDED_TABLES, Archive
-from fondsmith.sources.output import Build, Output
+from fondsmith.sources.output import Build, Output, write_table
 from fondsmith.sources.schemas import KEYS, TABLES, parsed
 
 DESCRIPTIONS = ("new_agents", "new_accessions", "new_groups", "new_components")
@@ -108,7 +108,7 @@ class Run:
         return self._updated(table) if table in UPDATED_TABLES else self._added(table)
 
     def _stage(self, table: str) -> None:
-        self.output.stage(table, lambda path: self.derive(table).write.parquet(path))
+        self.output.stage(table, lambda path: write_table(self.derive(table), path))
 
     def _updated(self, table: str) -> DataFrame:
         """The whole table afterwards. Rows that the run leaves alone go from scan to file."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fondsmith.functions.description import digital_instance
 from fondsmith.functions.rights import catalogue_rights
 from fondsmith.functions.values import count_of, is_blank, or_empty, quoted
-from fondsmith.operators.frames import extend, project, split_off, summarise, union
+from fondsmith.operators.frames import extend, narrow_side, project, split_off, summarise, union
 from fondsmith.plans.judging import SUCCEEDED
 from fondsmith.settings import Settings
 
@@ -99,12 +99,12 @@ def merge_archival_objects(objects: DataFrame, ledger: DataFrame, packages: Data
     givers = ledger.where("gave_rights").select("identifier", "object_uri")
     giving, _ = split_off(packages, "identifier", givers)
     rights = project(
-        givers.join(giving, "identifier"),
+        giving.join(narrow_side(givers), "identifier"),
         uri="object_uri",
         rights_statements=catalogue_rights("rights_statements"),
     )
     stored_shape = objects.select("uri", "instances", "rights_statements").schema
-    updates = instances.join(rights, "uri", "full").to(stored_shape)
+    updates = instances.join(rights, "uri", "left").to(stored_shape)
     first_new = "get(_update.instances, 0).digital_object.ref"
     attached = f"exists(instances, held -> held.digital_object.ref <=> {first_new})"
     return extend(
@@ -157,7 +157,8 @@ def _with_uris(updates: DataFrame) -> DataFrame:
 
 def _beside(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The table with each row's update, or null, in `_update`. Both have one row per key."""
-    return table.join(project(updates, key, _update=f"struct(* EXCEPT ({key}))"), key, "left")
+    packed = project(updates, key, _update=f"struct(* EXCEPT ({key}))")
+    return table.join(narrow_side(packed), key, "left")
 
 
 def _learned_identifiers() -> Column:

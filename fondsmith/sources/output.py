@@ -90,7 +90,7 @@ class Output:
             if self.commit(table):
                 return self.read(table)
             rows = rows()
-        self.save(table, lambda path: rows.write.parquet(path, partitionBy=partition_by))
+        self.save(table, lambda path: write_table(rows, path, partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame | Build]) -> dict[str, DataFrame]:
@@ -125,6 +125,15 @@ class Output:
                 self.folder.move(f"{source}/{file}", f"{target}/{file}")
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write Parquet with the session's codec if it names one, and otherwise with Zstandard.
+
+    UUIDs are much of these tables, and Snappy cannot shorten them.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.parquet(path, partitionBy=partition_by, compression=codec)
+
+
 def open_run(
     job: str,
     spark: SparkSession,

@@ -53,19 +53,40 @@ def test_no_step_of_the_ledger_runs_in_a_single_task(spark, sample_archive, plan
         assert not re.search(UNSCALABLE, plan)
 
 
-def wide_rows_shuffled(plan) -> int:
-    """How many rows with rights went through the shuffles of a plan that has run."""
+def wide_rows_shuffled(plan, field: str = "rights_") -> int:
+    """How many rows with such a field went through the shuffles of a plan that has run."""
     if plan.nodeName() == "AdaptiveSparkPlan":
-        return wide_rows_shuffled(plan.executedPlan())
+        return wide_rows_shuffled(plan.executedPlan(), field)
     if plan.nodeName().endswith("QueryStage"):
-        return wide_rows_shuffled(plan.plan())
+        return wide_rows_shuffled(plan.plan(), field)
     children = plan.children()
-    below = sum(wide_rows_shuffled(children.apply(n)) for n in range(children.size()))
-    if plan.nodeName() == "Exchange" and "rights_" in plan.schema().json():
+    below = sum(wide_rows_shuffled(children.apply(n), field) for n in range(children.size()))
+    if plan.nodeName() == "Exchange" and field in plan.schema().json():
         return below + plan.metrics().apply("shuffleRecordsWritten").value()
     return below
 
 
+def rows_and_shuffled(rows, field: str) -> tuple[list[dict], int]:
+    """The rows of a frame, and how many with such a field were shuffled to get them."""
+    found = rows.toArrow().to_pylist()
+    return found, wide_rows_shuffled(rows._jdf.queryExecution().executedPlan(), field)
+
+
+def test_the_ledger_shuffles_each_judged_package_once(spark, sample_archive, as_on_a_cluster):
+    archive = Archive(spark, sample_archive)
+    ledger, shuffled = rows_and_shuffled(catalogue_ledger(archive, DEFAULTS), "object_title")
+    assert shuffled == len(ledger) == archive.packages.count()
+
+
+@pytest.mark.parametrize("codec", [None, "gzip"])
+def test_tables_get_zstandard_unless_the_session_names_a_codec(spark, tmp_path, set_conf, codec):
+    if codec:
+        set_conf("spark.sql.parquet.compression.codec", codec)
+    _, output = open_run("test", spark, tmp_path, None)
+    [file] = output.write("numbers", spark.range(3, numPartitions=1)).inputFiles()
+    assert file.endswith(".gz.parquet" if codec else ".zstd.parquet")
+
+
 def test_a_run_of_one_package_shuffles_no_untouched_wide_row(
     spark, sample_archive, as_on_a_cluster
 ):

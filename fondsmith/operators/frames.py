@@ -75,11 +75,12 @@ def split_off(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, Da
     """Part the rows, without a shuffle, into those whose `key` may be in `keys` and the rest.
 
     The keys are hashed into a bitmap of fixed size, which is broadcast. The first part so holds
-    some other rows too: about one in 67 for each million keys.
+    some other rows too: about one in 67 for each million keys. Without keys it costs no scan.
     """
     word, bit = f"pmod(xxhash64({key}), {_BITMAP_WORDS})", f"pmod(hash({key}), 64)"
     slots = project(keys, _word=word, _bit=f"shiftleft(1L, {bit})")
     bitmap = summarise(slots, "_word", _bits="bit_or(_bit)")
     marked = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
-    is_set = F.expr(f"getbit(coalesce(_bits, 0L), {bit}) = 1")
-    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+    named = marked.where(f"getbit(_bits, {bit}) = 1")
+    rest = marked.where(f"getbit(coalesce(_bits, 0L), {bit}) = 0")
+    return named.drop(*bitmap.columns), rest.drop(*bitmap.columns)

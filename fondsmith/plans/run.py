@@ -9,12 +9,13 @@ Each table follows from the input and the tables before it, and a finished one i
 again. A run that is stopped anywhere and started anew therefore loses and doubles nothing.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fondsmith.operators.execution import side_by_side
-from fondsmith.operators.frames import project, union
+from fondsmith.operators.frames import extend, narrow_side, project, split_off, union
 from fondsmith.plans import agents, messages, records, writebacks
 from fondsmith.plans.judging import SUCCEEDED
 from fondsmith.settings import Settings
@@ -113,10 +114,17 @@ class Run:
     def _updated(self, table: str) -> DataFrame:
         """The whole table afterwards. Rows that the run leaves alone go from scan to file."""
         concerned, rest = self.archive.parted(table, keys_concerned(table, self.ledger))
-        return union(self._merged(table, concerned), rest)
+        return union(self._merged(table, self._with_new_rows(table, concerned)), rest)
+
+    def _with_new_rows(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == "archival_objects":
+            for made in sorted(self.written.keys() & {"new_groups", "new_components"}):
+                new_rows = writebacks.archival_object_rows(self.written[made], self.settings)
+                rows = writebacks.insert(rows, new_rows)
+        return rows
 
     def _merged(self, table: str, rows: DataFrame) -> DataFrame:
-        ledger, settings, written = self.ledger, self.settings, self.written
+        ledger, settings = self.ledger, self.settings
         match table:
             case "packages":
                 return writebacks.merge_packages(rows, ledger)
@@ -124,8 +132,6 @@ class Run:
                 return writebacks.merge_transfers(rows, ledger, settings)
             case "accessions":
                 return writebacks.merge_accessions(rows, ledger, settings)
-        for made in sorted(written.keys() & {"new_groups", "new_components"}):
-            rows = writebacks.insert(rows, writebacks.archival_object_rows(written[made], settings))
         return writebacks.merge_archival_objects(rows, ledger, self.archive.packages)
 
     def _added(self, table: str) -> DataFrame:
@@ -143,7 +149,30 @@ class Run:
 
 
 class BatchRun(Run):
-    """A run whose archive holds only the rows that it concerns, each once."""
+    """A run that writes only the rows that it concerns. Its archive holds no key twice.
+
+    Args:
+        changed: Per updated table, the rows concerned that earlier batches wrote, as they left
+            them. These take the place of the archive's.
+    """
+
+    def __init__(
+        self,
+        archive: Archive,
+        output: Output,
+        settings: Settings,
+        ledger: DataFrame,
+        changed: Mapping[str, DataFrame],
+    ):
+        super().__init__(archive, output, settings, ledger)
+        self._changed = changed
 
     def _updated(self, table: str) -> DataFrame:
-        return self._merged(table, self.archive.whole_rows(table))
+        """Rows are picked by the key on which they are merged, so one shuffle serves for both."""
+        key, keys, changed = KEYS[table], keys_concerned(table, self.ledger), self._changed[table]
+        given, _ = split_off(self.archive.whole_rows(table), key, keys)
+        newer = self._with_new_rows(table, changed)
+        rows = union(extend(given, _newer="false"), extend(newer, _newer="true"))
+        unchanged = extend(keys.distinct().join(changed, key, "anti"), _unchanged="true")
+        current = rows.join(narrow_side(unchanged), key, "left").where("_newer OR _unchanged")
+        return self._merged(table, current.drop("_newer", "_unchanged"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fondsmith.operators.frames import lookup, split_off, summarise, union
+from fondsmith.operators.frames import split_off, summarise, union
 from fondsmith.sources.folders import Folder
 from fondsmith.sources.schemas import KEYS, TABLES, parsed, widened
 
@@ -39,6 +39,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).drop("id").to(schema)
 
 
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    return summarise(rows, key, copies="count(*)").where("copies > 1").select(key)
+
+
 def _table(name: str) -> property:
     return property(lambda archive: archive.table(name))
 
@@ -106,17 +110,21 @@ class Archive:
         key = KEYS[name]
         if name not in _TABLES_WITH_COPIES:
             return split_off(self.whole_rows(name), key, keys)
-        repeated = summarise(self.table(name), key, copies="count(*)").where("copies > 1")
-        wanted = union(keys.select(key), repeated.select(key))
+        wanted = union(keys.select(key), _repeated_keys(self.table(name), key))
         concerned, rest = split_off(self.whole_rows(name), key, wanted)
         return concerned.dropDuplicates([key]), rest
 
     def rows_named(self, name: str, keys: DataFrame) -> DataFrame:
-        """The `whole_rows` with these distinct keys. Of other files, only the key is read."""
+        """The `whole_rows` that may have one of the keys, one for each; see `split_off`.
+
+        Of other files only the key is read, and rows are shuffled only where a key repeats.
+        """
         key, file = KEYS[name], F.col("_metadata.file_path")
-        found = lookup(self.table(name).select(key, file), keys, key, "semi")
+        found, _ = split_off(self.table(name).select(key, file), key, keys)
         files = [row.file_path for row in found.select("file_path").distinct().collect()]
-        return lookup(self.whole_rows(name).where(file.isin(files)), keys, key, "semi")
+        rows, _ = split_off(self.whole_rows(name).where(file.isin(files)), key, keys)
+        copies, single = split_off(rows, key, _repeated_keys(rows, key))
+        return union(copies.dropDuplicates([key]), single)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, oldest first."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.functions.identifiers import link_target
 from fondsmith.operators.execution import side_by_side
-from fondsmith.operators.frames import lookup, project, union
+from fondsmith.operators.frames import lookup, narrow_side, project, split_off, union
 from fondsmith.plans import ledger as ledgers
 from fondsmith.plans.agents import batch_resolver, created_agents
 from fondsmith.plans.judging import OUTCOME, SUCCEEDED, judge_packages
@@ -160,7 +160,8 @@ class CataloguingService:
             return ledgers.complete_ledger(judged, last, settings)
 
         ledger = self._ledger.write(batch_id, build_ledger)
-        run = BatchRun(self._rows_concerned(given, ledger, batch_id), output, settings, ledger)
+        changed = {name: self._changed(given, name, ledger, batch_id) for name in UPDATED_TABLES}
+        run = BatchRun(given, output, settings, ledger, changed)
         catalogue = union(archive.catalog_agents, self._additions["catalog_agents"].read(batch_id))
         side_by_side(
             output.spark,
@@ -183,31 +184,30 @@ class CataloguingService:
     def _changes(self, archive: Archive, table: str) -> StreamTable:
         return StreamTable(self._output, table, archive.whole_rows(table).schema, [KEYS[table]])
 
-    def _rows_concerned(self, given: Archive, ledger: DataFrame, batch_id: int) -> Archive:
-        """The rows that a batch changes, as earlier batches left them, and no others."""
+    def _changed(self, given: Archive, table: str, ledger: DataFrame, batch_id: int) -> DataFrame:
+        """Of the rows that a batch concerns, those that earlier ones wrote, as they left them."""
+        key, keys = KEYS[table], keys_concerned(table, ledger)
 
-        def latest(table: str) -> DataFrame:
-            keys = keys_concerned(table, ledger).distinct()
-            concerned = partial(lookup, table=keys, on=KEYS[table], how="semi")
-            changed = self._changes(given, table).read(batch_id, only=concerned)
-            return _overlay(concerned(given.whole_rows(table)), changed, table)
+        def concerned(versions: DataFrame) -> DataFrame:
+            # Spark would move a semi join ahead of the bitmap, and shuffle every version.
+            return split_off(versions, key, keys)[0].join(narrow_side(keys.distinct()), key)
 
-        return given.replacing(**{table: latest(table) for table in UPDATED_TABLES})
+        return self._changes(given, table).read(batch_id, only=concerned)
 
 
 def _rows_reached_by(
     requests: DataFrame, archive: Archive, work: Output, settings: Settings
 ) -> Archive:
-    """The part of the input that these requests lead to, each row once.
+    """A part of the input with all that these requests lead to, each row once.
 
-    Each part is written, so a replay sees the same rows and Spark knows their size. While that is
-    small, it filters the next table during the scan, and the archive is never shuffled.
+    Each part is written, so a replay sees the same rows and Spark knows their size. It filters
+    the next table during the scan, so the archive is not shuffled however large the batch.
     """
 
     def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
         key = KEYS[table]
-        keys = union(*(project(rows, **{key: name}) for rows, name in names)).distinct()
-        return work.write(table, lambda: archive.rows_named(table, keys).dropDuplicates([key]))
+        keys = union(*(project(rows, **{key: name}) for rows, name in names))
+        return work.write(table, partial(archive.rows_named, table, keys))
 
     linked = partial(link_target, intake_url=settings.intake_url)
     packages = rows_named("packages", (requests, "identifier"))

@@ -9,10 +9,11 @@ from fondsmith.jobs.cataloguing import begin_run
 from fondsmith.plans.judging import judge_packages
 from fondsmith.plans.ledger import catalogue_ledger
 from fondsmith.plans.messages import last_statuses
-from fondsmith.plans.run import UPDATED_TABLES
+from fondsmith.plans.run import UPDATED_TABLES, BatchRun
 from fondsmith.settings import DEFAULTS
 from fondsmith.sources.archive import Archive
 from fondsmith.sources.output import open_run
+from tests.archives import accession, accession_url, by, transfer, write_archive
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython"
 
@@ -104,6 +105,36 @@ def test_a_run_of_one_package_shuffles_no_untouched_wide_row(
         assert 0 < shuffled <= 3 + copies * (table == "transfers"), table
 
 
+def test_a_batch_fetches_its_rows_shuffling_only_copies(spark, tmp_path, as_on_a_cluster):
+    transfers = [transfer(number, 1) for number in range(50)]
+    archive = Archive(spark, write_archive(tmp_path, transfers=[*transfers, transfers[7]]))
+    urls = [row["url"] for row in transfers[:40]]
+    keys = spark.createDataFrame([(url,) for url in [*urls, urls[0], None]], "url string")
+    found, shuffled = rows_and_shuffled(archive.rows_named("transfers", keys), "rights_")
+    assert shuffled <= 2
+    assert by("url", found).keys() == set(urls)
+
+
+def test_a_batch_merges_the_latest_version_of_a_row_in_one_shuffle(
+    spark, tmp_path, as_on_a_cluster
+):
+    given = write_archive(tmp_path / "given", accessions=list(map(accession, range(9))))
+    earlier = write_archive(tmp_path / "earlier", accessions=[accession(1, process_status=30)])
+    archive, output = open_run("test", spark, given, None)
+    ledger = spark.createDataFrame(
+        [(accession_url(number), False, None, None, True, "group") for number in range(3)],
+        """accession_url string, creates_accession boolean, accession_uri string,
+        accession_number string, creates_group boolean, group_uri string""",
+    )
+    changed = {"accessions": Archive(spark, earlier).accessions}
+    run = BatchRun(archive, output, DEFAULTS, ledger, changed)
+    merged, shuffled = rows_and_shuffled(run.derive("accessions"), "rights_")
+    assert shuffled == 4
+    assert sorted(
+        (row["url"], row["process_status"], row["archivesspace_group_identifier"]) for row in merged
+    ) == [(accession_url(number), status, "group") for number, status in enumerate([10, 30, 10])]
+
+
 def test_message_filters_reach_the_scan(spark, sample_archive, plan_of):
     plan = plan_of(last_statuses(Archive(spark, sample_archive).status_messages, "storage"))
     assert "EqualTo(service,storage)" in plan

@@ -228,13 +228,15 @@ def _package_facts(archive: Archive, settings: Settings) -> DataFrame:
 
 
 def _object_facts(archive: Archive) -> DataFrame:
+    # A list is as long as that of any one of its fields, and the others then stay unread.
+    instances, rights = "instances.instance_type", "rights_statements.rights_type"
     return project(
         archive.archival_objects,
         object_uri="uri",
         object_title="display_string",
-        object_is_whole="instances IS NOT NULL AND rights_statements IS NOT NULL",
-        object_has_rights=f"{count_of('rights_statements')} > 0",
-        instances_held=count_of("instances"),
+        object_is_whole=f"{instances} IS NOT NULL AND {rights} IS NOT NULL",
+        object_has_rights=f"{count_of(rights)} > 0",
+        instances_held=count_of(instances),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.functions.identifiers import accession_serial, accession_year
-from fondsmith.functions.values import matches, one_of, quoted
+from fondsmith.functions.values import matches, quoted
 from fondsmith.operators.frames import extend, project, summarise, union
 from fondsmith.operators.ordered import number_in_order
 from fondsmith.settings import Settings
@@ -19,8 +19,6 @@ AGENT_PREFIXES = {
     "family": "/agents/families/",
 }
 
-_NUMBERED = quoted(r"^(.*[/:])([0-9]{1,18})\z")
-
 
 def record_prefixes(settings: Settings) -> dict[str, str]:
     """The sequence behind each kind of identifier. Groups and components share one."""
@@ -72,15 +70,18 @@ def identifiers_in_use(
 
 
 def last_numbers(identifiers: DataFrame, settings: Settings) -> DataFrame:
-    """The `last_number` of each `prefix`: six for URIs, and at most 10,000 for years."""
+    """The `last_number` of each `prefix`: six for URIs, and at most 10,000 for years.
+
+    Every reference in the archive passes through here. Those of no sequence are dropped only after
+    the aggregate, because a filter before it would have each one taken apart several times.
+    """
     known = {*record_prefixes(settings).values(), *AGENT_PREFIXES.values()}
-    parts = project(
-        identifiers,
-        prefix=f"regexp_extract(identifier, {_NUMBERED}, 1)",
-        number=f"try_cast(regexp_extract(identifier, {_NUMBERED}, 2) AS BIGINT)",
-    )
-    numbers = parts.where(f"{one_of('prefix', sorted(known))} OR {matches('prefix', '[0-9]{4}:')}")
-    return summarise(numbers, "prefix", last_number="max(number)")
+    starts = (f"WHEN startswith(identifier, {text}) THEN {text}" for text in map(quoted, known))
+    year = "WHEN identifier RLIKE '^[0-9]{4}:' THEN left(identifier, 5)"
+    prefixed = extend(identifiers, prefix=f"CASE {' '.join(sorted(starts))} {year} END")
+    parts = project(prefixed, "prefix", digits="substring(identifier, length(prefix) + 1)")
+    number = f"if({matches('digits', '[0-9]{1,18}')}, try_cast(digits AS BIGINT), NULL)"
+    return summarise(parts, "prefix", last_number=f"max({number})").where("last_number IS NOT NULL")
 
 
 def next_numbers(rows: DataFrame, last: DataFrame, order: Sequence[str]) -> DataFrame:

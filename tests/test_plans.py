@@ -10,6 +10,7 @@ from fondsmith.plans.judging import judge_packages
 from fondsmith.plans.ledger import catalogue_ledger
 from fondsmith.plans.messages import last_statuses
 from fondsmith.plans.run import UPDATED_TABLES, BatchRun
+from fondsmith.plans.sequences import identifiers_in_use, last_numbers
 from fondsmith.settings import DEFAULTS
 from fondsmith.sources.archive import Archive
 from fondsmith.sources.output import open_run
@@ -37,6 +38,25 @@ def test_judging_takes_four_joins_and_reads_no_events_or_notes(spark, sample_arc
     assert not re.search("events|subnotes|linked_agents|appraisal_note|bag_it_name", columns_read)
 
 
+def test_judging_counts_an_objects_lists_without_reading_them_whole(spark, sample_archive, plan_of):
+    plan = plan_of(judge_packages(Archive(spark, sample_archive), DEFAULTS))
+    assert not re.search(r"ReadSchema: .*(sub_container|act_type)", plan)
+
+
+def test_identifiers_are_taken_apart_once(spark, sample_archive, plan_of):
+    in_use = identifiers_in_use(Archive(spark, sample_archive), ["group"])
+    assert not re.search("Filter .*uri#|regexp_extract", plan_of(last_numbers(in_use, DEFAULTS)))
+
+
+def test_only_a_known_prefix_with_plain_digits_moves_a_sequence(spark):
+    # Malformed identifiers, made up for the test.
+    ends = ["007", "3", "", "+9", "-9", " 9", "9\n", "9.0", "9/9", "9:9", "٩", "9" * 19]
+    starts = ["/agents/people/", "2024:", "20245:", " /agents/families/", "/agents/software/"]
+    identifiers = [None, "/agents/families/x", *(start + end for start in starts for end in ends)]
+    rows = spark.createDataFrame([(text,) for text in identifiers], "identifier string")
+    assert dict(last_numbers(rows, DEFAULTS).collect()) == {"/agents/people/": 7, "2024:": 7}
+
+
 def test_the_dry_run_pays_for_no_soundness_check(spark, sample_archive, plan_of):
     plan = plan_of(reports.package_work_plan(spark, sample_archive))
     assert not re.search("rights_statements|metadata:|description", plan)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.functions.times import date_literal, read_instant, timestamp_literal
 from fondsmith.functions.values import count_of
-from fondsmith.operators.frames import project, summarise, union
-from fondsmith.plans.judging import OUTCOME, judge_packages
+from fondsmith.operators.frames import project, split_off, summarise, union
+from fondsmith.plans.judging import OUTCOME, judge_packages, reached_from
 from fondsmith.plans.ledger import ALL_IDENTIFIERS, complete_ledger
 from fondsmith.plans.run import Run
 from fondsmith.plans.sequences import identifiers_in_use, last_numbers
 from fondsmith.settings import DEFAULTS, Settings
 from fondsmith.sources.archive import InputDir
 from fondsmith.sources.output import OutputDir, open_run
+from fondsmith.sources.schemas import KEYS
 
 _DEFAULT_DATES = (date(2024, 12, 31), date(2025, 3, 31), DEFAULTS.day)
 
@@ -45,8 +46,12 @@ def catalog_pending_packages(
         moment = f"unix_micros({timestamp_literal(settings.as_of)})"
         pending = pending.where(f"{read_instant('created_time')} < {moment}")
 
+    def fetch(table: str, keys: DataFrame) -> DataFrame:
+        return split_off(archive.table(table), KEYS[table], keys)[0]
+
     def ledger() -> DataFrame:
-        judged = judge_packages(archive, settings, project(pending, "identifier", request_id="0L"))
+        reached = reached_from(pending, archive, settings, fetch)
+        judged = judge_packages(reached, settings, project(pending, "identifier", request_id="0L"))
         in_use = identifiers_in_use(archive, [*ALL_IDENTIFIERS, "object_reference"])
         return complete_ledger(judged, last_numbers(in_use, settings), settings)
 

@@ -4,7 +4,7 @@ A package passes the stages in turn and stops at the first that fails. What it m
 stays. Only packages that came through intake have work to do before `digital_object`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,9 +14,11 @@ from fondsmith.functions.faults import ACCESSION_CHECKS, SOUND_RIGHTS, TRANSFER_
 from fondsmith.functions.identifiers import link_target
 from fondsmith.functions.times import instant_or_last
 from fondsmith.functions.values import count_of, non_blank, one_of, quoted, record
-from fondsmith.operators.frames import extend, lookup, project
+from fondsmith.operators.execution import side_by_side
+from fondsmith.operators.frames import extend, lookup, project, union
 from fondsmith.settings import Settings
 from fondsmith.sources.archive import DIGITIZATION, INTAKE_SOURCE, Archive
+from fondsmith.sources.schemas import KEYS
 
 STAGES = ("read", "accession", "group", "component", "digital_object", "link")
 
@@ -118,6 +120,36 @@ def passed(stage: str) -> str:
     return f"(NOT {one_of('failed_stage', STAGES[: STAGES.index(stage) + 1])})"
 
 
+def reached_from(
+    packages: DataFrame,
+    archive: Archive,
+    settings: Settings,
+    fetch: Callable[[str, DataFrame], DataFrame],
+) -> Archive:
+    """The archive narrowed to these packages and what they link to, which is all that judges them.
+
+    Args:
+        fetch: Takes the name of a table and keys, and returns at least the rows with those keys.
+    """
+
+    def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
+        return fetch(table, union(*(project(rows, **{KEYS[table]: name}) for rows, name in names)))
+
+    linked = partial(link_target, intake_url=settings.intake_url)
+    transfers = rows_named("transfers", (packages, linked("identifiers.aurora_package")))
+    further = {
+        "accessions": [(transfers, linked("accession"))],
+        "aips": [(packages, "identifiers.archivematica_uuid")],
+        "archival_objects": [
+            (packages, "identifiers.archivesspace_archival_object"),
+            (transfers, "archivesspace_identifier"),
+        ],
+    }
+    reads = (partial(rows_named, table, *names) for table, names in further.items())
+    reached = dict(zip(further, side_by_side(archive.spark, *reads), strict=True))
+    return archive.replacing(packages=packages, transfers=transfers, **reached)
+
+
 def follow_links(
     archive: Archive, settings: Settings, requests: DataFrame | None = None, checked: bool = False
 ) -> DataFrame:

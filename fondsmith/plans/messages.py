@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fondsmith.functions.identifiers import staging_key
 from fondsmith.functions.values import listed, quoted, record, translated
-from fondsmith.operators.frames import lookup, project, summarise
+from fondsmith.operators.frames import lookup, project, split_off, summarise
 from fondsmith.plans.judging import FAILURE_COLUMNS, OUTCOME, SUCCEEDED
 from fondsmith.settings import Settings
 
@@ -30,7 +30,8 @@ def run_messages(ledger: DataFrame, packages: DataFrame, settings: Settings) ->
 
     A request that names no package is reported under the id of its message.
     """
-    rows = project(packages, "identifier", package="struct(*)")
+    carried, _ = split_off(packages, "identifier", ledger.where(SUCCEEDED))
+    rows = project(carried, "identifier", package="struct(*)")
     document = "to_json(package, map('ignoreNullFields', 'false'))"
     start = record(
         outcome="'STARTED'",

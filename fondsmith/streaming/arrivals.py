@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fondsmith.functions.identifiers import link_target
 from fondsmith.operators.execution import side_by_side
 from fondsmith.operators.frames import lookup, narrow_side, project, split_off, union
 from fondsmith.plans import ledger as ledgers
 from fondsmith.plans.agents import batch_resolver, created_agents
-from fondsmith.plans.judging import OUTCOME, SUCCEEDED, judge_packages
+from fondsmith.plans.judging import OUTCOME, SUCCEEDED, judge_packages, reached_from
 from fondsmith.plans.ledger import ALL_IDENTIFIERS, ALL_RECORDS
 from fondsmith.plans.run import UPDATED_TABLES, BatchRun, keys_concerned
 from fondsmith.plans.sequences import identifiers_in_use
@@ -204,25 +203,10 @@ def _rows_reached_by(
     the next table during the scan, so the archive is not shuffled however large the batch.
     """
 
-    def rows_named(table: str, *names: tuple[DataFrame, str]) -> DataFrame:
-        key = KEYS[table]
-        keys = union(*(project(rows, **{key: name}) for rows, name in names))
+    def fetch(table: str, keys: DataFrame) -> DataFrame:
         return work.write(table, partial(archive.rows_named, table, keys))
 
-    linked = partial(link_target, intake_url=settings.intake_url)
-    packages = rows_named("packages", (requests, "identifier"))
-    transfers = rows_named("transfers", (packages, linked("identifiers.aurora_package")))
-    further = {
-        "accessions": [(transfers, linked("accession"))],
-        "aips": [(packages, "identifiers.archivematica_uuid")],
-        "archival_objects": [
-            (packages, "identifiers.archivesspace_archival_object"),
-            (transfers, "archivesspace_identifier"),
-        ],
-    }
-    reads = (partial(rows_named, table, *names) for table, names in further.items())
-    reached = dict(zip(further, side_by_side(work.spark, *reads), strict=True))
-    return archive.replacing(packages=packages, transfers=transfers, **reached)
+    return reached_from(fetch("packages", requests), archive, settings, fetch)
 
 
 def _overlay(given: DataFrame, changed: DataFrame, table: str) -> DataFrame:

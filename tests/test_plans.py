@@ -6,9 +6,10 @@ import pytest
 
 from fondsmith import reports
 from fondsmith.jobs.cataloguing import begin_run
-from fondsmith.plans.judging import judge_packages
+from fondsmith.operators.frames import extend
+from fondsmith.plans.judging import FAILURE_COLUMNS, judge_packages
 from fondsmith.plans.ledger import catalogue_ledger
-from fondsmith.plans.messages import last_statuses
+from fondsmith.plans.messages import last_statuses, run_messages
 from fondsmith.plans.run import UPDATED_TABLES, BatchRun
 from fondsmith.plans.sequences import identifiers_in_use, last_numbers
 from fondsmith.settings import DEFAULTS
@@ -125,6 +126,14 @@ def test_a_run_of_one_package_shuffles_no_untouched_wide_row(
         assert 0 < shuffled <= 3 + copies * (table == "transfers"), table
 
 
+def test_messages_shuffle_only_the_packages_that_they_carry(spark, sample_archive, as_on_a_cluster):
+    packages = Archive(spark, sample_archive).packages
+    request = spark.createDataFrame([(packages.first()[0], 0)], ["identifier", "request_id"])
+    ledger = extend(request, **dict.fromkeys(FAILURE_COLUMNS, "string(NULL)"))
+    messages, shuffled = rows_and_shuffled(run_messages(ledger, packages, DEFAULTS), "rights_")
+    assert (len(messages), shuffled) == (2, 1)
+
+
 def test_a_batch_fetches_its_rows_shuffling_only_copies(spark, tmp_path, as_on_a_cluster):
     transfers = [transfer(number, 1) for number in range(50)]
     archive = Archive(spark, write_archive(tmp_path, transfers=[*transfers, transfers[7]]))

@@ -8,7 +8,10 @@ if a band of their registers is equal, and three passes account for every pair i
 2. Where a bucket still holds several components, the largest counts as settled. The bucket is
    dealt into small parts, and the other members are compared within their part. That joins
    loosely linked groups too, and the work still grows only with their size.
-3. If a bucket had several parts, those who are left over are compared with all its members.
+3. If a bucket had several parts, those who are left over must still meet all its members that
+   they can link with. Buckets with the same settled component form a crowd, which is dealt anew
+   by its rare shingles. That loses no link, and parts texts that only share a passage. A crowd
+   without rare shingles keeps its buckets.
 
 A comparison begins with the collision-corrected estimate. Only documents that pass it have
 their texts fetched, and only the whole sets of shingles, as 64-bit hashes, can make a link.
@@ -26,6 +29,7 @@ from xxhash import xxh3_128_digest
 
 from fondsmith.llm.frames import by_ids, spare_name, text_of
 from fondsmith.llm.hyperminhash import REGISTER_TYPE, estimate_jaccard, shingle_set, sketch
+from fondsmith.llm.rare_shingles import rare_shingle_buckets
 from fondsmith.llm.tiles import TILE_KEYS, Group, comparisons, into_tiles, map_groups
 from fondsmith.llm.workers import text_function
 from fondsmith.operators.components import connected_components
@@ -83,6 +87,11 @@ class Similarity:
         sets = (shingle_set(text, self.words) for text in texts.cast(pa.large_binary()).to_pylist())
         return pa.array([shingles.tobytes() for shingles in sets], pa.binary())
 
+    def lists(self, texts: pa.Array) -> pa.Array:
+        """Per text its `shingle_set` as signed numbers, which Spark can work with."""
+        lists = [np.frombuffer(shingles, np.int64) for shingles in self.sets(texts).to_pylist()]
+        return pa.array(lists, pa.list_(pa.int64()))
+
     def candidates(self, tile: Group, side: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each row of a tile with those of another `side` whose sketches allow a link."""
         sizes, band = tile["size"], tile["band"][0]
@@ -202,14 +211,17 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     members = _shared_buckets(sets, similarity)
     known = _join_up(save_step(_stars(members)), sets, texts, similarity)
 
-    mixed = save_step(_mixed_buckets(members, known))
+    mixed = save_step(_mixed_buckets(_with_sides(members, known)))
     in_parts = extend(mixed, bucket="xxhash64(bucket, pmod(xxhash64(band, id), parts))")
     known = _merged(known, _join_up(in_parts, sets, texts, similarity))
 
-    crowded = save_step(_mixed_buckets(mixed.where("parts > 1"), known))
+    crowded = save_step(_mixed_buckets(_with_sides(mixed.where("parts > 1"), known)))
     if crowded.isEmpty():
         return known
-    return _merged(known, _join_up(crowded, sets, texts, similarity))
+    regrouped = save_step(_regrouped(crowded, texts, similarity))
+    if regrouped.isEmpty():
+        return known
+    return _merged(known, _join_up(regrouped, sets, texts, similarity))
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -224,11 +236,15 @@ def _stars(members: DataFrame) -> DataFrame:
     return extend(stars.distinct(), side="id")
 
 
-def _mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and how many `parts` each bucket fills."""
-    sided = project(
+def _with_sides(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members, each with the component that it is `known` to be in as its `side`."""
+    return project(
         lookup(members, known, "id"), *_BUCKET, "id", "size", side="coalesce(component, id)"
     )
+
+
+def _mixed_buckets(sided: DataFrame) -> DataFrame:
+    """The members of buckets with several sides, with the bucket's `main` side and its `parts`."""
     buckets = summarise(
         summarise(sided, *_BUCKET, "side", weight=f"sum({_MEMBER_WEIGHT})"),
         *_BUCKET,
@@ -237,7 +253,23 @@ def _mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
         parts=f"ceil(sum(weight) * {_PARTS_PER_BLOCK} / {_BLOCK_WEIGHT})",
     )
     mixed = lookup(sided, buckets.where("sides > 1"), _BUCKET, "inner")
-    return project(mixed, *sided.columns, "parts", settled="side = main")
+    return project(mixed, *sided.columns, "main", "parts", settled="side = main")
+
+
+def _regrouped(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each crowd in buckets by rare shingles or as it is, whichever leaves fewer comparisons."""
+    by_band = extend(crowded, crowd="main")
+    list_of = text_function(texts.sparkSession, similarity.lists, "array<long>")
+    fetched = by_ids(texts, "id", crowded, "left_semi").withColumn("shingles", list_of("text"))
+    crowds = by_band.select("crowd", "id", "side").distinct()
+    members = lookup(fetched.drop("text").distinct(), crowds, "id", "inner")
+    buckets = save_step(rare_shingle_buckets(members, similarity.threshold))
+    by_shingle = _mixed_buckets(extend(buckets, band=str(_ANY_BAND)))
+
+    both = extend(by_band.unionByName(by_shingle), banded=f"band <> {_ANY_BAND}")
+    work = summarise(both, "crowd", "banded", *_BUCKET, pairs="count_if(NOT settled) * sum(1D)")
+    cheaper = summarise(work, "crowd", banded="sum(if(banded, pairs, -pairs)) < 0")
+    return lookup(both, save_step(cheaper), ["crowd", "banded"], "left_semi")
 
 
 def _merged(known: DataFrame, joined: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from fondsmith.llm import cluster_near_copies, drop_near_copies, frames, near_dedup, queries
 from fondsmith.llm.hyperminhash import estimate_jaccard, expected_collisions, shingle_set, sketch
 from fondsmith.llm.near_dedup import Similarity
+from fondsmith.llm.rare_shingles import rare_shingle_buckets
 from fondsmith.llm.tiles import TILE_KEYS, comparisons, into_tiles, map_groups
 from fondsmith.llm.workers import prepare_workers
 from tests.archives import stored
@@ -78,6 +79,46 @@ def test_a_loosely_linked_group_is_joined_before_the_last_pass(spark, monkeypatc
     assert after_stars > 0 and not after_parts
 
 
+def test_texts_that_only_share_a_passage_are_not_repeated_per_block(spark, monkeypatch):
+    draw, tile_rows, similarity = random.Random(11), [], Similarity(words=2)
+
+    def counting(*arguments):
+        tiles = into_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "into_tiles", counting)
+    monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", 20_000)
+    passage = prose(draw, 100)
+    rows = [(n, f"{passage} {prose(draw, draw.randrange(12, 24))}") for n in range(500)]
+    found = cluster_near_copies(documents(spark, rows), similarity=similarity).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, 2)
+    assert max(tile_rows) <= similarity.bands * len(rows)
+
+
+def test_all_similar_sets_of_different_sides_meet_by_a_rare_shingle(spark):
+    draw = random.Random(12)
+    sets = [
+        {*draw.sample(range(20), draw.randint(18, 20)), *draw.sample(range(20, 60), 1 + n % 6)}
+        for n in range(300)
+    ]
+    sides = [n * (n % 5 > 0) for n in range(len(sets))]
+    members = spark.createDataFrame(
+        [(0, n, sides[n], list(own)) for n, own in enumerate(sets)],
+        "crowd long, id long, side long, shingles array<long>",
+    )
+    buckets = defaultdict(set)
+    for row in rare_shingle_buckets(members, 0.8).collect():
+        buckets[row.id].add(row.bucket)
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if sides[a] != sides[b] and 5 * len(x & y) >= 4 * len(x | y)
+    ]
+    assert len(links) > 100
+    assert all(buckets[a] & buckets[b] for a, b in links)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = rows_with_near_copies()
     docs = with_clashes(documents(spark, rows))
